@@ -1,0 +1,55 @@
+"""What a body of mixed points holds: its measurements, their fields and their tag sets."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gaugeflow.functions.fields import FIELD_MAPS, present
+from gaugeflow.operators.frames import drop_copies
+
+# A theta sketch of 2^14 hashes is exact up to that many tag sets, and beyond has a standard error of 0.8%.
+_SKETCH_BITS = 14
+
+
+def measurements(points: DataFrame) -> DataFrame:
+    """The measurements of each database, numbered in code point order."""
+    in_order = Window.partitionBy("db").orderBy("measurement")
+    return points.select("db", "measurement").distinct().withColumn("list_position", F.row_number().over(in_order))
+
+
+def field_types(points: DataFrame) -> DataFrame:
+    """Each measurement's fields by type, with `mixed_types` marking the names that were sent in several types."""
+
+    def described(map_name: str) -> Column:
+        field_type = F.lit(map_name.removeprefix("fields_")).alias("field_type")
+        return F.transform(map_name, lambda name: F.struct(name.alias("field_name"), field_type))
+
+    names = [F.map_keys(present(map_name)).alias(map_name) for map_name in FIELD_MAPS.values()]
+    return (
+        drop_copies(points.select("seq", "point_time", "db", "measurement", *names))
+        .select("point_time", "db", "measurement", F.inline(F.concat(*map(described, FIELD_MAPS.values()))))
+        .groupBy("db", "measurement", "field_name", "field_type")
+        .agg(F.count("*").alias("n_points"), *time_span())
+        .withColumn("mixed_types", F.count("*").over(Window.partitionBy("db", "measurement", "field_name")) > 1)
+    )
+
+
+def tag_set_cardinality(points: DataFrame) -> DataFrame:
+    """An estimate of the number of distinct tag sets per measurement. Copies and row order do not move it."""
+    tag_set = F.to_json(F.sort_array(F.map_entries(present("tags"))))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(tag_set, _SKETCH_BITS))
+    return points.groupBy("db", "measurement").agg(F.count("*").alias("n_points"), estimate.alias("approx_tag_sets"))
+
+
+def contents(points: DataFrame) -> DataFrame:
+    """The number of points, tags and fields and the time covered, per database, retention policy and measurement."""
+    return points.groupBy("db", "rp", "measurement").agg(
+        F.count("*").alias("n_points"),
+        F.sum(F.size(present("tags"))).alias("n_tags"),
+        F.sum(sum(F.size(present(map_name)) for map_name in FIELD_MAPS.values())).alias("n_fields"),
+        *time_span(),
+    )
+
+
+def time_span() -> list[Column]:
+    """Aggregates for the least and the greatest point time."""
+    return [F.min("point_time").alias("first_time"), F.max("point_time").alias("last_time")]

@@ -1,0 +1,102 @@
+"""Hosts that turn a user's own function into a step of a task, from the cheapest to the most general."""
+
+import json
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructField, StructType
+
+from gaugeflow.functions.fields import column
+from gaugeflow.operators.windows import Batches
+from gaugeflow.schemas import SERIES
+
+PointStep = Callable[[DataFrame], DataFrame]
+BatchStep = Callable[[Batches], DataFrame]
+
+
+def per_point(function: Callable[[Column], Column]) -> PointStep:
+    """Host a function that gets one point, as a struct column, and returns it changed, or null to drop it.
+
+    The function only builds an expression, so it runs inside the JVM at the speed of the built-in classifiers.
+    """
+
+    def step(points: DataFrame) -> DataFrame:
+        returned = function(F.struct(*map(column, points.columns)))
+        return points.select(returned.alias("point")).where("point IS NOT NULL").select("point.*")
+
+    return step
+
+
+def per_chunk(function: Callable[[pa.RecordBatch], pa.RecordBatch], adds: str = "") -> PointStep:
+    """Host a Python function that judges points one by one but is handed some thousands at a time.
+
+    It returns the points to emit, followed by the columns declared in `adds`, such as `"score double"`.
+    """
+    return lambda points: points.mapInArrow(lambda chunks: map(function, chunks), _extended(points, adds))
+
+
+def per_batch(function: Callable[[pa.RecordBatch], pa.RecordBatch | None], adds: str = "") -> BatchStep:
+    """Host a Python function that needs each batch whole. It returns the points to emit, with `adds`, or None.
+
+    A batch must fit in a task's memory, so choose the window and its `by` columns accordingly. Its points come in
+    no particular order. Many batches cross to Python together, and each is a view into that transfer.
+    """
+
+    def call_per_batch(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            results = (function(pa.RecordBatch.from_struct_array(batch.values)) for batch in chunk["points"])
+            if emitted := [result for result in results if result is not None]:
+                yield pa.concat_batches(emitted)
+
+    def step(batches: Batches) -> DataFrame:
+        point = F.struct(*map(column, batches.points.columns))
+        whole = batches.keyed().groupBy(*batches.keys).agg(F.collect_list(point).alias("points"))
+        return whole.select("points").mapInArrow(call_per_batch, _extended(batches.points, adds))
+
+    return step
+
+
+def with_state(
+    function: Callable[[pd.DataFrame, Any], tuple[pd.DataFrame, Any]], adds: str = "", by: Sequence[str] = SERIES
+) -> PointStep:
+    """Host a Python detector that remembers something about each series, across batches and restarts.
+
+    It gets a series' new points in arrival order, without copies, and the state it returned last time, at first
+    None. It returns the points to emit, with `adds`, and its new state, which must be expressible as JSON.
+    In pandas an absent double and NaN look alike; both come out as absent.
+
+    Such a detector is sequential by nature, so it only runs on streams, where `Pace` bounds the points per call.
+    """
+
+    def step(points: DataFrame) -> DataFrame:
+        if not points.isStreaming:
+            raise ValueError("a detector with state needs a stream; use gaugeflow.sources.replay for stored points")
+        schema = _extended(points, adds)
+        emitted_columns = schema.names
+
+        def advance(_: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
+            arrived = pd.concat(chunks).drop_duplicates("seq").sort_values("seq")
+            state = None
+            if saved.exists:
+                last_seq, snapshot = saved.get
+                arrived, state = arrived[arrived["seq"] > last_seq], json.loads(snapshot)
+            if not arrived.empty:
+                emitted, state = function(arrived.reset_index(drop=True), state)
+                saved.update((int(arrived["seq"].iloc[-1]), json.dumps(state)))
+                yield emitted[emitted_columns]
+
+        return points.groupBy(*by).applyInPandasWithState(
+            advance, schema, "last_seq bigint, snapshot string", "append", GroupStateTimeout.NoTimeout
+        )
+
+    return step
+
+
+def _extended(points: DataFrame, adds: str) -> StructType:
+    added = StructType.fromDDL(adds).fields if adds else []
+    return StructType([StructField(field.name, field.dataType) for field in points.schema.fields + added])

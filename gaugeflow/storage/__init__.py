@@ -1,0 +1 @@
+"""Folders and tables on the shared file system."""

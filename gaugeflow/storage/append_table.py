@@ -1,0 +1,84 @@
+"""A table that streams append to, each row exactly once."""
+
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType, StructField, StructType
+
+from gaugeflow.storage.files import Location, folder_name
+
+_SCHEMA_FILE = "_schema.json"
+_BATCH = "batch_key"
+
+
+@dataclass(frozen=True)
+class AppendTable:
+    """Files under `location`, in one folder per writer, because Spark's file sink cannot share a folder.
+
+    Each folder records its schema, so the table can be read, and followed as a stream, before it holds a row.
+    The `partition_by` columns must be strings.
+    """
+
+    location: Location
+    file_format: str = "parquet"
+    partition_by: tuple[str, ...] = ()
+
+    def stream_writer(self, writer: str, stream: DataFrame) -> DataStreamWriter:
+        """Spark's file sink, pointed at the folder of `writer`."""
+        folder = self._create(writer, stream.schema, self.partition_by)
+        return stream.writeStream.format(self.file_format).partitionBy(*self.partition_by).option("path", folder.path)
+
+    def batch_writer(self, writer: str, schema: StructType) -> Callable[[DataFrame, str], None]:
+        """A function `append(rows, key)` that adds all of `rows` at once, unless `key` was appended before."""
+        folder = self._create(writer, schema, (_BATCH, *self.partition_by))
+
+        def append(rows: DataFrame, key: str) -> None:
+            target = folder / f"{_BATCH}={key}"
+            if not target.exists():
+                draft = folder / f"_draft-{uuid.uuid4().hex}"
+                rows.write.format(self.file_format).partitionBy(*self.partition_by).save(draft.path)
+                draft.rename(target)
+
+        return append
+
+    def exists(self) -> bool:
+        return bool(self._folders())
+
+    def read(self) -> DataFrame:
+        return self._union(lambda schema, path: self.location.spark.read.load(path, self.file_format, schema))
+
+    def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Follow the writers that the table has now."""
+        spark = self.location.spark
+        return self._union(lambda schema, path: spark.readStream.load(path, self.file_format, schema, **options or {}))
+
+    def _folders(self) -> list[Location]:
+        folders = (self.location / name for name in self.location.names())
+        return [folder for folder in folders if (folder / _SCHEMA_FILE).exists()]
+
+    def _union(self, load: Callable[[StructType, str], DataFrame]) -> DataFrame:
+        parts = [load(_stored_schema(folder), folder.path).drop(_BATCH) for folder in self._folders()]
+        if not parts:
+            raise FileNotFoundError(f"there is no table at {self.location.path}")
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+    def _create(self, writer: str, schema: StructType, partition_by: tuple[str, ...]) -> Location:
+        folder = self.location / folder_name(writer)
+        in_files = [StructField(field.name, field.dataType) for field in schema if field.name not in partition_by]
+        wanted = StructType(in_files + [StructField(name, StringType()) for name in partition_by])
+        if not (folder / _SCHEMA_FILE).exists():
+            (folder / _SCHEMA_FILE).write_json(wanted.jsonValue())
+        elif (stored := _stored_schema(folder).simpleString()) != wanted.simpleString():
+            raise ValueError(
+                f"{writer!r} wrote {stored} to {folder.path} before and would now write {wanted.simpleString()}; "
+                "run it under a new name"
+            )
+        return folder
+
+
+def _stored_schema(folder: Location) -> StructType:
+    return StructType.fromJson((folder / _SCHEMA_FILE).read_json())

@@ -1,0 +1,89 @@
+"""Small file operations on whichever file system a path names, for schemas, commit records and settings."""
+
+import hashlib
+import json
+import posixpath
+import re
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# A name of this form is its own folder name. Any other may be too long, hidden from Spark or equal to another but
+# for case, so it gets a readable stem and a digest.
+_PLAIN_NAME = "[a-z0-9][a-z0-9_]{0,63}"
+_NOT_IN_STEM = "[^A-Za-z0-9]"
+_STEM_LENGTH = 32
+_DIGEST_LENGTH = 16
+
+
+def folder_name(name: str) -> str:
+    """A folder name that is safe on every file system, for any text."""
+    if re.fullmatch(_PLAIN_NAME, name):
+        return name
+    digest = hashlib.sha256(name.encode()).hexdigest()[:_DIGEST_LENGTH]
+    return f"{re.sub(_NOT_IN_STEM, '', name)[:_STEM_LENGTH]}-{digest}"
+
+
+def folder_name_of(name: Column) -> Column:
+    """`folder_name` as an expression, for names that come with the data."""
+    stem = F.substring(F.regexp_replace(name, _NOT_IN_STEM, ""), 1, _STEM_LENGTH)
+    digest = F.substring(F.sha2(name, 256), 1, _DIGEST_LENGTH)
+    return F.when(name.rlike(rf"^{_PLAIN_NAME}\z"), name).otherwise(F.concat(stem, F.lit("-"), digest))
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop settings. `location / name` is an entry in it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path)
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, posixpath.join(self.path, name))
+
+    def _hadoop(self) -> tuple[Any, Any]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        system, path = self._hadoop()
+        return system.exists(path)
+
+    def is_file(self) -> bool:
+        system, path = self._hadoop()
+        return system.isFile(path)
+
+    def names(self) -> list[str]:
+        """The folder's visible entries in name order; none if the folder is absent."""
+        system, path = self._hadoop()
+        found = [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def rename(self, target: "Location") -> None:
+        """Give this file or folder a name that is not taken yet."""
+        system, path = self._hadoop()
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not system.rename(path, target._hadoop()[1]):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def read_json(self) -> Any:
+        system, path = self._hadoop()
+        stream = system.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, content: Any) -> None:
+        """Create a file that appears whole or not at all."""
+        draft = Location(self.spark, posixpath.dirname(self.path)) / f"_draft-{uuid.uuid4().hex}"
+        system, path = draft._hadoop()
+        stream = system.create(path, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        draft.rename(self)

@@ -1,0 +1,106 @@
+"""A Parquet table whose rows can be updated, for clusters without a table format that has MERGE."""
+
+import uuid
+from collections.abc import Callable, Collection, Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gaugeflow.functions.times import floor_time
+from gaugeflow.storage.files import Location
+
+ROWS = "rows"
+_PART = "part"
+
+
+def by_time(time: str, span: str = "1h") -> Column:
+    """Partition a table into stretches of `span`."""
+    return F.unix_micros(floor_time(time, span))
+
+
+class MergeTable:
+    """A change rewrites only the partitions that it touches, into a new folder, and then adds a commit record.
+
+    The newest record names the folder of every partition. Readers therefore see a change whole or not at all, and
+    a change that was cut short leaves nothing but unreferenced files. One writer may use the table at a time.
+
+    `partition` maps a row to an integer and must be equal for rows with equal keys. Besides its rows, the table can
+    keep further sections that are partitioned alike and change in the same commit.
+    """
+
+    def __init__(self, location: Location, partition: Column | None = None) -> None:
+        self._location = location
+        self._partition = F.lit(0) if partition is None else partition
+
+    def create(self, sections: Mapping[str, StructType]) -> "MergeTable":
+        """Start an empty table with these sections, unless there is a table already."""
+        if not (self._location / "commits").names():
+            schemas = {name: schema.jsonValue() for name, schema in sections.items()}
+            self._record({"version": 0, "key": None, "schemas": schemas, "folders": {name: {} for name in sections}})
+        return self
+
+    def last_key(self) -> str | None:
+        """The key that the latest change was committed under."""
+        return self._latest()["key"]
+
+    def read(self, section: str = ROWS, partitions: Collection[str] | None = None) -> DataFrame:
+        commit = self._latest()
+        paths = [
+            (self._location / folder / section / partition).path
+            for partition, folder in commit["folders"][section].items()
+            if partitions is None or partition in partitions
+        ]
+        rows = self._location.spark.read.schema(StructType.fromJson(commit["schemas"][section])).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The stored partitions that `rows` fall into."""
+        stored = set(self._latest()["folders"][ROWS])
+        if not stored:
+            return stored
+        return stored & {f"{_PART}={row[0]}" for row in rows.select(self._partition).distinct().collect()}
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], key: str) -> None:
+        """Store `combine(stored rows, changes)`. Repeating the latest `key`, as a restarted stream does, is ignored."""
+        if key != self.last_key():
+            self.commit({ROWS: combine(self.read(ROWS, self.touched_by(changes)), changes)}, key)
+
+    def replace(self, rows: DataFrame, key: str | None = None) -> None:
+        """Make `rows` the table's whole content."""
+        self.create({ROWS: rows.schema}).commit({ROWS: rows}, key, keep_other_partitions=False)
+
+    def commit(self, sections: Mapping[str, DataFrame], key: str | None, keep_other_partitions: bool = True) -> None:
+        """Replace the partitions in which the given sections have rows."""
+        commit = self._latest()
+        version = commit["version"] + 1
+        folder = f"data/{version}-{uuid.uuid4().hex}"
+        for name, rows in sections.items():
+            target = self._location / folder / name
+            rows.withColumn(_PART, self._partition).write.partitionBy(_PART).parquet(target.path)
+            kept = commit["folders"][name] if keep_other_partitions else {}
+            commit["folders"][name] = kept | dict.fromkeys(target.names(), folder)
+        self._record(commit | {"version": version, "key": key})
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. They may be deleted once older reads have finished."""
+        commit = self._latest()
+        earlier = [name for name in (self._location / "data").names() if int(name.split("-")[0]) <= commit["version"]]
+        return [
+            (self._location / "data" / name / section / partition).path
+            for name in earlier
+            for section, current in commit["folders"].items()
+            for partition in (self._location / "data" / name / section).names()
+            if current.get(partition) != f"data/{name}"
+        ]
+
+    def _latest(self) -> dict[str, Any]:
+        commits = self._location / "commits"
+        names = commits.names()
+        if not names:
+            raise FileNotFoundError(f"there is no table at {self._location.path}")
+        return (commits / names[-1]).read_json()
+
+    def _record(self, commit: dict[str, Any]) -> None:
+        (self._location / "commits" / f"{commit['version']:012d}.json").write_json(commit)

@@ -1,0 +1,30 @@
+"""Working folders in the shared place that the cluster names in `spark.checkpoint.dir`."""
+
+import posixpath
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder that every executor can reach."""
+    return posixpath.join(_shared_root(spark), f"gaugeflow-{label}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and read them back from shared storage, where they outlive any executor."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
+    return context.getCheckpointDir()
