@@ -1,13 +1,15 @@
-"""Small file operations on whichever file system a path names, for schemas, commit records and settings."""
+"""Small file operations on whichever file system a path names."""
 
 import hashlib
 import json
 import posixpath
 import re
 import uuid
+from collections import deque
+from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A name of this form is its own folder name. Any other may be too long, hidden from Spark or equal to another but
@@ -17,6 +19,9 @@ _NOT_IN_STEM = "[^A-Za-z0-9]"
 _STEM_LENGTH = 32
 _DIGEST_LENGTH = 16
 
+# Replaced files stay for this many further changes, so that reads which are under way can finish.
+KEPT_VERSIONS = 100
+
 
 def folder_name(name: str) -> str:
     """A folder name that is safe on every file system, for any text."""
@@ -43,10 +48,6 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, posixpath.join(self.path, name))
 
-    def _hadoop(self) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
@@ -58,17 +59,10 @@ class Location:
     def names(self) -> list[str]:
         """The folder's visible entries in name order; none if the folder is absent."""
         system, path = self._hadoop()
-        found = [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
+        entries = system.listStatus(path) if system.exists(path) else []
+        found = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def rename(self, target: "Location") -> None:
-        """Give this file or folder a name that is not taken yet."""
-        system, path = self._hadoop()
-        if target.exists():
-            raise FileExistsError(target.path)
-        if not system.rename(path, target._hadoop()[1]):
-            raise OSError(f"could not rename {self.path} to {target.path}")
-
     def read_json(self) -> Any:
         system, path = self._hadoop()
         stream = system.open(path)
@@ -79,11 +73,54 @@ class Location:
 
     def write_json(self, content: Any) -> None:
         """Create a file that appears whole or not at all."""
-        draft = Location(self.spark, posixpath.dirname(self.path)) / f"_draft-{uuid.uuid4().hex}"
+        draft = self._draft()
         system, path = draft._hadoop()
         stream = system.create(path, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        draft.rename(self)
+        self._adopt(draft)
+
+    def write_once(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+        """Create a folder of `rows` that appears whole or not at all. If it is there already, it stays as it is."""
+        if self.exists():
+            # Spark only saves a stream's own state for a batch that was computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            draft = self._draft()
+            rows.write.format(file_format).partitionBy(*partition_by).save(draft.path)
+            self._adopt(draft)
+
+    def _draft(self) -> "Location":
+        return Location(self.spark, posixpath.dirname(self.path)) / f"_draft-{uuid.uuid4().hex}"
+
+    def _adopt(self, draft: "Location") -> None:
+        system, path = self._hadoop()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        if not system.rename(draft._hadoop()[1], path):
+            raise OSError(f"could not rename {draft.path} to {self.path}")
+
+    def _hadoop(self) -> tuple[Any, Any]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFiles:
+    """Keeps a long run from piling up the versions it writes. What it did not see being made, it never deletes."""
+
+    def __init__(self, kept_versions: int = KEPT_VERSIONS) -> None:
+        self._kept_versions = kept_versions
+        self._made: set[str] = set()
+        self._replaced: deque[list[Location]] = deque()
+
+    def note_change(self, made: Iterable[Location], replaced: Iterable[Location]) -> None:
+        own = [location for location in replaced if location.path in self._made]
+        self._made.difference_update(location.path for location in own)
+        self._made.update(location.path for location in made)
+        self._replaced.append(own)
+        if len(self._replaced) > self._kept_versions:
+            for location in self._replaced.popleft():
+                system, path = location._hadoop()
+                system.delete(path, True)

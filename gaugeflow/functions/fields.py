@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.schemas import REJECTION
 
 # The map that holds each field type in the mixed layout. Where a name occurs in several, the first one counts.
 FIELD_MAPS = {"double": "fields_double", "bigint": "fields_int", "string": "fields_string", "boolean": "fields_bool"}
@@ -18,7 +17,7 @@ FIELD_MAPS = {"double": "fields_double", "bigint": "fields_int", "string": "fiel
 # The columns of the wide layout that are tags unless a caller names others.
 TAGS = ("host", "topic", "asset_id")
 
-_NOT_FIELDS = ("seq", "point_time", "db", "rp", "measurement", "tags", "window_start", "window_end", REJECTION)
+_NOT_FIELDS = ("seq", "point_time", "db", "rp", "measurement", "tags", "window_start", "window_end", "model_version")
 
 
 def column(name: str) -> Column:

@@ -16,6 +16,7 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
-def has_infinity(values: Column) -> Column:
-    """Whether an array of doubles holds an infinity of either sign."""
-    return (F.array_max(values) == math.inf) | (F.array_min(values) == -math.inf)
+def all_finite(values: Column | str) -> Column:
+    """Whether an array of doubles holds neither null, NaN nor an infinity; never null itself."""
+    # Looking for a value that an array lacks gives null, not false, if the array holds a null.
+    return ((F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf)).eqNullSafe(True)

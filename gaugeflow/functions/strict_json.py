@@ -1,4 +1,4 @@
-"""Strict JSON objects as VARIANT values, and typed access to their members.
+"""Strict JSON objects, parsed once into a VARIANT value, and typed access to their members.
 
 Spark's parser already refuses NaN, single quotes and comments. It differs from strict JSON in four ways that
 `parse_object` makes up for: it ignores text after the first value, reads an oversized number as infinity, refuses
@@ -6,6 +6,7 @@ repeated keys, and loses the sign of `-0.0`.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -13,32 +14,32 @@ from pyspark.sql import functions as F
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A number can only leave the range of a double with a three-digit exponent or with hundreds of digits.
-_MAYBE_OVERSIZED = r"[0-9](?:[eE]\+?[0-9]{3}|[0-9]{200})"
+# A number can only leave the range of a double with an exponent of three digits, or with over 200 digits of its own.
+# So many digits fill one of the text's stretches of 100 characters, which is much quicker to look for.
+_LONG_EXPONENT = r"[eE]\+?[0-9]{3}"
+_LONG_NUMBER = r"(?s)^(?:.{100})*?[0-9]{100}"
 _NEGATIVE_ZERO = r"-0\.0++(?![0-9eE])"
 _UP_TO_NEGATIVE_ZERO = rf'\G(?:{_STRING}|[^"-]++|(?!{_NEGATIVE_ZERO})-)*+{_NEGATIVE_ZERO}'
 
 
 def parse_object(spark: SparkSession, text: Column) -> Column:
-    """`text` as a variant if it is exactly one JSON object, else null. Of a repeated key the last counts.
+    """A document for `member` and `members` if `text` is exactly one JSON object, else null.
 
-    Spark only offers the rule for repeated keys as a session setting, so this turns it on in `spark`.
+    Of a repeated key the last counts. Spark only offers that rule as a session setting, so this turns it on.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The text is parsed as the first element of a list whose second is the text's own hash. Anything that trails
     # the object breaks the list or takes the place of the hash.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), _keep_zero_signs(text), F.lit(","), seal.cast("string"), F.lit("]")))
-    unsealed = F.transform(
-        F.array(sealed),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.variant_get(pair, "$[0]", "variant")),
-    )[0]
-    return F.when(text.rlike(r"^[ \t\r\n]*+\{") & ~_has_oversized_number(text), unsealed)
+    pair = F.try_parse_json(F.concat(F.lit("["), _keep_zero_signs(text), F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.get(F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal), 0)
+    return F.when(text.rlike(r"^[ \t\r\n]*+\{") & ~_has_oversized_number(text), sealed)
 
 
 def _has_oversized_number(text: Column) -> Column:
-    magnitudes = F.regexp_extract_all(text, F.lit(rf"{_STRING}|([0-9][0-9.eE+-]*+)"), 1).try_cast("array<double>")
-    return text.rlike(_MAYBE_OVERSIZED) & F.array_max(magnitudes).eqNullSafe(math.inf)
+    magnitudes = F.regexp_extract_all(text, F.lit(rf"{_STRING}|([0-9][0-9.eE+-]*+)"), 1)
+    greatest = F.array_max(F.array_remove(magnitudes, "").try_cast("array<double>"))
+    return (text.rlike(_LONG_EXPONENT) | text.rlike(_LONG_NUMBER)) & greatest.eqNullSafe(math.inf)
 
 
 def _keep_zero_signs(text: Column) -> Column:
@@ -47,9 +48,25 @@ def _keep_zero_signs(text: Column) -> Column:
     return F.when(needed, F.regexp_replace(text, _UP_TO_NEGATIVE_ZERO, "$0e0")).otherwise(text)
 
 
-def member(document: Column, path: str, data_type: str = "variant") -> Column:
-    """The value at a dotted, case-sensitive path; null if there is none."""
-    return F.try_variant_get(document, "$" + "".join(f'["{key}"]' for key in path.split(".")), data_type)
+def member(document: Column, path: str) -> Column:
+    """The value at a dotted, case-sensitive path, as a variant; null if there is none."""
+    return F.try_variant_get(document, _variant_path(path), "variant")
+
+
+def member_array(document: str, paths: Sequence[str], data_type: str) -> Column:
+    """The values at `paths` in the column `document`, each converted to `data_type` or else null."""
+    literals = (_variant_path(path).replace("\\", "\\\\").replace("'", "\\'") for path in paths)
+    values = (f"try_variant_get(`{document}`, '{literal}', '{data_type}')" for literal in literals)
+    return F.expr(f"array({', '.join(values)})")
+
+
+def members(document: Column) -> Column:
+    """The top-level members, as a map of variants."""
+    return F.try_variant_get(document, "$[0]", "map<string,variant>")
+
+
+def _variant_path(path: str) -> str:
+    return "$[0]" + "".join(f'["{key}"]' for key in path.split("."))
 
 
 def scalar_type(value: Column) -> Column:
@@ -57,25 +74,14 @@ def scalar_type(value: Column) -> Column:
 
     A number is a `bigint` if it is written without fraction or exponent and fits 64 bits.
     """
-    types = {"BIGINT": "bigint", "DECIMAL": "double", "DOUBLE": "double", "STRING": "string", "BOOLEAN": "boolean"}
-    lookup = F.create_map(*(F.lit(name) for pair in types.items() for name in pair))
-    return lookup[F.substring_index(F.schema_of_variant(value), "(", 1)]
+    types = "map('BIGINT', 'bigint', 'DECIMAL', 'double', 'DOUBLE', 'double', 'STRING', 'string', 'BOOLEAN', 'boolean')"
+    return F.expr(types)[F.substring_index(F.schema_of_variant(value), "(", 1)]
 
 
 def is_number(value: Column) -> Column:
     return scalar_type(value).isin("bigint", "double")
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number as a double; null for anything else, quoted numbers included."""
-    return F.when(is_number(value), value.try_cast("double"))
-
-
 def as_string(value: Column) -> Column:
     """A JSON string, unescaped; null for anything else."""
-    return F.when(scalar_type(value) == "string", value.try_cast("string"))
-
-
-def members(document: Column) -> Column:
-    """The top-level members of an object, as a map of variants."""
-    return document.try_cast("map<string,variant>")
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

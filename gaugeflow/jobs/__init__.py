@@ -1 +1,5 @@
-"""Jobs that take their input, output and restart-state locations and do one piece of work end to end."""
+"""Whole jobs. Each is a function of a session and a data folder that returns its result as a DataFrame.
+
+A job that streams works through what its input holds, in new folders under `spark.checkpoint.dir`, and returns what
+it wrote. The `run_` and `start_` functions beside it do the same in folders of your choice, once or without end.
+"""

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.ml.examples import side
-from gaugeflow.ml.forest import DEFAULT_FOREST, Forest, ForestSettings
+from gaugeflow.ml.forest import Forest
+from gaugeflow.ml.training import DEFAULT_FOREST, ForestSettings, GrownForest, grow
 from gaugeflow.schemas import FEATURE_COLUMNS
+from gaugeflow.scratch import scratch_folder
+from gaugeflow.session import side_by_side
 
 
 def label_scores(predicted: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def split_summary(split: DataFrame, forest: Forest) -> DataFrame:
 
 @dataclass(frozen=True)
 class SizeSelection:
-    chosen: Forest
+    chosen: GrownForest
     report: DataFrame
 
 
@@ -61,10 +64,15 @@ def select_size(
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> SizeSelection:
     """Train a forest of each size, and choose the smallest whose held-out accuracy is within `tolerance` of the best."""
-    train, test = side(split, "train"), side(split, "test")
+    spark, forests = split.sparkSession, {}
     counts = dict(split.groupBy("split_side").count().collect())
-    forests = {size: Forest.fit(train, replace(settings, n_trees=size)) for size in sizes}
-    correct = {size: forest.predict(test).where("prediction = label").count() for size, forest in forests.items()}
+
+    def n_correct(size: int) -> int:
+        forests[size] = grow(side(split, "train"), replace(settings, n_trees=size))
+        candidate = forests[size].save(spark, scratch_folder(spark, "forest"))
+        return candidate.predict(side(split, "test")).where("prediction = label").count()
+
+    correct = dict(zip(sizes, side_by_side(spark, n_correct, sizes), strict=True))
     chosen = min(size for size in sizes if max(correct.values()) - correct[size] <= tolerance * counts["test"])
     report = pa.Table.from_pylist(
         [
@@ -80,10 +88,10 @@ def select_size(
         ]
     )
     schema = "n_trees int, n_train bigint, n_test bigint, n_correct bigint, accuracy double, chosen boolean"
-    return SizeSelection(forests[chosen], split.sparkSession.createDataFrame(report, schema))
+    return SizeSelection(forests[chosen], spark.createDataFrame(report, schema))
 
 
-def feature_ranking(spark: SparkSession, forest: Forest, names: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+def feature_ranking(spark: SparkSession, forest: GrownForest, names: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Each feature's position, importance and rank. Equal importances rank by position."""
     importances = forest.importances()
     ranked = sorted(range(len(names)), key=lambda index: -importances[index])

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.numbers import all_finite
 from gaugeflow.operators.frames import collect_settings
 from gaugeflow.schemas import FEATURE_COLUMNS, LABELS
 
@@ -18,9 +19,8 @@ _BUCKET_BITS = 16
 
 def from_table(training_set: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """The usable rows of a table with one column per feature: those with finite features and a known label."""
-    all_finite = " AND ".join(f"abs(`{name}`) < double('inf')" for name in columns)
-    usable = training_set.where(F.col("label").isin(*LABELS)).where(all_finite)
-    return usable.select("row_id", "label", F.array(*columns).alias("features"))
+    features = F.expr(f"array({', '.join(f'`{name}`' for name in columns)})").alias("features")
+    return training_set.select("row_id", "label", features).where(F.col("label").isin(*LABELS) & all_finite("features"))
 
 
 def from_lines(parsed_lines: DataFrame) -> DataFrame:

@@ -1,90 +1,101 @@
-"""Training, saving and applying the random forest, all with Spark ML."""
+"""Scoring with a saved random forest.
+
+Spark ML grows and saves the trees; see `training`. Its own `transform` follows pointers through all 600 trees for
+each row and waits on memory most of the time. Here the saved nodes become flat arrays that fit in a core's cache and
+whole blocks of rows descend together, which gives the same votes many times faster.
+"""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.ml.examples import SEED, side, stratified_split
-from gaugeflow.schemas import FEATURE_PATHS, LABELS
-from gaugeflow.storage.files import Location
+from gaugeflow.files import Location
 
+# A saved forest is a folder with this description and one Spark ML model for each grove of trees that it lists.
+DESCRIPTION_FILE = "forest.json"
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """`max_depth` bounds the model at `n_trees * 2 ** (max_depth + 1)` nodes, however many rows it learns from."""
+# What is needed of the node table that Spark ML saves with a forest.
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id:int, impurityStats:array<double>, leftChild:int, rightChild:int, "
+    "split:struct<featureIndex:int, leftCategoriesOrThreshold:array<double>>>"
+)
+_BLOCK_ROWS = 32
 
-    n_trees: int = 600
-    max_depth: int = 6
-    seed: int = SEED
 
+@dataclass(frozen=True)
+class _Trees:
+    """The nodes of all trees. Node i goes on to `children[2 * i]` or `children[2 * i + 1]`; a leaf, to itself."""
 
-DEFAULT_FOREST = ForestSettings()
+    roots: np.ndarray
+    children: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    support: np.ndarray
+    depth: int
+
+    @classmethod
+    def read(cls, spark: SparkSession, node_tables: list[str], depth: int) -> "_Trees":
+        saved = spark.read.schema(_SAVED_NODES).parquet(*node_tables)
+        table = saved.selectExpr(
+            "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS grove",
+            "treeID",
+            "nodeData.id",
+            "nodeData.leftChild",
+            "nodeData.rightChild",
+            "greatest(nodeData.split.featureIndex, 0) AS feature",
+            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "nodeData.impurityStats[1] / (nodeData.impurityStats[0] + nodeData.impurityStats[1]) AS support",
+        ).toArrow()
+        table = table.sort_by([(name, "ascending") for name in ("grove", "treeID", "id")]).drop_columns("grove")
+        nodes = {name: table[name].to_numpy() for name in table.column_names}
+        own = np.arange(len(table))
+        root = own - nodes["id"]
+        sides = [np.where(nodes[side] < 0, own, root + nodes[side]) for side in ("leftChild", "rightChild")]
+        children = np.column_stack(sides).ravel()
+        return cls(np.unique(root), children, nodes["feature"], nodes["threshold"], nodes["support"], depth)
+
+    def vote_shares(self, features: pa.Array) -> pa.Array:
+        """The trees' mean support for label 1 of each list of features, null for null."""
+        known = np.flatnonzero(features.is_valid().to_numpy(zero_copy_only=False))
+        values, starts = features.values.to_numpy(zero_copy_only=False), features.offsets.to_numpy().astype(np.intp)
+        shares = np.full(len(features), np.nan)
+        for first in range(0, len(known), _BLOCK_ROWS):
+            rows = known[first : first + _BLOCK_ROWS]
+            row_starts, node = starts[rows, None], self.roots[None, :]
+            for _ in range(self.depth):
+                goes_right = values.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
+                node = self.children.take(node + node + goes_right)
+            shares[rows] = self.support.take(node).mean(axis=1)
+        return pa.array(shares, mask=np.isnan(shares))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest with the order of its features, given as paths into a machine log."""
-
-    model: RandomForestClassificationModel
-    feature_paths: tuple[str, ...] = FEATURE_PATHS
-    version: int | None = None
+    """A forest that is ready to score, with the order of its features, given as paths into a machine log."""
 
-    @classmethod
-    def fit(
-        cls, examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST, paths: Sequence[str] = FEATURE_PATHS
-    ) -> "Forest":
-        """Train on all of `examples`."""
-        if examples.isEmpty():
-            raise ValueError("there are no usable rows to train on")
-        # Stating the numbers of labels and features saves two passes, and keeps both labels even if one never occurs.
-        label = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
-        vector = {"ml_attr": {"num_attrs": len(paths)}}
-        n_tasks = max(examples.sparkSession.sparkContext.defaultParallelism, examples.rdd.getNumPartitions())
-        # Each tree's sample is drawn by position, so a partition that is computed again must come out the same.
-        arranged = examples.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
-        training = arranged.select(
-            F.col("label").alias("label", metadata=label), array_to_vector("features").alias("vector", metadata=vector)
-        )
-        classifier = RandomForestClassifier(
-            featuresCol="vector",
-            predictionCol="",
-            rawPredictionCol="",
-            numTrees=settings.n_trees,
-            maxDepth=settings.max_depth,
-            seed=settings.seed,
-        )
-        return cls(classifier.fit(training), tuple(paths))
-
-    @classmethod
-    def train(cls, examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> "Forest":
-        """Hold out a fifth of each label and train on the rest."""
-        return cls.fit(side(stratified_split(examples, seed=settings.seed), "train"), settings)
+    trees: _Trees
+    feature_paths: tuple[str, ...]
+    version: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
+        """The size of what is loaded was bounded by the settings that the forest was trained with."""
         folder = Location(spark, path)
-        about = (folder / "forest.json").read_json()
-        model = RandomForestClassificationModel.load((folder / "trees").path)
-        return cls(model, tuple(about["feature_paths"]), about["version"])
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save into a folder that holds no forest yet."""
-        folder = Location(spark, path)
-        self.model.save((folder / "trees").path)
-        (folder / "forest.json").write_json({"feature_paths": self.feature_paths, "version": self.version})
+        about = (folder / DESCRIPTION_FILE).read_json()
+        trees = _Trees.read(spark, [(folder / grove / "data").path for grove in about["groves"]], about["max_depth"])
+        return cls(trees, tuple(about["feature_paths"]), about["version"])
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `vote_share`, the trees' mean support for label 1, and `prediction`. Both are null where `features` is."""
-        filled = F.coalesce("features", F.array_repeat(F.lit(0.0), len(self.feature_paths)))
-        voted = self.model.transform(rows.withColumn("vector", array_to_vector(filled)))
-        vote_share = F.when(F.col("features").isNotNull(), vector_to_array(F.col("probability"))[1])
-        prediction = (F.col("vote_share") > 0.5).cast("double")
-        return voted.withColumn("vote_share", vote_share).withColumn("prediction", prediction).drop("vector", "probability")
-
-    def importances(self) -> list[float]:
-        """Each feature's share of the impurity reduction made by the splits, in feature order."""
-        return self.model.featureImportances.toArray().tolist()
+        """Add `vote_share`, the trees' mean support for label 1, and `prediction`; both null where `features` is."""
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def vote_share(features: pa.Array) -> pa.Array:
+            return trees.vote_shares(features)
+
+        # Calling the function non-deterministic keeps the optimizer from repeating it for a filter on its result.
+        voted = rows.withColumn("vote_share", vote_share.asNondeterministic()("features"))
+        return voted.withColumn("prediction", (F.col("vote_share") > 0.5).cast("double"))

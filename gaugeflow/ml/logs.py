@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import strict_json
-from gaugeflow.functions.numbers import has_infinity, is_finite
+from gaugeflow.functions.numbers import all_finite, is_finite
 from gaugeflow.operators.frames import with_costly_column
 from gaugeflow.schemas import ASSET_PATH, FEATURE_PATHS
 
 ON_BAD = ("fail", "drop", "quarantine")
 
+# A value that Spark would convert to a finite double although it is no JSON number: a boolean, or a string like " 1".
+_MAYBE_LENIENT = rf':[ \t\r\n]*+(?:[tf]|"(?![A-Za-z]|{strict_json.NUMBER}"))'
+
 
 def parse_logs(logs: DataFrame, paths: Sequence[str] = FEATURE_PATHS, asset_path: str = ASSET_PATH) -> DataFrame:
     """Add `asset_id` and `features` from each log's `payload`, or the `reason` why it cannot be scored.
@@ -19,63 +22,62 @@ def parse_logs(logs: DataFrame, paths: Sequence[str] = FEATURE_PATHS, asset_path
     A feature is a finite number, or a string that holds just such a number. The reasons, in order, are `malformed`,
     `no_asset`, `missing_feature` and `bad_feature`; for the last two, `feature_name` names the first at fault.
     """
-    document = F.col("document")
-    found = F.struct(
-        document.isNotNull().alias("is_object"),
-        strict_json.as_string(strict_json.member(document, asset_path)).alias("asset_id"),
-        F.array(*(strict_json.member(document, path, "string") for path in paths)).alias("texts"),
-    )
-    texts, numbers = F.col("found.texts"), F.col("numbers")
-    # One match over the joined texts is far cheaper than one per feature.
-    all_numbers = rf"^{strict_json.NUMBER}(?:,{strict_json.NUMBER}){{{len(paths) - 1}}}\z"
+    parsed = with_costly_column(logs, "document", strict_json.parse_object(logs.sparkSession, F.col("payload")))
+    parsed = with_costly_column(parsed, "numbers", strict_json.member_array("document", paths, "double"))
+    # Only the few logs that are not plainly sound have their features looked at one by one.
+    is_doubtful = ~all_finite("numbers") | F.col("payload").rlike(_MAYBE_LENIENT)
+    faults = F.transform(strict_json.member_array("document", paths, "string"), _fault_of)
+    parsed = with_costly_column(parsed, "faults", F.when(is_doubtful, faults))
+
     reason = (
-        F.when(~F.col("found.is_object"), "malformed")
-        .when(F.col("found.asset_id").isNull(), "no_asset")
-        .when(F.exists(texts, F.isnull), "missing_feature")
-        .when(~F.array_join(texts, ",").rlike(all_numbers) | has_infinity(numbers), "bad_feature")
+        F.when(F.isnull("document"), "malformed")
+        .when(F.isnull("asset_id"), "no_asset")
+        .when(F.array_contains("faults", "missing_feature"), "missing_feature")
+        .when(F.array_contains("faults", "bad_feature"), "bad_feature")
+    )
+    names = F.split(F.lit(".".join(path.rpartition(".")[2] for path in paths)), r"\.")
+    first_at_fault = F.get(names, F.array_position("faults", F.col("reason")).cast("int") - 1)
+    return (
+        parsed.withColumn("asset_id", _asset_of(F.col("document"), asset_path))
+        .withColumn("reason", reason)
+        .withColumns({"features": F.when(F.isnull("reason"), F.col("numbers")), "feature_name": first_at_fault})
+        .drop("document", "numbers", "faults")
     )
 
-    def at_fault(text: Column) -> Column:
-        is_number = text.rlike(rf"^{strict_json.NUMBER}\z") & is_finite(text.try_cast("double"))
-        return F.when(F.col("reason") == "missing_feature", text.isNull()).otherwise(~is_number)
 
-    names = F.lit([path.rpartition(".")[2] for path in paths])
-    first_at_fault = F.get(names, F.array_position(F.transform(texts, at_fault), True).cast("int") - 1)
+def _fault_of(text: Column) -> Column:
+    is_number = text.rlike(rf"^{strict_json.NUMBER}\z") & is_finite(text.try_cast("double"))
+    return F.when(text.isNull(), "missing_feature").when(~is_number, "bad_feature")
 
-    parsed = logs.withColumn("document", strict_json.parse_object(logs.sparkSession, F.col("payload")))
-    parsed = with_costly_column(parsed, "found", found).withColumn("numbers", texts.try_cast("array<double>"))
-    return with_costly_column(parsed, "reason", reason).select(
-        *logs.columns,
-        "found.asset_id",
-        F.when(F.col("reason").isNull(), numbers).alias("features"),
-        "reason",
-        F.when(F.col("reason").isin("missing_feature", "bad_feature"), first_at_fault).alias("feature_name"),
-    )
+
+def _asset_of(document: Column, asset_path: str) -> Column:
+    return strict_json.as_string(strict_json.member(document, asset_path))
 
 
 def with_asset(logs: DataFrame, asset_path: str = ASSET_PATH) -> DataFrame:
     """Add only `asset_id`, null where a log is malformed or names no asset."""
     parsed = logs.withColumn("document", strict_json.parse_object(logs.sparkSession, F.col("payload")))
-    asset_id = strict_json.as_string(strict_json.member(F.col("document"), asset_path))
-    return parsed.select(*logs.columns, asset_id.alias("asset_id"))
+    return parsed.withColumn("asset_id", _asset_of(F.col("document"), asset_path)).drop("document")
+
 
+def extract_features(logs: DataFrame, paths: Sequence[str] = FEATURE_PATHS, on_bad: str = "drop") -> DataFrame:
+    """`parse_logs`, where an unscorable log makes the job `fail`, is `drop`ped, or stays for the `quarantine`.
 
-def handle_bad_logs(parsed: DataFrame, on_bad: str) -> DataFrame:
-    """Make an unscorable log `fail` the job, `drop` it, or leave it in for the caller to `quarantine`."""
+    Only unscorable logs keep their payload. `scorable` and `unscorable` tell the two kinds apart.
+    """
     if on_bad not in ON_BAD:
         raise ValueError(f"on_bad must be one of {', '.join(ON_BAD)}, not {on_bad!r}")
-    if on_bad == "quarantine":
-        return parsed
-    is_scorable = F.col("reason").isNull()
-    if on_bad == "drop":
-        return parsed.where(is_scorable)
-    complaint = F.concat_ws(" ", F.lit("cannot score log"), F.concat("seq", F.lit(":")), "reason", "feature_name")
-    return parsed.where(F.assert_true(is_scorable, complaint).isNull())
-
-
-def scorable(logs: DataFrame, paths: Sequence[str] = FEATURE_PATHS) -> DataFrame:
-    """The logs that can be scored, with `asset_id` and `features` in place of their payload."""
-    return handle_bad_logs(parse_logs(logs, paths), "drop").drop("payload", "reason", "feature_name")
+    is_scorable = F.isnull("reason")
+    parsed = parse_logs(logs, paths).withColumn("payload", F.when(~is_scorable, F.col("payload")))
+    if on_bad == "fail":
+        complaint = F.concat_ws(" ", F.lit("cannot score log"), F.concat("seq", F.lit(":")), "reason", "feature_name")
+        return parsed.where(F.assert_true(is_scorable, complaint).isNull())
+    return parsed.where(is_scorable) if on_bad == "drop" else parsed
+
+
+def scorable(parsed: DataFrame) -> DataFrame:
+    """Of parsed logs, those that can be scored, without their payload."""
+    return parsed.where("reason IS NULL").drop("payload", "reason", "feature_name")
 
 
 def unscorable(parsed: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.fields import field, field_names, is_mixed, tag_names
+from gaugeflow.ml import logs
 from gaugeflow.ml.forest import Forest
-from gaugeflow.ml.logs import ON_BAD, handle_bad_logs, parse_logs
 from gaugeflow.operators.layouts import to_mixed
 from gaugeflow.operators.profiling import stamped
-from gaugeflow.operators.windows import Batches
-from gaugeflow.schemas import REJECTION
+from gaugeflow.operators.windows import Batches, last_points, retag
+from gaugeflow.streaming.micro_batch import Pass
 
 TAG_MODES = ("own", "last")
 
@@ -22,7 +22,7 @@ class Scoring:
 
     `log_field` is the string field that holds the log. With `tags="last"` a prediction carries the tags of its
     batch's last point instead of its own. `profiling` adds the sender's clock `ts` and the two processing stamps.
-    `on_bad` says whether an unscorable log fails the task, is dropped, or is marked for the task's quarantine.
+    `on_bad` says whether an unscorable log fails the task, is dropped, or goes to the task's quarantine.
     """
 
     log_field: str = "payload"
@@ -31,32 +31,34 @@ class Scoring:
     on_bad: str = "quarantine"
 
     def __post_init__(self) -> None:
-        for name, allowed in (("tags", TAG_MODES), ("on_bad", ON_BAD)):
+        for name, allowed in (("tags", TAG_MODES), ("on_bad", logs.ON_BAD)):
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {', '.join(allowed)}, not {getattr(self, name)!r}")
 
-    def score(self, batches: Batches, forest: Forest) -> DataFrame:
+    @property
+    def needs_whole_windows(self) -> bool:
+        """With its own tags a prediction depends on one log alone, so it need not wait, and no late log is lost."""
+        return self.tags == "last"
+
+    def score(self, batches: Batches, batch: Pass, forest: Forest) -> DataFrame:
         """Each log's point with its own time, its fields replaced by `prediction`, and the tag `asset_id` added."""
-        mixed = is_mixed(batches.points)
-        if self.tags == "last":
-            points = batches.with_last_tags(["tags"] if mixed else tag_names(batches.points))
-        else:
-            points = batches.each_point()
+        points = batches.points
+        if self.tags == "last" and (tags := ["tags"] if is_mixed(points) else tag_names(points)):
+            last = last_points(points.drop(*field_names(points)), batches.keys)
+            points = retag(points, last, batches.keys, tags)
 
         inputs = {"payload": field(points, self.log_field, "string")}
         if self.profiling:
             inputs["ts"] = F.coalesce(field(points, "ts"), F.lit(0.0))
-        kept = [name for name in points.columns if name not in (*field_names(points), "asset_id")]
-        logs = points.select(*kept, *(value.alias(name) for name, value in inputs.items()))
+        kept = points.drop(*field_names(points), "asset_id").columns
+        taken = points.select(*kept, *(value.alias(name) for name, value in inputs.items()))
 
-        scored = stamped(logs, lambda rows: self._predict(rows, forest)) if self.profiling else self._predict(logs, forest)
-        return to_mixed(scored) if mixed else scored
+        def predict(rows: DataFrame) -> DataFrame:
+            parsed = logs.extract_features(rows, forest.feature_paths, self.on_bad)
+            return forest.predict(parsed).drop("features", "vote_share")
 
-    def _predict(self, logs: DataFrame, forest: Forest) -> DataFrame:
-        added = [F.col("asset_id"), F.col("prediction")]
-        if forest.version is not None:
-            added.append(F.lit(forest.version).alias("model_version"))
+        judged = stamped(taken, predict) if self.profiling else predict(taken)
         if self.on_bad == "quarantine":
-            added.append(F.when(F.col("reason").isNotNull(), F.struct("payload", "reason", "feature_name")).alias(REJECTION))
-        predicted = forest.predict(handle_bad_logs(parse_logs(logs, forest.feature_paths), self.on_bad))
-        return predicted.select(*logs.drop("payload").columns, *added)
+            batch.set_aside(logs.unscorable(batch.reuse(judged)).drop("prediction"))
+        predictions = logs.scorable(judged).withColumn("model_version", F.lit(forest.version))
+        return to_mixed(predictions) if is_mixed(points) else predictions

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.limits import NORMAL_BAND, ROUNDING_MARGIN, Band
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.times import micros, shift_time
-from gaugeflow.operators.series import BY_TIME, SeriesOrder, accumulate, look_back, slice_number
+from gaugeflow.operators.series import BY_TIME, SLICE, SeriesOrder, Slices
 from gaugeflow.operators.smoothing import AVERAGE_SIZE, with_average
 
-_LEVEL_CHANGED = "alert_level IS DISTINCT FROM previous_level"
+LEVEL_CHANGED = "alert_level IS DISTINCT FROM previous_level"
 
 
 def level_changes(
@@ -21,8 +21,8 @@ def level_changes(
 
     The first point of a series counts as a change.
     """
-    levelled = look_back(points, series, 1, lambda rows, window: _with_levels(rows, window, band, field))
-    return levelled.where(_LEVEL_CHANGED)
+    levelled = Slices.of(points, series).look_back(1, lambda rows, window: with_levels(rows, window, band, field))
+    return levelled.where(LEVEL_CHANGED)
 
 
 def smoothed_level_changes(
@@ -36,9 +36,9 @@ def smoothed_level_changes(
     tolerant = band.widened(ROUNDING_MARGIN)
 
     def smooth_and_level(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return _with_levels(with_average(rows, window, field, size, "m_average"), window, tolerant, "m_average")
+        return with_levels(with_average(rows, window, field, size, "m_average"), window, tolerant, "m_average")
 
-    return look_back(points.where(is_finite(field)), series, size, smooth_and_level).where(_LEVEL_CHANGED)
+    return Slices.of(points.where(is_finite(field)), series).look_back(size, smooth_and_level).where(LEVEL_CHANGED)
 
 
 def value_changes(points: DataFrame, field: str, series: SeriesOrder) -> DataFrame:
@@ -49,10 +49,11 @@ def value_changes(points: DataFrame, field: str, series: SeriesOrder) -> DataFra
         changed = previous_seq.isNull() | ~F.lag(field).over(window).eqNullSafe(F.col(field))
         return rows.withColumns({"previous_seq": previous_seq, "changed": changed})
 
-    return look_back(points, series, 1, compare)
+    return Slices.of(points, series).look_back(1, compare)
 
 
-def _with_levels(rows: DataFrame, window: WindowSpec, band: Band, field: str) -> DataFrame:
+def with_levels(rows: DataFrame, window: WindowSpec, band: Band, field: str) -> DataFrame:
+    """Add `alert_level` and, along `window`, `previous_level`."""
     levelled = rows.withColumn("alert_level", band.level(F.col(field)))
     return levelled.withColumn("previous_level", F.lag("alert_level").over(window))
 
@@ -71,12 +72,13 @@ def episodes(
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         start = F.when(alerts & ~F.col("follows_alert"), F.col("seq"))
         return rows.withColumn("follows_alert", F.lag(alerts, 1, False).over(window)).withColumns(
-            {"first_seq": F.last(start, ignorenulls=True).over(so_far), "slice": slice_number()}
+            {"first_seq": F.last(start, ignorenulls=True).over(so_far), "slice": F.col(SLICE)}
         )
 
     reading = F.when(alerts & is_finite(field), F.col(field))
     pieces = (
-        look_back(points.select("seq", "point_time", *series.keys, field), series, 1, mark_starts)
+        Slices.of(points.select("seq", "point_time", *series.keys, field), series)
+        .look_back(1, mark_starts)
         .where(alerts | F.col("follows_alert"))
         .groupBy(*series.keys, "slice", "first_seq")
         .agg(
@@ -116,6 +118,6 @@ def with_latest(points: DataFrame, others: DataFrame, on: Sequence[str], within:
         *on, "point_time", "seq", F.lit(0).alias("is_point"), F.struct("point_time", "seq", *described).alias(output)
     )
     merged = points.withColumn("is_point", F.lit(1)).unionByName(candidates, allowMissingColumns=True)
-    carried = accumulate(merged, SeriesOrder(tuple(on), ("point_time", "is_point", "seq")), {output: F.max})
+    carried = Slices.of(merged, SeriesOrder(tuple(on), ("point_time", "is_point", "seq"))).accumulate({output: F.max})
     is_recent = F.col(output)["point_time"] >= shift_time("point_time", -micros(within))
     return carried.where("is_point = 1").drop("is_point").withColumn(output, F.when(is_recent, F.col(output)))

@@ -1,19 +1,21 @@
 """Choosing band limits from stored history."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.limits import ROUNDING_MARGIN, above, below
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.operators.frames import MAX_SETTINGS_ROWS, drop_copies
+from gaugeflow.operators.frames import drop_copies, join_groups, split_off_large_groups
 from gaugeflow.schemas import SERIES
-from gaugeflow.storage.scratch import materialize
+from gaugeflow.scratch import materialize
 
-# Before the first pass, a series keeps every reading and no pass has discarded any.
-_UNCLIPPED = {"keep_from": -math.inf, "keep_to": math.inf, "n_rounds": 0}
+_BANDS = "host string, topic string, n_readings bigint, n_kept bigint, n_rounds int, mean double, deviation double"
 
 
 def sweep_limits(points: DataFrame, lows: Sequence[float], highs: Sequence[float]) -> DataFrame:
@@ -49,84 +51,73 @@ def sweep_limits(points: DataFrame, lows: Sequence[float], highs: Sequence[float
     )
 
 
-def calibrate_bands(
-    points: DataFrame,
-    field: str = "temperature",
-    deviations: float = 3.0,
-    max_passes: int = 10,
-    min_readings: int = 30,
-    max_task_rows: int = 1_000_000,
-) -> DataFrame:
-    """Each sensor's own band, found by discarding the readings beyond `deviations` of the mean until none is left.
+@dataclass(frozen=True)
+class Clipping:
+    """A pass discards for good the readings beyond `deviations` standard deviations of the mean of those kept.
 
-    An ordinary series makes all its passes in one task, after one shuffle. A series of more than `max_task_rows`
-    stays spread over the cluster, and each of its passes is an aggregation.
+    The passes end when one discards nothing, or after `max_passes`.
     """
-    readings = points.where(is_finite(field)).select(F.struct(*SERIES).alias("series"), "seq", F.col(field).alias("x"))
-    sizes = readings.groupBy("series").count().where(F.col("count") > max_task_rows)
-    long_series = sizes.orderBy(F.desc("count")).limit(MAX_SETTINGS_ROWS).select("series").toArrow()
-    if long_series.num_rows:
-        names = F.broadcast(points.sparkSession.createDataFrame(long_series))
-        short = _clip_in_place(readings.join(names, "series", "left_anti"), deviations, max_passes)
-        long = _clip_by_aggregation(readings.join(names, "series", "left_semi"), names, deviations, max_passes)
-        bands = _bands(short, deviations).unionByName(_bands(long, deviations))
-    else:
-        bands = _bands(_clip_in_place(readings, deviations, max_passes), deviations)
-    return bands.where(F.col("n_readings") >= min_readings)
-
-
-def _kept() -> Column:
-    """What is discarded stays discarded, so the kept readings are always those within one range."""
-    return F.when(F.col("x").between(F.col("keep_from"), F.col("keep_to")), F.col("x"))
-
-
-def _one_pass(over_series: Callable[[Column], Column], deviations: float) -> dict[str, Column]:
-    """The next values of the `_UNCLIPPED` columns. `over_series` takes an aggregate over the row's series."""
-    kept = _kept()
-    mean = over_series(F.avg(kept))
-    reach = over_series(F.stddev_pop(kept)) * deviations + ROUNDING_MARGIN
-    discards = (over_series(F.min(kept)) < mean - reach) | (over_series(F.max(kept)) > mean + reach)
-    return {
-        "keep_from": F.greatest("keep_from", mean - reach),
-        "keep_to": F.least("keep_to", mean + reach),
-        "n_rounds": F.col("n_rounds") + discards.eqNullSafe(True).cast("int"),
-    }
-
-
-def _unclipped(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(value) for name, value in _UNCLIPPED.items()})
-
-
-def _clip_in_place(readings: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    rows = _unclipped(drop_copies(readings.repartition("series")))
-    one_pass = _one_pass(lambda aggregate: aggregate.over(Window.partitionBy("series")), deviations)
-    for _ in range(max_passes):
-        rows = rows.withColumns(one_pass)
-    return rows
-
-
-def _clip_by_aggregation(readings: DataFrame, names: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    """The ranges, one row for each of the few `names`, are all that moves between the passes."""
-    rows = materialize(drop_copies(readings).drop("seq"))
-    one_pass = F.struct(*(value.alias(name) for name, value in _one_pass(lambda whole: whole, deviations).items()))
-    ranges = _unclipped(names)
-    for done in range(1, max_passes + 1):
-        passed = rows.join(F.broadcast(ranges), "series").groupBy("series", *_UNCLIPPED).agg(one_pass.alias("next"))
-        found = passed.select("series", "next.*").toArrow()
-        ranges = rows.sparkSession.createDataFrame(found)
-        if done not in found["n_rounds"].to_pylist():
-            break
-    return rows.join(F.broadcast(ranges), "series")
-
-
-def _bands(rows: DataFrame, deviations: float) -> DataFrame:
-    kept = _kept()
-    mean, reach = F.avg(kept), F.stddev_pop(kept) * deviations
-    bands = rows.groupBy("series").agg(
-        F.count("*").alias("n_readings"),
-        F.count(kept).alias("n_kept"),
-        F.max("n_rounds").alias("n_rounds"),
-        (mean - reach).alias("low_limit"),
-        (mean + reach).alias("high_limit"),
-    )
-    return bands.select("series.*", *bands.columns[1:])
+
+    deviations: float = 3.0
+    max_passes: int = 10
+
+    def bands(self, points: DataFrame, field: str = "temperature", min_readings: int = 30) -> DataFrame:
+        """Each sensor's own band around its kept readings, with `n_rounds`, the number of passes that discarded any.
+
+        An ordinary series makes all its passes in one task, after one shuffle. A series that is too long for that
+        stays spread over the cluster, and each of its passes is an aggregation.
+        """
+        readings = points.where(is_finite(field)).select(*SERIES, "seq", F.col(field).alias("x"))
+        ordinary, long = split_off_large_groups(readings, SERIES)
+        bands = ordinary.groupBy(*SERIES).applyInArrow(lambda series: self._clip_in_task(series), _BANDS)
+        if long is not None:
+            bands = bands.unionByName(self._clip_by_aggregation(materialize(drop_copies(long).drop("seq"))))
+        mean, reach = F.col("mean"), F.col("deviation") * self.deviations
+        limits = {"low_limit": mean - reach, "high_limit": mean + reach}
+        return bands.where(F.col("n_readings") >= min_readings).withColumns(limits).drop("mean", "deviation")
+
+    def _clip_in_task(self, series: pa.Table) -> pa.Table:
+        _, distinct = np.unique(series["seq"].to_numpy(), return_index=True)
+        kept = series["x"].to_numpy()[distinct]
+        n_passes = 0
+        while n_passes < self.max_passes:
+            outlying = np.abs(kept - kept.mean()) > self.deviations * kept.std() + ROUNDING_MARGIN
+            if not outlying.any():
+                break
+            kept, n_passes = kept[~outlying], n_passes + 1
+        counts = {"n_readings": [len(distinct)], "n_kept": [len(kept)], "n_rounds": pa.array([n_passes], pa.int32())}
+        moments = {"mean": [kept.mean()], "deviation": [kept.std()]}
+        return pa.table({key: series[key][:1] for key in SERIES} | counts | moments)
+
+    def _clip_by_aggregation(self, readings: DataFrame) -> DataFrame:
+        """The kept readings are always those within one range, so only that range moves from pass to pass."""
+        kept = F.when(F.col("x").between(F.col("keep_from"), F.col("keep_to")), F.col("x"))
+        reach = F.col("deviation") * self.deviations + ROUNDING_MARGIN
+        low, high = F.col("mean") - reach, F.col("mean") + reach
+        discards = (F.col("lowest") < low) | (F.col("highest") > high)
+
+        def measure(rows: DataFrame) -> DataFrame:
+            return materialize(
+                rows.groupBy(*SERIES, "keep_from", "keep_to", "n_rounds").agg(
+                    F.count("*").alias("n_readings"),
+                    F.count(kept).alias("n_kept"),
+                    F.avg(kept).alias("mean"),
+                    F.stddev_pop(kept).alias("deviation"),
+                    F.min(kept).alias("lowest"),
+                    F.max(kept).alias("highest"),
+                )
+            )
+
+        everything = {"keep_from": F.lit(-math.inf), "keep_to": F.lit(math.inf), "n_rounds": F.lit(0)}
+        bands = measure(readings.withColumns(everything))
+        for _ in range(self.max_passes):
+            if bands.where(discards).isEmpty():
+                break
+            ranges = bands.select(
+                *SERIES,
+                F.greatest("keep_from", low).alias("keep_from"),
+                F.least("keep_to", high).alias("keep_to"),
+                (F.col("n_rounds") + discards.cast("int")).alias("n_rounds"),
+            )
+            bands = measure(join_groups(readings, ranges, SERIES))
+        return bands.drop("keep_from", "keep_to", "lowest", "highest")

@@ -12,7 +12,7 @@ from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.times import floor_time, micros
 from gaugeflow.operators.classifiers import verdicts
 from gaugeflow.operators.frames import drop_copies
-from gaugeflow.operators.series import SeriesOrder, accumulate, look_back
+from gaugeflow.operators.series import SeriesOrder, Slices
 from gaugeflow.schemas import SERIES
 
 
@@ -58,7 +58,8 @@ def late_points(points: DataFrame, thresholds: Sequence[str] = ("1s", "10s", "60
     arrivals = points.select("seq", "host", "point_time", F.col("point_time").alias("newest"))
     delay = F.unix_micros("newest") - F.unix_micros("point_time")
     return (
-        accumulate(arrivals, SeriesOrder((), ("seq",)), {"newest": F.max})
+        Slices.of(arrivals, SeriesOrder((), ("seq",)))
+        .accumulate({"newest": F.max})
         .groupBy("host")
         .agg(
             F.count("*").alias("n_points"),
@@ -105,7 +106,8 @@ def counter_increase(points: DataFrame) -> DataFrame:
 
     reading, previous = F.col("reading"), F.col("previous")
     return (
-        look_back(readings, SeriesOrder(("host", "counter_name"), ("point_time", "seq")), 1, with_previous)
+        Slices.of(readings, SeriesOrder(("host", "counter_name"), ("point_time", "seq")))
+        .look_back(1, with_previous)
         .groupBy("host", "counter_name", _hour_start())
         .agg(
             F.count("*").alias("n_readings"),

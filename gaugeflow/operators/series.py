@@ -4,8 +4,6 @@
 Here a sample of bounded size finds the long series and the places at which to cut them into slices of about equal
 size. Each slice borrows what it needs from the slices before it, a few rows or a running total, and is then an
 ordinary window partition. The cuts only decide how the work is shared out; results are exact wherever they fall.
-
-The functions take stored DataFrames, and count and sample them when they are called.
 """
 
 import json
@@ -16,26 +14,32 @@ from functools import reduce
 from itertools import groupby
 from operator import and_, itemgetter
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gaugeflow.operators.frames import drop_copies
 from gaugeflow.schemas import SERIES
 
-# A series with fewer rows than this session setting is not worth cutting.
+# No slice is made much shorter than this session setting.
 MIN_SLICE_ROWS_SETTING = "spark.gaugeflow.minSliceRows"
-_MIN_SLICE_ROWS = 20_000
-_SLICES_PER_SHUFFLE_PARTITION = 4
+_MIN_SLICE_ROWS = 10_000
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 8
+# A series is cut if it would fill a shuffle partition alone, and then into slices of which this many fill one.
+_SLICES_PER_PARTITION = 4
 
-_SLICE = "_slice"
+# The column with the number of a row's slice, which rises along its series.
+SLICE = "_slice"
 _BORROWED = "_borrowed"
+_POSITION = "_position"
+
+Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
 @dataclass(frozen=True)
 class SeriesOrder:
-    """Rows with equal `keys` form a series, sorted by `order`: integer or timestamp columns that are never null.
+    """Rows with equal `keys` form a series, sorted by `order`: finite numbers or timestamps that are never null.
 
     Rows that agree in both are copies and count once.
     """
@@ -48,124 +52,128 @@ BY_TIME = SeriesOrder(SERIES, ("point_time", "seq"))
 BY_ARRIVAL = SeriesOrder(SERIES, ("seq",))
 
 
-def look_back(
-    rows: DataFrame, series: SeriesOrder, reach: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
-) -> DataFrame:
-    """Apply `compute(rows, window)`, which adds columns by looking at most `reach` rows back along `window`."""
-    sliced, is_cut = _slice(rows, series)
-    if is_cut is not None and reach > 0:
-        sliced = sliced.unionByName(_rows_before_slices(sliced.where(is_cut), series, reach))
-    window = Window.partitionBy(*series.keys, _SLICE).orderBy(*series.order)
-    return _own_rows(compute(_drop_adjacent_copies(sliced, series, window), window))
+@dataclass(frozen=True)
+class Slices:
+    """`rows` with the column `SLICE`. `is_cut` tells the rows of cut series, and is None if there are none."""
+
+    rows: DataFrame
+    series: SeriesOrder
+    is_cut: Column | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, series: SeriesOrder) -> "Slices":
+        """Count and sample stored rows, and cut their long series."""
+        series_hash = F.xxhash64(F.lit(0), *series.keys)
+        types = dict(rows.dtypes)
+        order = (F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in series.order)
+        position = F.struct(series_hash.alias("_series"), *order)
+        sample = _sample(rows, position)
+        if max(Counter(sample).values(), default=0) >= _SAMPLES_PER_SLICE:
+            # No cut can part copies of one row. When they would fill a slice, they are combined before the shuffle.
+            rows = drop_copies(rows)
+
+        samples_by_series = (list(positions) for _, positions in groupby(sample, key=itemgetter(0)))
+        cuts = [
+            cut
+            for positions in samples_by_series
+            if len(positions) > _SAMPLES_PER_SLICE * _SLICES_PER_PARTITION
+            for cut in positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+        ]
+        if not cuts:
+            return cls(rows.withColumn(SLICE, F.lit(0)), series, None)
+        is_cut = series_hash.isin(sorted({cut[0] for cut in cuts}))
+        return cls(_count_cuts_passed(rows.withColumn(_POSITION, F.when(is_cut, position)), cuts), series, is_cut)
+
+    @property
+    def window(self) -> WindowSpec:
+        return Window.partitionBy(*self.series.keys, SLICE).orderBy(*self.series.order)
+
+    def look_back(self, reach: int, compute: Compute) -> DataFrame:
+        """Apply `compute(rows, window)`, which adds columns by looking at most `reach` rows back along `window`."""
+        borrows = self.is_cut is not None and reach > 0
+        return self._compute(compute, self._rows_before_slices(reach) if borrows else None)
+
+    def accumulate(self, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+        """Replace each column named in `totals` by its running aggregate from the start of the series.
+
+        The aggregate must also combine its own results, as `F.max` and `F.sum` do. Sums need rows without copies.
+        """
+
+        def run_up(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return rows.withColumns({name: total(name).over(so_far) for name, total in totals.items()})
+
+        return self._compute(run_up, None if self.is_cut is None else self._totals_before_slices(totals))
+
+    def last_rows(self, n: int, place: str) -> DataFrame:
+        """The last `n` rows of each series, with their place from the end, counted from 1, in the column `place`."""
+        return drop_copies(self._ends(self.rows.drop(SLICE), self.series.keys, n, place))
+
+    def without_copies(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        """Sorting along `window` puts copies side by side, so dropping them there saves a shuffle."""
+        is_copy = reduce(and_, (F.lag(name).over(window) == F.col(name) for name in self.series.order))
+        return rows.withColumn("_is_copy", is_copy).where("_is_copy IS NOT TRUE").drop("_is_copy")
+
+    def _compute(self, compute: Compute, borrowed: DataFrame | None) -> DataFrame:
+        if borrowed is None:
+            return compute(self.without_copies(self.rows, self.window), self.window).drop(SLICE)
+        rows = self.rows.unionByName(borrowed.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True)
+        computed = compute(self.without_copies(rows, self.window), self.window)
+        return computed.where(F.isnull(_BORROWED)).drop(SLICE, _BORROWED)
+
+    def _ends(self, rows: DataFrame, keys: tuple[str, ...], n: int, place: str) -> DataFrame:
+        """Each task picks its own last rows before the shuffle."""
+        from_end = Window.partitionBy(*keys).orderBy(*map(F.desc, self.series.order))
+        return rows.withColumn(place, F.dense_rank().over(from_end)).where(F.col(place) <= n)
+
+    def _rows_before_slices(self, reach: int) -> DataFrame:
+        """For each slice, the `reach` rows that precede it in its series. Only the slices' last rows are shuffled."""
+        row = F.struct(*(name for name in self.rows.columns if name != SLICE))
+        ends = self._ends(self.rows.where(self.is_cut), (*self.series.keys, SLICE), reach, "_from_end")
+        along = Window.partitionBy(*self.series.keys).orderBy(*self.series.order)
+        return (
+            self.without_copies(ends, along)
+            .select(
+                SLICE,
+                (F.lag(SLICE).over(along) != F.col(SLICE)).alias("follows_cut"),
+                F.collect_list(row).over(along.rowsBetween(-reach, -1)).alias("before"),
+            )
+            .where("follows_cut")
+            .select(F.inline("before"), SLICE)
+        )
 
+    def _totals_before_slices(self, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+        """For each slice, one row with the totals of the slices before it. Having no order values, it sorts first."""
+        before = Window.partitionBy(*self.series.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            self.rows.where(self.is_cut)
+            .groupBy(*self.series.keys, SLICE)
+            .agg(*(total(name).alias(name) for name, total in totals.items()))
+            .withColumns({name: total(name).over(before) for name, total in totals.items()})
+        )
 
-def accumulate(rows: DataFrame, series: SeriesOrder, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    """Replace each column named in `totals` by its running aggregate from the start of the series.
 
-    The aggregate must also combine its own results, as `F.max`, `F.min` and `F.sum` do. Sums need rows without copies.
-    """
-    sliced, is_cut = _slice(rows, series)
-    if is_cut is not None:
-        carried = _totals_before_slices(sliced.where(is_cut), series, totals)
-        sliced = sliced.unionByName(carried, allowMissingColumns=True)
-    window = Window.partitionBy(*series.keys, _SLICE).orderBy(*series.order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: total(name).over(so_far) for name, total in totals.items()}
-    return _own_rows(_drop_adjacent_copies(sliced, series, window).withColumns(running))
-
-
-def slice_number() -> Column:
-    """Within the `compute` of `look_back`: a number for the row's slice, which rises along its series."""
-    return F.col(_SLICE)
-
-
-def _slice(rows: DataFrame, series: SeriesOrder) -> tuple[DataFrame, Column | None]:
-    """The rows with their slice numbers, and a test for the rows of cut series, or None if none is cut."""
-    series_hash = F.xxhash64(F.lit(0), *series.keys)
-    types = dict(rows.dtypes)
-    position = F.array(
-        series_hash,
-        *(F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("bigint") for name in series.order),
-    )
-    sample = _sample_positions(rows, position)
-    if max(Counter(sample).values(), default=0) >= _SAMPLES_PER_SLICE:
-        # No cut can part copies of one row. When they would fill a slice, they are combined before the shuffle.
-        rows = drop_copies(rows)
-    rows = rows.withColumn(_BORROWED, F.lit(False))
-
-    cuts = [
-        cut
-        for _, of_one_series in groupby(sample, key=itemgetter(0))
-        for cut in list(of_one_series)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-    ]
-    if not cuts:
-        return rows.withColumn(_SLICE, F.lit(0)), None
-    is_cut = series_hash.isin(sorted({cut[0] for cut in cuts}))
-    return rows.withColumn(_SLICE, F.when(is_cut, _cuts_passed(position, cuts)).otherwise(0)), is_cut
-
-
-def _sample_positions(rows: DataFrame, position: Column) -> list[tuple[int, ...]]:
+def _sample(rows: DataFrame, position: Column) -> list[Row]:
     """A sorted sample of about `_SAMPLES_PER_SLICE` positions per slice, however many rows there are."""
     settings = rows.sparkSession.conf
     n_rows = rows.count()
     n_slices = min(
         n_rows // int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
-        int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_SHUFFLE_PARTITION,
+        int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,
         _MAX_SLICES,
     )
-    if n_slices < 2:
+    if n_slices <= _SLICES_PER_PARTITION:
         return []
     fraction = min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows)
-    return sorted(tuple(row[0]) for row in rows.sample(fraction=fraction, seed=0).select(position).collect())
-
-
-def _cuts_passed(position: Column, cuts: list[tuple[int, ...]]) -> Column:
-    """How many of the sorted `cuts` lie at or before `position`, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: passed + F.when(F.get(table, passed + stride - 1) <= position, stride).otherwise(0),
-    )
-
-
-def _rows_before_slices(sliced: DataFrame, series: SeriesOrder, reach: int) -> DataFrame:
-    """For each slice, the `reach` rows that precede it in its series. Only the slices' last rows are shuffled."""
-    columns = [name for name in sliced.columns if name not in (_SLICE, _BORROWED)]
-    from_end = Window.partitionBy(*series.keys, _SLICE).orderBy(*(F.desc(name) for name in series.order))
-    ends = sliced.withColumn("_from_end", F.dense_rank().over(from_end)).where(F.col("_from_end") <= reach)
-    along = Window.partitionBy(*series.keys).orderBy(*series.order)
-    return (
-        _drop_adjacent_copies(ends, series, along)
-        .select(
-            _SLICE,
-            (F.lag(_SLICE).over(along) != F.col(_SLICE)).alias("follows_cut"),
-            F.collect_list(F.struct(*columns)).over(along.rowsBetween(-reach, -1)).alias("before"),
-        )
-        .where("follows_cut")
-        .select(F.inline("before"), _SLICE, F.lit(True).alias(_BORROWED))
-    )
-
-
-def _totals_before_slices(
-    sliced: DataFrame, series: SeriesOrder, totals: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    """For each slice, one row with the totals of the slices before it. Having no order values, it sorts first."""
-    before = Window.partitionBy(*series.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.groupBy(*series.keys, _SLICE)
-        .agg(*(total(name).alias(name) for name, total in totals.items()))
-        .withColumns({name: total(name).over(before) for name, total in totals.items()})
-        .withColumn(_BORROWED, F.lit(True))
-    )
-
-
-def _drop_adjacent_copies(rows: DataFrame, series: SeriesOrder, window: WindowSpec) -> DataFrame:
-    """Sorting puts copies side by side, so dropping them here saves a shuffle."""
-    is_copy = reduce(and_, (F.lag(name).over(window) == F.col(name) for name in series.order))
-    return rows.withColumn("_is_copy", is_copy).where("_is_copy IS NOT TRUE").drop("_is_copy")
-
-
-def _own_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_BORROWED)).drop(_SLICE, _BORROWED)
+    return sorted(row[0] for row in rows.sample(fraction=fraction, seed=0).select(position).collect())
+
+
+def _count_cuts_passed(rows: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Make `SLICE` the number of the sorted `cuts` at or before each row's position, by a binary search."""
+    table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(rows.schema[_POSITION].dataType))
+    passed, position = F.col(SLICE), F.col(_POSITION)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << bit)
+        rows = rows.withColumn(SLICE, F.when(F.try_element_at(table, further) <= position, further).otherwise(passed))
+    return rows.drop(_POSITION)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.operators.series import BY_TIME, SeriesOrder, look_back
+from gaugeflow.operators.series import BY_TIME, SeriesOrder, Slices
 
 AVERAGE_SIZE = 10
 
@@ -20,12 +20,8 @@ def moving_average(
 
     Points whose field is absent, NaN or infinite give no row and take no place in the average.
     """
-    return look_back(
-        points.where(is_finite(field)),
-        series,
-        size - 1,
-        lambda rows, window: with_average(rows, window, field, size, output),
-    )
+    slices = Slices.of(points.where(is_finite(field)), series)
+    return slices.look_back(size - 1, lambda rows, window: with_average(rows, window, field, size, output))
 
 
 def with_average(rows: DataFrame, window: WindowSpec, field: str, size: int, output: str) -> DataFrame:

@@ -26,6 +26,10 @@ def count(condition: Column | None = None) -> Measure:
     return Measure((((F.lit(1) if condition is None else condition).cast("bigint"), F.sum),))
 
 
+def count_finite(field: str) -> Measure:
+    return count(finite(field).isNotNull())
+
+
 def minimum(field: str) -> Measure:
     """The least finite value."""
     return Measure(((finite(field), F.min),))
@@ -38,7 +42,15 @@ def maximum(field: str) -> Measure:
 
 def mean(field: str) -> Measure:
     """The mean of the finite values."""
-    return Measure(((finite(field), F.sum), (finite(field).isNotNull().cast("bigint"), F.sum)), F.try_divide)
+    return Measure(((finite(field), F.sum), *count_finite(field).parts), F.try_divide)
+
+
+def first_time() -> Measure:
+    return Measure(((F.col("point_time"), F.min),))
+
+
+def last_time() -> Measure:
+    return Measure(((F.col("point_time"), F.max),))
 
 
 def first_seq() -> Measure:

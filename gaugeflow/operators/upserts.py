@@ -1,23 +1,23 @@
-"""Rules for merging points that describe the same thing. Each gives the same result however its input is grouped."""
+"""Rules for merging rows that describe the same thing. Each gives the same result however its input is grouped."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.windows import point_order
-from gaugeflow.schemas import SERIES
+from gaugeflow.operators.frames import join_groups
+from gaugeflow.schemas import SENSOR_FIELDS, SERIES
 
 _POINT_KEY = (*SERIES, "point_time")
 
 
-def as_writes(points: DataFrame, fields: Sequence[str]) -> DataFrame:
+def as_writes(points: DataFrame, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
     """Points ready for `merge_writes`: each field is joined by `<field>_seq`, the `seq` of the write that set it."""
     origins = [F.when(F.col(name).isNotNull(), F.col("seq")).alias(f"{name}_seq") for name in fields]
     return points.select(*_POINT_KEY, *fields, *origins, F.col("seq").alias("last_seq"))
 
 
-def merge_writes(writes: DataFrame, fields: Sequence[str]) -> DataFrame:
+def merge_writes(writes: DataFrame, fields: Sequence[str] = SENSOR_FIELDS) -> DataFrame:
     """One row per series and time, in which each field has the value of the latest write that carried it."""
     return writes.groupBy(*_POINT_KEY).agg(
         *(F.max_by(name, f"{name}_seq").alias(name) for name in fields),
@@ -26,13 +26,6 @@ def merge_writes(writes: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def newest_points(points: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """For each value of `keys`, the point with the greatest time, ties going to the greatest `seq`."""
-    point = F.struct(*(name for name in points.columns if name not in keys))
-    return points.groupBy(*keys).agg(F.max_by(point, point_order()).alias("point")).select(*keys, "point.*")
-
-
 def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`stored` with `changes` in place of the rows that have the same keys, null being a key like any other."""
-    same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changes.{key}")) for key in keys]
-    return stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti").unionByName(changes)
+    """`stored` with `changes` in place of the rows that have the same keys."""
+    return join_groups(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)

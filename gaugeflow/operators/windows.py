@@ -1,6 +1,6 @@
 """Time windows, which cut a stream of points into batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.fields import column
 from gaugeflow.functions.times import micros, shift_time, spark_interval
+from gaugeflow.operators.frames import join_groups
 
 WINDOW = "window"
 BOUNDS = ("window_start", "window_end")
@@ -37,70 +38,81 @@ class TimeWindow:
     def overlaps(self) -> bool:
         return micros(self.every) < micros(self.period)
 
-    def covered(self, points: DataFrame, time: str = "point_time") -> DataFrame:
+    def covered(self, points: DataFrame) -> DataFrame:
         """The points that lie in some window."""
-        gap = micros(self.every) - micros(self.period)
-        return points.where(F.pmod(F.unix_micros(time), F.lit(micros(self.every))) >= gap) if gap > 0 else points
+        step = micros(self.every)
+        gap = step - micros(self.period)
+        return points.where(F.pmod(F.unix_micros("point_time"), F.lit(step)) >= gap) if gap > 0 else points
 
-    def assign(self, points: DataFrame, time: str = "point_time") -> DataFrame:
+    def assign(self, points: DataFrame) -> DataFrame:
         """One row per point and window, with the column `window` to group by. Watermarks carry over to it."""
         # Spark refuses a step that is longer than the window, so such a window is keyed by its whole step.
         length = self.period if self.overlaps else self.every
-        key = F.window(time, spark_interval(length), spark_interval(self.every))
-        return self.covered(points, time).select("*", key)
+        key = F.window("point_time", spark_interval(length), spark_interval(self.every))
+        return self.covered(points).select("*", key)
 
     def with_bounds(self, rows: DataFrame) -> DataFrame:
         """Replace the column `window` by `window_start` and `window_end`."""
         end = F.col(WINDOW)["end"]
         return rows.withColumns({"window_start": shift_time(end, -micros(self.period)), "window_end": end}).drop(WINDOW)
 
-
-def point_order() -> Column:
-    """What first and last mean within a batch: by time, then by arrival."""
-    return F.struct("point_time", "seq")
+    def cut(self, points: DataFrame, by: Sequence[str] = (), lateness: str = DEFAULT_LATENESS) -> "Batches":
+        return Batches(self.with_bounds(self.assign(points)), self, tuple(by), lateness)
 
 
 @dataclass(frozen=True)
 class Batches:
-    """Points cut into batches: one per window and value of the `by` columns.
-
-    On a stream, whatever needs a whole batch waits until a point `lateness` beyond the window's end has arrived,
-    and ignores points that come later still. `streaming.rollups` keeps results that any late point corrects.
-    """
+    """`points` with the bounds of their windows. There is one batch per window and value of the `by` columns."""
 
     points: DataFrame
     window: TimeWindow
-    by: tuple[str, ...] = ()
-    lateness: str = DEFAULT_LATENESS
+    by: tuple[str, ...]
+    lateness: str
 
     @property
     def keys(self) -> tuple[str, ...]:
-        return (WINDOW, *self.by)
-
-    def keyed(self) -> DataFrame:
-        """The points, ready to be grouped by `keys`."""
-        points = self.points
-        if points.isStreaming:
-            points = points.withWatermark("point_time", spark_interval(self.lateness))
-        # From here on the window alone carries the watermark; Spark allows only one such column.
-        return self.window.assign(points).withMetadata("point_time", {})
-
-    def each_point(self) -> DataFrame:
-        """Every point with the bounds of its window. This waits for nothing and keeps late points."""
-        return self.window.with_bounds(self.window.assign(self.points))
-
-    def first_points(self) -> DataFrame:
-        """The first point of each batch."""
-        point = F.struct(*map(column, self.points.columns))
-        firsts = self.keyed().groupBy(*self.keys).agg(F.min_by(point, point_order()).alias("point"))
-        return self.window.with_bounds(firsts.select("point.*", WINDOW))
+        return ("window_start", *self.by)
 
-    def with_last_tags(self, tags: Sequence[str]) -> DataFrame:
-        """Every point, carrying the `tags` of its batch's last point.
+    def when_closed(self) -> DataFrame:
+        """Hold a stream's points back, and release each window's together once the stream is `lateness` past its end.
 
-        The last tags are found by aggregation and joined back, so no batch is ever held in one piece.
+        The points wait in Spark's state store under their own `seq`, so a large window is spread over all tasks.
+        Points that come later still are dropped; `streaming.rollups` keeps results that any late point corrects.
         """
-        keyed = self.keyed().withColumn("_group", F.struct(F.lit(0), *self.by))
-        last = keyed.groupBy(WINDOW, "_group").agg(F.max_by(F.struct(*tags), point_order()).alias("_last"))
-        retagged = keyed.join(last, [WINDOW, "_group"]).withColumns({tag: F.col("_last")[tag] for tag in tags})
-        return self.window.with_bounds(retagged.drop("_group", "_last"))
+        # The watermark follows the newest window's end, which can be a whole period ahead of the newest point.
+        watched = self.points.withWatermark("window_end", spark_interval(self.window.period + self.lateness))
+        point = F.struct(*map(column, self.points.columns))
+        held = watched.groupBy("window_end", "seq").agg(F.first(point).alias("point"), F.count("*").alias("copies"))
+        return held.select(F.inline(F.array_repeat("point", F.col("copies").cast("int"))))
+
+
+def point_order() -> Column:
+    """What first and last mean among points: by time, then by arrival."""
+    return F.struct("point_time", "seq")
+
+
+def first_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first point for each value of `keys`. Applied to its own results, it gives the first of them all."""
+    return _pick(points, keys, F.min_by)
+
+
+def last_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last point for each value of `keys`. Applied to its own results, it gives the last of them all."""
+    return _pick(points, keys, F.max_by)
+
+
+def _pick(points: DataFrame, keys: Sequence[str], choose: Callable[[Column, Column], Column]) -> DataFrame:
+    point = F.struct(*(column(name) for name in points.columns if name not in keys))
+    picked = points.groupBy(*keys).agg(choose(point, point_order()).alias("point")).select(*keys, "point.*")
+    return picked.select(*map(column, points.columns))
+
+
+def retag(points: DataFrame, donors: DataFrame, keys: Sequence[str], tags: Sequence[str]) -> DataFrame:
+    """Give each point the `tags` of the one donor with its `keys`, and say in `retagged` whether that changed any.
+
+    With the last points as donors, every batch gets its last point's tags without ever being held in one piece.
+    """
+    given = F.col("_given")
+    joined = join_groups(points, donors.select(*keys, F.struct(*tags).alias("_given")), keys)
+    changes = {tag: given[tag] for tag in tags} | {"retagged": F.to_json(F.struct(*tags)) != F.to_json(given)}
+    return joined.withColumns(changes).drop("_given")

@@ -1 +1 @@
-"""Tasks: what they consist of, how they are checked and how they are launched."""
+"""Tasks: what each reads, the named steps it applies and where it writes; and ways to check and start many."""

@@ -13,8 +13,8 @@ STATS_DB = "_stats"
 # The tags that tell one sensor from another.
 SERIES = ("host", "topic")
 
-# A step of a task sets a point aside by giving it a struct in this column. The task moves it to its quarantine.
-REJECTION = "rejection"
+# The fields that a sensor sends. `ts` is its own clock in epoch seconds, not the point's time.
+SENSOR_FIELDS = ("temperature", "humidity", "ts")
 
 # The members of a machine log that the forest reads, in training order.
 FEATURE_KEYS = (*(f"Name{n}" for n in range(1, 6)), "ilsts1", *(f"Name{n}" for n in range(6, 39)))

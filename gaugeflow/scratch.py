@@ -12,6 +12,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return posixpath.join(_shared_root(spark), f"gaugeflow-{label}-{uuid.uuid4().hex}")
 
 
+def fresh_folders(spark: SparkSession) -> tuple[str, str]:
+    """An output folder and a folder of restart state, for a run that starts from nothing."""
+    return scratch_folder(spark, "output"), scratch_folder(spark, "state")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from shared storage, where they outlive any executor."""
     path = scratch_folder(rows.sparkSession, "table")
@@ -24,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
     return context.getCheckpointDir()

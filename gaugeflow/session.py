@@ -1,8 +1,11 @@
-"""Spark session settings."""
+"""Spark session settings, and running several jobs of one session at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -13,14 +16,27 @@ def build_session(app_name: str, master: str | None = None, settings: Mapping[st
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of `settings` that the session's owner has not chosen."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that the session's owner has not chosen, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`set_defaults` for the length of the block."""
+    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Collection[Any]) -> list[Any]:
+    """`work` of each item, with their Spark jobs running at the same time and in the caller's job group."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

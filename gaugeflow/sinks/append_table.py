@@ -1,6 +1,5 @@
 """A table that streams append to, each row exactly once."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gaugeflow.storage.files import Location, folder_name
+from gaugeflow.files import Location, folder_name
 
 _SCHEMA_FILE = "_schema.json"
 _BATCH = "batch_key"
@@ -32,18 +31,17 @@ class AppendTable:
         folder = self._create(writer, stream.schema, self.partition_by)
         return stream.writeStream.format(self.file_format).partitionBy(*self.partition_by).option("path", folder.path)
 
-    def batch_writer(self, writer: str, schema: StructType) -> Callable[[DataFrame, str], None]:
-        """A function `append(rows, key)` that adds all of `rows` at once, unless `key` was appended before."""
-        folder = self._create(writer, schema, (_BATCH, *self.partition_by))
+    def declare(self, writer: str, schema: StructType) -> None:
+        """Create the table, if it is absent, for a writer that is going to call `append`."""
+        self._create(writer, schema, (_BATCH, *self.partition_by))
 
-        def append(rows: DataFrame, key: str) -> None:
-            target = folder / f"{_BATCH}={key}"
-            if not target.exists():
-                draft = folder / f"_draft-{uuid.uuid4().hex}"
-                rows.write.format(self.file_format).partitionBy(*self.partition_by).save(draft.path)
-                draft.rename(target)
+    def append(self, writer: str, key: str, rows: DataFrame) -> None:
+        """Add all of `rows` at once, unless `writer` has appended under `key` before."""
+        self.declare(writer, rows.schema)
+        self._batch_folder(writer, key).write_once(rows, self.file_format, self.partition_by)
 
-        return append
+    def holds(self, writer: str, key: str) -> bool:
+        return self._batch_folder(writer, key).exists()
 
     def exists(self) -> bool:
         return bool(self._folders())
@@ -56,6 +54,9 @@ class AppendTable:
         spark = self.location.spark
         return self._union(lambda schema, path: spark.readStream.load(path, self.file_format, schema, **options or {}))
 
+    def _batch_folder(self, writer: str, key: str) -> Location:
+        return self.location / folder_name(writer) / f"{_BATCH}={folder_name(key)}"
+
     def _folders(self) -> list[Location]:
         folders = (self.location / name for name in self.location.names())
         return [folder for folder in folders if (folder / _SCHEMA_FILE).exists()]

@@ -1,41 +1,36 @@
-"""The bus output: messages that carry a point's fields and nothing else, kept per publisher."""
+"""The bus output: messages that carry a point's fields and nothing else."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.fields import TAGS, fields_json
-from gaugeflow.storage.append_table import AppendTable
-from gaugeflow.storage.files import Location, folder_name, folder_name_of
-
-_FOLDER = "publisher_folder"
-
-
-class Outbox:
-    """Published messages. They have the columns of the bus input, so one engine's outbox can feed another."""
-
-    def __init__(self, location: Location) -> None:
-        self.table = AppendTable(location, partition_by=(_FOLDER,))
-
-    @staticmethod
-    def to_messages(
-        points: DataFrame, publisher: Column, topic: Column, tags: Collection[str] = TAGS, keep: Collection[str] = ()
-    ) -> DataFrame:
-        """The rows to append to `table`. The point's `seq` and time and the `keep` columns go beside the payload."""
-        return points.select(
-            "seq",
-            F.col("point_time").alias("received_at"),
-            publisher.alias("publisher"),
-            topic.alias("topic"),
-            fields_json(points, tags).alias("payload"),
-            *keep,
-            folder_name_of(publisher).alias(_FOLDER),
-        )
-
-    def read(self, publisher: str | None = None) -> DataFrame:
-        """The messages of one publisher, or of all."""
-        messages = self.table.read()
-        if publisher is not None:
-            messages = messages.where(F.col(_FOLDER) == folder_name(publisher))
-        return messages.drop(_FOLDER)
+from gaugeflow.functions.fields import fields_json
+
+
+@dataclass(frozen=True)
+class Publisher:
+    """Where a publisher's messages go. Without a `folder` of its own, it gets one among the run's outputs."""
+
+    folder: str | None = None
+    file_format: str = "parquet"
+
+
+# The publisher that every run has unless it is given others.
+SAMPLE_PUBLISHER = "sample_publisher"
+
+
+def to_messages(points: DataFrame, publisher: str, topic: Column, keep: Collection[str] = ()) -> DataFrame:
+    """One message per point. Its `seq`, its time and the `keep` columns travel beside the payload, not in it.
+
+    Messages have the columns of the bus input, so that one engine's output can feed another.
+    """
+    return points.select(
+        "seq",
+        F.col("point_time").alias("received_at"),
+        F.lit(publisher).alias("publisher"),
+        topic.alias("topic"),
+        fields_json(points).alias("payload"),
+        *keep,
+    )

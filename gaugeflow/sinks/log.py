@@ -5,41 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from gaugeflow.functions.fields import column
-from gaugeflow.storage.append_table import AppendTable
-from gaugeflow.storage.files import Location
 
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"}
+_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"}
 _POINT_START = ' {"seq":'
 
 # Characters that some readers take for the end of a line, although JSON lets them stand unescaped.
-_UNICODE_LINE_BREAKS = "\x85  "
-
-
-class PointLog:
-    def __init__(self, location: Location) -> None:
-        self.table = AppendTable(location, file_format="text")
-
-    @staticmethod
-    def to_lines(points: DataFrame, prefix: Column) -> DataFrame:
-        """The rows to append to `table`. Absent values and empty maps are left out."""
-        shown = [
-            F.when(F.size(column(field.name)) > 0, column(field.name)).alias(field.name)
-            if isinstance(field.dataType, MapType)
-            else column(field.name)
-            for field in points.schema
-            if field.name != "seq"
-        ]
-        point = F.to_json(F.struct("seq", *shown), _JSON_OPTIONS)
-        line = F.concat(_escaped(prefix, "\r\n"), F.lit(" "), point)
-        return points.select(_escaped(line, _UNICODE_LINE_BREAKS).alias("value"))
-
-    def read(self, schema: str) -> DataFrame:
-        """Each line as `log_line`, with its `prefix` and those of the values it shows that `schema` names."""
-        line = F.col("value")
-        prefix = F.substring_index(line, _POINT_START, 1)
-        point = F.from_json(F.substr(line, F.length(prefix) + 2), schema, _JSON_OPTIONS)
-        lines = self.table.read().select(prefix.alias("prefix"), point.alias("point"), line.alias("log_line"))
-        return lines.select("prefix", "point.*", "log_line")
+_UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
+
+
+def to_lines(points: DataFrame, prefix: Column, hide: tuple[str, ...] = ()) -> DataFrame:
+    """One line per point, in the column `value`. Absent values, empty maps and the `hide` columns are left out."""
+    shown = [
+        F.when(F.size(column(field.name)) > 0, column(field.name)).alias(field.name)
+        if isinstance(field.dataType, MapType)
+        else column(field.name)
+        for field in points.schema
+        if field.name not in ("seq", *hide)
+    ]
+    point = F.to_json(F.struct("seq", *shown), _WRITE_OPTIONS)
+    line = F.concat(_escaped(prefix, "\r\n"), F.lit(" "), point)
+    return points.select(_escaped(line, _UNICODE_LINE_BREAKS).alias("value"))
+
+
+def from_lines(lines: DataFrame, schema: str) -> DataFrame:
+    """Each line as `log_line`, with its `prefix` and those of the values it shows that `schema` names."""
+    line = F.col("value")
+    prefix = F.substring_index(line, _POINT_START, 1)
+    point = F.from_json(F.substr(line, F.length(prefix) + 2), schema)
+    return lines.select(prefix.alias("prefix"), F.inline(F.array(point)), line.alias("log_line"))
 
 
 def _escaped(text: Column, characters: str) -> Column:

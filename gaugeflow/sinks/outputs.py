@@ -1,31 +1,45 @@
 """The layout of an output folder: everything that jobs write, found by name."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, SparkSession
 
+from gaugeflow.files import Location, folder_name
 from gaugeflow.schemas import DEFAULT_RP, SENSOR_DB
-from gaugeflow.sinks.bus import Outbox
-from gaugeflow.sinks.log import PointLog
+from gaugeflow.sinks.append_table import AppendTable
+from gaugeflow.sinks.bus import SAMPLE_PUBLISHER, Publisher
+from gaugeflow.sinks.merge_table import MergeTable
 from gaugeflow.sinks.store import PointStore
-from gaugeflow.storage.append_table import AppendTable
-from gaugeflow.storage.files import Location, folder_name
-from gaugeflow.storage.merge_table import MergeTable
 
 
 class Outputs:
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, publishers: Mapping[str, Publisher] | None = None) -> None:
         self._root = Location(spark, folder)
+        self.publishers = {SAMPLE_PUBLISHER: Publisher()} if publishers is None else publishers
         self.store = PointStore(self._root / "store")
-        self.outbox = Outbox(self._root / "outbox")
-        self.log = PointLog(self._root / "log")
+        self.log = AppendTable(self._root / "log", file_format="text")
+        self.models = self._root / "models"
 
     def table(self, name: str, db: str = SENSOR_DB, rp: str = DEFAULT_RP) -> AppendTable:
         """The results table of one measurement."""
-        return AppendTable(self._root / "tables" / folder_name(db) / folder_name(rp) / folder_name(name))
+        return AppendTable(self._tables(db, rp) / folder_name(name))
 
     def merged(self, name: str, partition: Column | None = None) -> MergeTable:
         """A table whose rows are updated. Only its writer needs to say how it is partitioned."""
         return MergeTable(self._root / "merged" / folder_name(name), partition)
 
+    def ledger(self, name: str) -> AppendTable:
+        """The record of which points the merged table of this name has taken in."""
+        return AppendTable(self._root / "merged" / folder_name(name) / "ledger")
+
+    def outbox(self, publisher: str) -> AppendTable:
+        """The messages of a publisher. An unknown name is an error, so that no message vanishes unnoticed."""
+        if publisher not in self.publishers:
+            raise LookupError(f"there is no publisher named {publisher!r}; known are {sorted(self.publishers)}")
+        settings = self.publishers[publisher]
+        folder = settings.folder or (self._root / "outbox" / folder_name(publisher)).path
+        return AppendTable(Location(self._root.spark, folder), settings.file_format)
+
     def quarantine(self, name: str) -> AppendTable:
         """Input that was set aside, with the reasons."""
         return AppendTable(self._root / "quarantine" / folder_name(name))
@@ -35,8 +49,11 @@ class Outputs:
 
     def create_views(self, db: str = SENSOR_DB, rp: str = DEFAULT_RP) -> list[str]:
         """Let SQL query the results tables, as they are now, by name. Returns the views' names."""
-        folder = self._root / "tables" / folder_name(db) / folder_name(rp)
+        folder = self._tables(db, rp)
         names = folder.names()
         for name in names:
             AppendTable(folder / name).read().createOrReplaceTempView(f"`{name}`")
         return names
+
+    def _tables(self, db: str, rp: str) -> Location:
+        return self._root / "tables" / folder_name(db) / folder_name(rp)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.files import Location, folder_name, folder_name_of
+from gaugeflow.sinks.append_table import AppendTable
 from gaugeflow.sources.scan import Selection, with_default_names
-from gaugeflow.storage.append_table import AppendTable
-from gaugeflow.storage.files import Location, folder_name, folder_name_of
 
 # The exact names stay in the files. The folders are named after them, but in a form that any file system takes.
 _FOLDERS = {"db": "db_folder", "rp": "rp_folder", "measurement": "measurement_folder"}
@@ -23,15 +23,8 @@ class PointStore:
 
     def read(self, selection: Selection | None = None) -> DataFrame:
         """All stored points, or the selected ones without opening the files of the others."""
-        return self._select(self.table.read(), selection)
-
-    def read_stream(self, selection: Selection | None = None) -> DataFrame:
-        return self._select(self.table.read_stream(), selection)
-
-    @staticmethod
-    def _select(rows: DataFrame, selection: Selection | None) -> DataFrame:
-        if selection is not None:
-            for name, folder in _FOLDERS.items():
-                if (wanted := getattr(selection, name)) is not None:
-                    rows = rows.where((F.col(folder) == folder_name(wanted)) & (F.col(name) == wanted))
+        rows = self.table.read()
+        for name, folder in _FOLDERS.items():
+            if (wanted := getattr(selection, name, None)) is not None:
+                rows = rows.where((F.col(folder) == folder_name(wanted)) & (F.col(name) == wanted))
         return rows.drop(*_FOLDERS.values())

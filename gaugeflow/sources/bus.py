@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions import strict_json
 from gaugeflow.functions.fields import FIELD_MAPS, empty_map, numeric_field
 from gaugeflow.operators.frames import with_costly_column
-from gaugeflow.schemas import DEFAULT_DB, DEFAULT_RP
+from gaugeflow.streaming.counters import counted
 
 COUNTERS = ("points_rx", "read_fail", "dropped_points_invalid")
 
@@ -50,35 +50,37 @@ def counters() -> list[Column]:
 
 def receive(messages: DataFrame) -> DataFrame:
     """`parse_messages`, with the counters shown in the progress of the stream that reads the result."""
-    return parse_messages(messages).observe("bus_input", *counters())
+    return counted(parse_messages(messages), *counters())
 
 
-def to_points(parsed: DataFrame, db: str = "", rp: str = "", time_field: str | None = None) -> DataFrame:
+def to_points(parsed: DataFrame, db: str, rp: str, time_field: str | None = None) -> DataFrame:
     """The valid messages as points without tags, each in the measurement that its topic names.
 
-    Blank `db` and `rp` mean the defaults. A point is stamped with its arrival, unless `time_field` names one of its
-    numeric fields that holds epoch seconds.
+    A point is stamped with its arrival, unless `time_field` names one of its numeric fields that holds epoch seconds.
     """
     time = F.col("received_at")
     if time_field is not None:
         seconds = numeric_field(parsed, time_field)
         time = F.when(seconds.between(0, _END_OF_TIME - 1), F.timestamp_seconds(seconds)).otherwise(time)
-    return parsed.where("reason IS NULL").select(
+    return accepted(parsed).select(
         "seq",
         time.alias("point_time"),
-        F.lit(db if db.strip() else DEFAULT_DB).alias("db"),
-        F.lit(rp if rp.strip() else DEFAULT_RP).alias("rp"),
+        F.lit(db).alias("db"),
+        F.lit(rp).alias("rp"),
         F.col("topic").alias("measurement"),
         empty_map("string").alias("tags"),
         *FIELD_MAPS.values(),
     )
 
 
-def refused(parsed: DataFrame) -> DataFrame:
-    """The invalid messages as they came, with their reasons."""
-    return parsed.where("reason IS NOT NULL").drop(*FIELD_MAPS.values())
+def with_reasons(messages: DataFrame) -> DataFrame:
+    """The messages as they came, with only the `reason` of `parse_messages` added."""
+    return parse_messages(messages).drop(*FIELD_MAPS.values())
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The valid messages as they came."""
-    return parsed.where("reason IS NULL").drop("reason", *FIELD_MAPS.values())
+def refused(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NOT NULL")
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    return judged.where("reason IS NULL").drop("reason")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions import strict_json
 from gaugeflow.operators.frames import with_costly_column
+from gaugeflow.schemas import SENSOR_FIELDS
+from gaugeflow.streaming.counters import counted
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,7 @@ class Collector:
 
     topics: tuple[str, ...] = ("temperature/#", "climate/#")
     measurement: str = "point_data"
-    fields: tuple[str, ...] = ("temperature", "humidity", "ts")
+    fields: tuple[str, ...] = SENSOR_FIELDS
 
     def to_points(self, messages: DataFrame) -> DataFrame:
         """One point per subscribed message whose payload is a JSON object with a top-level number.
@@ -32,8 +34,7 @@ class Collector:
         usable = F.col("numbers").isNotNull() & (F.size("numbers") > 0)
         counters = (F.count_if(usable).alias("points_rx"), F.count_if(~usable).alias("dropped_points_invalid"))
         return (
-            with_costly_column(messages.where(self._subscribed()), "numbers", numbers)
-            .observe("collector", *counters)
+            counted(with_costly_column(messages.where(self._subscribed()), "numbers", numbers), *counters)
             .where(usable)
             .select(
                 F.lit(self.measurement).alias("measurement"),

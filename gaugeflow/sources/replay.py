@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import SECOND
 from gaugeflow.sources.tables import Source
-from gaugeflow.storage.scratch import scratch_folder
+from gaugeflow.scratch import scratch_folder
 
 
 def arrival_cuts(points: DataFrame, n_parts: int) -> list[int]:

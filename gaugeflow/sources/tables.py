@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import schemas
-from gaugeflow.storage.files import Location
+from gaugeflow.files import Location
+from gaugeflow.session import set_defaults
 
 # The tables of a data folder, each stored as `<name>.parquet`.
 TABLE_SCHEMAS = {
@@ -24,6 +25,9 @@ TABLE_SCHEMAS = {
     "bus_interfaces": schemas.BUS_INTERFACES,
 }
 
+# Telemetry compresses well and is costly to parse, so even a batch of a few megabytes is worth sharing among cores.
+_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -34,9 +38,11 @@ class Source:
     file_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
+        set_defaults(spark, _SCAN_SETTINGS)
         return spark.read.load(self.path, self.file_format, self.schema)
 
     def read_stream(self, spark: SparkSession, options: Mapping[str, str] | None = None) -> DataFrame:
+        set_defaults(spark, _SCAN_SETTINGS)
         path = self.path
         if Location(spark, path).is_file():
             # A stream can only follow a folder or a pattern, so a single file is named by a pattern.
@@ -45,8 +51,12 @@ class Source:
         return spark.readStream.load(path, self.file_format, self.schema, **options or {})
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return posixpath.join(data_dir, f"{name}.parquet")
+
+
 def table_source(data_dir: str, name: str) -> Source:
-    return Source(posixpath.join(data_dir, f"{name}.parquet"), TABLE_SCHEMAS[name])
+    return Source(table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.numbers import has_infinity
+from gaugeflow.functions.numbers import all_finite
 from gaugeflow.operators.frames import with_costly_column
 from gaugeflow.schemas import FEATURE_PATHS, LABELS
 
@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataF
         F.when(F.btrim(text, F.lit(_PADDING)) == "", "blank")
         .when(F.btrim(F.substring_index(text, ",", 1), F.lit(_PADDING)) == columns[0], "header")
         .when(F.size("cells") != len(columns), "wrong_width")
-        .when(~text.rlike(f"^(?:{_DECIMAL_CELL},){{{n_features}}}") | has_infinity(features), "bad_feature")
+        .when(~text.rlike(f"^(?:{_DECIMAL_CELL},){{{n_features}}}") | ~all_finite(features), "bad_feature")
         .when(F.substring_index(text, ",", -1).rlike(rf"^{_DECIMAL_CELL}\z") & label.isin(*LABELS), "ok")
         .otherwise("bad_label")
     )

@@ -2,10 +2,10 @@
 
 `applyInPandasWithState` gives all of a series' new points to one task. These operators put the carried rows in front
 of the batch and apply the operators for stored points, which stay in the JVM and cut a fast sensor into slices.
+Start them with `StreamRun.append_each`, or as steps of a task.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,121 +13,60 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.limits import NORMAL_BAND, Band
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.times import floor_time, micros, shift_time
-from gaugeflow.operators import alerts, liveness, smoothing
-from gaugeflow.operators.frames import drop_copies
-from gaugeflow.operators.series import BY_ARRIVAL, SeriesOrder, accumulate
-from gaugeflow.schemas import SERIES
+from gaugeflow.operators import liveness
+from gaugeflow.operators.alerts import LEVEL_CHANGED, with_levels
+from gaugeflow.operators.frames import join_groups
+from gaugeflow.operators.series import BY_ARRIVAL, Compute, SeriesOrder, Slices
+from gaugeflow.operators.smoothing import AVERAGE_SIZE, with_average
 from gaugeflow.sources import bus
-from gaugeflow.storage.append_table import AppendTable
-from gaugeflow.storage.files import folder_name
-from gaugeflow.storage.merge_table import ROWS, MergeTable
-from gaugeflow.streaming.run import StreamRun, cached
+from gaugeflow.streaming.micro_batch import Pass
 
-_CARRIED = "carried"
+_FROM_END = "_from_series_end"
 
 
-@dataclass(frozen=True)
-class CarriedOperator:
-    """`prepare` gives a batch the shape of the state. The other two get the carried rows and the prepared batch."""
-
-    prepare: Callable[[DataFrame], DataFrame]
-    emit: Callable[[DataFrame, DataFrame], DataFrame]
-    carry: Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def state_table(run: StreamRun, name: str) -> MergeTable:
-    return MergeTable(run.state / "carried" / folder_name(name))
-
-
-def start_carried(run: StreamRun, name: str, stream: DataFrame, operator: CarriedOperator, table: AppendTable) -> None:
-    """Start a stream that appends what `operator` emits to `table`.
-
-    The output of a batch is stored before its state. If the run stops between the two, the batch is repeated from
-    the old state, finds its output stored, and goes on to store the state.
-    """
-    nothing = operator.prepare(run.spark.createDataFrame([], stream.schema).limit(0))
-    state = state_table(run, name).create({ROWS: nothing.schema})
-    append = table.batch_writer(name, operator.emit(nothing, nothing).schema)
-
-    def advance(batch: DataFrame, key: str) -> None:
-        if key != state.last_key():
-            carried = state.read()
-            with cached(operator.prepare(batch)) as prepared:
-                append(operator.emit(carried, prepared), key)
-                state.replace(operator.carry(carried, prepared), key)
-
-    run.each_batch(name, stream, advance)
-
-
-def level_changes(band: Band = NORMAL_BAND, field: str = "temperature") -> CarriedOperator:
+def level_changes(points: DataFrame, batch: Pass, band: Band = NORMAL_BAND, field: str = "temperature") -> DataFrame:
     """`alerts.level_changes` in arrival order. It carries each series' last point."""
-    return _in_arrival_order(
-        lambda points: points.select("seq", "point_time", *SERIES, field),
-        lambda points: alerts.level_changes(points, band, field, BY_ARRIVAL),
-        reach=1,
-    )
+    levelled = _look_back(points, batch, 1, lambda rows, window: with_levels(rows, window, band, field))
+    return levelled.where(LEVEL_CHANGED)
 
 
 def moving_average(
-    field: str = "temperature", size: int = smoothing.AVERAGE_SIZE, output: str = "m_average"
-) -> CarriedOperator:
+    points: DataFrame, batch: Pass, field: str = "temperature", size: int = AVERAGE_SIZE, output: str = "m_average"
+) -> DataFrame:
     """`smoothing.moving_average` in arrival order. It carries each series' last `size - 1` finite readings."""
-    return _in_arrival_order(
-        lambda points: points.where(is_finite(field)).select("seq", "point_time", *SERIES, field),
-        lambda points: smoothing.moving_average(points, field, size, output, BY_ARRIVAL),
-        reach=max(size - 1, 1),
-    )
+    readings = points.where(is_finite(field))
+    return _look_back(readings, batch, size - 1, lambda rows, window: with_average(rows, window, field, size, output))
 
 
-def _in_arrival_order(
-    prepare: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame], DataFrame], reach: int
-) -> CarriedOperator:
-    """Each series must arrive in `seq` order, so a point that is not after its series' last is a redelivery."""
+def _look_back(points: DataFrame, batch: Pass, reach: int, compute: Compute) -> DataFrame:
+    state = batch.state()
+    known = points.withColumn(_FROM_END, F.lit(None).cast("int"))
+    if state.previous is not None:
+        handled = state.previous.where(F.col(_FROM_END) == 1).withColumnRenamed("seq", "handled_through")
+        known = state.previous.unionByName(not_yet_handled(known, handled, BY_ARRIVAL.keys))
+    slices = Slices.of(batch.reuse(known), BY_ARRIVAL)
+    state.save(slices.last_rows(max(reach, 1), _FROM_END))
+    return slices.look_back(reach, compute).where(F.isnull(_FROM_END)).drop(_FROM_END)
 
-    def emit(carried: DataFrame, points: DataFrame) -> DataFrame:
-        series = F.struct(*SERIES).alias("series")
-        handled = carried.groupBy(series).agg(F.max("seq").alias("handled_through"))
-        new = (
-            points.select("*", series)
-            .join(handled, "series", "left")
-            .where("handled_through IS NULL OR seq > handled_through")
-            .select(*points.columns, F.lit(False).alias(_CARRIED))
-        )
-        return apply(carried.withColumn(_CARRIED, F.lit(True)).unionByName(new)).where(~F.col(_CARRIED)).drop(_CARRIED)
 
-    def carry(carried: DataFrame, points: DataFrame) -> DataFrame:
-        return drop_copies(_last_rows(carried.unionByName(points), SERIES, "seq", reach))
+def not_yet_handled(points: DataFrame, handled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series must arrive in `seq` order, so a point up to its series' `handled_through` is a redelivery."""
+    marked = join_groups(points, handled.select(*keys, "handled_through"), keys, "left")
+    return marked.where("handled_through IS NULL OR seq > handled_through").drop("handled_through")
 
-    return CarriedOperator(prepare, emit, carry)
 
-
-def _last_rows(rows: DataFrame, keys: Sequence[str], order: str, n: int) -> DataFrame:
-    """Each task picks its own last rows before the shuffle."""
-    from_end = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
-    return rows.withColumn("from_end", from_end).where(F.col("from_end") <= n).drop("from_end")
-
-
-def liveness_changes(keys: Sequence[str], interval: str, time: str) -> CarriedOperator:
+def liveness_changes(rows: DataFrame, batch: Pass, keys: Sequence[str], interval: str, time: str) -> DataFrame:
     """`liveness.liveness_changes` for rows that arrive in time order. It carries each sender's last two intervals.
 
     The clock is the latest row of any sender, so a silent one is reported without a further row of its own.
     The interval that the clock stands in can still change; see `pending_liveness_changes`.
     """
-
-    def known(carried: DataFrame, active: DataFrame) -> DataFrame:
-        return carried.unionByName(active).groupBy(*keys, "interval_start").agg(F.sum("collected").alias("collected"))
-
-    def emit(carried: DataFrame, active: DataFrame) -> DataFrame:
-        start = F.col("interval_start")
-        was_open, is_open = _clock(carried), _clock(carried.unionByName(active))
-        just_closed = (start >= F.coalesce(was_open, start)) & (start < is_open)
-        return liveness.liveness_changes(known(carried, active), keys, interval).where(just_closed)
-
-    return CarriedOperator(
-        lambda rows: liveness.activity(rows, keys, interval, time),
-        emit,
-        lambda carried, active: _last_rows(known(carried, active), keys, "interval_start", 2),
-    )
+    state = batch.state()
+    active = batch.reuse(_add_counts(state.previous, liveness.activity(rows, keys, interval, time), keys))
+    from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("interval_start")))
+    carried = state.save(active.withColumn(_FROM_END, from_end).where(F.col(_FROM_END) <= 2).drop(_FROM_END))
+    closed = liveness.liveness_changes(active, keys, interval).where(F.col("interval_start") < _clock(carried))
+    return closed if state.previous is None else closed.where(F.col("interval_start") >= _clock(state.previous))
 
 
 def pending_liveness_changes(carried: DataFrame, keys: Sequence[str], interval: str) -> DataFrame:
@@ -135,36 +74,34 @@ def pending_liveness_changes(carried: DataFrame, keys: Sequence[str], interval:
     return liveness.liveness_changes(carried, keys, interval).where(F.col("interval_start") == _clock(carried))
 
 
-def _clock(active: DataFrame) -> Column:
-    return active.agg(F.max("interval_start")).scalar()
+def running_counters(parsed: DataFrame, batch: Pass, interval: str) -> DataFrame:
+    """Points with the bus input's totals at the end of every interval, from messages that arrive in time order.
 
-
-def running_counters(interval: str) -> CarriedOperator:
-    """The bus input's totals at the end of every interval, from parsed messages that arrive in time order.
-
-    It carries the latest row. A batch that adds to that row's interval emits the row again with the higher totals.
+    It carries the latest totals. The next batch writes that interval's point again, with a higher `seq`.
     """
-    totals = [F.sum(name).alias(name) for name in bus.COUNTERS]
-
-    def emit(carried: DataFrame, counts: DataFrame) -> DataFrame:
-        start = F.greatest("interval_start", _clock(carried))
-        known = carried.withColumn(_CARRIED, F.lit(True)).unionByName(
-            counts.withColumns({"interval_start": start, _CARRIED: F.lit(False)})
-        )
-        quiet = liveness.all_intervals(known, "interval_start", interval).withColumns(
-            {**dict.fromkeys(bus.COUNTERS, F.lit(0)), _CARRIED: F.lit(None)}
-        )
-        per_interval = known.unionByName(quiet).groupBy("interval_start").agg(*totals, F.every(_CARRIED).alias("same"))
-        running = accumulate(per_interval, SeriesOrder((), ("interval_start",)), dict.fromkeys(bus.COUNTERS, F.sum))
-        stats_time = shift_time("interval_start", micros(interval)).alias("stats_time")
-        return running.where("same IS NOT TRUE").select(stats_time, *bus.COUNTERS)
-
-    def carry(carried: DataFrame, counts: DataFrame) -> DataFrame:
-        latest = carried.unionByName(counts).agg(F.max("interval_start").alias("interval_start"), *totals)
-        return latest.where("interval_start IS NOT NULL")
-
-    return CarriedOperator(
-        lambda parsed: parsed.groupBy(floor_time("received_at", interval).alias("interval_start")).agg(*bus.counters()),
-        emit,
-        carry,
+    state = batch.state()
+    counts = parsed.groupBy(floor_time("received_at", interval).alias("interval_start")).agg(*bus.counters())
+    counts = batch.reuse(_add_counts(state.previous, counts, ()))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in bus.COUNTERS]
+    state.save(counts.agg(F.max("interval_start").alias("interval_start"), *sums).where("interval_start IS NOT NULL"))
+
+    quiet = liveness.all_intervals(counts, "interval_start", interval)
+    per_interval = counts.unionByName(quiet, allowMissingColumns=True).groupBy("interval_start").agg(*sums)
+    in_order = Slices.of(per_interval, SeriesOrder((), ("interval_start",)))
+    seq = F.expr(f"unix_micros(interval_start) div {micros(interval)} + {' + '.join(bus.COUNTERS)}")
+    return in_order.accumulate(dict.fromkeys(bus.COUNTERS, F.sum)).select(
+        seq.alias("seq"), shift_time("interval_start", micros(interval)).alias("point_time"), *bus.COUNTERS
     )
+
+
+def _add_counts(carried: DataFrame | None, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums per interval. What belongs to an interval that was closed before is counted in the open one."""
+    if carried is None:
+        return counts
+    timely = counts.withColumn("interval_start", F.greatest("interval_start", _clock(carried)))
+    sums = (F.sum(name).alias(name) for name in counts.drop(*keys, "interval_start").columns)
+    return carried.unionByName(timely).groupBy(*keys, "interval_start").agg(*sums)
+
+
+def _clock(counts: DataFrame) -> Column:
+    return counts.agg(F.max("interval_start")).scalar()

@@ -1,49 +1,72 @@
-"""Stored window summaries that every increment of points, however late, is merged into."""
+"""Two ways of keeping a stored window summary up to date."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import floor_time
 from gaugeflow.operators.frames import drop_copies
 from gaugeflow.operators.summaries import Summary
+from gaugeflow.operators.upserts import replace_rows
+from gaugeflow.sinks.merge_table import by_time
 from gaugeflow.sinks.outputs import Outputs
-from gaugeflow.storage.merge_table import ROWS, by_time
+from gaugeflow.streaming.micro_batch import MicroBatch
+from gaugeflow.streaming.run import StreamRun
 
-_SEEN = "seen"
+_WRITER = "increments"
+
+
+def start_summary(run: StreamRun, name: str, points: DataFrame, summary: Summary, lateness: str) -> None:
+    """Keep the merged table `name` at one row per window, from a streaming aggregate.
+
+    The open windows and their points' `seq` live in Spark's state store. This suits short batches, but points that
+    are more than `lateness` behind the stream are dropped.
+    """
+    windows = summary.of_stream(points, lateness)
+    table = run.outputs.merged(name, by_time("window_start"))
+    table.create(windows.schema)
+
+    def store(changed: DataFrame, batch: MicroBatch) -> None:
+        table.merge(batch.reuse(changed), lambda stored, new: replace_rows(stored, new, (*summary.by, "window_start")))
+
+    run.each_batch(name, windows, store, output_mode="update")
 
 
 class Rollup:
-    """A `Summary` of all points added so far, in which copies count once even if they come in different increments.
+    """A stored `Summary` that takes in every point exactly once, however late or often it comes.
 
-    A watermark would bound Spark's state by dropping late points. Here the state is a table instead: the panes,
-    and the `seq` of every point in them, both partitioned into stretches of `span`. An increment reads and rewrites
-    only the stretches that it has points in, and changes the two together.
+    It needs no watermark, because its state is on disk: the panes, in partitions of `span` of which an increment
+    rewrites only those it has points in, and a ledger with the `seq` of every point taken in.
     """
 
     def __init__(self, outputs: Outputs, name: str, summary: Summary, span: str = "1h") -> None:
-        self._table = outputs.merged(name, by_time("point_time", span))
+        self._name = name
         self._summary = summary
+        self._panes = outputs.merged(name, by_time(floor_time("point_time", summary.pane), span))
+        self._ledger = outputs.ledger(name)
+
+    def start(self, run: StreamRun, points: DataFrame) -> None:
+        """Start a stream that adds each of its batches."""
+        self._panes.create(self._summary.panes(points).schema)
+        run.each_batch(self._name, self._summary.window.covered(points), lambda rows, batch: self.add(rows, batch.key))
 
-    def create(self, points: DataFrame) -> "Rollup":
-        """Make the table for points of this shape, if it is absent."""
-        self._table.create({ROWS: self._summary.panes(points).schema, _SEEN: self._identities(points).schema})
-        return self
-
-    def add(self, points: DataFrame, key: str | None = None) -> None:
-        """Merge an increment. Adding points that were added before changes nothing."""
-        summary, table = self._summary, self._table
-        points = summary.window.covered(points)
-        arrived = self._identities(points)
-        if touched := table.touched_by(arrived):
-            seen = table.read(_SEEN, touched)
-            new_panes = summary.panes(drop_copies(points).join(seen, "seq", "left_anti"))
-            panes = summary.merge_panes(table.read(ROWS, touched).unionByName(new_panes))
-            table.commit({ROWS: panes, _SEEN: seen.unionByName(arrived).distinct()}, key)
-        else:
-            table.commit({ROWS: summary.panes(drop_copies(points)), _SEEN: arrived}, key)
+    def add(self, points: DataFrame, key: str) -> None:
+        """Merge the increment named `key`. Adding it again changes nothing, or completes it if it was cut short."""
+        self._panes.create(self._summary.panes(points).schema)
+        last_key = self._panes.last_key()
+        if key != last_key and not self._ledger.holds(_WRITER, key):
+            if last_key is not None and not self._ledger.holds(_WRITER, last_key):
+                raise RuntimeError(f"the increment {last_key!r} was cut short and must be added again before {key!r}")
+            self._panes.merge(points, self._merged_panes, key)
+        self._ledger.append(_WRITER, key, points.select("seq"))
 
     def read(self) -> DataFrame:
-        return self._summary.from_panes(self._table.read())
+        return self._summary.from_panes(self._panes.read())
 
-    def _identities(self, points: DataFrame) -> DataFrame:
-        """Each point's `seq`, with the start of its pane so that the two share a partition."""
-        return points.select("seq", floor_time("point_time", self._summary.pane).alias("point_time"))
+    def _merged_panes(self, stored: DataFrame, points: DataFrame) -> DataFrame:
+        new = drop_copies(points)
+        if self._ledger.exists():
+            # `seq` rises with arrival, so this range lets Parquet skip nearly all of the ledger.
+            first, last = points.agg(F.min("seq"), F.max("seq")).first()
+            taken = self._ledger.read().where(F.col("seq").between(first, last)).distinct()
+            new = new.join(taken, "seq", "left_anti")
+        return self._summary.merge_panes(stored.unionByName(self._summary.panes(new)))

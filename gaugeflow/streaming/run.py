@@ -3,8 +3,7 @@
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,13 +11,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gaugeflow.files import Location, folder_name
 from gaugeflow.functions.times import spark_interval
-from gaugeflow.session import default_settings
+from gaugeflow.session import temporary_defaults
+from gaugeflow.sinks.append_table import AppendTable
+from gaugeflow.sinks.bus import Publisher
+from gaugeflow.sinks.merge_table import MergeTable
 from gaugeflow.sinks.outputs import Outputs
 from gaugeflow.sources.tables import Source
-from gaugeflow.storage.append_table import AppendTable
-from gaugeflow.storage.files import Location, folder_name
 from gaugeflow.streaming.counters import ProgressTotals
+from gaugeflow.streaming.micro_batch import MicroBatch, Pass, SavedStates
 
 _log = logging.getLogger(__name__)
 
@@ -30,8 +32,6 @@ _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-Route = tuple[AppendTable, Callable[[DataFrame], DataFrame]]
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -55,17 +55,27 @@ class Pace:
         return writer.trigger(processingTime=spark_interval(self.interval))
 
 
+UNTIL_CAUGHT_UP = Pace()
+
+
 class StreamRun:
     """Starts streams by name, and waits for them when its `with` block ends.
 
     A later run with the same two folders resumes each stream where it stopped, and writes no row twice.
     """
 
-    def __init__(self, spark: SparkSession, output: str, state: str, pace: Pace | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        state: str,
+        pace: Pace = UNTIL_CAUGHT_UP,
+        publishers: Mapping[str, Publisher] | None = None,
+    ) -> None:
         self.spark = spark
-        self.outputs = Outputs(spark, output)
-        self.state = Location(spark, state)
-        self.pace = pace or Pace()
+        self.outputs = Outputs(spark, output, publishers)
+        self._state = Location(spark, state)
+        self._pace = pace
         self._id = uuid.uuid4().hex[:8]
         self._queries: dict[str, StreamingQuery] = {}
         self._totals = ProgressTotals()
@@ -83,40 +93,57 @@ class StreamRun:
             self.spark.streams.removeListener(self._totals)
 
     def read(self, source: Source) -> DataFrame:
-        return source.read_stream(self.spark, self.pace.read_options())
+        return source.read_stream(self.spark, self._pace.read_options())
 
     def follow(self, table: AppendTable) -> DataFrame:
-        """Read what streams of this run write. If they are going to stop, they finish first, so that nothing is missed."""
-        if self.pace.interval is None:
+        """Read what streams of this run write. If they are going to stop, they finish first, so nothing is missed."""
+        if self._pace.interval is None:
             self._wait()
-        return table.read_stream(self.pace.read_options())
+        return table.read_stream(self._pace.read_options())
 
-    def append(self, name: str, stream: DataFrame, table: AppendTable, options: Mapping[str, str] | None = None) -> None:
+    def append(self, name: str, stream: DataFrame, table: AppendTable, **options: str | int) -> None:
         """Start a stream that appends to a table."""
-        self._start(name, table.stream_writer(name, stream).options(**options or {}))
+        self._start(name, table.stream_writer(name, stream).options(**options))
+
+    def append_each(
+        self, name: str, stream: DataFrame, transform: Callable[[DataFrame, Pass], DataFrame], table: AppendTable
+    ) -> None:
+        """Start a stream that appends `transform` of each batch, and quarantines what that sets aside."""
+        no_rows = self.spark.createDataFrame([], stream.schema).limit(0)
+        table.declare(name, transform(no_rows, Pass()).schema)
 
-    def split(self, name: str, stream: DataFrame, routes: Sequence[Route]) -> None:
-        """Start a stream that is computed once and appends to several tables, each through its own transformation."""
-        writers = [(table.batch_writer(name, shape(stream).schema), shape) for table, shape in routes]
+        def handle(rows: DataFrame, batch: MicroBatch) -> None:
+            table.append(name, batch.key, transform(rows, batch))
+            for index, rejected in enumerate(batch.rejected):
+                self.outputs.quarantine(name).append(f"step_{index}", batch.key, rejected)
 
-        def write_all(batch: DataFrame, key: str) -> None:
-            with cached(batch):
-                for append, shape in writers:
-                    append(shape(batch), key)
+        self.each_batch(name, stream, handle)
 
-        self.each_batch(name, stream, write_all)
+    def merge(self, name: str, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: MergeTable) -> None:
+        """Start a stream that keeps `table` at `reduce` of all rows so far. A repeated row must not change that."""
+
+        def handle(rows: DataFrame, _: MicroBatch) -> None:
+            table.merge(rows, lambda stored, new: reduce(stored.unionByName(new)))
+
+        table.create(stream.schema)
+        self.each_batch(name, stream, handle)
 
     def each_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
+        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, MicroBatch], None], output_mode: str = "append"
     ) -> None:
-        """Start a stream that calls `handle(batch, key)`. A batch that was cut short comes again under the same key."""
+        """Start a stream that hands the rows of each batch to `handle`."""
+        states = self.saved_states(name)
 
-        def call(batch: DataFrame, batch_id: int) -> None:
+        def call(rows: DataFrame, batch_id: int) -> None:
             stream_id = (self._checkpoint(name) / "metadata").read_json()["id"]
-            handle(batch, f"{stream_id}-{batch_id}")
+            with MicroBatch(stream_id, batch_id, states) as batch:
+                handle(rows, batch)
 
         self._start(name, stream.writeStream.outputMode(output_mode).foreachBatch(call))
 
+    def saved_states(self, name: str) -> SavedStates:
+        return SavedStates(self._state / folder_name(name) / "carried")
+
     def counters(self, name: str) -> Counter[str]:
         """A stream's input counters for this run, as of its latest batch. They can be read while it runs."""
         query = self._queries[name]
@@ -137,14 +164,14 @@ class StreamRun:
             query.stop()
 
     def _checkpoint(self, name: str) -> Location:
-        return self.state / "streams" / folder_name(name)
+        return self._state / folder_name(name) / "checkpoint"
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if name in self._queries:
             raise ValueError(f"this run already has a stream named {name!r}")
         writer = writer.queryName(f"{name} ({self._id})").option("checkpointLocation", self._checkpoint(name).path)
-        with default_settings(self.spark, _STATE_STORE_SETTINGS):
-            self._queries[name] = self.pace.set_trigger(writer).start()
+        with temporary_defaults(self.spark, _STATE_STORE_SETTINGS):
+            self._queries[name] = self._pace.set_trigger(writer).start()
 
     def _wait(self) -> None:
         """One stream's failure does not stop the others. It is raised when all have ended."""
@@ -158,12 +185,3 @@ class StreamRun:
                 _log.info("stream %r ended with %s", name, dict(self.counters(name)))
         if failures:
             raise failures[0]
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of the block. Blocks lost with an executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
