@@ -19,8 +19,12 @@ ROUNDING_MARGIN = 1e-9
 
 
 def above(value: Column, limit: float = THRESHOLD) -> Column:
-    exceeds = (value > limit) & ~F.isnan(value)
-    return value.isNull() | exceeds if limit < 0 else value.isNotNull() & exceeds
+    return _above_or_nan(value, limit) & ~F.isnan(value)
+
+
+def _above_or_nan(value: Column, limit: float) -> Column:
+    """Parquet has no test for NaN, so that one must stay outside any `or` that is to reach the files."""
+    return value.isNull() | (value > limit) if limit < 0 else value.isNotNull() & (value > limit)
 
 
 def below(value: Column, limit: float) -> Column:
@@ -39,7 +43,7 @@ class Band:
             raise ValueError(f"the low limit {self.low} must not exceed the high limit {self.high}")
 
     def alerts(self, value: Column) -> Column:
-        return below(value, self.low) | above(value, self.high)
+        return (below(value, self.low) | _above_or_nan(value, self.high)) & ~F.isnan(value)
 
     def level(self, value: Column) -> Column:
         return F.when(self.alerts(value), "CRITICAL").otherwise("OK")

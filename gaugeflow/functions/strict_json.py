@@ -26,6 +26,7 @@ def parse_object(spark: SparkSession, text: Column) -> Column:
     """A document for `member` and `members` if `text` is exactly one JSON object, else null.
 
     Of a repeated key the last counts. Spark only offers that rule as a session setting, so this turns it on.
+    An escape for half a surrogate pair, which UTF-8 cannot hold, reads as a question mark.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The text is parsed as the first element of a list whose second is the text's own hash. Anything that trails

@@ -72,8 +72,8 @@ def _run_on_bus(spark: SparkSession, data_dir: str, task: Task) -> Outputs:
 
 
 def _with_members(messages: DataFrame) -> DataFrame:
-    parsed = messages.withColumn("members", F.parse_json("out_payload").cast("map<string,variant>"))
-    return parsed.withColumn("n_fields", F.size("members"))
+    members = strict_json.members(strict_json.parse_object(messages.sparkSession, F.col("out_payload")))
+    return messages.withColumn("members", members).withColumn("n_fields", F.size("members"))
 
 
 def _typed(member: Column, data_type: str) -> Column:

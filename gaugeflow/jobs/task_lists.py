@@ -42,6 +42,11 @@ def configured_tasks_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all per-point tasks over the mixed stream, and return what their tables, publishers and the log received."""
     tasks = read_table(spark, data_dir, "task_specs")
     outputs = task_list.run_task_list(spark, tasks, table_source(data_dir, "point_writes"), *fresh_folders(spark))
+    return deliveries(outputs, tasks)
+
+
+def deliveries(outputs: Outputs, tasks: DataFrame) -> DataFrame:
+    """Which task has delivered which point to which sink, read from the sinks themselves."""
     sinks = [outputs.store.read(), log.from_lines(outputs.log.read(), "task_id bigint, seq bigint")]
     sinks += [outputs.outbox(publisher).read() for publisher in outputs.publishers]
     delivered = reduce(DataFrame.unionByName, (sink.select("task_id", "seq") for sink in sinks))

@@ -39,7 +39,7 @@ class _Trees:
     @classmethod
     def read(cls, spark: SparkSession, node_tables: list[str], depth: int) -> "_Trees":
         saved = spark.read.schema(_SAVED_NODES).parquet(*node_tables)
-        table = saved.selectExpr(
+        flat = saved.selectExpr(
             "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS grove",
             "treeID",
             "nodeData.id",
@@ -47,8 +47,10 @@ class _Trees:
             "nodeData.rightChild",
             "greatest(nodeData.split.featureIndex, 0) AS feature",
             "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "nodeData.impurityStats[1] / (nodeData.impurityStats[0] + nodeData.impurityStats[1]) AS support",
-        ).toArrow()
+            "try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]) AS support",
+        )
+        # With a handful of training rows a tree's sample can be empty. Such a tree is a single node and has no vote.
+        table = flat.where("support IS NOT NULL").toArrow()
         table = table.sort_by([(name, "ascending") for name in ("grove", "treeID", "id")]).drop_columns("grove")
         nodes = {name: table[name].to_numpy() for name in table.column_names}
         own = np.arange(len(table))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.limits import NORMAL_BAND, ROUNDING_MARGIN, Band
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.functions.times import micros, shift_time
-from gaugeflow.operators.series import BY_TIME, SLICE, SeriesOrder, Slices
+from gaugeflow.operators.series import BORROWED, BY_TIME, SLICE, SeriesOrder, Slices
 from gaugeflow.operators.smoothing import AVERAGE_SIZE, with_average
 
 LEVEL_CHANGED = "alert_level IS DISTINCT FROM previous_level"
@@ -70,7 +70,7 @@ def episodes(
 
     def mark_starts(rows: DataFrame, window: WindowSpec) -> DataFrame:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        start = F.when(alerts & ~F.col("follows_alert"), F.col("seq"))
+        start = F.when(alerts & ~F.col("follows_alert") & ~F.col(BORROWED), F.col("seq"))
         return rows.withColumn("follows_alert", F.lag(alerts, 1, False).over(window)).withColumns(
             {"first_seq": F.last(start, ignorenulls=True).over(so_far), "slice": F.col(SLICE)}
         )

@@ -29,9 +29,10 @@ _SAMPLES_PER_SLICE = 8
 # A series is cut if it would fill a shuffle partition alone, and then into slices of which this many fill one.
 _SLICES_PER_PARTITION = 4
 
-# The column with the number of a row's slice, which rises along its series.
+# The columns with the number of a row's slice, which rises along its series, and with whether the row is only there
+# for the slice to look back at.
 SLICE = "_slice"
-_BORROWED = "_borrowed"
+BORROWED = "_borrowed"
 _POSITION = "_position"
 
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -115,11 +116,11 @@ class Slices:
         return rows.withColumn("_is_copy", is_copy).where("_is_copy IS NOT TRUE").drop("_is_copy")
 
     def _compute(self, compute: Compute, borrowed: DataFrame | None) -> DataFrame:
-        if borrowed is None:
-            return compute(self.without_copies(self.rows, self.window), self.window).drop(SLICE)
-        rows = self.rows.unionByName(borrowed.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True)
-        computed = compute(self.without_copies(rows, self.window), self.window)
-        return computed.where(F.isnull(_BORROWED)).drop(SLICE, _BORROWED)
+        rows = self.rows.withColumn(BORROWED, F.lit(False))
+        if borrowed is not None:
+            rows = rows.unionByName(borrowed.withColumn(BORROWED, F.lit(True)), allowMissingColumns=True)
+        window = self.window
+        return compute(self.without_copies(rows, window), window).where(~F.col(BORROWED)).drop(SLICE, BORROWED)
 
     def _ends(self, rows: DataFrame, keys: tuple[str, ...], n: int, place: str) -> DataFrame:
         """Each task picks its own last rows before the shuffle."""

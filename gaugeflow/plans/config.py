@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow import schemas
@@ -111,8 +112,10 @@ class Config:
 
     def nodes(self, outputs: Outputs) -> Registry:
         nodes = standard_nodes(self.forest and (lambda: self.forest.obtain(outputs.models)))
-        for module in self.modules:
-            importlib.import_module(module).register(nodes)
+        for module in map(importlib.import_module, self.modules):
+            # Like the library's own, its functions travel with the tasks, so executors need no copy of it.
+            cloudpickle.register_pickle_by_value(module)
+            module.register(nodes)
         return nodes
 
 

@@ -26,7 +26,9 @@ def start_summary(run: StreamRun, name: str, points: DataFrame, summary: Summary
     table.create(windows.schema)
 
     def store(changed: DataFrame, batch: MicroBatch) -> None:
-        table.merge(batch.reuse(changed), lambda stored, new: replace_rows(stored, new, (*summary.by, "window_start")))
+        # Spark 4.1 fails to read back a cached batch that is marked as sorted, and the shuffle clears that mark.
+        changed = batch.reuse(changed.hint("rebalance"))
+        table.merge(changed, lambda stored, new: replace_rows(stored, new, (*summary.by, "window_start")))
 
     run.each_batch(name, windows, store, output_mode="update")
 
