@@ -48,6 +48,9 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, posixpath.join(self.path, name))
 
+    def scheme(self) -> str:
+        return self._hadoop()[0].getUri().getScheme()
+
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)

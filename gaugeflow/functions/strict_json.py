@@ -1,18 +1,23 @@
-"""Strict JSON objects, parsed once into a VARIANT value, and typed access to their members.
+"""Strict JSON objects, parsed inside the JVM. Of a repeated key the last counts.
 
-Spark's parser already refuses NaN, single quotes and comments. It differs from strict JSON in four ways that
-`parse_object` makes up for: it ignores text after the first value, reads an oversized number as infinity, refuses
-repeated keys, and loses the sign of `-0.0`.
+Spark's parsers refuse NaN, single quotes and comments, or can be told to. They differ from strict JSON in ways that
+this module makes up for: they read an oversized number as infinity, lose the sign of `-0.0`, and ignore whatever
+follows the first value. For the last, each text is parsed with a seal, its own hash, at its very end; a parser that
+stops early does not get to it. An escape for half a surrogate pair, which UTF-8 cannot hold, reads as a question mark.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+
+_CLOSING_BRACE = r"\}[ \t\r\n]*+\z"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A number can only leave the range of a double with an exponent of three digits, or with over 200 digits of its own.
 # So many digits fill one of the text's stretches of 100 characters, which is much quicker to look for.
@@ -22,19 +27,49 @@ _NEGATIVE_ZERO = r"-0\.0++(?![0-9eE])"
 _UP_TO_NEGATIVE_ZERO = rf'\G(?:{_STRING}|[^"-]++|(?!{_NEGATIVE_ZERO})-)*+{_NEGATIVE_ZERO}'
 
 
-def parse_object(spark: SparkSession, text: Column) -> Column:
-    """A document for `member` and `members` if `text` is exactly one JSON object, else null.
+def members(spark: SparkSession, text: Column) -> Column:
+    """The top-level members as a map of variants if `text` is exactly one JSON object, else null."""
+    return _by_way_of_variant(spark, text, "map<string,variant>")
+
+
+def as_struct(spark: SparkSession, text: Column, types: Mapping[str, DataType]) -> Column:
+    """The values at dotted, case-sensitive paths as nested structs if `text` is exactly one JSON object, else null.
 
-    Of a repeated key the last counts. Spark only offers that rule as a session setting, so this turns it on.
-    An escape for half a surrogate pair, which UTF-8 cannot hold, reads as a question mark.
+    `types` gives each path the type variant, or string for the text of whatever is there. An absent value is null.
     """
+    schema, seal = _nested(types), F.xxhash64(text)
+    # `from_json` is three times as fast as a variant. It is believed if it meets no error and finds the seal, put in
+    # as the last member, in the outermost object.
+    sealed = F.regexp_replace(text, _CLOSING_BRACE, F.concat(F.lit(',"_seal":'), seal.cast("string"), F.lit("}")))
+    quick = F.from_json(sealed, StructType(list(schema)).add("_seal", "long").add("_error", "string"), _STRICT)
+    careful = _by_way_of_variant(spark, text, f"struct<{schema.toDDL()}>")
+
+    def checked(parsed: Column) -> Column:
+        is_sound = (parsed["_seal"] == seal) & parsed["_error"].isNull() & ~_has_oversized_number(text)
+        return F.when(is_sound, parsed.dropFields("_seal", "_error")).otherwise(careful)
+
+    return F.transform(F.array(quick), checked)[0]
+
+
+def _nested(types: Mapping[str, DataType]) -> StructType:
+    below: dict[str, dict[str, DataType]] = {}
+    for path, data_type in types.items():
+        key, _, rest = path.partition(".")
+        below.setdefault(key, {})[rest] = data_type
+    return StructType([StructField(key, inner.get("") or _nested(inner)) for key, inner in below.items()])
+
+
+def _by_way_of_variant(spark: SparkSession, text: Column, data_type: str) -> Column:
+    # Spark only offers the rule for repeated keys as a session setting.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The text is parsed as the first element of a list whose second is the text's own hash. Anything that trails
-    # the object breaks the list or takes the place of the hash.
     seal = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), _keep_zero_signs(text), F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.get(F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal), 0)
-    return F.when(text.rlike(r"^[ \t\r\n]*+\{") & ~_has_oversized_number(text), sealed)
+
+    def unsealed(parsed: Column) -> Column:
+        is_sound = (F.try_variant_get(parsed, "$[1]", "bigint") == seal) & ~_has_oversized_number(text)
+        return F.when(is_sound, F.try_variant_get(parsed, "$[0]", data_type))
+
+    return F.transform(F.array(pair), unsealed)[0]
 
 
 def _has_oversized_number(text: Column) -> Column:
@@ -49,27 +84,6 @@ def _keep_zero_signs(text: Column) -> Column:
     return F.when(needed, F.regexp_replace(text, _UP_TO_NEGATIVE_ZERO, "$0e0")).otherwise(text)
 
 
-def member(document: Column, path: str) -> Column:
-    """The value at a dotted, case-sensitive path, as a variant; null if there is none."""
-    return F.try_variant_get(document, _variant_path(path), "variant")
-
-
-def member_array(document: str, paths: Sequence[str], data_type: str) -> Column:
-    """The values at `paths` in the column `document`, each converted to `data_type` or else null."""
-    literals = (_variant_path(path).replace("\\", "\\\\").replace("'", "\\'") for path in paths)
-    values = (f"try_variant_get(`{document}`, '{literal}', '{data_type}')" for literal in literals)
-    return F.expr(f"array({', '.join(values)})")
-
-
-def members(document: Column) -> Column:
-    """The top-level members, as a map of variants."""
-    return F.try_variant_get(document, "$[0]", "map<string,variant>")
-
-
-def _variant_path(path: str) -> str:
-    return "$[0]" + "".join(f'["{key}"]' for key in path.split("."))
-
-
 def scalar_type(value: Column) -> Column:
     """`bigint`, `double`, `string` or `boolean`; null for a null, nested or absent value.
 

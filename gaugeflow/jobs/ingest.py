@@ -50,7 +50,9 @@ class BusIngest:
         points = PointStore.arrange(source.points(run.read(messages), source.everything))
         run.append(BUS_STREAM, points, run.outputs.store.table, maxRecordsPerFile=self.batch_size)
 
-    def run(self, spark: SparkSession, input_path: str, output: str, state: str, keep_running: bool = False) -> StreamRun:
+    def run(
+        self, spark: SparkSession, input_path: str, output: str, state: str, keep_running: bool = False
+    ) -> StreamRun:
         """Store every valid message as a point of the measurement that its topic names."""
         with StreamRun(spark, output, state, Pace(self.batch_timeout if keep_running else None)) as run:
             self.start(run, Source(input_path, BUS_MESSAGES))
@@ -63,14 +65,12 @@ def collecting_task(collector: Collector) -> Task:
     return Task("collector", stored.selection, [], stored)
 
 
-def run_sensor_flow(spark: SparkSession, input_path: str, output: str, state: str, pace: Pace = UNTIL_CAUGHT_UP) -> Outputs:
+def run_sensor_flow(
+    spark: SparkSession, input_path: str, output: str, state: str, pace: Pace = UNTIL_CAUGHT_UP
+) -> Outputs:
     """Two streams: one stores raw sensor messages as points, and the other classifies the stored points."""
-    collector = Collector()
-    collecting = collecting_task(collector)
-    with StreamRun(spark, output, state, pace) as run:
-        collecting.start(run, collector.to_points(run.read(Source(input_path, SENSOR_MESSAGES))))
-        shipped.BAND.start(run, run.follow(collecting.sink.table(run.outputs)))
-    return run.outputs
+    messages = CollectorInput(Source(input_path, SENSOR_MESSAGES))
+    return run_tasks(spark, [collecting_task(messages.collector), shipped.BAND], [messages], output, state, pace)
 
 
 def start_quarantine(run: StreamRun, messages: Source) -> None:

@@ -48,10 +48,11 @@ def bus_logging_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_points_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the fields of points of any measurement. `max_int`, read from each message, shows that no digit is lost."""
+    """Publish the fields of points of any measurement. `max_int`, read back, shows that no digit is lost."""
     sink = shipped.SAMPLE_TOPIC
     with StreamRun(spark, *fresh_folders(spark)) as run:
-        run.append("publishing", sink.to_rows(run.read(table_source(data_dir, "point_writes"))), sink.table(run.outputs))
+        points = run.read(table_source(data_dir, "point_writes"))
+        run.append("publishing", sink.to_rows(points), sink.table(run.outputs))
     max_int = F.array_max(F.transform(F.map_values("members"), lambda member: _typed(member, "bigint")))
     messages = _with_members(published(run.outputs))
     return messages.select("seq", "out_topic", "out_payload", "n_fields", max_int.alias("max_int"))
@@ -72,7 +73,7 @@ def _run_on_bus(spark: SparkSession, data_dir: str, task: Task) -> Outputs:
 
 
 def _with_members(messages: DataFrame) -> DataFrame:
-    members = strict_json.members(strict_json.parse_object(messages.sparkSession, F.col("out_payload")))
+    members = strict_json.members(messages.sparkSession, F.col("out_payload"))
     return messages.withColumn("members", members).withColumn("n_fields", F.size("members"))
 
 

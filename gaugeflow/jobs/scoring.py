@@ -63,7 +63,8 @@ def backfill(machine_logs: DataFrame, forest: Forest, outputs: Outputs) -> DataF
 def store_prediction_changes(machine_logs: DataFrame, forest: Forest, outputs: Outputs) -> DataFrame:
     """Score stored logs, and keep those at which an asset's prediction changes in the merged table `asset_alerts`."""
     scored = materialize(_score(machine_logs, forest).drop("vote_share"))
-    compared = materialize(alerts.value_changes(scored, "prediction", SeriesOrder(("asset_id",), ("point_time", "seq"))))
+    by_asset = SeriesOrder(("asset_id",), ("point_time", "seq"))
+    compared = materialize(alerts.value_changes(scored, "prediction", by_asset))
     outputs.merged("asset_alerts").replace(compared.where("changed").drop("changed"))
     return compared
 

@@ -8,8 +8,8 @@ SELECT
         WHEN len(list_filter(nodes, lambda n, i: (n = 'rfc') != (i > 1 AND nodes[i - 1] = 'window'))) > 0
             THEN 'edge_mismatch'
         WHEN sink_name IS NOT NULL AND sink_kind IN ('table', 'log') THEN 'ok'
-        WHEN sink_kind = 'bus' AND sink_name IN (SELECT interface_name FROM bus_interfaces WHERE direction = 'publisher')
-            THEN 'ok'
+        WHEN sink_kind = 'bus'
+            AND sink_name IN (SELECT interface_name FROM bus_interfaces WHERE direction = 'publisher') THEN 'ok'
         ELSE 'unknown_sink'
     END AS status
 FROM task_specs

@@ -42,7 +42,7 @@ def train_from_csv(
 def train_from_table(
     training_set: DataFrame, model_path: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> tuple[DataFrame, Forest]:
-    """Train on four fifths of the usable rows and save the forest. Returns the split, and the forest as loaded again."""
+    """Train on four fifths of the usable rows and save the forest. Returns the split and the loaded forest."""
     usable = examples.from_table(training_set)
     _log.info("%d training rows are left out as unusable", training_set.count() - usable.count())
     split = examples.stratified_split(usable, seed=settings.seed)
@@ -75,7 +75,7 @@ def forest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_size_selection(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (20, 100, 600), model_path: str | None = None
 ) -> DataFrame:
-    """Compare forests of several sizes on the same held-out rows, and save the smallest that is about as good as any."""
+    """Compare forests of several sizes on the same held-out rows, and save the smallest that is good enough."""
     selection = evaluation.select_size(_split(spark, data_dir), sizes)
     selection.chosen.save(spark, model_path or scratch_folder(spark, "forest"))
     return selection.report

@@ -12,6 +12,8 @@ from gaugeflow.plans.tasks import Task, ToTable
 from gaugeflow.schemas import SERIES
 from gaugeflow.sources.tables import read_table
 
+_SENSOR_MINUTES = call("window", period="1m", by=SERIES)
+
 
 def point_udf_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """A function of one point, with options: each reading in the formula's range gets its dew point."""
@@ -21,7 +23,7 @@ def point_udf_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_udf_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A function of a whole batch: the readings that lie far from the median of their sensor's minute."""
-    chain = STANDARD_NODES.chain(call("window", period="1m", by=SERIES), call("batch_outliers", spreads=5, min_points=10))
+    chain = STANDARD_NODES.chain(_SENSOR_MINUTES, call("batch_outliers", spreads=5, min_points=10))
     readings = read_table(spark, data_dir, "point_data").where(is_finite("temperature")).drop("humidity", "ts")
     return chain.apply(readings).drop(*BOUNDS)
 
@@ -31,3 +33,10 @@ def custom_udf_task(spark: SparkSession, data_dir: str) -> DataFrame:
     detect = call("running_outliers", deviations=4.0, warm_up=30)
     task = Task("running_outliers", SENSOR_POINTS, [detect], ToTable("anomalies"))
     return task.sink.table(run_on_sensor_points(spark, data_dir, task)).read()
+
+
+def minute_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A detector of whole batches with state: the minutes whose median is over a degree from the sensor's last one."""
+    chain = STANDARD_NODES.chain(_SENSOR_MINUTES, call("level_shifts", jump=1.0))
+    shifts = chain.apply(read_table(spark, data_dir, "point_data").drop("humidity", "ts"))
+    return shifts.select(*SERIES, "window_start", "batch_median", "previous_median")

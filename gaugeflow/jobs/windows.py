@@ -98,17 +98,31 @@ def minute_rollup_merge(spark: SparkSession, data_dir: str, n_increments: int =
 def window_stream_resume(spark: SparkSession, data_dir: str, n_starts: int = 2) -> DataFrame:
     """Band alerts per gateway and minute, from a task that is stopped with windows open and restarted from its state.
 
-    The stored points are replayed in their order of arrival, and the windows wait as long as that replay needs.
+    The stored points are replayed in their order of arrival, and each start takes only what has come since the last.
     """
-    alerts = summaries.count(NORMAL_BAND.alerts(F.col("temperature")))
-    summary = Summary(EACH_MINUTE, ("host",), {"n_points": summaries.count(), "n_alerts": alerts})
     points = read_table(spark, data_dir, "point_data").select("seq", "point_time", "host", "temperature")
-    replay = Replay.in_parts(points, n_starts)
-    lateness, (output, state) = replay.lateness(), fresh_folders(spark)
-    for inbox in replay.deliveries():
+    output, state = fresh_folders(spark)
+    for inbox in Replay.in_parts(points, n_starts).deliveries():
         with StreamRun(spark, output, state) as run:
-            start_summary(run, "alerts_per_minute", run.read(inbox), summary, lateness)
-    return Outputs(spark, output).merged("alerts_per_minute").read().drop("window_end")
+            rollup = Rollup(run.outputs, "alerts_per_minute", _alerts_per_minute())
+            rollup.start(run, run.read(inbox))
+    return rollup.read().drop("window_end")
+
+
+def watermarked_minute_alerts(spark: SparkSession, data_dir: str, lateness: str = "2h") -> DataFrame:
+    """Band alerts per gateway and minute from a streaming aggregate, whose state covers only the last `lateness`.
+
+    This is the form for a task with short batches. The input is taken here as one batch, so no point is too late.
+    """
+    with StreamRun(spark, *fresh_folders(spark)) as run:
+        points = run.read(table_source(data_dir, "point_data")).select("seq", "point_time", "host", "temperature")
+        start_summary(run, "alerts_per_minute", points, _alerts_per_minute(), lateness)
+    return run.outputs.merged("alerts_per_minute").read().drop("window_end")
+
+
+def _alerts_per_minute() -> Summary:
+    alerts = summaries.count(NORMAL_BAND.alerts(F.col("temperature")))
+    return Summary(EACH_MINUTE, ("host",), {"n_points": summaries.count(), "n_alerts": alerts})
 
 
 def start_first_points(run: StreamRun, points: Source, window: TimeWindow = EACH_SECOND) -> None:

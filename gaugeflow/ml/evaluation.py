@@ -22,7 +22,7 @@ def label_scores(predicted: DataFrame) -> DataFrame:
     def share(part: Column | str, whole: Column | str) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-    confusion = predicted.groupBy(F.col("label").alias("actual"), F.col("prediction").cast("int").alias("guess")).count()
+    confusion = predicted.selectExpr("label AS actual", "int(prediction) AS guess").groupBy("actual", "guess").count()
     is_actual, is_guess = F.col("label") == F.col("actual"), F.col("label") == F.col("guess")
     totals = {"support": is_actual, "n_predicted": is_guess, "n_correct": is_actual & is_guess}
     return (
@@ -63,7 +63,7 @@ def select_size(
     tolerance: Fraction = Fraction(1, 100),
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> SizeSelection:
-    """Train a forest of each size, and choose the smallest whose held-out accuracy is within `tolerance` of the best."""
+    """Train a forest of each size, and choose the smallest whose accuracy is within `tolerance` of the best."""
     spark, forests = split.sparkSession, {}
     counts = dict(split.groupBy("split_side").count().collect())
 
@@ -109,7 +109,7 @@ def feature_ranking(spark: SparkSession, forest: GrownForest, names: Sequence[st
 
 
 def range_check(examples: DataFrame, live: DataFrame, names: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Per feature: its range and mean among the examples, its mean among the live rows, and how many leave the range."""
+    """Per feature: its range and mean among the examples, its live mean, and how many values leave the range."""
     values = F.posexplode("features").alias("position", "value")
     trained = (
         examples.select(values)

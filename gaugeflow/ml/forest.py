@@ -22,7 +22,6 @@ _SAVED_NODES = (
     "treeID int, nodeData struct<id:int, impurityStats:array<double>, leftChild:int, rightChild:int, "
     "split:struct<featureIndex:int, leftCategoriesOrThreshold:array<double>>>"
 )
-_BLOCK_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -61,17 +60,23 @@ class _Trees:
 
     def vote_shares(self, features: pa.Array) -> pa.Array:
         """The trees' mean support for label 1 of each list of features, null for null."""
-        known = np.flatnonzero(features.is_valid().to_numpy(zero_copy_only=False))
-        values, starts = features.values.to_numpy(zero_copy_only=False), features.offsets.to_numpy().astype(np.intp)
-        shares = np.full(len(features), np.nan)
-        for first in range(0, len(known), _BLOCK_ROWS):
-            rows = known[first : first + _BLOCK_ROWS]
-            row_starts, node = starts[rows, None], self.roots[None, :]
+        is_known = features.is_valid().to_numpy(zero_copy_only=False)
+        shares = np.zeros(len(features))
+        if is_known.any():
+            shares[is_known] = self._mean_support(features.flatten().to_numpy().reshape(is_known.sum(), -1))
+        return pa.array(shares, mask=~is_known)
+
+    def _mean_support(self, rows: np.ndarray) -> np.ndarray:
+        values, row_numbers = rows.T.ravel(), np.arange(len(rows))
+        feature_start = self.feature.astype(np.intp) * len(rows)
+        total = np.zeros(len(rows))
+        for root in self.roots:
+            node = root
             for _ in range(self.depth):
-                goes_right = values.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-                node = self.children.take(node + node + goes_right)
-            shares[rows] = self.support.take(node).mean(axis=1)
-        return pa.array(shares, mask=np.isnan(shares))
+                goes_right = values.take(feature_start.take(node) + row_numbers) > self.threshold.take(node)
+                node = self.children.take(2 * node + goes_right)
+            total += self.support.take(node)
+        return total / len(self.roots)
 
 
 @dataclass(frozen=True)

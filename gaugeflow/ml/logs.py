@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
 from gaugeflow.functions import strict_json
 from gaugeflow.functions.numbers import all_finite, is_finite
@@ -12,9 +13,6 @@ from gaugeflow.schemas import ASSET_PATH, FEATURE_PATHS
 
 ON_BAD = ("fail", "drop", "quarantine")
 
-# A value that Spark would convert to a finite double although it is no JSON number: a boolean, or a string like " 1".
-_MAYBE_LENIENT = rf':[ \t\r\n]*+(?:[tf]|"(?![A-Za-z]|{strict_json.NUMBER}"))'
-
 
 def parse_logs(logs: DataFrame, paths: Sequence[str] = FEATURE_PATHS, asset_path: str = ASSET_PATH) -> DataFrame:
     """Add `asset_id` and `features` from each log's `payload`, or the `reason` why it cannot be scored.
@@ -22,15 +20,17 @@ def parse_logs(logs: DataFrame, paths: Sequence[str] = FEATURE_PATHS, asset_path
     A feature is a finite number, or a string that holds just such a number. The reasons, in order, are `malformed`,
     `no_asset`, `missing_feature` and `bad_feature`; for the last two, `feature_name` names the first at fault.
     """
-    parsed = with_costly_column(logs, "document", strict_json.parse_object(logs.sparkSession, F.col("payload")))
-    parsed = with_costly_column(parsed, "numbers", strict_json.member_array("document", paths, "double"))
-    # Only the few logs that are not plainly sound have their features looked at one by one.
-    is_doubtful = ~all_finite("numbers") | F.col("payload").rlike(_MAYBE_LENIENT)
-    faults = F.transform(strict_json.member_array("document", paths, "string"), _fault_of)
-    parsed = with_costly_column(parsed, "faults", F.when(is_doubtful, faults))
-
+    types = {asset_path: VariantType()} | dict.fromkeys(paths, StringType())
+    texts = F.expr(f"array({', '.join(map(_in_document, paths))})")
+    parsed = with_costly_column(logs, "document", strict_json.as_struct(logs.sparkSession, F.col("payload"), types))
+    parsed = parsed.withColumns({"is_object": F.isnotnull("document"), "asset_id": _asset_at(asset_path)})
+    parsed = parsed.withColumn("texts", texts).withColumn("numbers", F.col("texts").try_cast("array<double>"))
+
+    # One match over the joined texts clears nearly every log. Only the others have their features looked at singly.
+    all_numbers = F.array_join("texts", ",").rlike(rf"^{strict_json.NUMBER}(?:,{strict_json.NUMBER})*+\z")
+    faults = F.when(~(all_finite("numbers") & all_numbers), F.transform("texts", _fault_of))
     reason = (
-        F.when(F.isnull("document"), "malformed")
+        F.when(~F.col("is_object"), "malformed")
         .when(F.isnull("asset_id"), "no_asset")
         .when(F.array_contains("faults", "missing_feature"), "missing_feature")
         .when(F.array_contains("faults", "bad_feature"), "bad_feature")
@@ -38,10 +38,10 @@ def parse_logs(logs: DataFrame, paths: Sequence[str] = FEATURE_PATHS, asset_path
     names = F.split(F.lit(".".join(path.rpartition(".")[2] for path in paths)), r"\.")
     first_at_fault = F.get(names, F.array_position("faults", F.col("reason")).cast("int") - 1)
     return (
-        parsed.withColumn("asset_id", _asset_of(F.col("document"), asset_path))
+        with_costly_column(parsed, "faults", faults)
         .withColumn("reason", reason)
         .withColumns({"features": F.when(F.isnull("reason"), F.col("numbers")), "feature_name": first_at_fault})
-        .drop("document", "numbers", "faults")
+        .drop("document", "is_object", "texts", "numbers", "faults")
     )
 
 
@@ -50,14 +50,18 @@ def _fault_of(text: Column) -> Column:
     return F.when(text.isNull(), "missing_feature").when(~is_number, "bad_feature")
 
 
-def _asset_of(document: Column, asset_path: str) -> Column:
-    return strict_json.as_string(strict_json.member(document, asset_path))
+def _in_document(path: str) -> str:
+    return "document.`" + path.replace("`", "``").replace(".", "`.`") + "`"
+
+
+def _asset_at(path: str) -> Column:
+    return strict_json.as_string(F.expr(_in_document(path)))
 
 
 def with_asset(logs: DataFrame, asset_path: str = ASSET_PATH) -> DataFrame:
     """Add only `asset_id`, null where a log is malformed or names no asset."""
-    parsed = logs.withColumn("document", strict_json.parse_object(logs.sparkSession, F.col("payload")))
-    return parsed.withColumn("asset_id", _asset_of(F.col("document"), asset_path)).drop("document")
+    document = strict_json.as_struct(logs.sparkSession, F.col("payload"), {asset_path: VariantType()})
+    return logs.withColumn("document", document).withColumn("asset_id", _asset_at(asset_path)).drop("document")
 
 
 def extract_features(logs: DataFrame, paths: Sequence[str] = FEATURE_PATHS, on_bad: str = "drop") -> DataFrame:

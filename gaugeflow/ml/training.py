@@ -23,26 +23,37 @@ _log = logging.getLogger(__name__)
 # Every scoring task holds the whole forest, so settings that allow more nodes than this are refused.
 MAX_NODES = 10_000_000
 
-# Trees are independent, so they grow in several groves at once, each from all the rows. The cluster then works on one
-# grove while the splits of another are being collected.
+# Trees are independent, so they grow in several groves at once. The cluster then works on one grove while
+# the splits of another are being collected.
 _TREES_PER_GROVE = 150
 
 # The memory for the histograms that one pass over the rows fills. With Spark's 256 MB nearly every update misses the
 # processor's cache; more passes that stay within it are several times faster in all.
 _HISTOGRAM_MEGABYTES = 1
 
+# Every task sends a full set of histograms, so rows are spread just enough to keep the cores busy, within these limits.
+_MIN_TASK_ROWS = 500
+_MAX_TASK_ROWS = 30_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`max_depth` bounds the forest at `n_trees * 2 ** (max_depth + 1)` nodes, however many rows it learns from."""
+    """`max_depth` bounds the forest at `n_trees * 2 ** (max_depth + 1)` nodes, however many rows it learns from.
+
+    Training costs rows times trees. For a huge training set, `shares` divides the rows at random into that many
+    shares, each of which grows its part of the trees. Every row still counts, and the cost falls by that factor.
+    """
 
     n_trees: int = 600
     max_depth: int = 6
+    shares: int = 1
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if not (self.n_trees > 0 and self.max_depth > 0 and self.n_trees * 2 ** (self.max_depth + 1) <= MAX_NODES):
             raise ValueError(f"n_trees and max_depth must be above 0 and allow at most {MAX_NODES} nodes")
+        if not 0 < self.shares <= self.n_trees:
+            raise ValueError("shares must lie between 1 and n_trees")
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -73,32 +84,45 @@ def grow(
     examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST, paths: Sequence[str] = FEATURE_PATHS
 ) -> GrownForest:
     """Train on all of `examples`, whose features are those at `paths`."""
-    spark = examples.sparkSession
-    n_groves = math.ceil(settings.n_trees / _TREES_PER_GROVE)
-    seeds = random.Random(settings.seed)
-    classifiers = [
-        RandomForestClassifier(
-            numTrees=len(range(number, settings.n_trees, n_groves)),
-            maxDepth=settings.max_depth,
-            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-            seed=seeds.getrandbits(31),
-        )
-        for number in range(n_groves)
-    ]
-    training = _as_training_rows(examples, len(paths)).persist()
+    seeds, n = random.Random(settings.seed), settings.shares
+    shares = examples.randomSplit([1.0] * n, settings.seed) if n > 1 else [examples]
+    groves = []
+    for share, n_trees in zip(shares, _even_parts(settings.n_trees, n), strict=True):
+        classifiers = [
+            RandomForestClassifier(
+                numTrees=size,
+                maxDepth=settings.max_depth,
+                maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+                seed=seeds.getrandbits(31),
+            )
+            for size in _even_parts(n_trees, math.ceil(n_trees / _TREES_PER_GROVE))
+        ]
+        groves += _fit_all(classifiers, share, len(paths))
+    return GrownForest(tuple(groves), settings, tuple(paths))
+
+
+def _even_parts(total: int, n_parts: int) -> list[int]:
+    return [len(range(part, total, n_parts)) for part in range(n_parts)]
+
+
+def _fit_all(
+    classifiers: Sequence[RandomForestClassifier], examples: DataFrame, n_features: int
+) -> list[RandomForestClassificationModel]:
+    spark, n_rows = examples.sparkSession, examples.count()
+    if n_rows == 0:
+        raise ValueError("there are no usable rows to train on")
+    rows_per_core = n_rows * len(classifiers) / spark.sparkContext.defaultParallelism
+    n_tasks = math.ceil(n_rows / min(max(rows_per_core, _MIN_TASK_ROWS), _MAX_TASK_ROWS))
+    training = _as_training_rows(examples, n_features, n_tasks).persist()
     try:
-        if training.count() == 0:
-            raise ValueError("there are no usable rows to train on")
-        groves = side_by_side(spark, lambda classifier: classifier.fit(training), classifiers)
+        return side_by_side(spark, lambda classifier: classifier.fit(training), classifiers)
     finally:
         training.unpersist()
-    return GrownForest(tuple(groves), settings, tuple(paths))
 
 
-def _as_training_rows(examples: DataFrame, n_features: int) -> DataFrame:
-    n_tasks = max(math.ceil(examples.sparkSession.sparkContext.defaultParallelism / 2), examples.rdd.getNumPartitions())
+def _as_training_rows(examples: DataFrame, n_features: int, n_tasks: int) -> DataFrame:
     # Each tree's sample is drawn by position, so a partition that is computed again must come out the same.
-    arranged = examples.repartition(n_tasks, "row_id").sortWithinPartitions("row_id")
+    arranged = examples.repartition(n_tasks, "row_id").sortWithinPartitions("label", "row_id")
     # Stating the numbers of labels and features saves two passes, and keeps both labels even if one never occurs.
     return arranged.select(
         F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}),

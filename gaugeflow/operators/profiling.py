@@ -24,7 +24,7 @@ def stamped(
 ) -> DataFrame:
     """Apply `work` and give each point two integer fields: when it was taken up and when it was released.
 
-    `work` must pass the column `entry` along. The second stamp is never before the first, even if the clock is set back.
+    `work` must pass the column `entry` along. The stamps stay in order even if the clock is set back.
     """
     done = work(points.withColumn(entry, wall_clock())).withColumn(leave, F.greatest(entry, wall_clock()))
     if is_mixed(done):

@@ -33,6 +33,7 @@ _SLICES_PER_PARTITION = 4
 # for the slice to look back at.
 SLICE = "_slice"
 BORROWED = "_borrowed"
+_IS_COPY = "_is_copy"
 _POSITION = "_position"
 
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -92,7 +93,7 @@ class Slices:
     def look_back(self, reach: int, compute: Compute) -> DataFrame:
         """Apply `compute(rows, window)`, which adds columns by looking at most `reach` rows back along `window`."""
         borrows = self.is_cut is not None and reach > 0
-        return self._compute(compute, self._rows_before_slices(reach) if borrows else None)
+        return self._compute(compute, self._rows_before_slices(reach) if borrows else None, copies_disturb=reach > 1)
 
     def accumulate(self, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
         """Replace each column named in `totals` by its running aggregate from the start of the series.
@@ -112,15 +113,22 @@ class Slices:
 
     def without_copies(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         """Sorting along `window` puts copies side by side, so dropping them there saves a shuffle."""
-        is_copy = reduce(and_, (F.lag(name).over(window) == F.col(name) for name in self.series.order))
-        return rows.withColumn("_is_copy", is_copy).where("_is_copy IS NOT TRUE").drop("_is_copy")
+        return _drop_marked_copies(self._mark_copies(rows, window))
 
-    def _compute(self, compute: Compute, borrowed: DataFrame | None) -> DataFrame:
-        rows = self.rows.withColumn(BORROWED, F.lit(False))
+    def _mark_copies(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        repeats = (F.lag(name).over(window) == F.col(name) for name in self.series.order)
+        return rows.withColumn(_IS_COPY, reduce(and_, repeats))
+
+    def _compute(self, compute: Compute, borrowed: DataFrame | None, copies_disturb: bool = False) -> DataFrame:
+        """Copies that do not disturb `compute` are dropped after it, so that Spark needs only one pass for both."""
+        rows, window = self.rows.withColumn(BORROWED, F.lit(False)), self.window
         if borrowed is not None:
             rows = rows.unionByName(borrowed.withColumn(BORROWED, F.lit(True)), allowMissingColumns=True)
-        window = self.window
-        return compute(self.without_copies(rows, window), window).where(~F.col(BORROWED)).drop(SLICE, BORROWED)
+        if copies_disturb:
+            computed = compute(self.without_copies(rows, window), window)
+        else:
+            computed = _drop_marked_copies(compute(self._mark_copies(rows, window), window))
+        return computed.where(~F.col(BORROWED)).drop(SLICE, BORROWED)
 
     def _ends(self, rows: DataFrame, keys: tuple[str, ...], n: int, place: str) -> DataFrame:
         """Each task picks its own last rows before the shuffle."""
@@ -154,6 +162,10 @@ class Slices:
         )
 
 
+def _drop_marked_copies(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{_IS_COPY} IS NOT TRUE").drop(_IS_COPY)
+
+
 def _sample(rows: DataFrame, position: Column) -> list[Row]:
     """A sorted sample of about `_SAMPLES_PER_SLICE` positions per slice, however many rows there are."""
     settings = rows.sparkSession.conf

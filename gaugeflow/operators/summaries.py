@@ -86,14 +86,12 @@ class Summary:
         distinct = points.withWatermark("point_time", spark_interval(lateness)).dropDuplicates(["seq", "point_time"])
         return self._finish(self.window.assign(distinct).groupBy(*self.by, WINDOW).agg(*self._of_points()))
 
-    def panes(self, points: DataFrame) -> DataFrame:
-        """The measures' parts per pane, for points without copies. `point_time` is the pane's start."""
+    def panes(self, points: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """The measures' parts per pane, of points without copies and of `earlier` panes. `point_time` is its start."""
         start = floor_time("point_time", self.pane).alias("point_time")
-        return self.window.covered(points).groupBy(*self.by, start).agg(*self._of_points())
-
-    def merge_panes(self, panes: DataFrame) -> DataFrame:
-        """Combine rows that describe the same pane."""
-        return panes.groupBy(*self.by, "point_time").agg(*self._of_parts())
+        parts = self.window.covered(points).select(*self.by, start, *(v.alias(part) for part, v, _ in self._parts()))
+        parts = parts if earlier is None else parts.unionByName(earlier)
+        return parts.groupBy(*self.by, "point_time").agg(*self._of_parts())
 
     def from_panes(self, panes: DataFrame) -> DataFrame:
         """The summary, from one row per pane."""

@@ -1,4 +1,7 @@
-"""The configuration of a service: its tasks, their inputs, the publishers and the forest. See the README for its JSON."""
+"""The configuration of a service: its tasks, their inputs, the publishers and the forest.
+
+The README describes its JSON form.
+"""
 
 import importlib
 import logging
@@ -51,7 +54,7 @@ class ConfigError(ValueError):
 class ForestSource:
     """Either a saved `model`, or labelled logs to train on anew at each start.
 
-    These may be a `training_table`, a folder of `training_csv` files, a table of such files' `training_lines`, or several.
+    These come from any of a `training_table`, a folder of `training_csv` files and a table of their `training_lines`.
     """
 
     model: str | None = None

@@ -39,26 +39,30 @@ def start_tasks(run: StreamRun, config: Config) -> None:
     """Check all tasks, and then start one stream for each.
 
     A task reads every input that offers its selection, and the results tables of the tasks listed before it that
-    hold the measurement it names.
+    hold the measurement it names. Once a task stores the very measurement it reads, later ones read only the table.
     """
-    tasks, inputs, nodes = config.tasks, config.inputs, config.nodes(run.outputs)
-    names = [task.name for task in tasks]
-    for position, task in enumerate(tasks):
-        if task.name in names[:position]:
+    nodes, origins = config.nodes(run.outputs), {}
+    for position, task in enumerate(config.tasks):
+        if task.name in origins:
             raise WiringError(f"there are two tasks named {task.name!r}")
-        if not any(source.offers(task.reads) for source in inputs) and not _results_read_by(task, tasks[:position]):
-            raise WiringError(f"task {task.name!r} reads {task.reads}, which no input and no earlier task provides")
+        origins[task.name] = _origins(task, config.tasks[:position], config.inputs)
         task.chain(nodes)
         task.sink.table(run.outputs)
 
-    for position, task in enumerate(tasks):
-        streams = [each.points(run.read(each.source), task.reads) for each in inputs if each.offers(task.reads)]
-        streams += [run.follow(results.table(run.outputs)) for results in _results_read_by(task, tasks[:position])]
-        task.start(run, streams[0] if len(streams) == 1 else _merged(streams, task), nodes)
+    for task in config.tasks:
+        inputs, tables = origins[task.name]
+        streams = [each.points(run.read(each.source), task.reads) for each in inputs]
+        streams += [run.follow(results.table(run.outputs)) for results in tables]
+        task.start(run, _merged(streams, task), nodes)
 
 
-def _results_read_by(task: Task, earlier: Sequence[Task]) -> set[ToTable]:
-    return {other.sink for other in earlier if isinstance(other.sink, ToTable) and other.sink.selection == task.reads}
+def _origins(task: Task, earlier: Sequence[Task], inputs: Sequence[Input]) -> tuple[list[Input], set[ToTable]]:
+    writers = [other for other in earlier if isinstance(other.sink, ToTable) and other.sink.selection == task.reads]
+    is_stored = any(writer.reads == task.reads for writer in writers)
+    offering = [each for each in inputs if each.offers(task.reads) and not is_stored]
+    if not offering and not writers:
+        raise WiringError(f"task {task.name!r} reads {task.reads}, which no input and no earlier task provides")
+    return offering, {writer.sink for writer in writers}
 
 
 def _merged(streams: Sequence[DataFrame], task: Task) -> DataFrame:

@@ -62,7 +62,9 @@ class Registry(Mapping[str, Node]):
     def __len__(self) -> int:
         return len(self._nodes)
 
-    def register(self, name: str, make: Callable[..., Step], wants: Edge = Edge.STREAM, gives: Edge = Edge.STREAM) -> None:
+    def register(
+        self, name: str, make: Callable[..., Step], wants: Edge = Edge.STREAM, gives: Edge = Edge.STREAM
+    ) -> None:
         if name in self:
             raise ValueError(f"there is a node named {name!r} already")
         self._nodes[name] = Node(make, wants, gives)
@@ -120,7 +122,7 @@ class Chain:
             run.append(name, self.apply(stream), table)
             return
         if any(self.edges[index] == Edge.BATCHES and self.steps[index].whole_windows for index in deferred[1:]):
-            raise WiringError("whole windows cannot follow a model or a step with state; let a second task read its results")
+            raise WiringError("whole windows cannot follow a model or a step with state; use a second task")
 
         flow, rest = _apply(self.steps[: deferred[0]], stream, Pass()), self.steps[deferred[0] :]
         if isinstance(flow, DataFrame):

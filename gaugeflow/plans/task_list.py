@@ -3,7 +3,6 @@
 The list is joined to the points instead of becoming one stream per task, so a thousand tasks read the input once.
 """
 
-import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -26,8 +25,6 @@ from gaugeflow.sources.tables import Source
 from gaugeflow.streaming.micro_batch import MicroBatch
 from gaugeflow.streaming.run import UNTIL_CAUGHT_UP, Pace, StreamRun
 
-_log = logging.getLogger(__name__)
-
 # A set of classifiers, those that a task calls or those that a point passes, is the sum of their bits.
 _CLASSIFIER_BITS = {"band": 1, "temperature": 2, "humidity": 4}
 _PER_POINT_NODES = (*_CLASSIFIER_BITS, "profiling")
@@ -53,22 +50,21 @@ def run_task_list(
     """Stream mixed points through every per-point task, and deliver what each emits, with its `task_id`, to its sink.
 
     Table sinks are measurements of the point store. A bus sink publishes on the topic of the point's measurement.
-    The tasks that are not run are logged.
+    The tasks that are not run are reported, with the reasons, in the merged table `tasks_not_run`.
     """
     triaged = triage(tasks)
-    listed = collect_settings(triaged.select("status", "message", "sink_kind", "sink_name"))
-    if refused := [task.message for task in listed if task.status != "ok"]:
-        _log.warning("%d tasks are not run: %s", len(refused), "; ".join(refused))
-    publishers = {task.sink_name: bus.Publisher() for task in listed if (task.status, task.sink_kind) == ("ok", "bus")}
+    runnable, refused = triaged.where("status = 'ok'"), triaged.where("status != 'ok'")
+    bus_sinks = collect_settings(runnable.where("sink_kind = 'bus'").select("sink_name").distinct())
 
-    with StreamRun(spark, output, state, pace, publishers) as run:
+    with StreamRun(spark, output, state, pace, {sink.sink_name: bus.Publisher() for sink in bus_sinks}) as run:
 
         def deliver(emitted: DataFrame, batch: MicroBatch) -> None:
-            writes = list(_by_sink(batch.reuse(emitted), run.outputs, publishers))
-            side_by_side(emitted.sparkSession, lambda write: write[0].append(_STREAM, batch.key, write[1]), writes)
+            rows_for = dict(_by_sink(batch.reuse(emitted), run.outputs))
+            side_by_side(emitted.sparkSession, lambda sink: sink.append(_STREAM, batch.key, rows_for[sink]), rows_for)
 
-        runnable = F.broadcast(triaged.where("status = 'ok'"))
-        run.each_batch(_STREAM, emit(with_default_names(run.read(points)), runnable), deliver)
+        emitted = emit(with_default_names(run.read(points)), broadcast_if_small(runnable, size_of=tasks))
+        run.each_batch(_STREAM, emitted, deliver)
+        run.outputs.merged("tasks_not_run").replace(refused.select("task_id", "task_name", "status", "message"))
     return run.outputs
 
 
@@ -95,12 +91,12 @@ def emit(points: DataFrame, tasks: DataFrame) -> DataFrame:
     return with_stamps.withColumns(chosen).select(*points.columns, "task_id", "sink_kind", "sink_name")
 
 
-def _by_sink(emitted: DataFrame, outputs: Outputs, publishers: Sequence[str]) -> Iterator[tuple[AppendTable, DataFrame]]:
+def _by_sink(emitted: DataFrame, outputs: Outputs) -> Iterator[tuple[AppendTable, DataFrame]]:
     name, sink = F.col("sink_name"), ("sink_kind", "sink_name")
     stored = emitted.where("sink_kind = 'table'").withColumn("measurement", name).drop(*sink)
     yield outputs.store.table, PointStore.arrange(stored)
     yield outputs.log, log.to_lines(emitted.where("sink_kind = 'log'"), name, hide=sink)
-    for publisher in publishers:
+    for publisher in outputs.publishers:
         published = emitted.where("sink_kind = 'bus'").where(name == publisher)
         yield outputs.outbox(publisher), bus.to_messages(published, publisher, F.col("measurement"), keep=["task_id"])
 
@@ -158,7 +154,8 @@ def _shortest_routes(
 
 
 def _called_classifiers() -> Column:
-    return sum(F.array_contains(checks.called_nodes(), name).cast("int") * bit for name, bit in _CLASSIFIER_BITS.items())
+    nodes = checks.called_nodes()
+    return sum(F.array_contains(nodes, name).cast("int") * bit for name, bit in _CLASSIFIER_BITS.items())
 
 
 def _passed_classifiers(points: DataFrame) -> Column:

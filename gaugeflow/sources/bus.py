@@ -20,9 +20,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A message's fields are the top-level numbers, strings and booleans of its payload. The reasons, in order, are
     `read_failed`, `no_topic`, `malformed` and `no_fields`.
     """
-    document = strict_json.parse_object(messages.sparkSession, F.col("payload"))
     typed = F.transform_values(
-        strict_json.members(document),
+        strict_json.members(messages.sparkSession, F.col("payload")),
         lambda _, value: F.struct(strict_json.scalar_type(value).alias("type"), value.alias("value")),
     )
     scalars = F.map_filter(typed, lambda _, member: member["type"].isNotNull())

@@ -29,7 +29,7 @@ class Collector:
 
         The others are dropped; a stream shows their number in its progress as `dropped_points_invalid`.
         """
-        members = strict_json.members(strict_json.parse_object(messages.sparkSession, F.col("payload")))
+        members = strict_json.members(messages.sparkSession, F.col("payload"))
         numbers = F.map_filter(members, lambda _, value: strict_json.is_number(value)).cast("map<string,double>")
         usable = F.col("numbers").isNotNull() & (F.size("numbers") > 0)
         counters = (F.count_if(usable).alias("points_rx"), F.count_if(~usable).alias("dropped_points_invalid"))

@@ -1,6 +1,6 @@
-"""Who gets which points and messages. The rules shrink to one row per key before they meet the data."""
+"""Who gets which points and messages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.frames import broadcast_if_small
@@ -15,19 +15,17 @@ def deliver_to_engines(points: DataFrame, rules: DataFrame) -> DataFrame:
     An engine with an include rule gets just what it includes. Any other gets all but what it excludes.
     A rule without a database or a retention policy says nothing.
     """
-    kind = F.when(F.col("db").isNotNull() & F.col("rp").isNotNull(), F.col("rule_kind"))
-    takes_all = F.count_if(kind == "include").over(Window.partitionBy("engine_name")) == 0
-    open_engines = rules.withColumn("takes_all", takes_all).where("takes_all").agg(F.collect_set("engine_name"))
-    by_place = rules.groupBy("db", "rp").agg(
-        F.collect_set(F.when(kind == "include", F.col("engine_name"))).alias("included_by"),
-        F.collect_set(F.when(kind == "exclude", F.col("engine_name"))).alias("excluded_by"),
-    )
-    engines = F.concat("included_by", F.array_except(open_engines.scalar(), "excluded_by"))
+    place, wanted = F.struct("db", "rp"), F.col("wanted")
+    kind = F.when(F.isnotnull("db") & F.isnotnull("rp"), F.col("rule_kind"))
+    lists = (F.collect_set(F.when(kind == name, place)).alias(name) for name in ("include", "exclude"))
+    # An engine wants each place that it includes or, if there is none, null. Every point is offered under both.
+    wishes = rules.groupBy("engine_name").agg(*lists).withColumn("wanted", F.explode_outer("include")).drop("include")
     return (
         with_default_names(points)
-        .join(broadcast_if_small(by_place, size_of=rules), ["db", "rp"], "left")
-        .withColumn("engines", F.coalesce(engines, open_engines.scalar()))
-        .select(F.explode("engines").alias("engine_name"), *points.columns)
+        .withColumn("offered", F.explode(F.array(place, F.lit(None))))
+        .join(broadcast_if_small(wishes, size_of=rules), wanted.eqNullSafe(F.col("offered")))
+        .where(wanted.isNotNull() | ~F.array_contains("exclude", place))
+        .select("engine_name", *points.columns)
     )
 
 

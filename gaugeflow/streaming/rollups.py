@@ -21,14 +21,14 @@ def start_summary(run: StreamRun, name: str, points: DataFrame, summary: Summary
     The open windows and their points' `seq` live in Spark's state store. This suits short batches, but points that
     are more than `lateness` behind the stream are dropped.
     """
-    windows = summary.of_stream(points, lateness)
+    windows, keys = summary.of_stream(points, lateness), (*summary.by, "window_start")
     table = run.outputs.merged(name, by_time("window_start"))
     table.create(windows.schema)
 
     def store(changed: DataFrame, batch: MicroBatch) -> None:
         # Spark 4.1 fails to read back a cached batch that is marked as sorted, and the shuffle clears that mark.
-        changed = batch.reuse(changed.hint("rebalance"))
-        table.merge(changed, lambda stored, new: replace_rows(stored, new, (*summary.by, "window_start")))
+        changed = batch.reuse(changed.repartition(*keys))
+        table.merge(changed, lambda stored, new: replace_rows(stored, new, keys))
 
     run.each_batch(name, windows, store, output_mode="update")
 
@@ -71,4 +71,4 @@ class Rollup:
             first, last = points.agg(F.min("seq"), F.max("seq")).first()
             taken = self._ledger.read().where(F.col("seq").between(first, last)).distinct()
             new = new.join(taken, "seq", "left_anti")
-        return self._summary.merge_panes(stored.unionByName(self._summary.panes(new)))
+        return self._summary.panes(new, stored)

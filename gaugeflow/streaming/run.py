@@ -32,6 +32,13 @@ _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted file system Spark's usual way of renaming checkpoint files starts several processes for each.
+_MOUNTED_STATE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -81,7 +88,8 @@ class StreamRun:
         self._totals = ProgressTotals()
 
     def __enter__(self) -> Self:
-        self.spark.streams.addListener(self._totals)
+        if self._pace != UNTIL_CAUGHT_UP:
+            self.spark.streams.addListener(self._totals)
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
@@ -90,7 +98,8 @@ class StreamRun:
                 self._wait()
         finally:
             self.stop()
-            self.spark.streams.removeListener(self._totals)
+            if self._pace != UNTIL_CAUGHT_UP:
+                self.spark.streams.removeListener(self._totals)
 
     def read(self, source: Source) -> DataFrame:
         return source.read_stream(self.spark, self._pace.read_options())
@@ -170,7 +179,8 @@ class StreamRun:
         if name in self._queries:
             raise ValueError(f"this run already has a stream named {name!r}")
         writer = writer.queryName(f"{name} ({self._id})").option("checkpointLocation", self._checkpoint(name).path)
-        with temporary_defaults(self.spark, _STATE_STORE_SETTINGS):
+        settings = _STATE_STORE_SETTINGS | (_MOUNTED_STATE_SETTINGS if self._state.scheme() == "file" else {})
+        with temporary_defaults(self.spark, settings):
             self._queries[name] = self._pace.set_trigger(writer).start()
 
     def _wait(self) -> None:

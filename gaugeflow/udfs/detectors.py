@@ -26,7 +26,7 @@ _CARRIED = -1
 
 
 class Detector(ABC):
-    """A user's detector. Its options are its attributes; `adds` declares the columns it adds, as in `"score double"`."""
+    """A user's detector. Its options are its attributes; `adds` declares its new columns, as in `"score double"`."""
 
     adds = ""
 
@@ -130,7 +130,8 @@ class _Inspection:
         else:
             starts_call = F.lag("seq").over(window).isNull() | (F.row_number().over(window) % _POINTS_PER_CALL == 0)
         rows = self.slices.without_copies(points.unionByName(states, allowMissingColumns=True), window)
-        return rows.withColumn(STARTS_GROUP, starts_call).mapInArrow(lambda chunks: in_transfers(results(chunks)), schema)
+        marked = rows.withColumn(STARTS_GROUP, starts_call)
+        return marked.mapInArrow(lambda chunks: in_transfers(results(chunks)), schema)
 
     def _merge_earlier(self, states: DataFrame) -> DataFrame:
         """Give each slice the merged states before it. A series has only one row per slice here."""

@@ -73,7 +73,7 @@ class BatchOutliers:
 
 @dataclass(frozen=True)
 class RunningOutliers(MergingDetector):
-    """Per point, with state: emit the readings beyond `deviations` standard deviations of all their sensor's earlier ones.
+    """Per point, with state: emit the readings beyond `deviations` standard deviations of their sensor's past.
 
     It learns each sensor's normal level instead of being told a band, and is silent for the first `warm_up` readings.
     Its state is their number, their mean and the sum of their squared distances from it.

@@ -1,4 +1,4 @@
-"""A small data folder in which whatever may go wrong does. All of it, the corrupted texts too, is made up for the tests.
+"""Small tables in which whatever may go wrong does. Every row and corrupted text is made up for the tests.
 
 One series sends a third of the points, one point is delivered hundreds of times, times tie and come late, and tags,
 fields and payloads take every odd form that the library has a rule for.
@@ -93,7 +93,8 @@ ODD_FEATURES = [
     '"\\u0037"',
 ]
 
-ODD_CELLS = ["", " ", " 7\t", "\r7", "+7", "-.5", "5.", "1E+2", "1e999", "NaN", "inf", "1d", "0x10", '"7"', "1 2", "\x0b7"]
+ODD_CELLS = ["", " ", " 7\t", "\r7", "+7", "-.5", "5.", "1E+2", "1e999", "NaN", "inf", "1d", "0x10", '"7"']
+ODD_CELLS += ["1 2", "\x0b7"]
 
 
 def tables() -> dict[str, list[Record]]:
@@ -181,7 +182,8 @@ def _mixed_point(rng: random.Random, number: int) -> Record:
 def _messages(rng: random.Random, sender: Callable[[], Record], logs: list[str | None]) -> list[Record]:
     ordinary = [json.dumps({"temperature": round(rng.gauss(23, 3), 2), "humidity": 40}) for _ in range(100)]
     bodies = [sender() | {"payload": payload} for payload in PAYLOADS * 5 + ordinary]
-    bodies += [{"publisher": "plc", "topic": "ts_data", "payload": json.dumps({"value": log, "on": True})} for log in logs]
+    wrapped = (json.dumps({"value": log, "on": True}) for log in logs)
+    bodies += [{"publisher": "plc", "topic": "ts_data", "payload": payload} for payload in wrapped]
     rng.shuffle(bodies)
     rows, seconds = [], 3.0
     for number, body in enumerate(bodies):

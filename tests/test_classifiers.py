@@ -37,7 +37,8 @@ def test_filling_stores_the_zero_in_either_layout(spark):
 
 @pytest.mark.parametrize("layout", [lambda points: points, to_mixed])
 def test_an_integer_reads_as_absent_unless_it_is_converted(spark, layout):
-    points = layout(frame(spark, [{"seq": 1, "temperature": 22}, {"seq": 2, "temperature": 30}], "seq long, temperature long"))
+    rows = [{"seq": 1, "temperature": 22}, {"seq": 2, "temperature": 30}]
+    points = layout(frame(spark, rows, "seq long, temperature long"))
     assert seqs(outside_band(points)) == [1, 2]
     assert seqs(above_threshold(points, "temperature")) == []
     assert seqs(outside_band(points, strict_double=False)) == [2]

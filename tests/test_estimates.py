@@ -65,7 +65,8 @@ def test_series_cardinality(spark, data_dir):
 
 def test_cardinality_beyond_the_exact_range_ignores_copies(spark):
     points = spark.range(150_000).selectExpr("'d' AS db", "'m' AS measurement", "map('lot', string(id)) AS tags")
-    [once], [twice] = (records(catalog.tag_set_cardinality(rows)) for rows in (points, points.union(points).repartition(3)))
+    [once] = records(catalog.tag_set_cardinality(points))
+    [twice] = records(catalog.tag_set_cardinality(points.union(points).repartition(3)))
     assert once["approx_tag_sets"] == twice["approx_tag_sets"] == pytest.approx(150_000, rel=0.05)
 
 

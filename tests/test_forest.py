@@ -1,4 +1,4 @@
-"""The trees are random, so these tests check which rows are scored, how accurately, and against Spark ML's own votes."""
+"""The trees are random, so these tests check which rows are scored, how accurately, and against Spark ML's votes."""
 
 import math
 import statistics
@@ -46,7 +46,8 @@ SMALL = ForestSettings(n_trees=20)
 def usable_rows(data_dir):
     rows = stored_rows(data_dir, "training_set")
     rows = (pick(row, "row_id", "label") | {"features": tuple(row[name] for name in FEATURE_COLUMNS)} for row in rows)
-    return [row for row in rows if row["label"] in (0, 1) and all(x is not None and math.isfinite(x) for x in row["features"])]
+    complete = (row for row in rows if row["label"] in (0, 1) and None not in row["features"])
+    return [row for row in complete if all(map(math.isfinite, row["features"]))]
 
 
 @cache
@@ -60,7 +61,7 @@ def held_out_sizes(rows):
 
 
 def assert_sound_predictions(found, expected, data_dir):
-    """The rows of `expected`, with equal predictions for equal features and mostly the label that they were trained with."""
+    """The rows of `expected`, with equal predictions for equal features, and mostly their training label."""
     shared = [name for name in found[0] if name in expected[0]]
     assert_same_rows([pick(row, *shared) for row in found], [pick(row, *shared) for row in expected])
     features = {row["seq"]: row["features"] for row in expected}
@@ -89,8 +90,9 @@ def test_the_split_holds_out_a_fifth_of_each_label(spark, data_dir):
 def test_the_split_is_random_but_does_not_depend_on_the_layout(spark):
     rows = spark.range(300_001).selectExpr("id AS row_id", "int(id % 3 > 0) AS label")
 
-    def held_out(examples_, seed=20):
-        return set(examples.side(examples.stratified_split(examples_, seed=seed), "test").toArrow()["row_id"].to_pylist())
+    def held_out(candidates, seed=20):
+        split = examples.stratified_split(candidates, seed=seed)
+        return set(examples.side(split, "test").toArrow()["row_id"].to_pylist())
 
     chosen = held_out(rows)
     assert Counter(row_id % 3 > 0 for row_id in chosen) == {False: 20_001, True: 40_000}
@@ -120,6 +122,14 @@ def test_a_forest_of_one_label_predicts_that_label(spark, tmp_path, label):
     assert {row.prediction for row in grown.save(spark, str(tmp_path)).predict(rows).collect()} == {label}
 
 
+def test_a_forest_grown_from_shares_of_the_rows_is_as_large_and_about_as_good(spark, sample_dir, tmp_path):
+    settings = ForestSettings(n_trees=61, shares=3)
+    split, forest = training.train_from_table(read_table(spark, sample_dir, "training_set"), str(tmp_path), settings)
+    held_out = records(forest.predict(examples.side(split, "test")))
+    assert len(forest.trees.roots) == 61
+    assert statistics.mean(row["prediction"] == row["label"] for row in held_out) >= 0.85
+
+
 def test_training_refuses_no_rows_and_an_unbounded_model(spark, empty_dir):
     with pytest.raises(ValueError, match="no usable rows"):
         training.forest_train(spark, empty_dir)
@@ -149,7 +159,8 @@ def test_importance_goes_to_the_features_that_tell_the_label(spark, awkward_dir)
     ranking = records(training.forest_feature_importance(spark, awkward_dir).orderBy("importance_rank"))
     assert {row["feature_name"] for row in ranking[:13]} == set(FEATURE_COLUMNS[::3])
     assert sum(row["importance"] for row in ranking) == pytest.approx(1)
-    assert [(row["importance"], row["feature_position"]) for row in ranking if row["feature_name"] == "name2"] == [(0, 2)]
+    [constant] = (row for row in ranking if row["feature_name"] == "name2")
+    assert (constant["importance"], constant["feature_position"]) == (0, 2)
     assert ranking == sorted(ranking, key=lambda row: (-row["importance"], row["feature_position"]))
 
 
@@ -157,7 +168,8 @@ def test_size_selection_saves_the_smallest_forest_that_is_good_enough(spark, sam
     report = records(training.forest_size_selection(spark, sample_dir, model_path=str(tmp_path)))
     best, n_test = max(row["n_correct"] for row in report), sum(held_out_sizes(usable_rows(sample_dir)).values())
     smallest = min(row["n_trees"] for row in report if 100 * (best - row["n_correct"]) <= n_test)
-    assert [(row["n_trees"], row["n_test"], row["chosen"]) for row in report] == [(n, n_test, n == smallest) for n in (20, 100, 600)]
+    expected = [(size, n_test, size == smallest) for size in (20, 100, 600)]
+    assert [(row["n_trees"], row["n_test"], row["chosen"]) for row in report] == expected
     assert min(row["accuracy"] for row in report) >= 0.85
     assert len(Forest.load(spark, str(tmp_path)).trees.roots) == smallest
 
@@ -215,9 +227,14 @@ def test_the_bus_task_publishes_only_the_prediction(spark, awkward_dir):
 
 
 def test_the_default_launch_fills_both_results_tables(spark, awkward_dir):
-    stored = {"point_classifier_results": sql_result("band_classifier_task", awkward_dir), "rfc_results": scorable_logs(awkward_dir)}
-    times = {name: [row["point_time"] for row in rows] for name, rows in stored.items()}
-    expected = [{"measurement": name, "n_points": len(t), "first_time": min(t), "last_time": max(t)} for name, t in times.items()]
+    def summary(measurement, rows):
+        times = [row["point_time"] for row in rows]
+        return {"measurement": measurement, "n_points": len(rows), "first_time": min(times), "last_time": max(times)}
+
+    expected = [
+        summary("point_classifier_results", sql_result("band_classifier_task", awkward_dir)),
+        summary("rfc_results", scorable_logs(awkward_dir)),
+    ]
     assert_same_rows(scoring.default_tasks_launch(spark, awkward_dir), expected)
 
 
@@ -240,7 +257,8 @@ def test_prediction_changes_follow_each_asset(spark, awkward_dir, tiny_limits):
     latest = defaultdict(dict)
     for row in found:
         before, latest[row["asset_id"]] = latest[row["asset_id"]], row
-        assert (row["previous_seq"], row["changed"]) == (before.get("seq"), row["prediction"] != before.get("prediction"))
+        assert row["previous_seq"] == before.get("seq")
+        assert row["changed"] == (row["prediction"] != before.get("prediction"))
 
 
 def test_only_changed_predictions_become_alerts(spark, awkward_dir, model_path, tmp_path):
@@ -253,7 +271,7 @@ def test_predictions_can_take_the_last_tags_of_their_window(spark, model_path, t
     sound = awkward.log_text([1.0] * 39)
     # The second payload is cut off for the test. It cannot be scored, but its tags are its window's last.
     sent = [(0.2, "first", sound), (0.7, "last", sound[:40]), (1.5, None, sound), (60, "still open", sound)]
-    points = [{"seq": n, "point_time": at(time), "host": host, "payload": text} for n, (time, host, text) in enumerate(sent)]
+    points = [{"seq": n, "point_time": at(t), "host": host, "payload": text} for n, (t, host, text) in enumerate(sent)]
     source = Inbox(tmp_path / "inbox", schemas.MACHINE_LOGS).deliver(points)
     folders = (tmp_path / "output", tmp_path / "state")
     outputs = scoring.run_forest_task(spark, source.path, *folders, ForestSource(model_path), Scoring(tags="last"))
@@ -264,10 +282,12 @@ def test_predictions_can_take_the_last_tags_of_their_window(spark, model_path, t
 
 
 def test_feature_paths_and_the_treatment_of_bad_logs_are_settings(spark, awkward_dir):
-    rows = [{"seq": 1, "payload": '{"NameOFLog":"a","x":{"y":"2"},"z":3}'}, {"seq": 2, "payload": '{"NameOFLog":"a","z":3}'}]
+    payloads = ['{"NameOFLog":"a","x":{"y":"2"},"z":3}', '{"NameOFLog":"a","z":3}']
+    rows = [{"seq": seq, "payload": payload} for seq, payload in enumerate(payloads, start=1)]
     sent, paths = frame(spark, rows, schemas.MACHINE_LOGS), ["z", "x.y"]
     assert logs.extract_features(sent, paths, "drop").select("seq", "features").collect() == [(1, [3.0, 2.0])]
     assert seqs(logs.unscorable(logs.extract_features(sent, paths, "quarantine"))) == [2]
     with pytest.raises(PySparkException, match="cannot score log 2: missing_feature y"):
         logs.scorable(logs.extract_features(sent, paths, "fail")).collect()
-    assert scoring.log_feature_extract(spark, awkward_dir, on_bad="quarantine").count() == len(scorable_logs(awkward_dir))
+    extracted = scoring.log_feature_extract(spark, awkward_dir, on_bad="quarantine")
+    assert extracted.count() == len(scorable_logs(awkward_dir))

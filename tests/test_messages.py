@@ -158,7 +158,8 @@ def test_the_bus_log_loses_no_field(spark, data_dir):
 def test_the_counters_account_for_every_message(spark, data_dir):
     messages, n_valid = stored_rows(data_dir, "bus_messages"), len(valid_messages(data_dir))
     n_failed = sum(message["payload"] is None for message in messages)
-    received = {"points_rx": n_valid, "read_fail": n_failed, "dropped_points_invalid": len(messages) - n_valid - n_failed}
+    n_invalid = len(messages) - n_valid - n_failed
+    received = {"points_rx": n_valid, "read_fail": n_failed, "dropped_points_invalid": n_invalid}
     written = {"points_tx": n_valid, "batches_tx": min(n_valid, 1), "batches_tx_fail": 0}
     assert records(ingest.ingest_counters(spark, data_dir)) == [received | written]
 
@@ -175,8 +176,8 @@ def test_profiling_passes_every_point_and_reads_the_clock_as_it_goes(spark, samp
 
 @pytest.mark.parametrize(("time_field", "seconds"), [(None, [1, 2, 3]), ("ts", [60, 61.5, 3])])
 def test_a_bus_point_has_its_arrival_time_unless_a_field_is_named(spark, time_field, seconds):
-    clocks = [int(at(60).timestamp()), at(61.5).timestamp(), 1e300]
-    rows = [{"seq": n, "received_at": at(n), "topic": "t", "payload": json.dumps({"ts": ts})} for n, ts in enumerate(clocks, 1)]
+    payloads = [json.dumps({"ts": clock}) for clock in (int(at(60).timestamp()), at(61.5).timestamp(), 1e300)]
+    rows = [{"seq": n, "received_at": at(n), "topic": "t", "payload": text} for n, text in enumerate(payloads, 1)]
     source = BusInput(None, db=" ", time_field=time_field)
     points = records(source.points(frame(spark, rows, schemas.BUS_MESSAGES), source.everything).orderBy("seq"))
     assert [point["point_time"] for point in points] == [at(second) for second in seconds]

@@ -67,7 +67,8 @@ def test_table_bus_and_log_sinks_write_each_point_once(drill, awkward_dir):
         outputs = run_tasks(drill.spark, tasks, [classify.sensor_input(source.path)], *drill.folders, FILE_BY_FILE)
     points = stored_rows(awkward_dir, "point_data")
     drill.assert_result_of("band_classifier_task", shipped.ALERTS.table(outputs).read())
-    assert seqs(outputs.outbox("sample_publisher").read()) == sorted(p["seq"] for p in points if alerts(p["temperature"]))
+    raised = sorted(point["seq"] for point in points if alerts(point["temperature"]))
+    assert seqs(outputs.outbox("sample_publisher").read()) == raised
     assert seqs(log.from_lines(outputs.log.read(), "seq bigint")) == sorted(point["seq"] for point in points)
 
 
@@ -139,7 +140,8 @@ def test_merged_tables_take_their_batches_in_any_order(drill, backwards):
 
 
 def test_late_logs_retag_their_windows(drill):
-    drill.assert_result_of("window_last_tags", windows.with_last_tags(drill.runs("ts_data", windows.start_last_tags).outputs))
+    run = drill.runs("ts_data", windows.start_last_tags)
+    drill.assert_result_of("window_last_tags", windows.with_last_tags(run.outputs))
 
 
 def test_a_redelivered_point_does_not_enter_the_state_again(spark, tmp_path):
@@ -178,7 +180,8 @@ def test_counters_can_be_read_while_the_bus_input_runs(spark, tmp_path):
             inbox.deliver(messages)
             run.catch_up()
             received = {"points_rx": 3 * n, "read_fail": n, "dropped_points_invalid": n}
-            assert run.counters(ingest.BUS_STREAM) == received | {"points_tx": 3 * n, "batches_tx": n, "batches_tx_fail": 0}
+            written = {"points_tx": 3 * n, "batches_tx": n, "batches_tx_fail": 0}
+            assert run.counters(ingest.BUS_STREAM) == received | written
         run.stop()
     assert len(list((tmp_path / "output").glob("store/*/db_folder=plant/*/*/*.parquet"))) == 4
 

@@ -42,9 +42,9 @@ def test_series_of_ordinary_length_are_left_whole(spark):
 def test_an_average_reaches_back_over_any_number_of_slices(spark, tiny_limits, size):
     values = [float(n * n % 17) for n in range(300)]
     rows = [reading(seq, value) for seq, value in enumerate(values)]
-    averaged = records(smoothing.moving_average(frame(spark, rows + rows[::7]), size=size, output="smooth").orderBy("seq"))
+    averaged = smoothing.moving_average(frame(spark, rows + rows[::7]), size=size, output="smooth").orderBy("seq")
     expected = [statistics.mean(values[max(0, end - size) : end]) for end in range(1, 301)]
-    assert [row["smooth"] for row in averaged] == pytest.approx(expected)
+    assert [row["smooth"] for row in records(averaged)] == pytest.approx(expected)
 
 
 def test_running_totals_carry_over_the_slices(spark, tiny_limits):
@@ -62,8 +62,8 @@ def test_an_episode_over_many_slices_stays_one(spark, tiny_limits, recovers):
 
 
 def test_medians_are_exact_for_even_and_odd_groups(spark, tiny_limits):
-    groups = {"even": [n * 37 % 401 / 4 - 30 for n in range(400)], "odd": [1.0, 1.0, 7.0, 8.0, 8.0], None: [2.0, 2.0, 3.0, 3.0]}
-    rows = frame(spark, [{"key": key, "x": x} for key, values in groups.items() for x in values], "key string, x double")
+    groups = {"even": [n * 37 % 401 / 4 - 30 for n in range(400)], "odd": [1, 1, 7, 8, 8], None: [2, 2, 3, 3]}
+    rows = frame(spark, [{"key": key, "x": x} for key in groups for x in groups[key]], "key string, x double")
     found = {row["key"]: (row["median"], row["size"]) for row in records(medians(rows, ["key"], F.col("x")))}
     assert found == {key: (statistics.median(values), len(values)) for key, values in groups.items()}
 

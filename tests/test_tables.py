@@ -72,7 +72,8 @@ def test_a_run_clears_away_only_its_own_old_versions(spark, tmp_path):
 def test_one_measurement_is_read_without_the_files_of_the_others(spark, tmp_path, awkward_dir):
     store, points = Outputs(spark, tmp_path).store, read_table(spark, awkward_dir, "point_writes")
     store.table.append("writer", "all", store.arrange(points))
-    for selection in (Selection("datain", measurement="Point_Data"), Selection("bus"), Selection("datain", measurement="")):
+    for db, measurement in [("datain", "Point_Data"), ("datain", ""), ("bus", None)]:
+        selection = Selection(db, measurement=measurement)
         assert seqs(store.read(selection)) == seqs(selection.scan(points)) != []
         assert "PartitionFilters: [isnotnull(db_folder" in plan_of(store.read(selection))
 
@@ -82,7 +83,8 @@ def test_a_single_file_is_streamed_without_its_neighbours(spark, tmp_path):
     for number, name in enumerate(["points.parquet", "other.parquet"]):
         write_table(folder / name, [reading(number, 1.0)], schemas.READINGS)
     with StreamRun(spark, tmp_path / "out put", tmp_path / "state") as run:
-        run.append("copy", run.read(Source(str(folder / "points.parquet"), schemas.READINGS)), run.outputs.table("copy"))
+        points = run.read(Source(str(folder / "points.parquet"), schemas.READINGS))
+        run.append("copy", points, run.outputs.table("copy"))
     assert seqs(run.outputs.table("copy").read()) == [0]
 
 

@@ -1,25 +1,25 @@
 """Configurations, the launcher, task list checks and the command line."""
 
 import json
-import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from gaugeflow import cli, schemas
-from gaugeflow.jobs import catalog, task_lists
+from gaugeflow.jobs import catalog, ingest, task_lists
 from gaugeflow.operators.layouts import to_wide
 from gaugeflow.plans import checks, shipped, task_list
 from gaugeflow.plans.config import Config, ConfigError
-from gaugeflow.plans.launch import launch, run_tasks
+from gaugeflow.plans.launch import launch, run_tasks, start_tasks
 from gaugeflow.plans.nodes import WiringError, call
 from gaugeflow.plans.tasks import Task, ToBus
 from gaugeflow.sinks.bus import Publisher
 from gaugeflow.sinks.outputs import Outputs
-from gaugeflow.sources.inputs import MeasurementInput, MixedInput
+from gaugeflow.sources.inputs import CollectorInput, MeasurementInput, MixedInput
 from gaugeflow.sources.scan import ScopeError, Selection
 from gaugeflow.sources.tables import table_path, table_source
-from gaugeflow.streaming.run import StreamRun
+from gaugeflow.streaming.run import Pace, StreamRun
 from tests.support import Inbox, assert_same_rows, at, frame, records, seqs, sql_result
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -86,12 +86,28 @@ def test_a_task_reads_all_the_inputs_that_offer_its_measurement(spark, tmp_path,
         {"kind": "collector", "path": table_path(awkward_dir, "sensor_messages")},
         {"kind": "bus", "path": table_path(awkward_dir, "bus_messages")},
     ]
-    outputs = launch(spark, Config.parse({"task": [BAND_TASK], "inputs": inputs}), tmp_path / "output", tmp_path / "state")
+    config = Config.parse({"task": [BAND_TASK], "inputs": inputs})
+    outputs = launch(spark, config, tmp_path / "output", tmp_path / "state")
     alone = ("band_classifier_task", "typed_field_band_filter", "sensor_to_alert_flow")
     expected = sorted(row["seq"] for job in alone for row in sql_result(job, awkward_dir))
     assert seqs(shipped.ALERTS.table(outputs).read()) == expected
 
 
+def test_live_tasks_follow_the_tables_that_earlier_ones_are_writing(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox", schemas.SENSOR_MESSAGES)
+    messages = CollectorInput(inbox.source)
+    band_of_averages = replace(shipped.BAND, reads=shipped.MOVING_AVERAGE.sink.selection)
+    tasks = [ingest.collecting_task(messages.collector), shipped.MOVING_AVERAGE, band_of_averages]
+    with StreamRun(spark, tmp_path / "output", tmp_path / "state", Pace("100ms")) as run:
+        start_tasks(run, Config(tasks, [messages]))
+        for seq, temperature, averages in [(1, 30, [30]), (2, 40, [30, 35])]:
+            payload = json.dumps({"temperature": temperature})
+            inbox.deliver([{"seq": seq, "received_at": at(seq), "topic": "climate/a", "payload": payload}])
+            run.catch_up()
+            assert sorted(row["m_average"] for row in records(shipped.ALERTS.table(run.outputs).read())) == averages
+        run.stop()
+
+
 def test_a_measurement_scan_gives_the_same_on_a_stream(spark, tmp_path, awkward_dir):
     with StreamRun(spark, tmp_path / "output", tmp_path / "state") as run:
         points = shipped.SENSOR_POINTS.scan(run.read(table_source(awkward_dir, "point_writes")))
@@ -107,10 +123,11 @@ def listed_task(task_id, source, sink, nodes=(), kind="table"):
 
 
 def mixed_point(measurement):
-    return {"seq": 1, "point_time": at(0), "db": "datain", "measurement": measurement, "fields_double": {"temperature": 30.0}}
+    too_warm = {"fields_double": {"temperature": 30.0}}
+    return {"seq": 1, "point_time": at(0), "db": "datain", "measurement": measurement} | too_warm
 
 
-def test_a_task_list_delivers_to_each_kind_of_sink_and_reports_the_rest(spark, tmp_path, caplog):
+def test_a_task_list_delivers_to_each_kind_of_sink_and_reports_the_rest(spark, tmp_path):
     tasks = [
         listed_task(1, "m", "plain"),
         listed_task(2, "m", "stamped", ["profiling"]),
@@ -119,10 +136,10 @@ def test_a_task_list_delivers_to_each_kind_of_sink_and_reports_the_rest(spark, t
         listed_task(5, "m", "never", ["window"]),
     ]
     points = Inbox(tmp_path / "inbox", schemas.MIXED_POINTS).deliver([mixed_point("m")])
-    with caplog.at_level(logging.WARNING):
-        listed = frame(spark, tasks, schemas.TASK_LIST)
-        outputs = task_list.run_task_list(spark, listed, points, tmp_path / "output", tmp_path / "state")
-    assert "task 5: it calls a node that is not per point" in caplog.text
+    listed = frame(spark, tasks, schemas.TASK_LIST)
+    outputs = task_list.run_task_list(spark, listed, points, tmp_path / "output", tmp_path / "state")
+    [not_run] = records(outputs.merged("tasks_not_run").read())
+    assert not_run["message"] == "task 5: it calls a node that is not per point"
     stamps = {point["measurement"]: sorted(point["fields_int"] or {}) for point in records(outputs.store.read())}
     assert stamps == {"plain": [], "stamped": ["ts_udf_entry", "ts_udf_exit"]}
     assert outputs.outbox("feed").read().select("topic", "payload").collect() == [("m", '{"temperature":30.0}')]
@@ -131,7 +148,8 @@ def test_a_task_list_delivers_to_each_kind_of_sink_and_reports_the_rest(spark, t
 
 def test_a_cascade_ends_although_its_tasks_form_a_long_circle(spark):
     circle = frame(spark, [listed_task(n, f"m{n}", f"m{(n + 1) % 60}", ["band"]) for n in range(60)], schemas.TASK_LIST)
-    reached = task_list.cascade(frame(spark, [mixed_point("m0")] * 2, schemas.MIXED_POINTS), circle, Selection("datain"))
+    points = frame(spark, [mixed_point("m0")] * 2, schemas.MIXED_POINTS)
+    reached = task_list.cascade(points, circle, Selection("datain"))
     assert sorted(reached.select("hops", "measurement").collect()) == [(n, f"m{n}") for n in range(1, 60)]
 
 

@@ -124,8 +124,9 @@ def test_a_sequential_detector_keeps_its_state_even_through_a_batch_without_its_
 
 
 def test_a_batch_detector_with_state_equals_brute_force(spark, tmp_path, tiny_limits):
-    points = [reading(seq, float(seq // 10 * 7 % 5 + seq % 3)) for seq in range(400)]
-    medians = {start: statistics.median(p["temperature"] for p in points[start : start + 10]) for start in range(0, 400, 10)}
+    values = [float(seq // 10 * 7 % 5 + seq % 3) for seq in range(400)]
+    points = [reading(seq, value) for seq, value in enumerate(values)]
+    medians = {start: statistics.median(values[start : start + 10]) for start in range(0, 400, 10)}
     expected = [
         {"seq": start, "batch_median": medians[start], "previous_median": medians[before]}
         for before, start in pairwise(medians)

@@ -31,9 +31,9 @@ def scattered_points():
     return [reading(seq, float(seq), seconds=seq * 7 % 40 / 2, host=[None, "gw"][seq % 2]) for seq in range(60)]
 
 
-@pytest.mark.parametrize(("text", "length"), [("250ms", 250_000), ("10s", 10**7), ("1m0s", 6 * 10**7), ("1h5us", 36 * 10**8 + 5)])
-def test_durations(text, length):
-    assert micros(text) == length
+def test_durations():
+    lengths = {"250ms": 250_000, "10s": 10_000_000, "1m0s": 60_000_000, "1h5us": 3_600_000_005}
+    assert {text: micros(text) for text in lengths} == lengths
 
 
 @pytest.mark.parametrize("text", ["", "10", "0s", "-1s", "1 s", "1.5s"])
@@ -48,8 +48,9 @@ def test_windows_are_half_open_and_epoch_aligned_on_both_sides_of_1970(spark, pe
     points = frame(spark, [reading(n, 1.0, seconds=time - START.timestamp()) for n, time in enumerate(times)])
     cut = records(TimeWindow(period, every).cut(points).points)
     starts = [n * step + max(step - length, 0) for n in range(-20, 20)]
-    expected = [(n, start, start + length) for n, time in enumerate(times) for start in starts if 0 <= time - start < length]
-    assert sorted((row["seq"], row["window_start"].timestamp(), row["window_end"].timestamp()) for row in cut) == expected
+    expected = [(n, s, s + length) for n, time in enumerate(times) for s in starts if s <= time < s + length]
+    found = [(row["seq"], row["window_start"].timestamp(), row["window_end"].timestamp()) for row in cut]
+    assert sorted(found) == expected
 
 
 @pytest.mark.parametrize(("period", "every"), SHAPES[2:])
@@ -107,11 +108,10 @@ def test_stored_first_points_wait_for_late_ones_and_are_published_once(spark, tm
     assert seqs(shipped.SAMPLE_TOPIC.table(run.outputs).read()) == [1, 4]
 
 
-def test_a_replay_delivers_every_point_once_and_knows_how_late_they_are(spark):
+def test_a_replay_delivers_every_point_once_in_order_of_arrival(spark):
     rows = [reading(1, 1.0, 100), reading(2, 1.0, 0), reading(3, 1.0, 58), reading(3, 1.0, 58), reading(4, 1.0, 200)]
     replay = Replay(frame(spark, rows), cuts=[2, 3])
     assert [seqs(inbox.read(spark)) for inbox in replay.deliveries()] == [[1, 2], [1, 2, 3, 3], [1, 2, 3, 3, 4]]
-    assert replay.lateness() == "43s"
 
 
 def test_the_dead_man_check_takes_an_interval_and_a_threshold(spark):
