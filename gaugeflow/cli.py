@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from gaugeflow.session import build_session
 from gaugeflow.sinks.outputs import Outputs
 from gaugeflow.sources.scan import ScopeError
 from gaugeflow.sources.tables import Source
-from gaugeflow.streaming.run import Pace
+from gaugeflow.streaming.run import UNTIL_CAUGHT_UP, Pace
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -111,7 +112,9 @@ def _job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _pace(args: Namespace) -> Pace:
-    return Pace(args.interval, args.max_files, args.max_bytes)
+    if args.max_files or args.max_bytes:
+        return Pace(args.interval, args.max_files, args.max_bytes)
+    return replace(UNTIL_CAUGHT_UP, interval=args.interval)
 
 
 def _present(result: DataFrame | None, args: Namespace) -> None:
@@ -131,7 +134,7 @@ def _parser() -> ArgumentParser:
     paced.add_argument("--interval", help="keep running and look for new files this often, such as 10s")
     bound = paced.add_mutually_exclusive_group()
     bound.add_argument("--max-files", type=int, help="the most files in one batch")
-    bound.add_argument("--max-bytes", help="the most input in one batch, such as 10g")
+    bound.add_argument("--max-bytes", type=int, help="the most bytes of input in one batch")
     shown = ArgumentParser(add_help=False)
     shown.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     shown.add_argument("--rows", type=int, default=50, help="how many rows to show")

@@ -11,7 +11,7 @@ from gaugeflow.plans.tasks import Task
 from gaugeflow.schemas import SERIES
 from gaugeflow.scratch import fresh_folders
 from gaugeflow.sources.tables import read_table, table_source
-from gaugeflow.streaming.run import StreamRun
+from gaugeflow.streaming.run import AS_ONE_BATCH, StreamRun
 
 _TEMPERATURES = ("seq", "point_time", *SERIES, "temperature")
 
@@ -70,6 +70,6 @@ def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_temperatures(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
-    with StreamRun(spark, *fresh_folders(spark)) as run:
+    with StreamRun(spark, *fresh_folders(spark), AS_ONE_BATCH) as run:
         task.start(run, run.read(table_source(data_dir, "point_data")).select(*_TEMPERATURES))
     return task.sink.table(run.outputs).read().drop("measurement")

@@ -30,9 +30,9 @@ def run_band_classifier(
     return run_tasks(spark, [shipped.BAND], [sensor_input(input_path)], output, state, pace)
 
 
-def run_on_sensor_points(spark: SparkSession, data_dir: str, *tasks: Task) -> Outputs:
+def run_on_sensor_points(spark: SparkSession, data_dir: str, *tasks: Task, pace: Pace = UNTIL_CAUGHT_UP) -> Outputs:
     """Stream a data folder's sensor points through tasks that start from nothing."""
-    return run_tasks(spark, tasks, [sensor_input(table_path(data_dir, "point_data"))], *fresh_folders(spark))
+    return run_tasks(spark, tasks, [sensor_input(table_path(data_dir, "point_data"))], *fresh_folders(spark), pace)
 
 
 def band_classifier_task(spark: SparkSession, data_dir: str) -> DataFrame:

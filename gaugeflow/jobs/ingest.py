@@ -22,7 +22,7 @@ from gaugeflow.sources.subscriptions import deliver_to_subscribers
 from gaugeflow.sources.tables import Source, read_table, table_path, table_source
 from gaugeflow.streaming import carried
 from gaugeflow.streaming.micro_batch import Pass
-from gaugeflow.streaming.run import UNTIL_CAUGHT_UP, Pace, StreamRun
+from gaugeflow.streaming.run import AS_ONE_BATCH, UNTIL_CAUGHT_UP, Pace, StreamRun
 
 BUS_STREAM = "bus_input"
 
@@ -127,7 +127,7 @@ def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics table: the bus input's running counters at the end of every ten seconds."""
-    with StreamRun(spark, *fresh_folders(spark)) as run:
+    with StreamRun(spark, *fresh_folders(spark), AS_ONE_BATCH) as run:
         start_ingest_stats(run, table_source(data_dir, "bus_messages"))
     return latest_ingest_stats(run.outputs)
 

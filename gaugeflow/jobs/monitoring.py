@@ -12,7 +12,7 @@ from gaugeflow.schemas import SERIES
 from gaugeflow.scratch import fresh_folders
 from gaugeflow.sources.tables import Source, read_table, table_source
 from gaugeflow.streaming import carried
-from gaugeflow.streaming.run import StreamRun
+from gaugeflow.streaming.run import AS_ONE_BATCH, StreamRun
 
 _WATCH = "gateway_liveness"
 
@@ -39,7 +39,7 @@ def gateway_alerts(run: StreamRun, interval: str = DEADMAN_INTERVAL) -> DataFram
 
 def deadman_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the gateways in the live stream, and alert only when one falls silent or comes back."""
-    with StreamRun(spark, *fresh_folders(spark)) as run:
+    with StreamRun(spark, *fresh_folders(spark), AS_ONE_BATCH) as run:
         start_gateway_watch(run, table_source(data_dir, "sensor_messages"))
     return gateway_alerts(run)
 

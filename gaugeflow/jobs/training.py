@@ -33,7 +33,7 @@ def train_from_csv(
     spark: SparkSession, csv_folder: str, model_path: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Train on four fifths of the records in a folder of CSV files, save the forest, and try it on the other fifth."""
-    parsed = materialize(training_csv.parse_lines(training_csv.read_lines(spark, csv_folder)).drop("line_text"))
+    parsed = materialize(training_csv.read_files(spark, csv_folder).drop("line_text"))
     _log.info("lines by status: %s", dict(parsed.groupBy("status").count().collect()))
     split = examples.stratified_split(examples.from_lines(parsed), seed=settings.seed)
     return evaluation.split_summary(split, grow(side(split, "train"), settings).save(spark, model_path))

@@ -11,6 +11,7 @@ from gaugeflow.plans.standard_nodes import STANDARD_NODES
 from gaugeflow.plans.tasks import Task, ToTable
 from gaugeflow.schemas import SERIES
 from gaugeflow.sources.tables import read_table
+from gaugeflow.streaming.run import AS_ONE_BATCH
 
 _SENSOR_MINUTES = call("window", period="1m", by=SERIES)
 
@@ -32,7 +33,7 @@ def custom_udf_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """A detector with options and saved state, as a stream task: the readings that are unlike their sensor's past."""
     detect = call("running_outliers", deviations=4.0, warm_up=30)
     task = Task("running_outliers", SENSOR_POINTS, [detect], ToTable("anomalies"))
-    return task.sink.table(run_on_sensor_points(spark, data_dir, task)).read()
+    return task.sink.table(run_on_sensor_points(spark, data_dir, task, pace=AS_ONE_BATCH)).read()
 
 
 def minute_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

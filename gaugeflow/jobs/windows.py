@@ -22,7 +22,7 @@ from gaugeflow.sinks.outputs import Outputs
 from gaugeflow.sources.replay import Replay
 from gaugeflow.sources.tables import Source, read_table, table_source
 from gaugeflow.streaming.rollups import Rollup, start_summary
-from gaugeflow.streaming.run import StreamRun
+from gaugeflow.streaming.run import AS_ONE_BATCH, StreamRun
 
 EACH_SECOND = TimeWindow.tumbling("1s")
 EACH_MINUTE = TimeWindow.tumbling("1m")
@@ -114,7 +114,7 @@ def watermarked_minute_alerts(spark: SparkSession, data_dir: str, lateness: str
 
     This is the form for a task with short batches. The input is taken here as one batch, so no point is too late.
     """
-    with StreamRun(spark, *fresh_folders(spark)) as run:
+    with StreamRun(spark, *fresh_folders(spark), AS_ONE_BATCH) as run:
         points = run.read(table_source(data_dir, "point_data")).select("seq", "point_time", "host", "temperature")
         start_summary(run, "alerts_per_minute", points, _alerts_per_minute(), lateness)
     return run.outputs.merged("alerts_per_minute").read().drop("window_end")

@@ -5,9 +5,14 @@ import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +21,7 @@ from gaugeflow.files import Location
 from gaugeflow.ml.examples import SEED, side, stratified_split
 from gaugeflow.ml.forest import DESCRIPTION_FILE, Forest
 from gaugeflow.schemas import FEATURE_PATHS, LABELS
+from gaugeflow.scratch import materialize
 from gaugeflow.session import side_by_side
 
 _log = logging.getLogger(__name__)
@@ -25,11 +31,14 @@ MAX_NODES = 10_000_000
 
 # Trees are independent, so they grow in several groves at once. The cluster then works on one grove while
 # the splits of another are being collected.
-_TREES_PER_GROVE = 150
+_TREES_PER_GROVE = 100
 
 # The memory for the histograms that one pass over the rows fills. With Spark's 256 MB nearly every update misses the
 # processor's cache; more passes that stay within it are several times faster in all.
-_HISTOGRAM_MEGABYTES = 1
+_HISTOGRAM_MEGABYTES = 2
+
+# Rows remember their nodes from pass to pass. That lineage is cut, in the shared checkpoint folder, this often.
+_PASSES_PER_CHECKPOINT = 25
 
 # Every task sends a full set of histograms, so rows are spread just enough to keep the cores busy, within these limits.
 _MIN_TASK_ROWS = 500
@@ -80,19 +89,32 @@ class GrownForest:
         return (total / (total.sum() or 1.0)).tolist()
 
 
+class _Grove(RandomForestClassificationModel):
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        """Unless this is a plain property, PySpark 4.1 spends seconds wrapping every tree of a new model."""
+        return super().trees
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: Any) -> _Grove:
+        return _Grove(java_model)
+
+
 def grow(
     examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST, paths: Sequence[str] = FEATURE_PATHS
 ) -> GrownForest:
     """Train on all of `examples`, whose features are those at `paths`."""
-    seeds, n = random.Random(settings.seed), settings.shares
-    shares = examples.randomSplit([1.0] * n, settings.seed) if n > 1 else [examples]
-    groves = []
-    for share, n_trees in zip(shares, _even_parts(settings.n_trees, n), strict=True):
+    seeds, groves = random.Random(settings.seed), []
+    shares = _random_shares(examples, settings.shares, settings.seed)
+    for share, n_trees in zip(shares, _even_parts(settings.n_trees, len(shares)), strict=True):
         classifiers = [
-            RandomForestClassifier(
+            _GroveClassifier(
                 numTrees=size,
                 maxDepth=settings.max_depth,
                 maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+                cacheNodeIds=True,
+                checkpointInterval=_PASSES_PER_CHECKPOINT,
                 seed=seeds.getrandbits(31),
             )
             for size in _even_parts(n_trees, math.ceil(n_trees / _TREES_PER_GROVE))
@@ -101,6 +123,13 @@ def grow(
     return GrownForest(tuple(groves), settings, tuple(paths))
 
 
+def _random_shares(examples: DataFrame, n_shares: int, seed: int) -> list[DataFrame]:
+    if n_shares == 1:
+        return [examples]
+    dealt = materialize(examples.withColumn("share", F.floor(F.rand(seed) * n_shares)), partition_by=["share"])
+    return [dealt.where(F.col("share") == number) for number in range(n_shares)]
+
+
 def _even_parts(total: int, n_parts: int) -> list[int]:
     return [len(range(part, total, n_parts)) for part in range(n_parts)]
 

@@ -77,10 +77,10 @@ class ForestSource:
         if self.training_table:
             origins.append(examples.from_table(Source(self.training_table, schemas.TRAINING_SET).read(spark)))
         if self.training_csv:
-            lines.append(training_csv.read_lines(spark, self.training_csv))
+            lines.append(training_csv.read_files(spark, self.training_csv))
         if self.training_lines:
-            lines.append(Source(self.training_lines, schemas.TRAINING_LINES).read(spark))
-        origins += [materialize(examples.from_lines(training_csv.parse_lines(part))) for part in lines]
+            lines.append(training_csv.parse_lines(Source(self.training_lines, schemas.TRAINING_LINES).read(spark)))
+        origins += [materialize(examples.from_lines(parsed)) for parsed in lines]
         return origins[0] if len(origins) == 1 else examples.combine(*origins)
 
 

@@ -3,6 +3,7 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,10 @@ def fresh_folders(spark: SparkSession) -> tuple[str, str]:
     return scratch_folder(spark, "output"), scratch_folder(spark, "state")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and read them back from shared storage, where they outlive any executor."""
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,46 +1,52 @@
 """Labelled machine logs from CSV files: one unquoted cell per feature, in training order, and then the label."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gaugeflow.functions.numbers import all_finite
 from gaugeflow.operators.frames import with_costly_column
 from gaugeflow.schemas import FEATURE_PATHS, LABELS
 
-# The declared columns of a training file, as its header names them.
+# The columns of a training file, with the dotted names that its header gives them.
 CSV_COLUMNS = (*FEATURE_PATHS, "label")
 
-_PADDING = " \t\r"
-_DECIMAL_CELL = rf"[{_PADDING}]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[{_PADDING}]*+"
+# Cells are read as text because Spark would take NaN or `1d` for a number. `unfit` gets a line of another width.
+CSV_SCHEMA = StructType([StructField(name, StringType()) for name in (*CSV_COLUMNS, "unfit")])
+
+_PADDING = "[ \t\r]*+"
+_DECIMAL_CELL = rf"{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PADDING}"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under `folder`, as `line_id`, `file_name` and `line_text`.
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`parse_lines` of all files under `folder`, whose blank lines are passed over.
 
-    The files are read as text because Spark's CSV reader would pass over blank lines, take NaN for a number and
-    not say why it refuses a line. `line_id` is unique but depends on how the files are split.
+    `line_id` is unique but depends on how the files are split, so store the result before relying on it.
     """
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line_text"),
+    records = spark.read.csv(
+        folder, CSV_SCHEMA, quote="", lineSep="\n", columnNameOfCorruptRecord="unfit", recursiveFileLookup=True
+    )
+    cells = ", ".join(f"`{name}`" for name in CSV_COLUMNS)
+    lines = records.selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_path AS file_name",
+        f"coalesce(unfit, array_join(array({cells}), ',', '')) AS line_text",
     )
+    return parse_lines(lines)
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
-    """Add each line's `status` and, where that is `ok`, its `features` and `label`.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the `status` of each `line_text` and, where that is `ok`, its `features` and `label`.
 
     The other statuses, in order, are `blank`, `header`, `wrong_width`, `bad_feature` and `bad_label`.
     """
-    n_features = len(columns) - 1
+    n_features = len(FEATURE_PATHS)
     text = F.col("line_text")
     features, label = F.slice("cells", 1, n_features), F.get("cells", n_features)
     status = (
-        F.when(F.btrim(text, F.lit(_PADDING)) == "", "blank")
-        .when(F.btrim(F.substring_index(text, ",", 1), F.lit(_PADDING)) == columns[0], "header")
-        .when(F.size("cells") != len(columns), "wrong_width")
+        F.when(text.rlike(rf"^{_PADDING}\z"), "blank")
+        .when(text.rlike(rf"^{_PADDING}\Q{CSV_COLUMNS[0]}\E{_PADDING}(?:,|\z)"), "header")
+        .when(F.size("cells") != len(CSV_COLUMNS), "wrong_width")
         .when(~text.rlike(f"^(?:{_DECIMAL_CELL},){{{n_features}}}") | ~all_finite(features), "bad_feature")
         .when(F.substring_index(text, ",", -1).rlike(rf"^{_DECIMAL_CELL}\z") & label.isin(*LABELS), "ok")
         .otherwise("bad_label")

@@ -45,12 +45,12 @@ class Pace:
     """How streams take their input.
 
     With an `interval` they look for new files that often and never end. Without one they work through the files
-    that are there and stop. Either `max_files` or `max_bytes`, such as `"10g"`, bounds a batch.
+    that are there and stop. Either `max_files` or `max_bytes` bounds a batch.
     """
 
     interval: str | None = None
     max_files: int | None = None
-    max_bytes: str | None = None
+    max_bytes: int | None = None
 
     def read_options(self) -> dict[str, str]:
         limits = {"maxFilesPerTrigger": self.max_files, "maxBytesPerTrigger": self.max_bytes}
@@ -62,7 +62,11 @@ class Pace:
         return writer.trigger(processingTime=spark_interval(self.interval))
 
 
-UNTIL_CAUGHT_UP = Pace()
+# A backlog is worked off in batches of bounded size, so that caches stay small and a failure costs only one batch.
+UNTIL_CAUGHT_UP = Pace(max_bytes=256 * 2**30)
+
+# For jobs that depend on the order of arrival, over stored files that need not be in that order.
+AS_ONE_BATCH = Pace()
 
 
 class StreamRun:
@@ -88,8 +92,7 @@ class StreamRun:
         self._totals = ProgressTotals()
 
     def __enter__(self) -> Self:
-        if self._pace != UNTIL_CAUGHT_UP:
-            self.spark.streams.addListener(self._totals)
+        self.spark.streams.addListener(self._totals)
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
@@ -98,8 +101,7 @@ class StreamRun:
                 self._wait()
         finally:
             self.stop()
-            if self._pace != UNTIL_CAUGHT_UP:
-                self.spark.streams.removeListener(self._totals)
+            self.spark.streams.removeListener(self._totals)
 
     def read(self, source: Source) -> DataFrame:
         return source.read_stream(self.spark, self._pace.read_options())

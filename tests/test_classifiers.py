@@ -13,6 +13,24 @@ from tests.support import frame, plan_of, reading, records, seqs
 
 EDGE_VALUES = [19.999, 20.0, 25.0, 25.001, None, math.nan, math.inf, -math.inf]
 
+# Temperature and humidity as a simulated sensor sent them, in order.
+DEMO_READINGS = [
+    (26.655493463976832, 28.57107003902059),
+    (22.619720484770554, 16.731963502272897),
+    (17.571037421047784, 23.928420142806388),
+    (13.926727845681501, 14.61523554472623),
+    (29.535498572099197, 17.40839676245851),
+    (22.014647866484523, 23.24245661794304),
+    (16.77923134191675, 18.01282784469746),
+    (11.96364985814431, 24.91437844150262),
+    (27.031131147255834, 29.017961635659024),
+    (25.758773258956786, 23.50196006313319),
+    (25.88015317051446, 12.785272290966788),
+    (18.16039229846337, 27.393076181834594),
+    (27.32044250166733, 12.040910740537647),
+    (24.03411329966985, 17.1642901921084),
+]
+
 
 @pytest.fixture(params=["wide", "mixed"])
 def edge_points(request, spark):
@@ -64,11 +82,11 @@ def test_a_band_refuses_limits_in_the_wrong_order():
 
 
 def test_a_chain_needs_both_fields_and_separate_tasks_each_their_own(spark):
-    pairs = [(26.7, 28.6), (25.8, 23.5), (18.2, 27.4), (24.0, 17.2)]
-    points = frame(spark, [reading(seq, t, humidity=h) for seq, (t, h) in enumerate(pairs)])
-    assert seqs(shipped.WARM_AND_HUMID.chain().apply(points)) == [0]
-    assert seqs(shipped.WARM.chain().apply(points)) == [0, 1]
-    assert seqs(shipped.HUMID.chain().apply(points)) == [0, 2]
+    points = frame(spark, [reading(seq, t, humidity=h) for seq, (t, h) in enumerate(DEMO_READINGS)])
+    assert seqs(shipped.WARM_AND_HUMID.chain().apply(points)) == [0, 8]
+    assert seqs(shipped.WARM.chain().apply(points)) == [0, 4, 8, 9, 10, 12]
+    assert seqs(shipped.HUMID.chain().apply(points)) == [0, 8, 11]
+    assert set(range(14)) - set(seqs(shipped.BAND.chain().apply(points))) == {1, 5, 13}
 
 
 def test_classifiers_reach_the_parquet_scan_as_one_filter(spark, sample_dir):
