@@ -1,6 +1,6 @@
 """Getting messages and points into stored tables, and counting what happens on the way."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +54,8 @@ class BusIngest:
         self, spark: SparkSession, input_path: str, output: str, state: str, keep_running: bool = False
     ) -> StreamRun:
         """Store every valid message as a point of the measurement that its topic names."""
-        with StreamRun(spark, output, state, Pace(self.batch_timeout if keep_running else None)) as run:
+        pace = replace(UNTIL_CAUGHT_UP, interval=self.batch_timeout if keep_running else None)
+        with StreamRun(spark, output, state, pace) as run:
             self.start(run, Source(input_path, BUS_MESSAGES))
         return run
 

@@ -1,9 +1,16 @@
 WITH
 -- include points
+,
+seconds AS (
+    SELECT host, topic, time_bucket(INTERVAL 1 MINUTE, min(point_time)) AS window_start, avg(temperature) AS mean
+    FROM points
+    WHERE isfinite(temperature)
+    GROUP BY host, topic, time_bucket(INTERVAL 1 SECOND, point_time)
+)
 SELECT
     host, topic, window_start,
-    median(temperature) AS batch_median,
-    lag(median(temperature)) OVER (PARTITION BY host, topic ORDER BY window_start) AS previous_median
-FROM (SELECT *, time_bucket(INTERVAL 1 MINUTE, point_time) AS window_start FROM points WHERE isfinite(temperature))
+    median(mean) AS batch_median,
+    lag(median(mean)) OVER (PARTITION BY host, topic ORDER BY window_start) AS previous_median
+FROM seconds
 GROUP BY host, topic, window_start
 QUALIFY abs(batch_median - previous_median) - 1 > 1e-9

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.jobs.classify import run_on_sensor_points
-from gaugeflow.operators.windows import BOUNDS
+from gaugeflow.operators import summaries
+from gaugeflow.operators.summaries import Summary
+from gaugeflow.operators.windows import BOUNDS, TimeWindow
 from gaugeflow.plans.nodes import call
 from gaugeflow.plans.shipped import SENSOR_POINTS
 from gaugeflow.plans.standard_nodes import STANDARD_NODES
@@ -37,7 +39,13 @@ def custom_udf_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A detector of whole batches with state: the minutes whose median is over a degree from the sensor's last one."""
+    """A detector of whole batches with state: the minutes whose median is over a degree from the sensor's last one.
+
+    It is given each second's mean, so that a batch has at most sixty points however fast the sensor is.
+    """
+    measures = {"seq": summaries.first_seq(), "temperature": summaries.mean("temperature")}
+    points = read_table(spark, data_dir, "point_data").drop("humidity", "ts")
+    seconds = Summary(TimeWindow.tumbling("1s"), SERIES, measures).of(points)
     chain = STANDARD_NODES.chain(_SENSOR_MINUTES, call("level_shifts", jump=1.0))
-    shifts = chain.apply(read_table(spark, data_dir, "point_data").drop("humidity", "ts"))
+    shifts = chain.apply(seconds.withColumnRenamed("window_start", "point_time").drop("window_end"))
     return shifts.select(*SERIES, "window_start", "batch_median", "previous_median")

@@ -29,8 +29,8 @@ _log = logging.getLogger(__name__)
 # Every scoring task holds the whole forest, so settings that allow more nodes than this are refused.
 MAX_NODES = 10_000_000
 
-# Trees are independent, so they grow in several groves at once. The cluster then works on one grove while
-# the splits of another are being collected.
+# Trees are independent, so they grow in several groves at once. The cluster then works on one grove while the splits of
+# another are being collected.
 _TREES_PER_GROVE = 100
 
 # The memory for the histograms that one pass over the rows fills. With Spark's 256 MB nearly every update misses the

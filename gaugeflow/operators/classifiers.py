@@ -55,7 +55,7 @@ def explain_band_alerts(points: DataFrame, band: Band = NORMAL_BAND, name: str =
 
 
 def compare_bands(points: DataFrame, live: Band, trial: Band, name: str = "temperature") -> DataFrame:
-    """The points that exactly one of two bands alerts on, with `kept_by` saying which, in one pass."""
+    """The points that `outside_band` keeps with exactly one of two bands, with `kept_by` saying which, in one pass."""
     value = field(points, name)
     kept_by = F.when(live.alerts(value), "live").otherwise("trial")
     return points.where(live.alerts(value) != trial.alerts(value)).withColumn("kept_by", kept_by)

@@ -109,7 +109,7 @@ class Slices:
 
     def last_rows(self, n: int, place: str) -> DataFrame:
         """The last `n` rows of each series, with their place from the end, counted from 1, in the column `place`."""
-        return drop_copies(self._ends(self.rows.drop(SLICE), self.series.keys, n, place))
+        return self._ends(self.rows.drop(SLICE), self.series.keys, n, place)
 
     def without_copies(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         """Sorting along `window` puts copies side by side, so dropping them there saves a shuffle."""
@@ -133,23 +133,17 @@ class Slices:
     def _ends(self, rows: DataFrame, keys: tuple[str, ...], n: int, place: str) -> DataFrame:
         """Each task picks its own last rows before the shuffle."""
         from_end = Window.partitionBy(*keys).orderBy(*map(F.desc, self.series.order))
-        return rows.withColumn(place, F.dense_rank().over(from_end)).where(F.col(place) <= n)
+        ends = rows.withColumn(place, F.dense_rank().over(from_end)).where(F.col(place) <= n)
+        return self.without_copies(ends, from_end)
 
     def _rows_before_slices(self, reach: int) -> DataFrame:
         """For each slice, the `reach` rows that precede it in its series. Only the slices' last rows are shuffled."""
         row = F.struct(*(name for name in self.rows.columns if name != SLICE))
         ends = self._ends(self.rows.where(self.is_cut), (*self.series.keys, SLICE), reach, "_from_end")
         along = Window.partitionBy(*self.series.keys).orderBy(*self.series.order)
-        return (
-            self.without_copies(ends, along)
-            .select(
-                SLICE,
-                (F.lag(SLICE).over(along) != F.col(SLICE)).alias("follows_cut"),
-                F.collect_list(row).over(along.rowsBetween(-reach, -1)).alias("before"),
-            )
-            .where("follows_cut")
-            .select(F.inline("before"), SLICE)
-        )
+        follows_cut = (F.lag(SLICE).over(along) != F.col(SLICE)).alias("follows_cut")
+        before = F.collect_list(row).over(along.rowsBetween(-reach, -1)).alias("before")
+        return ends.select(SLICE, follows_cut, before).where("follows_cut").select(F.inline("before"), SLICE)
 
     def _totals_before_slices(self, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
         """For each slice, one row with the totals of the slices before it. Having no order values, it sorts first."""

@@ -15,7 +15,8 @@ def arrival_cuts(points: DataFrame, n_parts: int) -> list[int]:
     if n_parts < 2:
         return []
     shares = [part / n_parts for part in range(1, n_parts)]
-    return sorted(set(points.agg(F.percentile_approx("seq", shares, 100 * n_parts)).first()[0] or []))
+    cuts, last = points.agg(F.percentile_approx("seq", shares, 100 * n_parts), F.max("seq")).first()
+    return sorted({min(cut, last - 1) for cut in cuts or ()})
 
 
 class Replay:

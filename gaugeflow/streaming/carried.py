@@ -21,6 +21,8 @@ from gaugeflow.operators.smoothing import AVERAGE_SIZE, with_average
 from gaugeflow.sources import bus
 from gaugeflow.streaming.micro_batch import Pass
 
+# The column of a state with the greatest `seq` that its series has had.
+HANDLED_THROUGH = "_handled_through"
 _FROM_END = "_from_series_end"
 
 
@@ -42,7 +44,7 @@ def _look_back(points: DataFrame, batch: Pass, reach: int, compute: Compute) ->
     state = batch.state()
     known = points.withColumn(_FROM_END, F.lit(None).cast("int"))
     if state.previous is not None:
-        handled = state.previous.where(F.col(_FROM_END) == 1).withColumnRenamed("seq", "handled_through")
+        handled = state.previous.where(F.col(_FROM_END) == 1).withColumnRenamed("seq", HANDLED_THROUGH)
         known = state.previous.unionByName(not_yet_handled(known, handled, BY_ARRIVAL.keys))
     slices = Slices.of(batch.reuse(known), BY_ARRIVAL)
     state.save(slices.last_rows(max(reach, 1), _FROM_END))
@@ -50,9 +52,9 @@ def _look_back(points: DataFrame, batch: Pass, reach: int, compute: Compute) ->
 
 
 def not_yet_handled(points: DataFrame, handled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series must arrive in `seq` order, so a point up to its series' `handled_through` is a redelivery."""
-    marked = join_groups(points, handled.select(*keys, "handled_through"), keys, "left")
-    return marked.where("handled_through IS NULL OR seq > handled_through").drop("handled_through")
+    """Each series must arrive in `seq` order, so a point up to its series' `HANDLED_THROUGH` is a redelivery."""
+    marked = join_groups(points, handled.select(*keys, HANDLED_THROUGH), keys, "left")
+    return marked.where(f"{HANDLED_THROUGH} IS NULL OR seq > {HANDLED_THROUGH}").drop(HANDLED_THROUGH)
 
 
 def liveness_changes(rows: DataFrame, batch: Pass, keys: Sequence[str], interval: str, time: str) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from gaugeflow.operators.series import SLICE, SeriesOrder, Slices
 from gaugeflow.operators.windows import Batches
 from gaugeflow.schemas import SERIES
-from gaugeflow.streaming.carried import not_yet_handled
+from gaugeflow.streaming.carried import HANDLED_THROUGH, not_yet_handled
 from gaugeflow.streaming.micro_batch import MicroBatchStep, Pass
 from gaugeflow.udfs.transfer import STARTS_GROUP, extended_schema, in_transfers, whole_groups
 
 _STATE = "_state"
+_STATE_COLUMNS = ((SLICE, "int"), (HANDLED_THROUGH, "bigint"), (_STATE, "string"))
 _POINTS_PER_CALL = 10_000
 # The slice number that puts a state from the batch before ahead of all slices.
 _CARRIED = -1
@@ -69,14 +70,14 @@ def hosted(detector: Detector, by: Sequence[str] = SERIES) -> MicroBatchStep:
             slices = Slices.of(batch.reuse(new), SeriesOrder(keys, ("seq",)))
         # The emitted points and the new states come from one computation, so they are saved together.
         results = state.save(_Inspection(detector, slices, windowed).run(before))
-        return results.where(F.isnull(_STATE)).drop(SLICE, "handled_through", _STATE)
+        return results.where(F.isnull(_STATE)).drop(SLICE, HANDLED_THROUGH, _STATE)
 
     return MicroBatchStep(step)
 
 
 def _latest_states(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     states = results.where(F.isnotnull(_STATE)).groupBy(*keys)
-    latest = states.agg(F.max("handled_through").alias("handled_through"), F.max_by(_STATE, SLICE).alias(_STATE))
+    latest = states.agg(F.max(HANDLED_THROUGH).alias(HANDLED_THROUGH), F.max_by(_STATE, SLICE).alias(_STATE))
     return latest.where(F.isnotnull(_STATE))
 
 
@@ -89,60 +90,69 @@ class _Inspection:
     windowed: bool
 
     def run(self, before: DataFrame | None) -> DataFrame:
-        points, is_cut = self.slices.rows, self.slices.is_cut
-        blanks = {"handled_through": F.lit(None).cast("bigint"), _STATE: F.lit(None).cast("string")}
-        no_states = points.select(*self.slices.series.keys).limit(0).withColumns(blanks)
+        points, is_cut, keys = self.slices.rows, self.slices.is_cut, self.slices.series.keys
+        blanks = {HANDLED_THROUGH: F.lit(None).cast("bigint"), _STATE: F.lit(None).cast("string")}
+        no_states = points.select(*keys).limit(0).withColumns(blanks)
         before = no_states if before is None else before
         if is_cut is None or not isinstance(self.detector, MergingDetector):
             return self._inspect(points.withColumn(SLICE, F.lit(0)), before.withColumn(SLICE, F.lit(0)))
+
         # Each slice of a long series is first run on its own. Merging those states gives the one it really starts from.
         alone = self._inspect(points.where(is_cut), no_states).where(F.isnotnull(_STATE)).select(*before.columns, SLICE)
-        starts = self._merge_earlier(alone.unionByName(before.where(is_cut).withColumn(SLICE, F.lit(_CARRIED))))
+        per_slice = alone.unionByName(before.where(is_cut).withColumn(SLICE, F.lit(_CARRIED)))
+        detector = self.detector
+        starts = per_slice.groupBy(*keys).applyInArrow(lambda series: _start_states(detector, series), per_slice.schema)
         return self._inspect(points, starts.unionByName(before.where(~is_cut).withColumn(SLICE, F.lit(0))))
 
     def _inspect(self, points: DataFrame, states: DataFrame) -> DataFrame:
-        detector, window = self.detector, self.slices.window
-        place_columns, point_columns = [*self.slices.series.keys, SLICE], points.drop(SLICE).columns
-        bookkeeping = f"{SLICE} int, handled_through bigint, {_STATE} string"
-        schema = extended_schema(points.drop(SLICE), ", ".join(filter(None, [detector.adds, bookkeeping])))
-        arrow_schema = to_arrow_schema(schema)
-
-        def place_of(rows: pa.RecordBatch) -> dict[str, Any]:
-            return {name: rows[name][0].as_py() for name in place_columns}
-
-        def results(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for place, calls in groupby(whole_groups(chunks), key=place_of):
-                state = last_seq = None
-                for rows in calls:
-                    if rows[_STATE][0].is_valid:
-                        state, last_seq = json.loads(rows[_STATE][0].as_py()), rows["handled_through"][0].as_py()
-                        continue
-                    emitted, state = detector.inspect(rows.select(point_columns), state)
-                    last_seq = rows["seq"][-1].as_py()
-                    if emitted:
-                        blanks = [pa.nulls(len(emitted))] * 3
-                        yield pa.record_batch(emitted.columns + blanks, arrow_schema.names).cast(arrow_schema)
-                saved = place | {"handled_through": last_seq, _STATE: json.dumps(state)}
-                yield pa.RecordBatch.from_pylist([saved], arrow_schema)
-
+        window = self.slices.window
         if self.windowed:
             starts_call = ~(F.lag("window_start").over(window) == F.col("window_start")).eqNullSafe(True)
         else:
             starts_call = F.lag("seq").over(window).isNull() | (F.row_number().over(window) % _POINTS_PER_CALL == 0)
         rows = self.slices.without_copies(points.unionByName(states, allowMissingColumns=True), window)
+
+        shown = points.drop(SLICE)
+        schema = extended_schema(shown, ", ".join(filter(None, [self.detector.adds, *map(" ".join, _STATE_COLUMNS)])))
+        place = (*self.slices.series.keys, SLICE)
+        calls = _Calls(self.detector, place, tuple(shown.columns), to_arrow_schema(schema))
         marked = rows.withColumn(STARTS_GROUP, starts_call)
-        return marked.mapInArrow(lambda chunks: in_transfers(results(chunks)), schema)
+        return marked.mapInArrow(lambda chunks: in_transfers(calls.results(chunks)), schema)
 
-    def _merge_earlier(self, states: DataFrame) -> DataFrame:
-        """Give each slice the merged states before it. A series has only one row per slice here."""
-        detector = self.detector
 
-        def shift(series: pa.Table) -> pa.Table:
-            starts, so_far = [], None
-            for row in series.sort_by(SLICE).to_pylist():
-                starts.append(row if row[SLICE] == _CARRIED else row | {_STATE: json.dumps(so_far)})
-                if (own := json.loads(row[_STATE])) is not None:
-                    so_far = own if so_far is None else detector.merge(so_far, own)
-            return pa.Table.from_pylist(starts, series.schema)
+@dataclass(frozen=True)
+class _Calls:
+    """The part that runs inside a task. The `place` columns tell one slice from the next."""
 
-        return states.groupBy(*self.slices.series.keys).applyInArrow(shift, states.schema)
+    detector: Detector
+    place: tuple[str, ...]
+    point_columns: tuple[str, ...]
+    schema: pa.Schema
+
+    def results(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, groups in groupby(whole_groups(chunks), key=self._place_of):
+            state = last_seq = None
+            for rows in groups:
+                if rows[_STATE][0].is_valid:
+                    state, last_seq = json.loads(rows[_STATE][0].as_py()), rows[HANDLED_THROUGH][0].as_py()
+                    continue
+                emitted, state = self.detector.inspect(rows.select(self.point_columns), state)
+                last_seq = rows["seq"][-1].as_py()
+                if emitted:
+                    blanks = [pa.nulls(len(emitted))] * len(_STATE_COLUMNS)
+                    yield pa.record_batch(emitted.columns + blanks, self.schema.names).cast(self.schema)
+            saved = place | {HANDLED_THROUGH: last_seq, _STATE: json.dumps(state)}
+            yield pa.RecordBatch.from_pylist([saved], self.schema)
+
+    def _place_of(self, rows: pa.RecordBatch) -> dict[str, Any]:
+        return {name: rows[name][0].as_py() for name in self.place}
+
+
+def _start_states(detector: MergingDetector, series: pa.Table) -> pa.Table:
+    """Give each slice of a series, which is one row here, the merged states of those before it."""
+    starts, so_far = [], None
+    for row in series.sort_by(SLICE).to_pylist():
+        starts.append(row if row[SLICE] == _CARRIED else row | {_STATE: json.dumps(so_far)})
+        if (own := json.loads(row[_STATE])) is not None:
+            so_far = own if so_far is None else detector.merge(so_far, own)
+    return pa.Table.from_pylist(starts, series.schema)

@@ -4,6 +4,7 @@ import math
 import statistics
 import time
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import pytest
@@ -122,6 +123,13 @@ def test_a_forest_of_one_label_predicts_that_label(spark, tmp_path, label):
     assert {row.prediction for row in grown.save(spark, str(tmp_path)).predict(rows).collect()} == {label}
 
 
+def test_the_same_rows_and_seed_give_the_same_forest(spark, awkward_dir):
+    rows = examples.from_table(read_table(spark, awkward_dir, "training_set"))
+    reordered = rows.repartition(5).sortWithinPartitions(F.desc("row_id"))
+    importances = grow(rows, SMALL).importances()
+    assert grow(reordered, SMALL).importances() == importances != grow(rows, replace(SMALL, seed=21)).importances()
+
+
 def test_a_forest_grown_from_shares_of_the_rows_is_as_large_and_about_as_good(spark, sample_dir, tmp_path):
     settings = ForestSettings(n_trees=61, shares=3)
     split, forest = training.train_from_table(read_table(spark, sample_dir, "training_set"), str(tmp_path), settings)

@@ -73,6 +73,20 @@ def test_mangled_messages_parse_as_in_python(spark):
     assert all((row["reason"] == "malformed") == (strict_object(row["payload"]) is None) for row in parsed)
 
 
+def test_texts_of_megabytes_are_read_to_their_ends(spark):
+    filler = json.dumps({"note": '"\\-0.0 e999 ' * 300_000, "list": [-0.0] * 50_000})[:-1]
+    filler += ',"deep":' + "[" * 500 + "]" * 500
+    texts = [filler + ending for ending in (',"last":-0.0}', ',"last":1e999}', "} and more")]
+    messages = [{"seq": n, "topic": "t", "payload": text} for n, text in enumerate(texts)]
+    sound, *others = records(bus.parse_messages(frame(spark, messages, schemas.BUS_MESSAGES)).orderBy("seq"))
+    assert repr(sound["fields_string"] | sound["fields_double"]) == repr(message_fields(messages[0]))
+    assert [message["reason"] for message in others] == ["malformed", "malformed"]
+
+    logs = [{"seq": n, "payload": awkward.log_text([1] * 39)[:-1] + "," + text[1:]} for n, text in enumerate(texts)]
+    parsed = parse_logs(frame(spark, logs, schemas.MACHINE_LOGS)).orderBy("seq")
+    assert [row.reason for row in parsed.select("reason").collect()] == [None, "malformed", "malformed"]
+
+
 def test_mangled_logs_parse_as_in_python(spark):
     sound = awkward.log_text([f'"{n}.5"' if n % 2 else n * 1.25 for n in range(39)])
     logs = frame(spark, [{"payload": text} for text in mangled([sound], 10_000)], schemas.MACHINE_LOGS)

@@ -181,6 +181,13 @@ def test_the_example_configuration_runs_and_resumes(spark, tmp_path, sample_dir,
     assert outputs.models.names() == ["1", "2"]
 
 
+def test_the_python_example_in_the_readme_runs(spark, tmp_path, awkward_dir):
+    example = (EXAMPLES.parent / "README.md").read_text().split("```python")[1].split("```")[0]
+    folders = {"output_folder": str(tmp_path / "output"), "state_folder": str(tmp_path / "state")}
+    exec(example, {"spark": spark, "points_path": table_path(awkward_dir, "point_data")} | folders)
+    assert Outputs(spark, tmp_path / "output").table("quiet_alerts").read().count() > 0
+
+
 def test_results_can_be_queried_by_name_from_the_command_line(spark, tmp_path, awkward_dir):
     output, state, saved = (str(tmp_path / name) for name in ("output", "state", "saved"))
     assert cli.main(["band", table_path(awkward_dir, "point_data"), output, state, "--max-files", "2"]) == 0
