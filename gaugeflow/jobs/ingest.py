@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import catalog
+from gaugeflow.operators import inventory
 from gaugeflow.operators.layouts import to_field_rows
 from gaugeflow.plans import shipped
 from gaugeflow.plans.launch import run_tasks
@@ -160,4 +160,4 @@ def point_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store mixed points by database, retention policy and measurement, and summarise what the store then holds."""
     with StreamRun(spark, *fresh_folders(spark)) as run:
         start_point_store(run, table_source(data_dir, "point_writes"))
-    return catalog.contents(run.outputs.store.read())
+    return inventory.contents(run.outputs.store.read())

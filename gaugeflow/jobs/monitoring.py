@@ -1,9 +1,9 @@
 """Watching the senders themselves: silence, lateness, clocks and counters."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeflow.functions.times import micros, shift_time
 from gaugeflow.jobs.ingest import INGEST_STATS
 from gaugeflow.operators import liveness, reports
 from gaugeflow.operators.liveness import DEADMAN_INTERVAL, DEADMAN_THRESHOLD
@@ -11,9 +11,10 @@ from gaugeflow.plans import shipped
 from gaugeflow.schemas import SERIES
 from gaugeflow.scratch import fresh_folders
 from gaugeflow.sources.tables import Source, read_table, table_source
-from gaugeflow.streaming import carried
+from gaugeflow.streaming.carried import Deadman
 from gaugeflow.streaming.run import AS_ONE_BATCH, StreamRun
 
+GATEWAYS = Deadman(by=("host",))
 _WATCH = "gateway_liveness"
 
 
@@ -25,16 +26,28 @@ def deadman_check(
     return liveness.deadman(points, shipped.BAND.name, interval=interval, threshold=threshold)
 
 
-def start_gateway_watch(run: StreamRun, messages: Source, interval: str = DEADMAN_INTERVAL) -> None:
-    """Append an alert to the table `gateway_liveness` whenever a gateway falls silent or comes back."""
-    watch = partial(carried.liveness_changes, keys=["host"], interval=interval, time="received_at")
-    run.append_each(_WATCH, run.read(messages).select("host", "received_at"), watch, run.outputs.table(_WATCH))
+def start_gateway_watch(run: StreamRun, messages: Source, watch: Deadman = GATEWAYS, grace: str | None = None) -> None:
+    """Append an alert to the table `gateway_liveness` whenever a gateway falls silent or comes back.
+
+    With a `grace`, the wall clock less that much also moves the watch on, so it alerts even if all gateways are silent.
+    That suits an input without a backlog, and must be the same at every restart.
+    """
+    heard = run.read(messages).select("host", F.col("received_at").alias("point_time"))
+    if grace is not None:
+        ticks = run.spark.readStream.format("rate").load(numPartitions=1)
+        hostless = ticks.select(shift_time("timestamp", -micros(grace)).alias("point_time"))
+        heard = heard.unionByName(hostless, allowMissingColumns=True)
+    run.append_each(_WATCH, heard, lambda rows, batch: _of_gateways(watch(rows, batch)), run.outputs.table(_WATCH))
 
 
-def gateway_alerts(run: StreamRun, interval: str = DEADMAN_INTERVAL) -> DataFrame:
+def gateway_alerts(run: StreamRun, watch: Deadman = GATEWAYS) -> DataFrame:
     """The stored alerts, and those that the interval which is still open would raise if nothing more arrived."""
     stored, state = run.outputs.table(_WATCH).read(), run.saved_states(_WATCH).latest()
-    return stored if state is None else stored.unionByName(carried.pending_liveness_changes(state, ["host"], interval))
+    return stored if state is None else stored.unionByName(_of_gateways(watch.pending(state)))
+
+
+def _of_gateways(changes: DataFrame) -> DataFrame:
+    return changes.where("host IS NOT NULL").selectExpr("host", "point_time AS interval_start", "liveness", "collected")
 
 
 def deadman_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

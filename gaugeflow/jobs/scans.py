@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import catalog, classifiers
+from gaugeflow.operators import classifiers, inventory
 from gaugeflow.operators.layouts import to_field_rows, to_wide
 from gaugeflow.plans.shipped import BUS_POINTS, SENSOR_POINTS
 from gaugeflow.schemas import DEFAULT_DB, DEFAULT_RP, SENSOR_FIELDS, SERIES
@@ -36,17 +36,17 @@ def subscription_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements of each database, numbered in name order."""
-    return catalog.measurements(with_default_names(_mixed_points(spark, data_dir)))
+    return inventory.measurements(with_default_names(_mixed_points(spark, data_dir)))
 
 
 def field_type_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's fields and types, flagging the fields sent in several types, which classifiers misread."""
-    return catalog.field_types(with_default_names(_mixed_points(spark, data_dir)))
+    return inventory.field_types(with_default_names(_mixed_points(spark, data_dir)))
 
 
 def approx_series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each measurement's number of tag sets, which decides how much state per-series tasks need."""
-    return catalog.tag_set_cardinality(with_default_names(_mixed_points(spark, data_dir)))
+    return inventory.tag_set_cardinality(with_default_names(_mixed_points(spark, data_dir)))
 
 
 def _mixed_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gaugeflow.jobs.training import train_from_table
 from gaugeflow.ml import evaluation, examples, logs
 from gaugeflow.ml.forest import Forest
 from gaugeflow.ml.scoring import Scoring
-from gaugeflow.operators import alerts, catalog, profiling
+from gaugeflow.operators import alerts, inventory, profiling
 from gaugeflow.operators.frames import drop_copies
 from gaugeflow.operators.series import SeriesOrder
 from gaugeflow.plans import shipped
@@ -117,7 +117,7 @@ def default_tasks_launch(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     outputs = launch(spark, config, *fresh_folders(spark))
-    totals = (F.count("*").alias("n_points"), *catalog.time_span())
+    totals = (F.count("*").alias("n_points"), *inventory.time_span())
     stored = (
         task.sink.table(outputs).read().agg(F.lit(task.sink.measurement).alias("measurement"), *totals)
         for task in config.tasks

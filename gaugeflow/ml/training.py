@@ -5,6 +5,7 @@ import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import methodcaller
 from typing import Any
 
 import numpy as np
@@ -40,29 +41,29 @@ _HISTOGRAM_MEGABYTES = 2
 # Rows remember their nodes from pass to pass. That lineage is cut, in the shared checkpoint folder, this often.
 _PASSES_PER_CHECKPOINT = 25
 
-# Every task sends a full set of histograms, so rows are spread just enough to keep the cores busy, within these limits.
-_MIN_TASK_ROWS = 500
-_MAX_TASK_ROWS = 30_000
+# Every task sends a full set of histograms, so it should have many rows, but it keeps about a kilobyte for each.
+_FEW_TASK_ROWS = 30_000
+_MANY_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """`max_depth` bounds the forest at `n_trees * 2 ** (max_depth + 1)` nodes, however many rows it learns from.
 
-    Training costs rows times trees. For a huge training set, `shares` divides the rows at random into that many
-    shares, each of which grows its part of the trees. Every row still counts, and the cost falls by that factor.
+    Training costs rows times trees. A training set of more than `share_rows` is therefore dealt at random into shares
+    of about that size, each of which grows its part of the trees. Every row still counts, and the cost levels off.
     """
 
     n_trees: int = 600
     max_depth: int = 6
-    shares: int = 1
+    share_rows: int = 10_000_000
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if not (self.n_trees > 0 and self.max_depth > 0 and self.n_trees * 2 ** (self.max_depth + 1) <= MAX_NODES):
             raise ValueError(f"n_trees and max_depth must be above 0 and allow at most {MAX_NODES} nodes")
-        if not 0 < self.shares <= self.n_trees:
-            raise ValueError("shares must lie between 1 and n_trees")
+        if not self.share_rows > 0:
+            raise ValueError("share_rows must be above 0")
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -105,24 +106,36 @@ def grow(
     examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST, paths: Sequence[str] = FEATURE_PATHS
 ) -> GrownForest:
     """Train on all of `examples`, whose features are those at `paths`."""
+    spark, n_rows = examples.sparkSession, examples.count()
+    if n_rows == 0:
+        raise ValueError("there are no usable rows to train on")
+    n_shares = min(math.ceil(n_rows / settings.share_rows), settings.n_trees)
+    shares = _random_shares(examples, n_shares, settings.seed)
+
     seeds, groves = random.Random(settings.seed), []
-    shares = _random_shares(examples, settings.shares, settings.seed)
-    for share, n_trees in zip(shares, _even_parts(settings.n_trees, len(shares)), strict=True):
-        classifiers = [
-            _GroveClassifier(
-                numTrees=size,
-                maxDepth=settings.max_depth,
-                maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-                cacheNodeIds=True,
-                checkpointInterval=_PASSES_PER_CHECKPOINT,
-                seed=seeds.getrandbits(31),
-            )
-            for size in _even_parts(n_trees, math.ceil(n_trees / _TREES_PER_GROVE))
-        ]
-        groves += _fit_all(classifiers, share, len(paths))
+    for share, n_trees in zip(shares, _even_parts(settings.n_trees, n_shares), strict=True):
+        sizes = _even_parts(n_trees, math.ceil(n_trees / _TREES_PER_GROVE))
+        classifiers = [_classifier(size, settings.max_depth, seeds.getrandbits(31)) for size in sizes]
+        training = _as_training_rows(share, n_rows // n_shares, len(paths)).persist()
+        try:
+            groves += side_by_side(spark, methodcaller("fit", training), classifiers)
+        finally:
+            training.unpersist()
     return GrownForest(tuple(groves), settings, tuple(paths))
 
 
+def _classifier(n_trees: int, max_depth: int, seed: int) -> RandomForestClassifier:
+    return _GroveClassifier(
+        numTrees=n_trees,
+        maxDepth=max_depth,
+        featureSubsetStrategy="sqrt",
+        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+        cacheNodeIds=True,
+        checkpointInterval=_PASSES_PER_CHECKPOINT,
+        seed=seed,
+    )
+
+
 def _random_shares(examples: DataFrame, n_shares: int, seed: int) -> list[DataFrame]:
     if n_shares == 1:
         return [examples]
@@ -134,22 +147,9 @@ def _even_parts(total: int, n_parts: int) -> list[int]:
     return [len(range(part, total, n_parts)) for part in range(n_parts)]
 
 
-def _fit_all(
-    classifiers: Sequence[RandomForestClassifier], examples: DataFrame, n_features: int
-) -> list[RandomForestClassificationModel]:
-    spark, n_rows = examples.sparkSession, examples.count()
-    if n_rows == 0:
-        raise ValueError("there are no usable rows to train on")
-    rows_per_core = n_rows * len(classifiers) / spark.sparkContext.defaultParallelism
-    n_tasks = math.ceil(n_rows / min(max(rows_per_core, _MIN_TASK_ROWS), _MAX_TASK_ROWS))
-    training = _as_training_rows(examples, n_features, n_tasks).persist()
-    try:
-        return side_by_side(spark, lambda classifier: classifier.fit(training), classifiers)
-    finally:
-        training.unpersist()
-
-
-def _as_training_rows(examples: DataFrame, n_features: int, n_tasks: int) -> DataFrame:
+def _as_training_rows(examples: DataFrame, n_rows: int, n_features: int) -> DataFrame:
+    n_cores = examples.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(2, min(n_cores, math.ceil(n_rows / _FEW_TASK_ROWS)), math.ceil(n_rows / _MANY_TASK_ROWS))
     # Each tree's sample is drawn by position, so a partition that is computed again must come out the same.
     arranged = examples.repartition(n_tasks, "row_id").sortWithinPartitions("label", "row_id")
     # Stating the numbers of labels and features saves two passes, and keeps both labels even if one never occurs.

@@ -51,7 +51,7 @@ def deadman(
         heard.unionByName(silent)
         .groupBy("interval_start")
         .agg(F.sum("collected").alias("collected"))
-        .withColumn("liveness", F.when(F.col("collected") <= threshold, "dead").otherwise("alive"))
+        .withColumn("liveness", _liveness(F.col("collected"), threshold))
         .withColumn("message", message)
     )
 
@@ -72,26 +72,31 @@ def outages(points: DataFrame, keys: Sequence[str], interval: str = DEADMAN_INTE
     )
 
 
-def liveness_changes(active: DataFrame, keys: Sequence[str], interval: str) -> DataFrame:
-    """From rows of `activity`: an `alive` row where a sender starts or returns, a `dead` row where it falls silent.
+def liveness_changes(
+    active: DataFrame, keys: Sequence[str], interval: str, threshold: float = DEADMAN_THRESHOLD
+) -> DataFrame:
+    """From rows of `activity`: each sender's first interval, and those whose `liveness` differs from the one before.
 
-    Every sender's rows end with a `dead` one; callers keep those of the intervals that they have watched.
+    A sender's rows always end with a `dead` one; callers keep those of the intervals that they have watched.
     """
-    step = micros(interval)
-    in_order = Window.partitionBy(*keys).orderBy("interval_start")
-
-    def change(happens: str, start: Column, liveness: str, collected: Column) -> Column:
-        row = F.struct(start.alias("interval_start"), F.lit(liveness).alias("liveness"), collected.alias("collected"))
-        return F.when(F.col(happens), row)
-
-    following = shift_time("interval_start", step)
-    changes = F.array(
-        change("starts", F.col("interval_start"), "alive", F.col("collected")),
-        change("stops", following, "dead", F.lit(0).cast("bigint")),
-    )
-    return active.withColumns(
+    start, step = F.col("interval_start"), micros(interval)
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    is_alive, following = F.col("collected") > threshold, shift_time(start, step)
+    was_alive = (F.lag(start).over(in_order) == shift_time(start, -step)) & F.lag(is_alive).over(in_order)
+    marked = active.withColumns(
         {
-            "starts": ~F.lag("interval_start").over(in_order).eqNullSafe(shift_time("interval_start", -step)),
-            "stops": ~F.lead("interval_start").over(in_order).eqNullSafe(following),
+            "differs": ~was_alive.eqNullSafe(is_alive),
+            "falls_silent": is_alive & ~F.lead(start).over(in_order).eqNullSafe(following),
         }
-    ).select(*keys, F.inline(F.array_compact(changes)))
+    )
+
+    def change(happens: str, time: Column, collected: Column) -> Column:
+        level = _liveness(collected, threshold).alias("liveness")
+        return F.when(F.col(happens), F.struct(time.alias("interval_start"), level, collected.alias("collected")))
+
+    changes = F.array(change("differs", start, F.col("collected")), change("falls_silent", following, F.lit(0)))
+    return marked.select(*keys, F.inline(F.array_compact(changes)))
+
+
+def _liveness(collected: Column, threshold: float) -> Column:
+    return F.when(collected <= threshold, "dead").otherwise("alive")

@@ -1,17 +1,20 @@
 """The nodes that come with the library. Each function here takes a node's options and returns its step."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial, wraps
 from typing import Any
 
+from gaugeflow.functions.fields import FIELD_MAPS
 from gaugeflow.functions.limits import BAND_HIGH, BAND_LOW, THRESHOLD, Band
 from gaugeflow.functions.times import micros
 from gaugeflow.ml.forest import Forest
 from gaugeflow.ml.scoring import Scoring
 from gaugeflow.operators import classifiers, profiling
+from gaugeflow.operators.layouts import to_wide
 from gaugeflow.operators.smoothing import AVERAGE_SIZE
 from gaugeflow.operators.windows import DEFAULT_LATENESS, TimeWindow
 from gaugeflow.plans.nodes import Edge, Registry, Step
+from gaugeflow.schemas import SERIES
 from gaugeflow.streaming import carried
 from gaugeflow.streaming.micro_batch import MicroBatchStep
 from gaugeflow.udfs import detectors, examples, hosts
@@ -30,10 +33,15 @@ def core_nodes(forest: Callable[[], Forest] | None = None) -> Registry:
 
 
 def standard_nodes(forest: Callable[[], Forest] | None = None) -> Registry:
-    """The core nodes, the steps with state and the example functions. Register your own with the result."""
+    """The core nodes, the steps with state and the example functions. Register your own with the result.
+
+    The core nodes take points in either layout. The others need wide ones, which `columns` makes of mixed ones.
+    """
     nodes = core_nodes(forest)
+    nodes.register("columns", _columns)
     nodes.register("moving_average", _moving_average)
     nodes.register("level_changes", _level_changes)
+    nodes.register("deadman", with_options(carried.Deadman, MicroBatchStep))
     nodes.register("dew_point", with_options(examples.DewPoint, hosts.per_point))
     nodes.register("batch_outliers", with_options(examples.BatchOutliers, _batch_outliers), wants=Edge.BATCHES)
     nodes.register("running_outliers", with_options(examples.RunningOutliers, detectors.hosted))
@@ -85,6 +93,12 @@ def _scoring(forest: Callable[[], Forest] | None, scoring: Scoring) -> Step:
     return MicroBatchStep(lambda batches, batch: scoring.score(batches, batch, forest()), scoring.needs_whole_windows)
 
 
+def _columns(fields: Mapping[str, str], tags: Sequence[str] = SERIES) -> Step:
+    if not set(dict(fields).values()) <= FIELD_MAPS.keys():
+        raise ValueError(f"each field must have one of the types {', '.join(FIELD_MAPS)}")
+    return partial(to_wide, tags=tags, fields=fields)
+
+
 def _moving_average(field: str = "temperature", size: int = AVERAGE_SIZE, output: str = "m_average") -> Step:
     if size < 1:
         raise ValueError("size must be at least 1")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions import strict_json
 from gaugeflow.functions.fields import FIELD_MAPS, empty_map, numeric_field
-from gaugeflow.operators.frames import with_costly_column
-from gaugeflow.streaming.counters import counted
+from gaugeflow.operators.frames import counted, with_costly_column
 
 COUNTERS = ("points_rx", "read_fail", "dropped_points_invalid")
 

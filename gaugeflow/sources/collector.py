@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import strict_json
-from gaugeflow.operators.frames import with_costly_column
+from gaugeflow.operators.frames import counted, with_costly_column
 from gaugeflow.schemas import SENSOR_FIELDS
-from gaugeflow.streaming.counters import counted
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ Start them with `StreamRun.append_each`, or as steps of a task.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,23 +58,39 @@ def not_yet_handled(points: DataFrame, handled: DataFrame, keys: Sequence[str])
     return marked.where(f"{HANDLED_THROUGH} IS NULL OR seq > {HANDLED_THROUGH}").drop(HANDLED_THROUGH)
 
 
-def liveness_changes(rows: DataFrame, batch: Pass, keys: Sequence[str], interval: str, time: str) -> DataFrame:
-    """`liveness.liveness_changes` for rows that arrive in time order. It carries each sender's last two intervals.
+@dataclass(frozen=True)
+class Deadman:
+    """`liveness.liveness_changes` for points that arrive in time order. It carries each sender's last two intervals.
 
-    The clock is the latest row of any sender, so a silent one is reported without a further row of its own.
-    The interval that the clock stands in can still change; see `pending_liveness_changes`.
+    The clock is the latest point of any sender, so a silent one is reported without a further point of its own.
     """
-    state = batch.state()
-    active = batch.reuse(_add_counts(state.previous, liveness.activity(rows, keys, interval, time), keys))
-    from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("interval_start")))
-    carried = state.save(active.withColumn(_FROM_END, from_end).where(F.col(_FROM_END) <= 2).drop(_FROM_END))
-    closed = liveness.liveness_changes(active, keys, interval).where(F.col("interval_start") < _clock(carried))
-    return closed if state.previous is None else closed.where(F.col("interval_start") >= _clock(state.previous))
-
 
-def pending_liveness_changes(carried: DataFrame, keys: Sequence[str], interval: str) -> DataFrame:
-    """The changes in the interval that is still open, as things stand."""
-    return liveness.liveness_changes(carried, keys, interval).where(F.col("interval_start") == _clock(carried))
+    by: Sequence[str] = ()
+    interval: str = liveness.DEADMAN_INTERVAL
+    threshold: float = liveness.DEADMAN_THRESHOLD
+
+    def __post_init__(self) -> None:
+        micros(self.interval)
+        if not self.threshold >= 0:
+            raise ValueError("the threshold must not be negative")
+
+    def __call__(self, points: DataFrame, batch: Pass) -> DataFrame:
+        """The changes in the intervals that this batch closes, as points stamped with the interval's start."""
+        state = batch.state()
+        active = batch.reuse(_add_counts(state.previous, liveness.activity(points, self.by, self.interval), self.by))
+        from_end = F.row_number().over(Window.partitionBy(*self.by).orderBy(F.desc("interval_start")))
+        carried = state.save(active.withColumn(_FROM_END, from_end).where(F.col(_FROM_END) <= 2).drop(_FROM_END))
+        closed = self._changes(active).where(F.col("point_time") < _clock(carried))
+        return closed if state.previous is None else closed.where(F.col("point_time") >= _clock(state.previous))
+
+    def pending(self, carried: DataFrame) -> DataFrame:
+        """The changes in the interval that is still open, as things stand."""
+        return self._changes(carried).where(F.col("point_time") == _clock(carried))
+
+    def _changes(self, active: DataFrame) -> DataFrame:
+        changes = liveness.liveness_changes(active, self.by, self.interval, self.threshold)
+        seq = F.xxhash64("interval_start", F.to_json(F.struct(F.lit(0), *self.by))).alias("seq")
+        return changes.select(seq, F.col("interval_start").alias("point_time"), *self.by, "liveness", "collected")
 
 
 def running_counters(parsed: DataFrame, batch: Pass, interval: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Running totals of what streams report in their progress."""
 
 import threading
-import uuid
 from collections import Counter, defaultdict
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -14,11 +12,6 @@ from pyspark.sql.streaming.listener import (
 )
 
 
-def counted(rows: DataFrame, *counters: Column) -> DataFrame:
-    """`rows`, with named counts that Spark takes on the way and shows in the progress of a stream."""
-    return rows.observe(f"input_{uuid.uuid4().hex[:8]}", *counters)
-
-
 class ProgressTotals(StreamingQueryListener):
     """Adds up, per stream, the counts that its plan observes, and what of them its finished batches have written.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.jobs import classify, limits, monitoring, scans
-from gaugeflow.operators import catalog, profiling, reports
+from gaugeflow.operators import inventory, profiling, reports
 from tests.support import frame, records, stored_rows
 
 
@@ -65,8 +65,8 @@ def test_series_cardinality(spark, data_dir):
 
 def test_cardinality_beyond_the_exact_range_ignores_copies(spark):
     points = spark.range(150_000).selectExpr("'d' AS db", "'m' AS measurement", "map('lot', string(id)) AS tags")
-    [once] = records(catalog.tag_set_cardinality(points))
-    [twice] = records(catalog.tag_set_cardinality(points.union(points).repartition(3)))
+    [once] = records(inventory.tag_set_cardinality(points))
+    [twice] = records(inventory.tag_set_cardinality(points.union(points).repartition(3)))
     assert once["approx_tag_sets"] == twice["approx_tag_sets"] == pytest.approx(150_000, rel=0.05)
 
 

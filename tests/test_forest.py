@@ -131,10 +131,10 @@ def test_the_same_rows_and_seed_give_the_same_forest(spark, awkward_dir):
 
 
 def test_a_forest_grown_from_shares_of_the_rows_is_as_large_and_about_as_good(spark, sample_dir, tmp_path):
-    settings = ForestSettings(n_trees=61, shares=3)
+    settings = ForestSettings(n_trees=61, share_rows=400)
     split, forest = training.train_from_table(read_table(spark, sample_dir, "training_set"), str(tmp_path), settings)
     held_out = records(forest.predict(examples.side(split, "test")))
-    assert len(forest.trees.roots) == 61
+    assert (len(forest.trees.roots), len(list(tmp_path.glob("grove_*")))) == (61, 3)
     assert statistics.mean(row["prediction"] == row["label"] for row in held_out) >= 0.85
 
 

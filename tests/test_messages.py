@@ -76,6 +76,7 @@ def test_mangled_messages_parse_as_in_python(spark):
 def test_texts_of_megabytes_are_read_to_their_ends(spark):
     filler = json.dumps({"note": '"\\-0.0 e999 ' * 300_000, "list": [-0.0] * 50_000})[:-1]
     filler += ',"deep":' + "[" * 500 + "]" * 500
+    # The last two endings are corrupted for the test.
     texts = [filler + ending for ending in (',"last":-0.0}', ',"last":1e999}', "} and more")]
     messages = [{"seq": n, "topic": "t", "payload": text} for n, text in enumerate(texts)]
     sound, *others = records(bus.parse_messages(frame(spark, messages, schemas.BUS_MESSAGES)).orderBy("seq"))

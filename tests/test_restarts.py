@@ -1,5 +1,6 @@
 """Neither the cuts between batches, a restart nor a stop in the middle of a batch changes what a stream job stores."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.jobs import classify, ingest, live_tables, monitoring, task_lists, windows
-from gaugeflow.operators import catalog
+from gaugeflow.operators import inventory
 from gaugeflow.operators.layouts import to_field_rows
 from gaugeflow.plans import shipped, task_list
 from gaugeflow.plans.launch import run_tasks
@@ -100,7 +101,7 @@ def test_bus_input_quarantine_and_statistics_resume(drill):
 
 def test_the_point_store_resumes(drill):
     outputs = drill.runs("point_writes", ingest.start_point_store).outputs
-    drill.assert_result_of("point_store_write", catalog.contents(outputs.store.read()))
+    drill.assert_result_of("point_store_write", inventory.contents(outputs.store.read()))
 
 
 def test_a_task_list_resumes(drill, awkward_dir):
@@ -169,6 +170,37 @@ def test_a_silent_gateway_is_reported_before_it_returns(spark, tmp_path):
     assert (dead["host"], dead["interval_start"]) == ("quiet", at(10))
 
 
+def test_the_wall_clock_reveals_that_all_gateways_are_silent(spark, tmp_path):
+    only = {"seq": 1, "received_at": at(1), "host": "gw", "topic": "t"}
+    messages = Inbox(tmp_path / "inbox", schemas.SENSOR_MESSAGES).deliver([only])
+    with StreamRun(spark, tmp_path / "output", tmp_path / "state", Pace("200ms")) as run:
+        monitoring.start_gateway_watch(run, messages, grace="1m")
+        stored, deadline = run.outputs.table("gateway_liveness"), time.monotonic() + 120
+        while stored.read().count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        run.stop()
+    assert [(row["interval_start"], row["liveness"]) for row in records(stored.read().orderBy("interval_start"))] == [
+        (at(0), "alive"),
+        (at(10), "dead"),
+    ]
+
+
+def test_a_task_can_watch_its_input_against_a_threshold(spark, tmp_path):
+    counts = [1, 3, 4, 2, 0, 1, 3, 0, 0, 5, 1]
+    times = [second for second, count in enumerate(counts) for _ in range(count)]
+    points, inbox = [reading(seq, 1.0, seconds) for seq, seconds in enumerate(times)], Inbox(tmp_path / "inbox")
+    for first in range(0, len(points), 6):
+        inbox.deliver(points[first : first + 6])
+    task = Task("watch", shipped.SENSOR_POINTS, [call("deadman", interval="1s", threshold=2)], ToTable("liveness"))
+    with StreamRun(spark, tmp_path / "output", tmp_path / "state", FILE_BY_FILE) as run:
+        task.start(run, run.read(inbox.source))
+    changes = records(task.sink.table(run.outputs).read().orderBy("point_time"))
+    expected = [(0, "dead"), (1, "alive"), (3, "dead"), (6, "alive"), (7, "dead"), (9, "alive")]
+    assert [(row["point_time"], row["liveness"], row["collected"]) for row in changes] == [
+        (at(second), liveness, counts[second]) for second, liveness in expected
+    ]
+
+
 def test_counters_can_be_read_while_the_bus_input_runs(spark, tmp_path):
     inbox = Inbox(tmp_path / "inbox", schemas.BUS_MESSAGES)
     payloads = ['{"n":1}', '{"n":2}', '{"n":3}', None, "{}"]

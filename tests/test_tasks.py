@@ -16,7 +16,7 @@ from gaugeflow.plans.nodes import WiringError, call
 from gaugeflow.plans.tasks import Task, ToBus
 from gaugeflow.sinks.bus import Publisher
 from gaugeflow.sinks.outputs import Outputs
-from gaugeflow.sources.inputs import CollectorInput, MeasurementInput, MixedInput
+from gaugeflow.sources.inputs import BusInput, CollectorInput, MeasurementInput, MixedInput
 from gaugeflow.sources.scan import ScopeError, Selection
 from gaugeflow.sources.tables import table_path, table_source
 from gaugeflow.streaming.run import Pace, StreamRun
@@ -108,6 +108,15 @@ def test_live_tasks_follow_the_tables_that_earlier_ones_are_writing(spark, tmp_p
         run.stop()
 
 
+def test_bus_points_can_be_smoothed_once_they_have_columns(spark, tmp_path):
+    messages = [{"seq": n, "received_at": at(n), "topic": "flow", "payload": f'{{"litres":{n}}}'} for n in (1, 2, 6)]
+    source = BusInput(Inbox(tmp_path / "inbox", schemas.BUS_MESSAGES).deliver(messages))
+    calls = [call("columns", fields={"litres": "double"}), call("moving_average", field="litres", size=2)]
+    task = Task("smooth_flow", Selection("bus", measurement="flow"), calls, shipped.SAMPLE_TOPIC)
+    sent = task.sink.table(run_tasks(spark, [task], [source], tmp_path / "output", tmp_path / "state")).read()
+    assert [json.loads(row.payload)["m_average"] for row in sent.orderBy("seq").collect()] == [1, 1.5, 4]
+
+
 def test_a_measurement_scan_gives_the_same_on_a_stream(spark, tmp_path, awkward_dir):
     with StreamRun(spark, tmp_path / "output", tmp_path / "state") as run:
         points = shipped.SENSOR_POINTS.scan(run.read(table_source(awkward_dir, "point_writes")))
