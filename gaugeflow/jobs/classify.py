@@ -63,8 +63,8 @@ def profiling_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiling_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the profiling task and report its latency percentiles and points per second, per gateway and in total."""
-    return profiling.latency_report(profiling_task(spark, data_dir))
+    """Run the profiling task and report latencies, points per second and cores needed, per gateway and in total."""
+    return profiling.latency_report(profiling_task(spark, data_dir), spark.sparkContext.defaultParallelism)
 
 
 def point_logging_task(spark: SparkSession, data_dir: str) -> DataFrame:

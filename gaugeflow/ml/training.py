@@ -71,6 +71,8 @@ DEFAULT_FOREST = ForestSettings()
 
 @dataclass(frozen=True)
 class GrownForest:
+    """A forest as training leaves it: Spark ML models, the groves, whose trees all have an equal vote."""
+
     groves: tuple[RandomForestClassificationModel, ...]
     settings: ForestSettings
     feature_paths: tuple[str, ...]

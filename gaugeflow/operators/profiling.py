@@ -32,22 +32,33 @@ def stamped(
     return done
 
 
-def latency_report(points: DataFrame, by: str = "host") -> DataFrame:
-    """Latency percentiles and throughput of stamped wide points, per value of `by` and in total (`is_total`).
+def latency_report(points: DataFrame, n_cores: int, by: str = "host") -> DataFrame:
+    """Latency percentiles and throughput of wide points that `n_cores` stamped, per `by` and in total (`is_total`).
 
-    Latencies are whole milliseconds, so the points shrink to a short histogram from which the percentiles are exact.
+    `cores_needed` is what it would take to keep up with the rate at which the points were sent. Latencies are whole
+    milliseconds, so the points shrink to a short histogram from which the percentiles are exact.
     """
+    sent = F.unix_millis("point_time")
     histogram = points.groupBy(by, (F.col(EXIT) - F.col(ENTRY)).alias("latency")).agg(
-        F.count("*").alias("n"), F.min(ENTRY).alias("first_entry"), F.max(EXIT).alias("last_exit")
+        F.count("*").alias("n"),
+        F.min(ENTRY).alias("first_entry"),
+        F.max(EXIT).alias("last_exit"),
+        F.min(sent).alias("first_sent"),
+        F.max(sent).alias("last_sent"),
     )
+
+    def per_second(first: str, last: str) -> Column:
+        return F.sum("n") * 1000.0 / (F.max(last) - F.min(first) + 1)
+
     percentiles = F.percentile("latency", [0.5, 0.95, 0.99], F.col("n"))
-    elapsed = F.max("last_exit") - F.min("first_entry") + 1
-    return histogram.rollup(by).agg(
+    handled = per_second("first_entry", "last_exit")
+    report = histogram.rollup(by).agg(
         (F.grouping(by) == 1).alias("is_total"),
         F.sum("n").alias("n_points"),
         *(percentiles[index].alias(name) for index, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))),
         F.max("latency").alias("max_ms"),
         (F.sum(F.col("latency") * F.col("n")) / F.sum("n")).alias("mean_ms"),
-        elapsed.alias("elapsed_ms"),
-        (F.sum("n") * 1000.0 / elapsed).alias("points_per_second"),
+        handled.alias("points_per_second"),
+        per_second("first_sent", "last_sent").alias("sent_per_second"),
     )
+    return report.withColumn("cores_needed", F.col("sent_per_second") * n_cores / histogram.agg(handled).scalar())

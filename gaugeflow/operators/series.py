@@ -70,9 +70,10 @@ class Slices:
         order = (F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in series.order)
         position = F.struct(series_hash.alias("_series"), *order)
         sample = _sample(rows, position)
-        if max(Counter(sample).values(), default=0) >= _SAMPLES_PER_SLICE:
-            # No cut can part copies of one row. When they would fill a slice, they are combined before the shuffle.
-            rows = drop_copies(rows)
+        if crowded := [place[-1] for place, n_samples in Counter(sample).items() if n_samples >= _SAMPLES_PER_SLICE]:
+            # No cut can part copies of one row. Those that would fill a slice are combined before the shuffle.
+            is_crowded = position[series.order[-1]].isin(crowded)
+            rows = rows.where(~is_crowded).unionByName(drop_copies(rows.where(is_crowded)))
 
         samples_by_series = (list(positions) for _, positions in groupby(sample, key=itemgetter(0)))
         cuts = [

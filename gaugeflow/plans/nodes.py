@@ -39,6 +39,8 @@ class Node:
 
 @dataclass(frozen=True)
 class Call:
+    """A task's use of the node `name`."""
+
     name: str
     options: Mapping[str, Any] = field(default_factory=dict)
 

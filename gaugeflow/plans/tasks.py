@@ -1,5 +1,6 @@
 """A task reads one selection of points, passes them through named nodes and writes them to a sink."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -19,13 +20,14 @@ from gaugeflow.streaming.micro_batch import MicroBatchStep
 from gaugeflow.streaming.run import StreamRun
 
 
-class Sink:
+class Sink(ABC):
+    @abstractmethod
     def table(self, outputs: Outputs) -> AppendTable:
-        raise NotImplementedError
+        """Where the sink writes."""
 
+    @abstractmethod
     def to_rows(self, points: DataFrame) -> DataFrame:
         """What to append to the table for these points."""
-        raise NotImplementedError
 
     def from_batches(self) -> Step:
         """The step that picks the points to write if the sink follows a window."""

@@ -13,6 +13,8 @@ from gaugeflow.sinks.store import PointStore
 
 
 class Outputs:
+    """Nothing is created until it is written. Without `publishers` there is only the sample publisher."""
+
     def __init__(self, spark: SparkSession, folder: str, publishers: Mapping[str, Publisher] | None = None) -> None:
         self._root = Location(spark, folder)
         self.publishers = {SAMPLE_PUBLISHER: Publisher()} if publishers is None else publishers

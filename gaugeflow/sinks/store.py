@@ -12,6 +12,8 @@ _FOLDERS = {"db": "db_folder", "rp": "rp_folder", "measurement": "measurement_fo
 
 
 class PointStore:
+    """Append `arrange(points)` to `table`, and get points back through `read`."""
+
     def __init__(self, location: Location) -> None:
         self.table = AppendTable(location, partition_by=tuple(_FOLDERS.values()))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.jobs import classify, limits, monitoring, scans
 from gaugeflow.operators import inventory, profiling, reports
-from tests.support import frame, records, stored_rows
+from tests.support import at, frame, records, stored_rows
 
 
 def assert_quantiles(values, estimates, rank_error, slack=0.0):
@@ -71,12 +71,13 @@ def test_cardinality_beyond_the_exact_range_ignores_copies(spark):
 
 
 def test_latency_report_of_known_stamps(spark):
-    rows = [{"host": "a", "ts_udf_entry": 10 * n, "ts_udf_exit": 10 * n + n} for n in range(101)]
-    rows += [{"host": None, "ts_udf_entry": 0, "ts_udf_exit": 1_999}]
-    report = profiling.latency_report(frame(spark, rows, "host string, ts_udf_entry long, ts_udf_exit long"))
+    rows = [{"host": "a", "point_time": at(0), "ts_udf_entry": 10 * n, "ts_udf_exit": 11 * n} for n in range(101)]
+    rows += [{"host": None, "point_time": at(0.999), "ts_udf_entry": 0, "ts_udf_exit": 1_999}]
+    stamped = frame(spark, rows, "host string, point_time timestamp, ts_udf_entry long, ts_udf_exit long")
+    report = profiling.latency_report(stamped, n_cores=4)
     [of_a], [total] = records(report.where("host = 'a'")), records(report.where("is_total"))
     assert (of_a["p50_ms"], of_a["p95_ms"], of_a["p99_ms"], of_a["max_ms"], of_a["mean_ms"]) == (50, 95, 99, 100, 50)
-    assert (total["n_points"], total["elapsed_ms"], total["points_per_second"]) == (102, 2_000, 51)
+    assert (total["n_points"], total["points_per_second"], total["cores_needed"]) == (102, 51, 8)
     assert report.count() == 3
 
 

@@ -20,7 +20,7 @@ from gaugeflow.sources.inputs import BusInput, CollectorInput, MeasurementInput,
 from gaugeflow.sources.scan import ScopeError, Selection
 from gaugeflow.sources.tables import table_path, table_source
 from gaugeflow.streaming.run import Pace, StreamRun
-from tests.support import Inbox, assert_same_rows, at, frame, records, seqs, sql_result
+from tests.support import Inbox, assert_same_rows, at, frame, records, seqs, sql_result, stored_rows
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 BAND_TASK = {"task_name": "band", "script": "point_classifier"}
@@ -204,6 +204,34 @@ def test_results_can_be_queried_by_name_from_the_command_line(spark, tmp_path, a
     assert_same_rows(spark.read.parquet(saved), sql_result("band_classifier_task", awkward_dir))
 
 
+def test_the_ingest_commands_fill_their_tables(spark, tmp_path, awkward_dir):
+    def run(command, *tables, options=()):
+        paths = [table_path(awkward_dir, table) for table in tables]
+        assert cli.main([command, *paths, str(tmp_path / command), str(tmp_path / "state"), *options]) == 0
+        return Outputs(spark, tmp_path / command)
+
+    raised = shipped.ALERTS.table(run("sensor-flow", "sensor_messages", options=["--max-bytes", "1"])).read()
+    assert_same_rows(raised, sql_result("sensor_to_alert_flow", awkward_dir))
+    stored = run("bus-ingest", "bus_messages", options=["--rp", "weekly"]).store.read(Selection("bus", "weekly"))
+    assert seqs(stored) == sorted({row["seq"] for row in sql_result("bus_ingest", awkward_dir)})
+    to_tables = [row["seq"] for row in sql_result("configured_tasks_run", awkward_dir) if row["sink_kind"] == "table"]
+    assert seqs(run("task-list", "task_specs", "point_writes").store.read()) == sorted(to_tables)
+
+
+def test_the_forest_commands_train_from_files_and_score(spark, tmp_path, awkward_dir):
+    (tmp_path / "csv").mkdir()
+    lines = (line["line_text"] for line in stored_rows(awkward_dir, "training_lines"))
+    (tmp_path / "csv" / "upload.csv").write_bytes("\r\n".join(lines).encode())
+    csv, model, output, state = (str(tmp_path / name) for name in ("csv", "model", "output", "state"))
+    machine_logs = table_path(awkward_dir, "ts_data")
+    assert cli.main(["train", csv, model]) == 0
+    assert cli.main(["backfill", model, machine_logs, output]) == 0
+    assert cli.main(["forest", machine_logs, output, state, "--training-csv", csv, "--on-bad", "drop"]) == 0
+    scorable = sorted(row["seq"] for row in sql_result("log_feature_extract", awkward_dir))
+    assert seqs(Outputs(spark, output).table("rfc_results").read()) == scorable
+    assert seqs(Outputs(spark, output).merged("rfc_results").read()) == sorted(set(scorable))
+
+
 def test_the_check_command_shows_its_report_and_signals_problems(spark, awkward_dir, empty_dir, capsys):
     assert cli.main(["check", table_path(empty_dir, "task_specs")]) == 0
     assert cli.main(["check", table_path(awkward_dir, "task_specs"), "--rows", "120"]) == 1
