@@ -48,7 +48,7 @@ def require_sound(report: DataFrame) -> DataFrame:
 def check_keys(tasks: DataFrame) -> DataFrame:
     """Each task's first missing key as `status`, and how many user functions it lists, in all and of unknown types."""
     udfs = F.coalesce("udfs", F.array())
-    unsupported = F.filter(udfs, lambda udf: ~F.lower(udf["udf_type"]).isin(*UDF_TYPES))
+    unsupported = F.filter(udfs, lambda udf: ~udf["udf_type"].rlike(rf"(?i)^(?:{'|'.join(UDF_TYPES)})\z"))
     checked = tasks.select(
         "task_id",
         F.coalesce(missing_key(), F.lit("ok")).alias("status"),
