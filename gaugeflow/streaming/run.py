@@ -120,13 +120,16 @@ class StreamRun:
         self, name: str, stream: DataFrame, transform: Callable[[DataFrame, Pass], DataFrame], table: AppendTable
     ) -> None:
         """Start a stream that appends `transform` of each batch, and quarantines what that sets aside."""
-        no_rows = self.spark.createDataFrame([], stream.schema).limit(0)
-        table.declare(name, transform(no_rows, Pass()).schema)
+        # A trial on no rows finds mistakes early, and gives the schemas with which the tables are created.
+        trial, quarantine = Pass(), self.outputs.quarantine(name)
+        table.declare(name, transform(self.spark.createDataFrame([], stream.schema).limit(0), trial).schema)
+        for index, rejected in enumerate(trial.rejected):
+            quarantine.declare(f"step_{index}", rejected.schema)
 
         def handle(rows: DataFrame, batch: MicroBatch) -> None:
             table.append(name, batch.key, transform(rows, batch))
             for index, rejected in enumerate(batch.rejected):
-                self.outputs.quarantine(name).append(f"step_{index}", batch.key, rejected)
+                quarantine.append(f"step_{index}", batch.key, rejected)
 
         self.each_batch(name, stream, handle)
 

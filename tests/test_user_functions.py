@@ -123,7 +123,8 @@ def test_a_sequential_detector_keeps_its_state_even_through_a_batch_without_its_
     assert seqs(results) == [100, 200, 300]
 
 
-def test_a_batch_detector_with_state_equals_brute_force(spark, tmp_path, tiny_limits):
+@pytest.mark.parametrize("by", [SERIES, ()])
+def test_a_batch_detector_with_state_equals_brute_force(spark, tmp_path, tiny_limits, by):
     values = [float(seq // 10 * 7 % 5 + seq % 3) for seq in range(400)]
     points = [reading(seq, value) for seq, value in enumerate(values)]
     medians = {start: statistics.median(values[start : start + 10]) for start in range(0, 400, 10)}
@@ -132,7 +133,7 @@ def test_a_batch_detector_with_state_equals_brute_force(spark, tmp_path, tiny_li
         for before, start in pairwise(medians)
         if abs(medians[start] - medians[before]) > 2.5
     ]
-    task = task_calling(call("window", period="10s", by=SERIES), call("level_shifts", jump=2.5))
+    task = task_calling(call("window", period="10s", by=by), call("level_shifts", jump=2.5))
     stored = task.chain().apply(frame(spark, points))
     streamed = run_with_restarts(spark, tmp_path, task, [points[:205], [*points[205:], reading(999, None)]])
     for results in (stored, streamed):
