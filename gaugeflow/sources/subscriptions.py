@@ -15,16 +15,18 @@ def deliver_to_engines(points: DataFrame, rules: DataFrame) -> DataFrame:
     An engine with an include rule gets just what it includes. Any other gets all but what it excludes.
     A rule without a database or a retention policy says nothing.
     """
-    place, wanted = F.struct("db", "rp"), F.col("wanted")
+    place = F.struct("db", "rp")
     kind = F.when(F.isnotnull("db") & F.isnotnull("rp"), F.col("rule_kind"))
     lists = (F.collect_set(F.when(kind == name, place)).alias(name) for name in ("include", "exclude"))
+    unwanted = F.when(F.size("include") == 0, F.col("exclude")).otherwise(F.array()).alias("unwanted")
+    engines = rules.groupBy("engine_name").agg(*lists)
     # An engine wants each place that it includes or, if there is none, null. Every point is offered under both.
-    wishes = rules.groupBy("engine_name").agg(*lists).withColumn("wanted", F.explode_outer("include")).drop("include")
+    wishes = engines.select("engine_name", unwanted, F.explode_outer("include").alias("wanted"))
     return (
         with_default_names(points)
         .withColumn("offered", F.explode(F.array(place, F.lit(None))))
-        .join(broadcast_if_small(wishes, size_of=rules), wanted.eqNullSafe(F.col("offered")))
-        .where(wanted.isNotNull() | ~F.array_contains("exclude", place))
+        .join(broadcast_if_small(wishes, size_of=rules), F.col("wanted").eqNullSafe(F.col("offered")))
+        .where(~F.array_contains("unwanted", place))
         .select("engine_name", *points.columns)
     )
 
