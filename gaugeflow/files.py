@@ -51,6 +51,11 @@ class Location:
     def scheme(self) -> str:
         return self._hadoop()[0].getUri().getScheme()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
@@ -95,6 +100,11 @@ class Location:
             rows.write.format(file_format).partitionBy(*partition_by).save(draft.path)
             self._adopt(draft)
 
+    def delete(self) -> None:
+        """Remove the file or folder. This is only for what the same run has made."""
+        system, path = self._hadoop()
+        system.delete(path, True)
+
     def _draft(self) -> "Location":
         return Location(self.spark, posixpath.dirname(self.path)) / f"_draft-{uuid.uuid4().hex}"
 
@@ -125,5 +135,4 @@ class OwnFiles:
         self._replaced.append(own)
         if len(self._replaced) > self._kept_versions:
             for location in self._replaced.popleft():
-                system, path = location._hadoop()
-                system.delete(path, True)
+                location.delete()
