@@ -3,12 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.llm import quality_ranker
+from gaugeflow.llm.decontamination import find_contamination
 from gaugeflow.llm.jaccard_join import near_duplicate_classes
 from gaugeflow.llm.language_model import score_texts, train_language_model
+from gaugeflow.llm.packing import pack_documents
+from gaugeflow.llm.quality_rules import fit_references, judge_quality
+from gaugeflow.llm.secret_model import labelled_samples, train_randomness_model
+from gaugeflow.llm.secret_scan import MODEL_KIND, SecretScanner
 from gaugeflow.llm.substring_dedup import remove_repeats
+from gaugeflow.llm.token_files import read_token_files, write_token_files
+from gaugeflow.llm.tokenizing import Encoding, tokenizer_file
+from gaugeflow.scratch import scratch_folder
 from gaugeflow.sources.tables import table_path
 
 _N_FOLDS = 5
+_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -50,3 +60,72 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from the nearest language of the corpus, and whether it is kept."""
+    docs = read_corpus_table(spark, data_dir)
+    return judge_quality(docs, fit_references(docs))
+
+
+def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from preferences among four fifths of the labelled ones."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(0))
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    measured = quality_ranker.measure_texts(read_corpus_table(spark, data_dir))
+    ranked = quality_ranker.fit_ranker(measured, quality_ranker.preferences_from_labels(labels)).rank(measured)
+    scored = quality_ranker.threshold(ranked, quality_ranker.best_drop_share(ranked, labels), pass_mark=0.3)
+    return scored.select("doc_id", _in_fold(0).alias("held_out"), "score", "predicted", "strength")
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """`docs` packed into sequences of 2,048 tokens, each document ended by id 0."""
+    return pack_documents(docs, Encoding(docs.sparkSession, tokenizer_file(_TOKENIZER), end_id=0), capacity=2048)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, and a checksum of its ids."""
+    return training_pieces(read_corpus_table(spark, data_dir)).drop("ids")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as flat token files, and report each document's place and checksum as read back from them."""
+    folder, encoding = scratch_folder(spark, "tokens"), Encoding(spark, tokenizer_file(_TOKENIZER), end_id=2)
+    write_token_files(read_corpus_table(spark, data_dir), folder, encoding)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, which ones, and how closely the best one matches."""
+    docs = read_corpus_table(spark, data_dir)
+    found = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).groupBy("doc_id")
+    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("distance").alias("distance"))
+    item_ids = F.coalesce("item_ids", F.array())
+    judged = docs.select("doc_id").join(found, "doc_id", "left")
+    return judged.select(
+        "doc_id",
+        F.col("distance").isNotNull().alias("contaminated"),
+        F.size(item_ids).cast("long").alias("n_items"),
+        item_ids.alias("item_ids"),
+        F.col("distance").alias("least_distance"),
+    )
+
+
+def corpus_scanner(docs: DataFrame) -> SecretScanner:
+    """A secret scanner that knows the ordinary words of `docs`."""
+    return SecretScanner(train_randomness_model(labelled_samples(docs)))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those found by pattern, and the spans of all."""
+    docs = read_corpus_table(spark, data_dir)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    by_pattern = F.filter("secrets", lambda secret: secret["kind"] != MODEL_KIND)
+    digest, spans = F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    return corpus_scanner(docs).scan(docs).select("doc_id", *map(count, ("assign", "access", "hex")), digest, spans)

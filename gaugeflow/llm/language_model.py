@@ -114,10 +114,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the text's log10 probability, and `unigram_score` the same under word counts with one half added. Known
     tokens are those seen in training. A null or blank text has one token, the end mark. No text is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: list[bytes]) -> Columns:
-        model = shared.value
         n_tokens, probabilities, word_counts = model.token_probabilities(texts)
         firsts = offsets_of(n_tokens)[:-1]
         smoothed = (word_counts + 0.5) / (model.n_tokens + 0.5 * (model.vocabulary_size + 1))
