@@ -27,17 +27,16 @@ from gaugeflow.session import side_by_side
 
 _log = logging.getLogger(__name__)
 
-# Every scoring task holds the whole forest, so settings that allow more nodes than this are refused.
+# Every scoring task holds the whole forest, so one that has grown more nodes than this is refused.
 MAX_NODES = 10_000_000
 
+# The deepest trees that Spark ML can grow.
+MAX_DEPTH = 30
+
 # Trees are independent, so they grow in several groves at once. The cluster then works on one grove while the splits of
 # another are being collected.
 _TREES_PER_GROVE = 100
 
-# The memory for the histograms that one pass over the rows fills. With Spark's 256 MB nearly every update misses the
-# processor's cache; more passes that stay within it are several times faster in all.
-_HISTOGRAM_MEGABYTES = 2
-
 # Rows remember their nodes from pass to pass. That lineage is cut, in the shared checkpoint folder, this often.
 _PASSES_PER_CHECKPOINT = 25
 
@@ -48,22 +47,26 @@ _MANY_TASK_ROWS = 250_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`max_depth` bounds the forest at `n_trees * 2 ** (max_depth + 1)` nodes, however many rows it learns from.
+    """A tree grows until its leaves are pure or `max_depth` deep, which may be up to 30.
+
+    `histogram_megabytes` is the memory for the split statistics that one pass over the rows fills. A few megabytes stay
+    in a processor's cache and make each pass fast; more make fewer passes, which pays for deep trees and many executors.
 
     Training costs rows times trees. A training set of more than `share_rows` is therefore dealt at random into shares
     of about that size, each of which grows its part of the trees. Every row still counts, and the cost levels off.
     """
 
     n_trees: int = 600
-    max_depth: int = 6
+    max_depth: int = 8
     share_rows: int = 10_000_000
     seed: int = SEED
+    histogram_megabytes: int = 8
 
     def __post_init__(self) -> None:
-        if not (self.n_trees > 0 and self.max_depth > 0 and self.n_trees * 2 ** (self.max_depth + 1) <= MAX_NODES):
-            raise ValueError(f"n_trees and max_depth must be above 0 and allow at most {MAX_NODES} nodes")
-        if not self.share_rows > 0:
-            raise ValueError("share_rows must be above 0")
+        if min(self.n_trees, self.share_rows, self.histogram_megabytes) < 1:
+            raise ValueError("n_trees, share_rows and histogram_megabytes must be above 0")
+        if not 0 < self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be from 1 to {MAX_DEPTH}")
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -117,21 +120,23 @@ def grow(
     seeds, groves = random.Random(settings.seed), []
     for share, n_trees in zip(shares, _even_parts(settings.n_trees, n_shares), strict=True):
         sizes = _even_parts(n_trees, math.ceil(n_trees / _TREES_PER_GROVE))
-        classifiers = [_classifier(size, settings.max_depth, seeds.getrandbits(31)) for size in sizes]
+        classifiers = [_classifier(size, settings, seeds.getrandbits(31)) for size in sizes]
         training = _as_training_rows(share, n_rows // n_shares, len(paths)).persist()
         try:
             groves += side_by_side(spark, methodcaller("fit", training), classifiers)
         finally:
             training.unpersist()
+        if sum(grove.totalNumNodes for grove in groves) > MAX_NODES:
+            raise ValueError(f"the forest has grown more than {MAX_NODES} nodes; lower max_depth or n_trees")
     return GrownForest(tuple(groves), settings, tuple(paths))
 
 
-def _classifier(n_trees: int, max_depth: int, seed: int) -> RandomForestClassifier:
+def _classifier(n_trees: int, settings: ForestSettings, seed: int) -> RandomForestClassifier:
     return _GroveClassifier(
         numTrees=n_trees,
-        maxDepth=max_depth,
+        maxDepth=settings.max_depth,
         featureSubsetStrategy="sqrt",
-        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+        maxMemoryInMB=settings.histogram_megabytes,
         cacheNodeIds=True,
         checkpointInterval=_PASSES_PER_CHECKPOINT,
         seed=seed,
