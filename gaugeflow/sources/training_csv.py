@@ -1,6 +1,6 @@
 """Labelled machine logs from CSV files: one unquoted cell per feature, in training order, and then the label."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,18 +21,19 @@ _DECIMAL_CELL = rf"{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """`parse_lines` of all files under `folder`, whose blank lines are passed over.
 
-    `line_id` is unique but depends on how the files are split, so store the result before relying on it.
+    `line_id` is a hash of the file's name, the line and which of its repetitions it is, however the files are split.
     """
     records = spark.read.csv(
         folder, CSV_SCHEMA, quote="", lineSep="\n", columnNameOfCorruptRecord="unfit", recursiveFileLookup=True
     )
     cells = ", ".join(f"`{name}`" for name in CSV_COLUMNS)
     lines = records.selectExpr(
-        "monotonically_increasing_id() AS line_id",
         "_metadata.file_path AS file_name",
         f"coalesce(unfit, array_join(array({cells}), ',', '')) AS line_text",
     )
-    return parse_lines(lines)
+    name = F.substring_index("file_name", "/", -1)
+    repetition = F.row_number().over(Window.partitionBy(name, "line_text").orderBy("file_name"))
+    return parse_lines(lines.select(F.xxhash64(name, "line_text", repetition).alias("line_id"), "*"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
