@@ -15,12 +15,14 @@ from gaugeflow.ml import logs
 from gaugeflow.ml.forest import Forest
 from gaugeflow.ml.scoring import TAG_MODES, Scoring
 from gaugeflow.plans import checks, task_list
+from gaugeflow.plans.bus_input import BusIngest
 from gaugeflow.plans.config import Config, ConfigError, ForestSource
 from gaugeflow.plans.launch import launch
 from gaugeflow.plans.nodes import WiringError
 from gaugeflow.plans.standard_nodes import core_nodes
 from gaugeflow.session import build_session
 from gaugeflow.sinks.outputs import Outputs
+from gaugeflow.sources.measurements import Measurements
 from gaugeflow.sources.scan import ScopeError
 from gaugeflow.sources.tables import Source
 from gaugeflow.streaming.run import UNTIL_CAUGHT_UP, Pace
@@ -62,9 +64,10 @@ def _sensor_flow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _bus_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Store bus messages as typed points."""
-    settings = ingest.BusIngest(args.db, args.rp, args.batch_size, args.batch_timeout)
-    settings.run(spark, args.input, args.output, args.state, args.keep_running)
+    """Store bus messages as typed points: all of them, or what the subscribers of an interface table receive."""
+    interfaces = Source(args.interfaces, schemas.BUS_INTERFACES).read(spark) if args.interfaces else None
+    settings = BusIngest(args.db, args.rp, args.batch_size, args.batch_timeout, interfaces, args.stats_interval)
+    settings.run(spark, args.input, args.output, args.state, args.keep_running, args.more_to_come)
 
 
 def _forest(spark: SparkSession, args: Namespace) -> None:
@@ -101,9 +104,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Query the results tables of an output folder by name."""
-    Outputs(spark, args.output).create_views(args.db, args.rp)
-    return spark.sql(args.statement)
+    """Query the stored measurements of an output folder by their exact names."""
+    return Measurements(spark, args.output).sql(args.statement, args.db, args.rp)
 
 
 def _job(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -113,8 +115,8 @@ def _job(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _pace(args: Namespace) -> Pace:
     if args.max_files or args.max_bytes:
-        return Pace(args.interval, args.max_files, args.max_bytes)
-    return replace(UNTIL_CAUGHT_UP, interval=args.interval)
+        return Pace(args.interval, args.max_files, args.max_bytes, args.more_to_come)
+    return replace(UNTIL_CAUGHT_UP, interval=args.interval, more_to_come=args.more_to_come)
 
 
 def _present(result: DataFrame | None, args: Namespace) -> None:
@@ -130,7 +132,9 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("jobs", help="List the jobs.").set_defaults(command=None)
 
-    paced = ArgumentParser(add_help=False)
+    resumed = ArgumentParser(add_help=False)
+    resumed.add_argument("--more-to-come", action="store_true", help="leave the last windows open for the next run")
+    paced = ArgumentParser(add_help=False, parents=[resumed])
     paced.add_argument("--interval", help="keep running and look for new files this often, such as 10s")
     bound = paced.add_mutually_exclusive_group()
     bound.add_argument("--max-files", type=int, help="the most files in one batch")
@@ -155,11 +159,13 @@ def _parser() -> ArgumentParser:
     add(_backfill, "model input output", shown)
     add(_check, "tasks", shown).add_argument("--interfaces")
 
-    bus, defaults = add(_bus_ingest, "input output state"), ingest.BusIngest()
+    bus, defaults = add(_bus_ingest, "input output state", resumed), BusIngest()
     bus.add_argument("--db", default=defaults.db)
     bus.add_argument("--rp", default=defaults.rp)
     bus.add_argument("--batch-size", type=int, default=defaults.batch_size)
     bus.add_argument("--batch-timeout", default=defaults.batch_timeout)
+    bus.add_argument("--interfaces", help="a table of bus interfaces, whose subscribers say what is stored")
+    bus.add_argument("--stats-interval", help="store the counters as statistics points this often, such as 10s")
     bus.add_argument("--keep-running", action="store_true")
 
     forest = add(_forest, "input output state", paced)

@@ -88,17 +88,23 @@ class Location:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self._adopt(draft)
+        self.adopt(draft)
 
     def write_once(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
         """Create a folder of `rows` that appears whole or not at all. If it is there already, it stays as it is."""
-        if self.exists():
-            # Spark only saves a stream's own state for a batch that was computed.
-            rows.write.format("noop").mode("append").save()
-        else:
+        if not self.exists():
             draft = self._draft()
             rows.write.format(file_format).partitionBy(*partition_by).save(draft.path)
-            self._adopt(draft)
+            self.adopt(draft)
+
+    def adopt(self, draft: "Location") -> None:
+        """Publish a finished file or folder under this name, which must be free."""
+        system, path = self._hadoop()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        system.mkdirs(path.getParent())
+        if not system.rename(draft._hadoop()[1], path):
+            raise OSError(f"could not rename {draft.path} to {self.path}")
 
     def delete(self) -> None:
         """Remove the file or folder. This is only for what the same run has made."""
@@ -108,13 +114,6 @@ class Location:
     def _draft(self) -> "Location":
         return Location(self.spark, posixpath.dirname(self.path)) / f"_draft-{uuid.uuid4().hex}"
 
-    def _adopt(self, draft: "Location") -> None:
-        system, path = self._hadoop()
-        if system.exists(path):
-            raise FileExistsError(self.path)
-        if not system.rename(draft._hadoop()[1], path):
-            raise OSError(f"could not rename {draft.path} to {self.path}")
-
     def _hadoop(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

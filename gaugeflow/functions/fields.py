@@ -4,7 +4,7 @@ The wide layout has a typed column per tag and field; it suits one measurement a
 The mixed layout has a map of tags and one map of fields per type, so that it can hold points of any measurement.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,21 @@ from gaugeflow.functions.numbers import is_finite
 # The map that holds each field type in the mixed layout. Where a name occurs in several, the first one counts.
 FIELD_MAPS = {"double": "fields_double", "bigint": "fields_int", "string": "fields_string", "boolean": "fields_bool"}
 
-# The columns of the wide layout that are tags unless a caller names others.
+# The columns of the wide layout that are tags unless their metadata says otherwise; see `marked`.
 TAGS = ("host", "topic", "asset_id")
+_IS_TAG = "is_tag"
 
 _NOT_FIELDS = ("seq", "point_time", "db", "rp", "measurement", "tags", "window_start", "window_end", "model_version")
 
 
+def quoted(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, which may hold dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def is_mixed(points: DataFrame) -> bool:
@@ -63,24 +69,30 @@ def with_fields(points: DataFrame, values: Mapping[str, Column], data_type: str)
     return points.withColumns(maps)
 
 
-def tag_names(points: DataFrame, tags: Collection[str] = TAGS) -> list[str]:
+def marked(value: Column, name: str, is_tag: bool) -> Column:
+    """A column of wide points that every later step and sink takes for a tag, or for a field, whatever its name."""
+    return value.alias(name, metadata={_IS_TAG: is_tag})
+
+
+def tag_names(points: DataFrame) -> list[str]:
     """The tag columns of wide points."""
-    return [name for name in points.columns if name in tags]
+    return [each.name for each in points.schema if each.metadata.get(_IS_TAG, each.name in TAGS)]
 
 
-def field_names(points: DataFrame, tags: Collection[str] = TAGS) -> list[str]:
+def field_names(points: DataFrame) -> list[str]:
     """The field columns of wide points."""
-    return [name for name in points.columns if name not in tags and name not in _NOT_FIELDS]
+    others = {*tag_names(points), *_NOT_FIELDS}
+    return [name for name in points.columns if name not in others]
 
 
-def fields_json(points: DataFrame, tags: Collection[str] = TAGS) -> Column:
+def fields_json(points: DataFrame) -> Column:
     """A point's fields as one flat, strict JSON object, without those that are null, NaN or infinite."""
     if is_mixed(points):
         return _field_maps_json()
     doubles = {name for name, data_type in points.dtypes if data_type in ("double", "float")}
     values = [
         F.when(is_finite(column(name)), column(name)).alias(name) if name in doubles else column(name)
-        for name in field_names(points, tags)
+        for name in field_names(points)
     ]
     return F.to_json(F.struct(*values), {"ignoreNullFields": "true"})
 

@@ -9,9 +9,8 @@ from gaugeflow.operators.classifiers import outside_band
 from gaugeflow.plans import shipped
 from gaugeflow.plans.tasks import Task
 from gaugeflow.schemas import SERIES
-from gaugeflow.scratch import fresh_folders
-from gaugeflow.sources.tables import read_table, table_source
-from gaugeflow.streaming.run import AS_ONE_BATCH, StreamRun
+from gaugeflow.sources.tables import read_table
+from gaugeflow.streaming.run import run_replayed
 
 _TEMPERATURES = ("seq", "point_time", *SERIES, "temperature")
 
@@ -70,6 +69,5 @@ def _temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_temperatures(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
-    with StreamRun(spark, *fresh_folders(spark), AS_ONE_BATCH) as run:
-        task.start(run, run.read(table_source(data_dir, "point_data")).select(*_TEMPERATURES))
+    run = run_replayed(_temperatures(spark, data_dir), lambda run, points: task.start(run, run.read(points)))
     return task.sink.table(run.outputs).read().drop("measurement")

@@ -1,63 +1,27 @@
 """Getting messages and points into stored tables, and counting what happens on the way."""
 
-from dataclasses import dataclass, replace
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.fields import FIELD_MAPS
+from gaugeflow.functions.times import floor_time, micros, shift_time
 from gaugeflow.operators import inventory
 from gaugeflow.operators.layouts import to_field_rows
 from gaugeflow.plans import shipped
+from gaugeflow.plans.bus_input import BUS_STREAM, STATS_FIELDS, STATS_INTERVAL, BusIngest, read_stats, start_ingest_stats
 from gaugeflow.plans.launch import run_tasks
 from gaugeflow.plans.tasks import Task, ToTable
-from gaugeflow.schemas import BUS_MESSAGES, SENSOR_MESSAGES, STATS_DB
+from gaugeflow.schemas import SENSOR_MESSAGES
 from gaugeflow.scratch import fresh_folders
 from gaugeflow.sinks.outputs import Outputs
 from gaugeflow.sinks.store import PointStore
 from gaugeflow.sources import bus
 from gaugeflow.sources.collector import Collector
-from gaugeflow.sources.inputs import BusInput, CollectorInput
+from gaugeflow.sources.inputs import CollectorInput
 from gaugeflow.sources.subscriptions import deliver_to_subscribers
 from gaugeflow.sources.tables import Source, read_table, table_path, table_source
-from gaugeflow.streaming import carried
 from gaugeflow.streaming.micro_batch import Pass
-from gaugeflow.streaming.run import AS_ONE_BATCH, UNTIL_CAUGHT_UP, Pace, StreamRun
-
-BUS_STREAM = "bus_input"
-
-# Where the bus input's running counters go, and how often.
-INGEST_STATS = ToTable("ingest", STATS_DB)
-STATS_INTERVAL = "10s"
-
-
-@dataclass(frozen=True)
-class BusIngest:
-    """Settings of the bus input. Blank `db` and `rp` mean the defaults.
-
-    Points are written in files of at most `batch_size`; raise it to millions on a busy bus. An input that keeps
-    running writes what has arrived every `batch_timeout`.
-    """
-
-    db: str = ""
-    rp: str = ""
-    batch_size: int = 5_000
-    batch_timeout: str = "10s"
-
-    def start(self, run: StreamRun, messages: Source) -> None:
-        """Start the stream `BUS_STREAM`, whose counters `run.counters` shows."""
-        source = BusInput(messages, self.db, self.rp)
-        points = PointStore.arrange(source.points(run.read(messages), source.everything))
-        run.append(BUS_STREAM, points, run.outputs.store.table, maxRecordsPerFile=self.batch_size)
-
-    def run(
-        self, spark: SparkSession, input_path: str, output: str, state: str, keep_running: bool = False
-    ) -> StreamRun:
-        """Store every valid message as a point of the measurement that its topic names."""
-        pace = replace(UNTIL_CAUGHT_UP, interval=self.batch_timeout if keep_running else None)
-        with StreamRun(spark, output, state, pace) as run:
-            self.start(run, Source(input_path, BUS_MESSAGES))
-        return run
+from gaugeflow.streaming.run import UNTIL_CAUGHT_UP, Pace, StreamRun, run_replayed
 
 
 def collecting_task(collector: Collector) -> Task:
@@ -84,13 +48,6 @@ def start_quarantine(run: StreamRun, messages: Source) -> None:
     run.append_each("bus_messages", bus.with_reasons(run.read(messages)), sort, run.outputs.table("valid_messages"))
 
 
-def start_ingest_stats(run: StreamRun, messages: Source, interval: str = STATS_INTERVAL) -> None:
-    """Append the bus input's running counters to `INGEST_STATS`, which other tasks can follow as a stream."""
-    count = partial(carried.running_counters, interval=interval)
-    judged = bus.with_reasons(run.read(messages)).select("received_at", "reason")
-    run.append_each("ingest_stats", judged, count, INGEST_STATS.table(run.outputs))
-
-
 def start_point_store(run: StreamRun, points: Source) -> None:
     """Append mixed points to the point store, filling in the default names."""
     run.append("point_writes", PointStore.arrange(run.read(points)), run.outputs.store.table)
@@ -116,27 +73,31 @@ def bus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the bus input and report its six counters. `points_tx` is counted in the store itself."""
-    run = BusIngest().run(spark, table_path(data_dir, "bus_messages"), *fresh_folders(spark))
-    counted = run.counters(BUS_STREAM)
-    received, batches = (
-        [F.lit(counted[name]).cast("bigint").alias(name) for name in names]
-        for names in (bus.COUNTERS, ("batches_tx", "batches_tx_fail"))
-    )
-    return run.outputs.store.read().agg(*received, F.count("*").alias("points_tx"), *batches)
+    """Run the bus input and report its six counters. Written points are counted in the store itself."""
+    counted = BusIngest().run(spark, table_path(data_dir, "bus_messages"), *fresh_folders(spark)).counters(BUS_STREAM)
+    return spark.range(1).select(*(F.lit(counted[name]).cast("bigint").alias(name) for name in STATS_FIELDS))
 
 
 def ingest_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics table: the bus input's running counters at the end of every ten seconds."""
-    with StreamRun(spark, *fresh_folders(spark), AS_ONE_BATCH) as run:
-        start_ingest_stats(run, table_source(data_dir, "bus_messages"))
-    return latest_ingest_stats(run.outputs)
+    run = run_replayed(read_table(spark, data_dir, "bus_messages"), start_ingest_stats, order="received_at")
+    return read_stats(run.outputs).select("stats_time", *bus.COUNTERS)
+
+
+def bus_input_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole bus input: store what the subscribers receive, and all six counters as statistics points."""
+    service = BusIngest(interfaces=read_table(spark, data_dir, "bus_interfaces"), stats_interval=STATS_INTERVAL)
+    run = run_replayed(read_table(spark, data_dir, "bus_messages"), service.start, order="received_at")
+    return stats_with_stored_points(run.outputs)
 
 
-def latest_ingest_stats(outputs: Outputs) -> DataFrame:
-    """One row per interval. Where several batches wrote one interval's totals, the highest are the latest."""
-    written = INGEST_STATS.table(outputs).read().groupBy(F.col("point_time").alias("stats_time"))
-    return written.agg(*(F.max(name).alias(name) for name in bus.COUNTERS))
+def stats_with_stored_points(outputs: Outputs) -> DataFrame:
+    """Each stored statistics point, with the numbers of points and fields that the store holds for its interval."""
+    interval_end = shift_time(floor_time("point_time", STATS_INTERVAL), micros(STATS_INTERVAL)).alias("stats_time")
+    n_fields = F.sum(sum(F.size(name) for name in FIELD_MAPS.values())).alias("n_fields")
+    stored = outputs.store.read().groupBy(interval_end).agg(F.count("*").alias("n_stored"), n_fields)
+    joined = read_stats(outputs).join(stored, "stats_time", "left").fillna({"n_stored": 0, "n_fields": 0})
+    return joined.select(*stored.columns, *STATS_FIELDS)
 
 
 def invalid_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

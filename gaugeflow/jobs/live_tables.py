@@ -10,14 +10,18 @@ from gaugeflow.operators import upserts
 from gaugeflow.operators.windows import last_points
 from gaugeflow.schemas import SENSOR_FIELDS, SERIES
 from gaugeflow.scratch import fresh_folders
-from gaugeflow.sinks.merge_table import by_time
+from gaugeflow.sinks.merge_table import by_time_and_series
 from gaugeflow.sources.tables import Source, table_source
 from gaugeflow.streaming.run import StreamRun
 
 
-def start_point_upsert(run: StreamRun, points: Source, span: str = "1h") -> None:
-    """Merge sensor points into the table `points`. A batch rewrites only the stretches of `span` that it touches."""
-    table = run.outputs.merged("points", by_time("point_time", span))
+def start_point_upsert(run: StreamRun, points: Source, span: str = "20m", n_buckets: int = 4) -> None:
+    """Merge sensor points into the table `points`, which has `n_buckets` partitions of series per stretch of `span`.
+
+    A batch rewrites only the partitions that it has points in. Choose both so that one is quick to rewrite, and keep
+    them the same at every restart.
+    """
+    table = run.outputs.merged("points", by_time_and_series("point_time", span, SERIES, n_buckets))
     run.merge("point_upsert", upserts.as_writes(run.read(points)), upserts.merge_writes, table)
 
 

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import micros, shift_time
-from gaugeflow.jobs.ingest import INGEST_STATS
 from gaugeflow.operators import liveness, reports
 from gaugeflow.operators.liveness import DEADMAN_INTERVAL, DEADMAN_THRESHOLD
 from gaugeflow.plans import shipped
+from gaugeflow.plans.bus_input import INGEST_STATS
 from gaugeflow.schemas import SERIES
-from gaugeflow.scratch import fresh_folders
-from gaugeflow.sources.tables import Source, read_table, table_source
+from gaugeflow.sources.tables import Source, read_table
 from gaugeflow.streaming.carried import Deadman
-from gaugeflow.streaming.run import AS_ONE_BATCH, StreamRun
+from gaugeflow.streaming.micro_batch import Pass
+from gaugeflow.streaming.run import StreamRun, run_replayed
 
 GATEWAYS = Deadman(by=("host",))
 _WATCH = "gateway_liveness"
@@ -37,24 +37,18 @@ def start_gateway_watch(run: StreamRun, messages: Source, watch: Deadman = GATEW
         ticks = run.spark.readStream.format("rate").load(numPartitions=1)
         hostless = ticks.select(shift_time("timestamp", -micros(grace)).alias("point_time"))
         heard = heard.unionByName(hostless, allowMissingColumns=True)
-    run.append_each(_WATCH, heard, lambda rows, batch: _of_gateways(watch(rows, batch)), run.outputs.table(_WATCH))
 
+    def alerts(rows: DataFrame, batch: Pass) -> DataFrame:
+        changes = watch(rows.where("host IS NOT NULL"), batch, ticks=rows.where("host IS NULL")).where("host IS NOT NULL")
+        return changes.selectExpr("host", "point_time AS interval_start", "liveness", "collected")
 
-def gateway_alerts(run: StreamRun, watch: Deadman = GATEWAYS) -> DataFrame:
-    """The stored alerts, and those that the interval which is still open would raise if nothing more arrived."""
-    stored, state = run.outputs.table(_WATCH).read(), run.saved_states(_WATCH).latest()
-    return stored if state is None else stored.unionByName(_of_gateways(watch.pending(state)))
-
-
-def _of_gateways(changes: DataFrame) -> DataFrame:
-    return changes.where("host IS NOT NULL").selectExpr("host", "point_time AS interval_start", "liveness", "collected")
+    run.append_each(_WATCH, heard, alerts, run.outputs.table(_WATCH))
 
 
 def deadman_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the gateways in the live stream, and alert only when one falls silent or comes back."""
-    with StreamRun(spark, *fresh_folders(spark), AS_ONE_BATCH) as run:
-        start_gateway_watch(run, table_source(data_dir, "sensor_messages"))
-    return gateway_alerts(run)
+    messages = read_table(spark, data_dir, "sensor_messages").select("host", "received_at")
+    return run_replayed(messages, start_gateway_watch, order="received_at").outputs.table(_WATCH).read()
 
 
 def series_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,25 @@
 """Reading mixed points, and finding out what they hold."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.fields import quoted
+from gaugeflow.jobs.ingest import start_point_store
 from gaugeflow.operators import classifiers, inventory
 from gaugeflow.operators.layouts import to_field_rows, to_wide
-from gaugeflow.plans.shipped import BUS_POINTS, SENSOR_POINTS
+from gaugeflow.plans.config import Config
+from gaugeflow.plans.launch import start_tasks
+from gaugeflow.plans.shipped import BUS_POINTS, HUMID, SENSOR_POINTS, WARM
 from gaugeflow.schemas import DEFAULT_DB, DEFAULT_RP, SENSOR_FIELDS, SERIES
-from gaugeflow.sources.scan import with_default_names
+from gaugeflow.scratch import fresh_folders
+from gaugeflow.sources.inputs import MixedInput
+from gaugeflow.sources.measurements import CELLS, Measurements, to_cells
+from gaugeflow.sources.scan import Selection, with_default_names
 from gaugeflow.sources.subscriptions import deliver_to_engines
-from gaugeflow.sources.tables import read_table
+from gaugeflow.sources.tables import read_table, table_source
+from gaugeflow.streaming.run import StreamRun
 
 
 def measurement_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +59,22 @@ def approx_series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.tag_set_cardinality(with_default_names(_mixed_points(spark, data_dir)))
 
 
+def stored_measurement_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store mixed points and two classifiers' results, then query each measurement by name: one row per filled cell."""
+    (output, state), points = fresh_folders(spark), table_source(data_dir, "point_writes")
+    with StreamRun(spark, output, state) as run:
+        start_point_store(run, points)
+        start_tasks(run, Config([WARM, HUMID], [MixedInput(points)]))
+    stored = Measurements(spark, output)
+    stored.discover(stored.names)
+
+    def cells(name: Selection) -> DataFrame:
+        table = stored.sql(f"SELECT * FROM {quoted(name.measurement)}", name.db, name.rp)
+        return to_cells(table).select(*(F.lit(value).alias(part) for part, value in vars(name).items()), "*")
+
+    nothing = spark.createDataFrame([], f"db string, rp string, measurement string, {CELLS}").limit(0)
+    return reduce(DataFrame.union, [*map(cells, stored.names), nothing])
+
+
 def _mixed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "point_writes")

@@ -1,5 +1,6 @@
 """Reading machine logs and classifying them with the forest, live and over the stored history."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import reduce
@@ -11,7 +12,7 @@ from gaugeflow.jobs.publish import published
 from gaugeflow.jobs.training import train_from_table
 from gaugeflow.ml import evaluation, examples, logs
 from gaugeflow.ml.forest import Forest
-from gaugeflow.ml.scoring import Scoring
+from gaugeflow.ml.scoring import Scoring, with_last_tags
 from gaugeflow.operators import alerts, inventory, profiling
 from gaugeflow.operators.frames import drop_copies
 from gaugeflow.operators.series import SeriesOrder
@@ -19,15 +20,19 @@ from gaugeflow.plans import shipped
 from gaugeflow.plans.config import Config, ForestSource
 from gaugeflow.plans.launch import launch, start_tasks
 from gaugeflow.plans.nodes import call
+from gaugeflow.plans.tasks import Task
 from gaugeflow.schemas import FEATURE_PATHS, MACHINE_LOGS, SERIES
 from gaugeflow.scratch import fresh_folders, materialize, scratch_folder
+from gaugeflow.sinks.merge_table import MergeTable, by_time
 from gaugeflow.sinks.outputs import Outputs
 from gaugeflow.sources.inputs import BusInput, MeasurementInput
 from gaugeflow.sources.replay import Replay
 from gaugeflow.sources.tables import Source, read_table, table_path, table_source
+from gaugeflow.streaming.micro_batch import MicroBatch
 from gaugeflow.streaming.run import UNTIL_CAUGHT_UP, Pace, StreamRun
 
 PLAIN_SCORING = Scoring()
+_PREDICTION_COLUMNS = ("seq", "point_time", "window_start", *SERIES, "asset_id", "prediction")
 
 
 def run_forest_task(
@@ -39,10 +44,44 @@ def run_forest_task(
     scoring: Scoring = PLAIN_SCORING,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> Outputs:
-    """Train or load the forest, then append a prediction for each streamed machine log to `rfc_results`."""
-    task = replace(shipped.FOREST, calls=[call("window", period="1s"), call("rfc", **asdict(scoring))])
+    """Train or load the forest, then store a prediction for each streamed machine log in `rfc_results`.
+
+    With their own tags, predictions are appended. With the last tags they are kept in `retagged_predictions`.
+    """
     machine_logs = MeasurementInput(Source(input_path, MACHINE_LOGS), "ts_data")
-    return launch(spark, Config([task], [machine_logs], forest), output, state, pace)
+    with StreamRun(spark, output, state, pace) as run:
+        if scoring.tags == "last":
+            _start_retagging(run, machine_logs, forest, scoring)
+        else:
+            start_tasks(run, Config([_forest_task(scoring)], [machine_logs], forest))
+    return run.outputs
+
+
+def retagged_predictions(outputs: Outputs) -> MergeTable:
+    """The part of `rfc_results` in which a log, however late, can still change the tags of its window."""
+    return outputs.merged("retagged_predictions", by_time("window_start", "20m"), shipped.PREDICTIONS.measurement)
+
+
+def _forest_task(scoring: Scoring) -> Task:
+    return replace(shipped.FOREST, calls=[call("window", period="1s"), call("rfc", **asdict(scoring))])
+
+
+def _start_retagging(run: StreamRun, machine_logs: MeasurementInput, forest: ForestSource, scoring: Scoring) -> None:
+    """Score each log as it arrives, so that none waits or is too late, and retag the stored windows that it joins."""
+    task, table = _forest_task(replace(scoring, tags="own")), retagged_predictions(run.outputs)
+    chain = task.chain(Config([task], [machine_logs], forest).nodes(run.outputs))
+
+    def retagged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return with_last_tags(stored.unionByName(new), ["window_start"])
+
+    def handle(points: DataFrame, batch: MicroBatch) -> None:
+        predictions = batch.reuse(chain.apply(points, batch))
+        if table.last_key() != batch.key:
+            table.merge(predictions, retagged, batch.key)
+
+    stream = machine_logs.points(run.read(machine_logs.source), task.reads)
+    table.create(chain.apply(stream).schema)
+    run.each_batch(task.name, stream, handle)
 
 
 def start_bus_forest(run: StreamRun, messages: Source, forest: ForestSource) -> None:
@@ -71,8 +110,14 @@ def store_prediction_changes(machine_logs: DataFrame, forest: Forest, outputs: O
 
 def forest_scoring_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest at start, classify the streamed machine logs in one-second windows and store the predictions."""
-    predictions = _stream_predictions(spark, data_dir, PLAIN_SCORING)
-    return predictions.select("seq", "point_time", "window_start", *SERIES, "asset_id", "prediction")
+    return _stream_predictions(spark, data_dir, PLAIN_SCORING).select(*_PREDICTION_COLUMNS)
+
+
+def forest_last_tags_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest task with batch tags: each prediction has those of the last scorable log in its second."""
+    machine_logs, forest = table_path(data_dir, "ts_data"), _trained_at_start(data_dir)
+    outputs = run_forest_task(spark, machine_logs, *fresh_folders(spark), forest, Scoring(tags="last"))
+    return retagged_predictions(outputs).read().select(*_PREDICTION_COLUMNS)
 
 
 def forest_profiling_task(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +132,7 @@ def forest_retrain_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     grown = replace(first, training_lines=table_path(data_dir, "training_lines"))
     output, state = fresh_folders(spark)
     halves = Replay.in_parts(read_table(spark, data_dir, "ts_data"), 2).deliveries()
-    for inbox, forest in zip(halves, (first, grown), strict=False):
+    for inbox, forest in zip(halves, itertools.chain([first], itertools.repeat(grown)), strict=False):
         run_forest_task(spark, inbox.path, output, state, forest)
     predictions = shipped.PREDICTIONS.table(Outputs(spark, output)).read()
     return predictions.select("seq", "asset_id", "model_version", "prediction")

@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.jobs.classify import run_on_sensor_points
-from gaugeflow.operators import summaries
-from gaugeflow.operators.summaries import Summary
-from gaugeflow.operators.windows import BOUNDS, TimeWindow
+from gaugeflow.operators.windows import BOUNDS
 from gaugeflow.plans.nodes import call
 from gaugeflow.plans.shipped import SENSOR_POINTS
 from gaugeflow.plans.standard_nodes import STANDARD_NODES
 from gaugeflow.plans.tasks import Task, ToTable
 from gaugeflow.schemas import SERIES
 from gaugeflow.sources.tables import read_table
-from gaugeflow.streaming.run import AS_ONE_BATCH
+from gaugeflow.streaming.run import run_replayed
 
 _SENSOR_MINUTES = call("window", period="1m", by=SERIES)
+LEVEL_SHIFTS = Task(
+    "level_shifts",
+    SENSOR_POINTS,
+    [_SENSOR_MINUTES, call("batch_medians"), call("level_shifts", jump=1.0)],
+    ToTable("level_shifts"),
+)
 
 
 def point_udf_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +27,12 @@ def point_udf_dew_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.apply(read_table(spark, data_dir, "point_data"))
 
 
-def window_udf_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A function of a whole batch: the readings that lie far from the median of their sensor's minute."""
-    chain = STANDARD_NODES.chain(_SENSOR_MINUTES, call("batch_outliers", spreads=5, min_points=10))
+def window_udf_outliers(spark: SparkSession, data_dir: str, node: str = "batch_outliers") -> DataFrame:
+    """A function of a whole batch: the readings that lie far from the median of their sensor's minute.
+
+    For sensors whose minute no task can hold, call the `node` `large_batch_outliers`, the same rule for DataFrames.
+    """
+    chain = STANDARD_NODES.chain(_SENSOR_MINUTES, call(node, spreads=5, min_points=10))
     readings = read_table(spark, data_dir, "point_data").where(is_finite("temperature")).drop("humidity", "ts")
     return chain.apply(readings).drop(*BOUNDS)
 
@@ -35,17 +41,19 @@ def custom_udf_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """A detector with options and saved state, as a stream task: the readings that are unlike their sensor's past."""
     detect = call("running_outliers", deviations=4.0, warm_up=30)
     task = Task("running_outliers", SENSOR_POINTS, [detect], ToTable("anomalies"))
-    return task.sink.table(run_on_sensor_points(spark, data_dir, task, pace=AS_ONE_BATCH)).read()
+    return _replay_through(task, read_table(spark, data_dir, "point_data"), "seq")
 
 
 def minute_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A detector of whole batches with state: the minutes whose median is over a degree from the sensor's last one.
+    """A detector of batches with saved state: the minutes whose median is over a degree from the sensor's last one.
 
-    It is given each second's mean, so that a batch has at most sixty points however fast the sensor is.
+    The medians are exact, and are taken across the cluster before the detector sees them, however fast the sensor is.
     """
-    measures = {"seq": summaries.first_seq(), "temperature": summaries.mean("temperature")}
-    points = read_table(spark, data_dir, "point_data").drop("humidity", "ts")
-    seconds = Summary(TimeWindow.tumbling("1s"), SERIES, measures).of(points)
-    chain = STANDARD_NODES.chain(_SENSOR_MINUTES, call("level_shifts", jump=1.0))
-    shifts = chain.apply(seconds.withColumnRenamed("window_start", "point_time").drop("window_end"))
+    readings = read_table(spark, data_dir, "point_data").drop("humidity", "ts")
+    shifts = _replay_through(LEVEL_SHIFTS, readings, "point_time")
     return shifts.select(*SERIES, "window_start", "batch_median", "previous_median")
+
+
+def _replay_through(task: Task, points: DataFrame, order: str) -> DataFrame:
+    run = run_replayed(points, lambda run, inbox: task.start(run, run.read(inbox)), order)
+    return task.sink.table(run.outputs).read()

@@ -22,7 +22,7 @@ from gaugeflow.sinks.outputs import Outputs
 from gaugeflow.sources.replay import Replay
 from gaugeflow.sources.tables import Source, read_table, table_source
 from gaugeflow.streaming.rollups import Rollup, start_summary
-from gaugeflow.streaming.run import AS_ONE_BATCH, StreamRun
+from gaugeflow.streaming.run import StreamRun, run_replayed
 
 EACH_SECOND = TimeWindow.tumbling("1s")
 EACH_MINUTE = TimeWindow.tumbling("1m")
@@ -112,12 +112,14 @@ def window_stream_resume(spark: SparkSession, data_dir: str, n_starts: int = 2)
 def watermarked_minute_alerts(spark: SparkSession, data_dir: str, lateness: str = "2h") -> DataFrame:
     """Band alerts per gateway and minute from a streaming aggregate, whose state covers only the last `lateness`.
 
-    This is the form for a task with short batches. The input is taken here as one batch, so no point is too late.
+    This is the form for a task with short batches. The stored points are replayed in time order, so none is too late.
     """
-    with StreamRun(spark, *fresh_folders(spark), AS_ONE_BATCH) as run:
-        points = run.read(table_source(data_dir, "point_data")).select("seq", "point_time", "host", "temperature")
-        start_summary(run, "alerts_per_minute", points, _alerts_per_minute(), lateness)
-    return run.outputs.merged("alerts_per_minute").read().drop("window_end")
+
+    def start(run: StreamRun, inbox: Source) -> None:
+        start_summary(run, "alerts_per_minute", run.read(inbox), _alerts_per_minute(), lateness)
+
+    points = read_table(spark, data_dir, "point_data").select("seq", "point_time", "host", "temperature")
+    return run_replayed(points, start, order="point_time").outputs.merged("alerts_per_minute").read().drop("window_end")
 
 
 def _alerts_per_minute() -> Summary:

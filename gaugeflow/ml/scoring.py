@@ -1,5 +1,6 @@
 """The forest as a step of a task: batches of machine logs in, one prediction per log out."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ class Scoring:
     """How logs are scored.
 
     `log_field` is the string field that holds the log. With `tags="last"` a prediction carries the tags of its
-    batch's last point instead of its own. `profiling` adds the sender's clock `ts` and the two processing stamps.
+    batch's last scorable point. `profiling` adds the sender's clock `ts` and the two processing stamps.
     `on_bad` says whether an unscorable log fails the task, is dropped, or goes to the task's quarantine.
     """
 
@@ -43,10 +44,6 @@ class Scoring:
     def score(self, batches: Batches, batch: Pass, forest: Forest) -> DataFrame:
         """Each log's point with its own time, its fields replaced by `prediction`, and the tag `asset_id` added."""
         points = batches.points
-        if self.tags == "last" and (tags := ["tags"] if is_mixed(points) else tag_names(points)):
-            last = last_points(points.drop(*field_names(points)), batches.keys)
-            points = retag(points, last, batches.keys, tags)
-
         inputs = {"payload": field(points, self.log_field, "string")}
         if self.profiling:
             inputs["ts"] = F.coalesce(field(points, "ts"), F.lit(0.0))
@@ -61,4 +58,18 @@ class Scoring:
         if self.on_bad == "quarantine":
             batch.set_aside(logs.unscorable(batch.reuse(judged)).drop("prediction"))
         predictions = logs.scorable(judged).withColumn("model_version", F.lit(forest.version))
+        if self.tags == "last":
+            predictions = with_last_tags(batch.reuse(predictions), batches.keys)
         return to_mixed(predictions) if is_mixed(points) else predictions
+
+
+def with_last_tags(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give all predictions the tags of the last one with the same `keys`, except for their own `asset_id`.
+
+    The last one keeps its own, so this can be applied again to its result together with later predictions.
+    """
+    tags = ["tags"] if "tags" in predictions.columns else tag_names(predictions.drop("asset_id", *keys))
+    if not tags:
+        return predictions
+    last = last_points(predictions.select(*keys, "point_time", "seq", *tags), keys)
+    return retag(predictions, last, keys, tags).drop("retagged").to(predictions.schema.toNullable())

@@ -4,19 +4,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.limits import ROUNDING_MARGIN, above, below
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.operators.frames import drop_copies, join_groups, split_off_large_groups
+from gaugeflow.operators.frames import drop_copies, join_groups
 from gaugeflow.schemas import SERIES
 from gaugeflow.scratch import materialize
 
-_BANDS = "host string, topic string, n_readings bigint, n_kept bigint, n_rounds int, mean double, deviation double"
-
 
 def sweep_limits(points: DataFrame, lows: Sequence[float], highs: Sequence[float]) -> DataFrame:
     """For each pair of a low and a high limit: the alerts it would raise, from how many sensors, and their share.
@@ -64,32 +60,15 @@ class Clipping:
     def bands(self, points: DataFrame, field: str = "temperature", min_readings: int = 30) -> DataFrame:
         """Each sensor's own band around its kept readings, with `n_rounds`, the number of passes that discarded any.
 
-        An ordinary series makes all its passes in one task, after one shuffle. A series that is too long for that
-        stays spread over the cluster, and each of its passes is an aggregation.
+        Each pass is an aggregation, so a series of any length stays spread over the cluster.
         """
         readings = points.where(is_finite(field)).select(*SERIES, "seq", F.col(field).alias("x"))
-        ordinary, long = split_off_large_groups(readings, SERIES)
-        bands = ordinary.groupBy(*SERIES).applyInArrow(lambda series: self._clip_in_task(series), _BANDS)
-        if long is not None:
-            bands = bands.unionByName(self._clip_by_aggregation(materialize(drop_copies(long).drop("seq"))))
+        bands = self._clip(materialize(drop_copies(readings).drop("seq")))
         mean, reach = F.col("mean"), F.col("deviation") * self.deviations
         limits = {"low_limit": mean - reach, "high_limit": mean + reach}
         return bands.where(F.col("n_readings") >= min_readings).withColumns(limits).drop("mean", "deviation")
 
-    def _clip_in_task(self, series: pa.Table) -> pa.Table:
-        _, distinct = np.unique(series["seq"].to_numpy(), return_index=True)
-        kept = series["x"].to_numpy()[distinct]
-        n_passes = 0
-        while n_passes < self.max_passes:
-            outlying = np.abs(kept - kept.mean()) > self.deviations * kept.std() + ROUNDING_MARGIN
-            if not outlying.any():
-                break
-            kept, n_passes = kept[~outlying], n_passes + 1
-        counts = {"n_readings": [len(distinct)], "n_kept": [len(kept)], "n_rounds": pa.array([n_passes], pa.int32())}
-        moments = {"mean": [kept.mean()], "deviation": [kept.std()]}
-        return pa.table({key: series[key][:1] for key in SERIES} | counts | moments)
-
-    def _clip_by_aggregation(self, readings: DataFrame) -> DataFrame:
+    def _clip(self, readings: DataFrame) -> DataFrame:
         """The kept readings are always those within one range, so only that range moves from pass to pass."""
         kept = F.when(F.col("x").between(F.col("keep_from"), F.col("keep_to")), F.col("x"))
         reach = F.col("deviation") * self.deviations + ROUNDING_MARGIN

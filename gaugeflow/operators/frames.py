@@ -7,15 +7,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType
 
-from gaugeflow.scratch import materialize
-
 # Task lists, rules and interface lists of up to this many rows are sent whole to every executor.
 MAX_SETTINGS_ROWS = 10_000
 
-# A group with more rows than this session setting is not handed to Python in one piece where there is another way.
-MAX_GROUP_ROWS_SETTING = "spark.gaugeflow.maxGroupRows"
-_MAX_GROUP_ROWS = 500_000
-
 
 def drop_copies(rows: DataFrame) -> DataFrame:
     """Keep one row of each delivery. Select the columns you need first, and keep `seq` among them.
@@ -50,16 +44,6 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return rows.withColumn("_group", group).join(described, "_group", how).drop("_group")
 
 
-def split_off_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that one task can hold, and those of the other groups, or None if there are none."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_MAX_GROUP_ROWS)))
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).drop("_size")
-    if large.isEmpty():
-        return rows, None
-    large = materialize(large)
-    return join_groups(rows, large, keys, "left_anti"), join_groups(rows, large, keys, "left_semi")
-
-
 def broadcast_if_small(settings: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
     """Mark settings for broadcast after counting them, or the table they summarise. More are joined by shuffle."""
     counted = settings if size_of is None else size_of

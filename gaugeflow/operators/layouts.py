@@ -1,23 +1,14 @@
 """Moving points between the wide layout, the mixed layout and one row per field."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.fields import (
-    FIELD_MAPS,
-    TAGS,
-    column,
-    field,
-    field_names,
-    numeric_field,
-    present,
-    tag_names,
-)
+from gaugeflow.functions.fields import FIELD_MAPS, column, field, field_names, marked, numeric_field, present, tag_names
 
 # The column that holds a value of each type when there is one row per field.
-_VALUE_COLUMNS = {"double": "double_value", "bigint": "int_value", "string": "string_value", "boolean": "bool_value"}
+VALUE_COLUMNS = {"double": "double_value", "bigint": "int_value", "string": "string_value", "boolean": "bool_value"}
 
 # The field type that holds each narrower Spark type.
 _WIDENED = {"float": "double", "int": "bigint", "smallint": "bigint", "tinyint": "bigint"}
@@ -35,15 +26,15 @@ def to_wide(points: DataFrame, tags: Sequence[str], fields: Mapping[str, str]) -
     return points.select(
         "seq",
         "point_time",
-        *(F.col("tags")[name].alias(name) for name in tags),
-        *(value.alias(name) for name, value in values.items()),
+        *(marked(F.col("tags")[name], name, is_tag=True) for name in tags),
+        *(marked(value, name, is_tag=False) for name, value in values.items()),
     )
 
 
-def to_mixed(points: DataFrame, tags: Collection[str] = TAGS) -> DataFrame:
+def to_mixed(points: DataFrame) -> DataFrame:
     """Wide points in the mixed layout. If they carry a `tags` map already, their tag columns are added to it."""
     types = {name: _WIDENED.get(data_type, data_type) for name, data_type in points.dtypes}
-    own_tags, fields = tag_names(points, tags), field_names(points, tags)
+    own_tags, fields = tag_names(points), field_names(points)
     if unfit := [name for name in fields if types[name] not in FIELD_MAPS]:
         raise TypeError(f"a field must be a number, a string or a boolean, unlike {', '.join(unfit)}")
 
@@ -66,7 +57,7 @@ def to_field_rows(points: DataFrame, *kept: Column | str) -> DataFrame:
         def row(entry: Column) -> Column:
             values = [
                 (entry["value"] if other == data_type else F.lit(None).cast(other)).alias(name)
-                for other, name in _VALUE_COLUMNS.items()
+                for other, name in VALUE_COLUMNS.items()
             ]
             return F.struct(entry["key"].alias("field_name"), *values)
 

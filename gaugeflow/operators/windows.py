@@ -62,7 +62,10 @@ class TimeWindow:
 
 @dataclass(frozen=True)
 class Batches:
-    """`points` with the bounds of their windows. There is one batch per window and value of the `by` columns."""
+    """`points` with the bounds of their windows. There is one batch per window and value of the `by` columns.
+
+    In a stream, a step that needs whole batches gets them once the newest point is `lateness` past their end.
+    """
 
     points: DataFrame
     window: TimeWindow
@@ -73,18 +76,6 @@ class Batches:
     def keys(self) -> tuple[str, ...]:
         return ("window_start", *self.by)
 
-    def when_closed(self) -> DataFrame:
-        """Hold a stream's points back, and release each window's together once the stream is `lateness` past its end.
-
-        The points wait in Spark's state store under their own `seq`, so a large window is spread over all tasks.
-        Points that come later still are dropped; `streaming.rollups` keeps results that any late point corrects.
-        """
-        # The watermark follows the newest window's end, which can be a whole period ahead of the newest point.
-        watched = self.points.withWatermark("window_end", spark_interval(self.window.period + self.lateness))
-        point = F.struct(*map(column, self.points.columns))
-        held = watched.groupBy("window_end", "seq").agg(F.first(point).alias("point"), F.count("*").alias("copies"))
-        return held.select(F.inline(F.array_repeat("point", F.col("copies").cast("int"))))
-
 
 def point_order() -> Column:
     """What first and last mean among points: by time, then by arrival."""

@@ -4,12 +4,14 @@ import inspect
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from gaugeflow.operators.windows import Batches
 from gaugeflow.sinks.append_table import AppendTable
+from gaugeflow.streaming.carried import whole_windows
 from gaugeflow.streaming.micro_batch import MicroBatchStep, Pass
 from gaugeflow.streaming.run import StreamRun
 
@@ -119,23 +121,26 @@ class Chain:
 
         The leading steps become part of the streaming plan. From the first that cannot, they run on each micro-batch.
         """
-        deferred = [index for index, step in enumerate(self.steps) if isinstance(step, MicroBatchStep)]
-        if not deferred:
-            run.append(name, self.apply(stream), table)
-            return
-        if any(self.edges[index] == Edge.BATCHES and self.steps[index].whole_windows for index in deferred[1:]):
-            raise WiringError("whole windows cannot follow a model or a step with state; use a second task")
-
-        flow, rest = _apply(self.steps[: deferred[0]], stream, Pass()), self.steps[deferred[0] :]
-        if isinstance(flow, DataFrame):
+        steps = list(self._with_waits())
+        leading = list(takewhile(lambda step: not isinstance(step, MicroBatchStep), steps))
+        flow, rest = _apply(leading, stream, Pass()), steps[len(leading) :]
+        if not rest:
+            run.append(name, flow, table)
+        elif isinstance(flow, DataFrame):
             run.append_each(name, flow, lambda rows, batch: _apply(rest, rows, batch), table)
-            return
-        waits = rest[0].whole_windows
-
-        def apply_to_windows(rows: DataFrame, batch: Pass) -> DataFrame:
-            return _apply(rest, replace(flow, points=batch.reuse(rows) if waits else rows), batch)
-
-        run.append_each(name, flow.when_closed() if waits else flow.points, apply_to_windows, table)
+        else:
+            run.append_each(name, flow.points, lambda rows, batch: _apply(rest, replace(flow, points=rows), batch), table)
+
+    def _with_waits(self) -> Iterator[Step]:
+        """The steps, with a wait for whole windows before the first that needs it after each window."""
+        are_whole = False
+        for step, edge in zip(self.steps, self.edges, strict=False):
+            if edge == Edge.STREAM:
+                are_whole = False
+            elif isinstance(step, MicroBatchStep) and step.whole_windows and not are_whole:
+                are_whole = True
+                yield MicroBatchStep(whole_windows)
+            yield step
 
 
 def _apply(steps: Sequence[Step], flow: Flow, batch: Pass) -> Flow:

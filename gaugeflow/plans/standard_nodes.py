@@ -44,6 +44,9 @@ def standard_nodes(forest: Callable[[], Forest] | None = None) -> Registry:
     nodes.register("deadman", with_options(carried.Deadman, MicroBatchStep))
     nodes.register("dew_point", with_options(examples.DewPoint, hosts.per_point))
     nodes.register("batch_outliers", with_options(examples.BatchOutliers, _batch_outliers), wants=Edge.BATCHES)
+    large_outliers = with_options(examples.BatchOutliers, lambda rule: hosts.over_batches(rule.with_data_frames))
+    nodes.register("large_batch_outliers", large_outliers, wants=Edge.BATCHES)
+    nodes.register("batch_medians", with_options(examples.BatchMedians, hosts.over_batches), Edge.BATCHES, Edge.BATCHES)
     nodes.register("running_outliers", with_options(examples.RunningOutliers, detectors.hosted))
     nodes.register("level_shifts", with_options(examples.LevelShifts, detectors.hosted), wants=Edge.BATCHES)
     return nodes
@@ -110,7 +113,7 @@ def _level_changes(low: float = BAND_LOW, high: float = BAND_HIGH, field: str =
 
 
 def _batch_outliers(outliers: examples.BatchOutliers) -> Step:
-    return hosts.per_batch(outliers, outliers.adds, for_large=outliers.over_large)
+    return hosts.per_batch(outliers, outliers.adds)
 
 
 # What tasks call unless they are given other nodes. It has no forest.

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gaugeflow.files import Location, folder_name
+from gaugeflow.sinks.labels import write_label
+from gaugeflow.sources.scan import Selection
 
 _SCHEMA_FILE = "_schema.json"
 _BATCH = "batch_key"
@@ -19,12 +21,13 @@ class AppendTable:
     """Files under `location`, in one folder per writer, because Spark's file sink cannot share a folder.
 
     Each folder records its schema, so the table can be read, and followed as a stream, before it holds a row.
-    The `partition_by` columns must be strings.
+    The `partition_by` columns must be strings. A table that holds one measurement has a `label`; see `write_label`.
     """
 
     location: Location
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    label: Selection | None = None
 
     def stream_writer(self, writer: str, stream: DataFrame) -> DataStreamWriter:
         """Spark's file sink, pointed at the folder of `writer`."""
@@ -40,8 +43,10 @@ class AppendTable:
         self.declare(writer, rows.schema)
         self._batch_folder(writer, key).write_once(rows, self.file_format, self.partition_by)
 
-    def holds(self, writer: str, key: str) -> bool:
-        return self._batch_folder(writer, key).exists()
+    def appended(self, writer: str, key: str) -> DataFrame:
+        """The stored rows of one `append`."""
+        schema = StructType([field for field in _stored_schema(self.location / folder_name(writer)) if field.name != _BATCH])
+        return self.location.spark.read.load(self._batch_folder(writer, key).path, self.file_format, schema)
 
     def exists(self) -> bool:
         return bool(self._folders())
@@ -69,9 +74,10 @@ class AppendTable:
 
     def _create(self, writer: str, schema: StructType, partition_by: tuple[str, ...]) -> Location:
         folder = self.location / folder_name(writer)
-        in_files = [StructField(field.name, field.dataType) for field in schema if field.name not in partition_by]
+        in_files = [field for field in schema.toNullable() if field.name not in partition_by]
         wanted = StructType(in_files + [StructField(name, StringType()) for name in partition_by])
         if not (folder / _SCHEMA_FILE).exists():
+            write_label(self.location, self.label)
             (folder / _SCHEMA_FILE).write_json(wanted.jsonValue())
         elif (stored := _stored_schema(folder).simpleString()) != wanted.simpleString():
             raise ValueError(

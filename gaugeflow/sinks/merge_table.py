@@ -1,7 +1,7 @@
 """A Parquet table whose rows can be updated, for clusters without a table format that has MERGE."""
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.files import KEPT_VERSIONS, Location, OwnFiles
 from gaugeflow.functions.times import floor_time
+from gaugeflow.sinks.labels import write_label
+from gaugeflow.sources.scan import Selection
 
 _PART = "part"
 
@@ -21,23 +23,36 @@ def by_time(time: Column | str, span: str = "1h") -> Column:
     return F.unix_micros(floor_time(time, span))
 
 
+def by_time_and_series(time: Column | str, span: str, keys: Sequence[str], n_buckets: int) -> Column:
+    """Divide each stretch of `span` further into buckets of series, so that a late point touches less."""
+    return F.concat_ws("_", by_time(time, span), F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
+
+
 class MergeTable:
     """A change rewrites only the partitions that it touches, into a new folder, and then adds a version file.
 
     The newest version file names the folder of every partition. Readers therefore see a change whole or not at all,
     and a change that was cut short leaves nothing but unused files. One writer may use the table at a time.
 
-    `partition` maps a row to an integer and must be equal for rows with equal keys.
+    `partition` maps a row to an integer or a plain name, and must be equal for rows with equal keys.
     """
 
-    def __init__(self, location: Location, partition: Column | None = None, kept_versions: int = KEPT_VERSIONS) -> None:
+    def __init__(
+        self,
+        location: Location,
+        partition: Column | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+        label: Selection | None = None,
+    ) -> None:
         self._location = location
+        self._label = label
         self._partition = F.lit(0) if partition is None else partition
         self._own_files = OwnFiles(kept_versions)
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there is one already."""
         if not (self._location / "versions").names():
+            write_label(self._location, self._label)
             self._version_file(0).write_json({"number": 0, "key": None, "schema": schema.jsonValue(), "folders": {}})
 
     def read(self) -> DataFrame:
@@ -71,7 +86,8 @@ class MergeTable:
     def _write(self, previous: Mapping[str, Any], rows: DataFrame, kept: dict[str, str], key: str | None) -> None:
         number = previous["number"] + 1
         folder = f"data/{number}-{uuid.uuid4().hex}"
-        rows.withColumn(_PART, self._partition).write.partitionBy(_PART).parquet((self._location / folder).path)
+        arranged = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        arranged.write.partitionBy(_PART).parquet((self._location / folder).path)
         written = {partition: f"{folder}/{partition}" for partition in (self._location / folder).names()}
         folders = kept | written
         version = {"number": number, "key": key, "schema": rows.schema.jsonValue(), "folders": folders}

@@ -1,6 +1,6 @@
 """The layout of an output folder: everything that jobs write, found by name."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, SparkSession
 
@@ -8,8 +8,10 @@ from gaugeflow.files import Location, folder_name
 from gaugeflow.schemas import DEFAULT_RP, SENSOR_DB
 from gaugeflow.sinks.append_table import AppendTable
 from gaugeflow.sinks.bus import SAMPLE_PUBLISHER, Publisher
+from gaugeflow.sinks.labels import read_label
 from gaugeflow.sinks.merge_table import MergeTable
 from gaugeflow.sinks.store import PointStore
+from gaugeflow.sources.scan import Selection
 
 
 class Outputs:
@@ -24,15 +26,17 @@ class Outputs:
 
     def table(self, name: str, db: str = SENSOR_DB, rp: str = DEFAULT_RP) -> AppendTable:
         """The results table of one measurement."""
-        return AppendTable(self._tables(db, rp) / folder_name(name))
+        folder = self._root / "tables" / folder_name(db) / folder_name(rp) / folder_name(name)
+        return AppendTable(folder, label=Selection(db, rp, name))
 
-    def merged(self, name: str, partition: Column | None = None) -> MergeTable:
-        """A table whose rows are updated. Only its writer needs to say how it is partitioned."""
-        return MergeTable(self._root / "merged" / folder_name(name), partition)
+    def merged(self, name: str, partition: Column | None = None, measurement: str | None = None) -> MergeTable:
+        """A table whose rows are updated. Only its writer says how it is partitioned, or that it has another name."""
+        label = Selection(SENSOR_DB, DEFAULT_RP, measurement or name)
+        return MergeTable(self._root / "merged" / folder_name(name), partition, label=label)
 
-    def ledger(self, name: str) -> AppendTable:
-        """The record of which points the merged table of this name has taken in."""
-        return AppendTable(self._root / "merged" / folder_name(name) / "ledger")
+    def ledger(self, name: str) -> Location:
+        """The folder that records which points the merged table of this name has taken in."""
+        return self._root / "merged" / folder_name(name) / "ledger"
 
     def outbox(self, publisher: str) -> AppendTable:
         """The messages of a publisher. An unknown name is an error, so that no message vanishes unnoticed."""
@@ -49,13 +53,10 @@ class Outputs:
     def recording(self, name: str) -> AppendTable:
         return AppendTable(self._root / "recordings" / folder_name(name))
 
-    def create_views(self, db: str = SENSOR_DB, rp: str = DEFAULT_RP) -> list[str]:
-        """Let SQL query the results tables, as they are now, by name. Returns the views' names."""
-        folder = self._tables(db, rp)
-        names = folder.names()
-        for name in names:
-            AppendTable(folder / name).read().createOrReplaceTempView(f"`{name}`")
-        return names
-
-    def _tables(self, db: str, rp: str) -> Location:
-        return self._root / "tables" / folder_name(db) / folder_name(rp)
+    def labelled_tables(self) -> Iterator[tuple[Selection, AppendTable | MergeTable]]:
+        """All results tables and then all merged ones, each with the exact name of its measurement."""
+        for kind, top, depth in ((AppendTable, "tables", 3), (MergeTable, "merged", 1)):
+            folders = [self._root / top]
+            for _ in range(depth):
+                folders = [folder / name for folder in folders for name in folder.names()]
+            yield from ((label, kind(folder)) for folder in folders if (label := read_label(folder)))

@@ -1,6 +1,9 @@
 """The point store: mixed points in one folder per database, retention policy and measurement."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.files import Location, folder_name, folder_name_of
@@ -26,7 +29,15 @@ class PointStore:
     def read(self, selection: Selection | None = None) -> DataFrame:
         """All stored points, or the selected ones without opening the files of the others."""
         rows = self.table.read()
-        for name, folder in _FOLDERS.items():
-            if (wanted := getattr(selection, name, None)) is not None:
-                rows = rows.where((F.col(folder) == folder_name(wanted)) & (F.col(name) == wanted))
-        return rows.drop(*_FOLDERS.values())
+        return (rows if selection is None else self.select(rows, selection)).drop(*_FOLDERS.values())
+
+    @staticmethod
+    def select(rows: DataFrame, *selections: Selection) -> DataFrame:
+        """Those rows of `table` that are in any of the selections."""
+
+        def is_in(selection: Selection) -> Column:
+            wanted = {name: value for name, value in vars(selection).items() if value is not None}
+            wanted |= {_FOLDERS[name]: folder_name(value) for name, value in wanted.items()}
+            return reduce(and_, (F.col(name) == value for name, value in wanted.items()))
+
+        return rows.where(reduce(or_, map(is_in, selections)))

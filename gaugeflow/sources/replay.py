@@ -1,43 +1,67 @@
 """Feeding stored points to stream jobs again, part by part, in the order in which they once arrived."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.files import Location
 from gaugeflow.scratch import scratch_folder
 from gaugeflow.sources.tables import Source
 
+# The session setting with the number of rows that one part of a replay should have.
+PART_ROWS_SETTING = "spark.gaugeflow.replayPartRows"
+_PART_ROWS = 1_000_000_000
+_PART = "replay_part"
 
-def arrival_cuts(points: DataFrame, n_parts: int) -> list[int]:
-    """The last `seq` of each part but the final one, for parts of about equal size. Few points give fewer parts."""
+
+def _position(points: DataFrame, order: str) -> Column:
+    return F.unix_micros(order) if (order, "timestamp") in points.dtypes else F.col(order)
+
+
+def arrival_cuts(points: DataFrame, n_parts: int, order: str = "seq") -> list[int]:
+    """The last position of each part but the final one, for parts of about equal size. Few points give fewer parts."""
     if n_parts < 2:
         return []
-    shares = [part / n_parts for part in range(1, n_parts)]
-    cuts, last = points.agg(F.percentile_approx("seq", shares, 100 * n_parts), F.max("seq")).first()
+    shares, position = [part / n_parts for part in range(1, n_parts)], _position(points, order)
+    cuts, last = points.agg(F.percentile_approx(position, shares, 100 * n_parts), F.max(position)).first()
     return sorted({min(cut, last - 1) for cut in cuts or ()})
 
 
 class Replay:
-    """Stored points, divided after each `seq` in `cuts`."""
+    """Stored points, divided after each of the `cuts`: values of the column `order`, in microseconds if it is a time."""
 
-    def __init__(self, points: DataFrame, cuts: list[int]) -> None:
+    def __init__(self, points: DataFrame, cuts: list[int], order: str = "seq") -> None:
         self._points = points
-        self._cuts = cuts
+        self._part = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < _position(points, order)))
+        self.n_parts = len(cuts) + 1
 
     @classmethod
-    def in_parts(cls, points: DataFrame, n_parts: int) -> "Replay":
-        return cls(points, arrival_cuts(points, n_parts))
+    def in_parts(cls, points: DataFrame, least_parts: int, order: str = "seq") -> "Replay":
+        """A replay in `least_parts` parts, or in as many more as keep each to `PART_ROWS_SETTING`."""
+        part_rows = int(points.sparkSession.conf.get(PART_ROWS_SETTING, str(_PART_ROWS)))
+        return cls(points, arrival_cuts(points, max(least_parts, -(-points.count() // part_rows)), order), order)
 
     def parts(self) -> Iterator[DataFrame]:
-        for after, through in pairwise([None, *self._cuts, None]):
-            part = self._points if after is None else self._points.where(F.col("seq") > after)
-            yield part if through is None else part.where(F.col("seq") <= through)
+        for folder in self._staged():
+            yield self._source(folder.path).read(folder.spark)
 
     def deliveries(self) -> Iterator[Source]:
-        """Add one part after the other to a new folder, and yield that folder after each."""
-        inbox = Source(scratch_folder(self._points.sparkSession, "replay"), self._points.schema.toDDL())
-        for part in self.parts():
-            part.write.mode("append").parquet(inbox.path)
-            yield inbox
+        """Let one whole part after the other appear in a new source, and yield that source after each."""
+        inbox = Location(self._points.sparkSession, scratch_folder(self._points.sparkSession, "replay"))
+        for number, folder in enumerate(self._staged()):
+            (inbox / str(number)).adopt(folder)
+            yield self._source((inbox / "*").path)
+
+    def _source(self, path: str) -> Source:
+        return Source(path, self._points.schema.toDDL())
+
+    def _staged(self) -> Iterator[Location]:
+        """The points are read once, in whatever order their files hold them, and dealt into a folder per part."""
+        staging = Location(self._points.sparkSession, scratch_folder(self._points.sparkSession, "parts"))
+        self._points.withColumn(_PART, self._part).write.partitionBy(_PART).parquet(staging.path)
+        for number in range(self.n_parts):
+            folder = staging / f"{_PART}={number}"
+            if not folder.exists():
+                folder.write_once(self._points.limit(0))
+            yield folder

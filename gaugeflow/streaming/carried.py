@@ -6,7 +6,7 @@ Start them with `StreamRun.append_each`, or as steps of a task.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from gaugeflow.operators.alerts import LEVEL_CHANGED, with_levels
 from gaugeflow.operators.frames import join_groups
 from gaugeflow.operators.series import BY_ARRIVAL, Compute, SeriesOrder, Slices
 from gaugeflow.operators.smoothing import AVERAGE_SIZE, with_average
-from gaugeflow.sources import bus
-from gaugeflow.streaming.micro_batch import Pass
+from gaugeflow.operators.windows import Batches
+from gaugeflow.streaming.micro_batch import Pass, Phase, State
 
 # The column of a state with the greatest `seq` that its series has had.
 HANDLED_THROUGH = "_handled_through"
@@ -43,26 +43,67 @@ def moving_average(
 
 def _look_back(points: DataFrame, batch: Pass, reach: int, compute: Compute) -> DataFrame:
     state = batch.state()
-    known = points.withColumn(_FROM_END, F.lit(None).cast("int"))
+    handled = None
     if state.previous is not None:
         handled = state.previous.where(F.col(_FROM_END) == 1).withColumnRenamed("seq", HANDLED_THROUGH)
-        known = state.previous.unionByName(not_yet_handled(known, handled, BY_ARRIVAL.keys))
+    known = not_yet_handled(points, batch, handled, BY_ARRIVAL.keys).withColumn(_FROM_END, F.lit(None).cast("int"))
+    if state.previous is not None:
+        known = state.previous.unionByName(known)
     slices = Slices.of(batch.reuse(known), BY_ARRIVAL)
     state.save(slices.last_rows(max(reach, 1), _FROM_END))
     return slices.look_back(reach, compute).where(F.isnull(_FROM_END)).drop(_FROM_END)
 
 
-def not_yet_handled(points: DataFrame, handled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series must arrive in `seq` order, so a point up to its series' `HANDLED_THROUGH` is a redelivery."""
+def not_yet_handled(points: DataFrame, batch: Pass, handled: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The points beyond their series' `HANDLED_THROUGH`.
+
+    One at exactly that `seq` is a copy. An earlier one may be a copy too, or may have been overtaken; its series has
+    moved on without it either way, so it goes to the quarantine as `out_of_order`.
+    """
+    if handled is None:
+        batch.set_aside(_because("out_of_order", points.limit(0)))
+        return points
     marked = join_groups(points, handled.select(*keys, HANDLED_THROUGH), keys, "left")
+    batch.set_aside(_because("out_of_order", marked.where(f"seq < {HANDLED_THROUGH}").drop(HANDLED_THROUGH)))
     return marked.where(f"{HANDLED_THROUGH} IS NULL OR seq > {HANDLED_THROUGH}").drop(HANDLED_THROUGH)
 
 
+def whole_windows(batches: Batches, batch: Pass) -> Batches:
+    """Carry each window's points until the newest point is `lateness` past its end, or the input ends.
+
+    A point whose window has been released goes to the quarantine as `late`. See `streaming.rollups` for results that
+    any late point corrects.
+    """
+    held, released = batch.state(), batch.note()
+    end, points = F.unix_micros("window_end"), batch.reuse(batches.points)
+    is_late = F.lit(False) if released.previous is None else end <= released.previous
+    batch.set_aside(_because("late", points.where(is_late)))
+    known = _after(held.previous, points.where(~is_late))
+    reached = F.max(end) if batch.ends_input() else F.max(F.unix_micros("point_time")) - micros(batches.lateness)
+    through = released.save(known.agg(F.greatest(reached, F.lit(released.previous))).first()[0])
+    held.save(known.where(end > through))
+    return replace(batches, points=known.where(end <= through))
+
+
+def at_least(rows: DataFrame, batch: Pass, size: int) -> tuple[DataFrame, int]:
+    """Carry rows until there are `size` of them, their wait times out or the input ends. Gives them and their number."""
+    held = batch.state()
+    waiting = _after(held.previous, rows)
+    n_waiting = waiting.count()
+    if n_waiting >= size or batch.phase != Phase.INPUT:
+        held.save(waiting.limit(0))
+        return waiting, n_waiting
+    held.save(waiting.repartition(1))
+    return waiting.limit(0), 0
+
+
 @dataclass(frozen=True)
 class Deadman:
     """`liveness.liveness_changes` for points that arrive in time order. It carries each sender's last two intervals.
 
-    The clock is the latest point of any sender, so a silent one is reported without a further point of its own.
+    The clock is the latest point of any sender, so a silent one is reported without a further point of its own. A point
+    of an interval that has been reported shows that its sender is alive now. It counts in the open interval, and is
+    listed in the quarantine as `counted_late`.
     """
 
     by: Sequence[str] = ()
@@ -74,18 +115,18 @@ class Deadman:
         if not self.threshold >= 0:
             raise ValueError("the threshold must not be negative")
 
-    def __call__(self, points: DataFrame, batch: Pass) -> DataFrame:
-        """The changes in the intervals that this batch closes, as points stamped with the interval's start."""
-        state = batch.state()
-        active = batch.reuse(_add_counts(state.previous, liveness.activity(points, self.by, self.interval), self.by))
-        from_end = F.row_number().over(Window.partitionBy(*self.by).orderBy(F.desc("interval_start")))
-        carried = state.save(active.withColumn(_FROM_END, from_end).where(F.col(_FROM_END) <= 2).drop(_FROM_END))
-        closed = self._changes(active).where(F.col("point_time") < _clock(carried))
-        return closed if state.previous is None else closed.where(F.col("point_time") >= _clock(state.previous))
+    def __call__(self, points: DataFrame, batch: Pass, ticks: DataFrame | None = None) -> DataFrame:
+        """The changes in the intervals that this batch closes, as points stamped with the interval's start.
 
-    def pending(self, carried: DataFrame) -> DataFrame:
-        """The changes in the interval that is still open, as things stand."""
-        return self._changes(carried).where(F.col("point_time") == _clock(carried))
+        `ticks` are the points of one more sender, a clock, and are never late.
+        """
+        state, reported = batch.state(), batch.note()
+        batch.set_aside(_because("counted_late", points.where(F.col("point_time") < _instant(reported.previous))))
+        counts = liveness.activity(_after(ticks, points), self.by, self.interval)
+        active = batch.reuse(_add_counts(state.previous, counts, self.by, reported.previous))
+        from_end = F.row_number().over(Window.partitionBy(*self.by).orderBy(F.desc("interval_start")))
+        state.save(active.withColumn(_FROM_END, from_end).where(F.col(_FROM_END) <= 2).drop(_FROM_END))
+        return self._changes(active).where(_newly_closed("point_time", active, self.interval, batch, reported))
 
     def _changes(self, active: DataFrame) -> DataFrame:
         changes = liveness.liveness_changes(active, self.by, self.interval, self.threshold)
@@ -93,34 +134,48 @@ class Deadman:
         return changes.select(seq, F.col("interval_start").alias("point_time"), *self.by, "liveness", "collected")
 
 
-def running_counters(parsed: DataFrame, batch: Pass, interval: str) -> DataFrame:
-    """Points with the bus input's totals at the end of every interval, from messages that arrive in time order.
+def running_totals(counts: DataFrame, batch: Pass, interval: str) -> DataFrame:
+    """From counts per `interval_start`, one point per closed interval with their totals at its end.
 
-    It carries the latest totals. The next batch writes that interval's point again, with a higher `seq`.
+    Quiet intervals get one too. Counts for an interval that has its point already enter the totals of the open one.
     """
-    state = batch.state()
-    counts = parsed.groupBy(floor_time("received_at", interval).alias("interval_start")).agg(*bus.counters())
-    counts = batch.reuse(_add_counts(state.previous, counts, ()))
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in bus.COUNTERS]
+    state, reported = batch.state(), batch.note()
+    names = counts.drop("interval_start").columns
+    counts = batch.reuse(_add_counts(state.previous, counts, (), reported.previous))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
     state.save(counts.agg(F.max("interval_start").alias("interval_start"), *sums).where("interval_start IS NOT NULL"))
 
     quiet = liveness.all_intervals(counts, "interval_start", interval)
     per_interval = counts.unionByName(quiet, allowMissingColumns=True).groupBy("interval_start").agg(*sums)
-    in_order = Slices.of(per_interval, SeriesOrder((), ("interval_start",)))
-    seq = F.expr(f"unix_micros(interval_start) div {micros(interval)} + {' + '.join(bus.COUNTERS)}")
-    return in_order.accumulate(dict.fromkeys(bus.COUNTERS, F.sum)).select(
-        seq.alias("seq"), shift_time("interval_start", micros(interval)).alias("point_time"), *bus.COUNTERS
+    totals = Slices.of(per_interval, SeriesOrder((), ("interval_start",))).accumulate(dict.fromkeys(names, F.sum))
+    return totals.where(_newly_closed("interval_start", counts, interval, batch, reported)).select(
+        F.expr(f"unix_micros(interval_start) div {micros(interval)}").alias("seq"),
+        shift_time("interval_start", micros(interval)).alias("point_time"),
+        *names,
     )
 
 
-def _add_counts(carried: DataFrame | None, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sums per interval. What belongs to an interval that was closed before is counted in the open one."""
-    if carried is None:
-        return counts
-    timely = counts.withColumn("interval_start", F.greatest("interval_start", _clock(carried)))
+def _add_counts(carried: DataFrame | None, counts: DataFrame, keys: Sequence[str], open_from: int | None) -> DataFrame:
+    timely = counts.withColumn("interval_start", F.greatest("interval_start", _instant(open_from)))
     sums = (F.sum(name).alias(name) for name in counts.drop(*keys, "interval_start").columns)
-    return carried.unionByName(timely).groupBy(*keys, "interval_start").agg(*sums)
+    return _after(carried, timely).groupBy(*keys, "interval_start").agg(*sums)
+
+
+def _newly_closed(start: str, counts: DataFrame, interval: str, batch: Pass, reported: State) -> Column:
+    """Whether an interval's `start` is among those not `reported` yet. The latest stays open until the input ends."""
+    reached = F.unix_micros(F.max("interval_start")) + (micros(interval) if batch.ends_input() else 0)
+    open_from = reported.save(counts.agg(F.greatest(reached, F.lit(reported.previous))).first()[0])
+    is_closed = F.col(start) < _instant(open_from)
+    return is_closed if reported.previous is None else is_closed & (F.col(start) >= _instant(reported.previous))
+
+
+def _instant(epoch_micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
+
+
+def _after(earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return rows if earlier is None else rows.unionByName(earlier)
 
 
-def _clock(counts: DataFrame) -> Column:
-    return counts.agg(F.max("interval_start")).scalar()
+def _because(reason: str, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("reason", F.lit(reason))

@@ -2,6 +2,7 @@
 
 import threading
 from collections import Counter, defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -13,7 +14,7 @@ from pyspark.sql.streaming.listener import (
 
 
 class ProgressTotals(StreamingQueryListener):
-    """Adds up, per stream, the counts that its plan observes, and what of them its finished batches have written.
+    """Adds up, per stream, the counts that its plan observes, those that its own code takes, and late rows.
 
     Spark reports a batch once it is committed, and keeps only the latest reports, which is why this listens.
     """
@@ -32,11 +33,16 @@ class ProgressTotals(StreamingQueryListener):
         counts: Counter[str] = Counter()
         for observed in progress.observedMetrics.values():
             counts.update(observed.asDict())
+        if n_late := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            counts.update(dropped_late=n_late)
         with self._lock:
             if counts and progress.batchId > self._last_batch.get(progress.name, -1):
                 self._last_batch[progress.name] = progress.batchId
-                written = counts["points_rx"]
-                self._totals[progress.name].update(counts, points_tx=written, batches_tx=int(written > 0))
+                self._totals[progress.name].update(counts)
+
+    def count(self, stream_name: str, counts: Mapping[str, int]) -> None:
+        with self._lock:
+            self._totals[stream_name].update(counts)
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         pass

@@ -1,80 +1,125 @@
 """What the work on one micro-batch can use besides its rows: state from the batch before, a cache and a quarantine."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any, Self
+from enum import IntEnum
+from itertools import count
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
 from gaugeflow.files import Location, OwnFiles
 
+# The folder, within a stream's own, of what Spark saves about it.
+CHECKPOINT = "checkpoint"
+
+
+class Phase(IntEnum):
+    """A batch of `INPUT` may be followed by two without rows: when a wait has timed out, and when the input ends."""
+
+    INPUT = 0
+    TIMEOUT = 1
+    END = 2
+
+
+class Turn(NamedTuple):
+    """A stream's batches happen in the order of their turns."""
+
+    batch_id: int
+    phase: int = Phase.INPUT
+
+    def __str__(self) -> str:
+        return f"{self.batch_id}_{self.phase}" if self.phase else str(self.batch_id)
+
+    def predecessors(self) -> list["Turn"]:
+        """The turns that may have come just before, latest first."""
+        batch_id = self.batch_id if self.phase else self.batch_id - 1
+        return [Turn(batch_id, phase) for phase in reversed(range(self.phase or len(Phase)))]
+
+
+@dataclass(frozen=True)
+class State[Saved]:
+    """What a step saved in the `previous` batch, if anything. `save` stores its successor and reads it back."""
+
+    previous: Saved | None
+    save: Callable[[Saved], Saved]
+
 
 class SavedStates:
-    """The small tables that a stream's stateful steps hand from batch to batch: one folder per step and batch.
+    """The small tables and values that a stream's stateful steps hand from batch to batch: one per step and turn.
 
-    A batch reads only the folders of the batch before it, so one that is repeated after a stop starts from the
-    same state again.
+    A batch reads only those of the turn before it, so one that is repeated after a stop starts from the same state.
     """
 
     def __init__(self, location: Location) -> None:
         self._location = location
         self._own_files = OwnFiles()
 
-    def load(self, step: int, batch_id: int) -> DataFrame | None:
-        folder = self._folder(step, batch_id)
-        return folder.spark.read.parquet(folder.path) if folder.exists() else None
-
-    def latest(self, step: int = 0) -> DataFrame | None:
-        batches = (self._location / str(step)).names()
-        return self.load(step, max(map(int, batches))) if batches else None
+    def last_turn(self) -> Turn | None:
+        return max((Turn(*map(int, name.split("_"))) for name in (self._location / "0").names()), default=None)
 
-    def save(self, step: int, batch_id: int, rows: DataFrame) -> DataFrame:
-        folder = self._folder(step, batch_id)
-        made = [] if folder.exists() else [folder]
-        folder.write_once(rows)
-        self._own_files.note_change(made, replaced=[self._folder(step, batch_id - 1)])
-        return folder.spark.read.schema(rows.schema).parquet(folder.path)
+    def table(self, step: int, turn: Turn) -> State[DataFrame]:
+        spark = self._location.spark
+        return self._state(step, turn, lambda saved: spark.read.parquet(saved.path), Location.write_once)
 
-    def _folder(self, step: int, batch_id: int) -> Location:
-        return self._location / str(step) / str(batch_id)
+    def value(self, step: int, turn: Turn) -> State[Any]:
+        return self._state(step, turn, Location.read_json, Location.write_json)
 
+    def _state(self, step: int, turn: Turn, read: Callable, write: Callable) -> State:
+        own, *earlier = (self._location / str(step) / str(each) for each in (turn, *turn.predecessors()))
+        previous = next(filter(Location.exists, earlier), None)
 
-@dataclass(frozen=True)
-class State:
-    """What a step saved in the `previous` batch, if anything. `save` stores its successor and reads it back."""
+        def save(content: Any) -> Any:
+            if not own.exists():
+                write(own, content)
+                self._own_files.note_change([own], replaced=[previous] if previous else [])
+            return read(own)
 
-    previous: DataFrame | None
-    save: Callable[[DataFrame], DataFrame]
+        return State(previous and read(previous), save)
 
 
 class Pass:
     """A single pass over stored rows, which has no batch before or after it."""
 
+    phase = Phase.END
+
     def __init__(self) -> None:
         self.rejected: list[DataFrame] = []
+        self.holds_back = False
 
-    def state(self) -> State:
-        """The state of the next stateful step. Each such step asks once."""
+    def state(self) -> State[DataFrame]:
+        """The table of the next stateful step. Each such step asks once."""
         return State(None, lambda rows: rows)
 
+    def note(self) -> State[Any]:
+        """Like `state`, for a small value that is fit for JSON."""
+        return State(None, lambda value: value)
+
+    def ends_input(self) -> bool:
+        """Whether a step must now release what it holds back. A stream whose steps ask gets such a last batch."""
+        self.holds_back = True
+        return self.phase == Phase.END
+
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Say that `rows` are going to be read more than once."""
         return rows
 
     def set_aside(self, rows: DataFrame) -> None:
-        """Hand over rows for the quarantine."""
+        """Hand over rows for the quarantine. A step that ever does so must do it in every batch."""
         self.rejected.append(rows)
 
 
 class MicroBatch(Pass):
     """One batch of a stream. If it is cut short, it comes again with the same rows under the same `key`."""
 
-    def __init__(self, stream_id: str, batch_id: int, states: SavedStates) -> None:
+    def __init__(self, stream_id: str, turn: Turn, states: SavedStates) -> None:
         super().__init__()
-        self.key = f"{stream_id.replace('-', '')}_{batch_id}"
-        self._batch_id = batch_id
+        self.key = f"{stream_id.replace('-', '')}_{turn}"
+        self.phase = turn.phase
+        self._turn = turn
         self._states = states
-        self._n_stateful_steps = 0
+        self._steps = count()
         self._cached: list[DataFrame] = []
 
     def __enter__(self) -> Self:
@@ -84,11 +129,11 @@ class MicroBatch(Pass):
         for rows in reversed(self._cached):
             rows.unpersist()
 
-    def state(self) -> State:
-        step = self._n_stateful_steps
-        self._n_stateful_steps += 1
-        previous = self._states.load(step, self._batch_id - 1)
-        return State(previous, lambda rows: self._states.save(step, self._batch_id, rows))
+    def state(self) -> State[DataFrame]:
+        return self._states.table(next(self._steps), self._turn)
+
+    def note(self) -> State[Any]:
+        return self._states.value(next(self._steps), self._turn)
 
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Cache `rows` until the batch ends. Blocks lost with an executor are computed again."""
@@ -103,5 +148,35 @@ class MicroBatchStep:
     If it follows a window, it gets each window's points together unless it says that it does not need `whole_windows`.
     """
 
-    apply: Callable[[Any, Pass], DataFrame]
+    apply: Callable[[Any, Pass], Any]
     whole_windows: bool = True
+
+
+class BatchHandler:
+    """Hands a stream's batches to `handle` one at a time, including those without rows that `Phase` describes."""
+
+    def __init__(self, handle: Callable[[DataFrame, MicroBatch], None], no_rows: DataFrame, folder: Location) -> None:
+        self._handle, self._no_rows, self._folder = handle, no_rows, folder
+        self._states = SavedStates(folder / "carried")
+        self._lock = threading.RLock()
+        self._is_cut_short = False
+
+    def __call__(self, rows: DataFrame, batch_id: int, phase: int = Phase.INPUT) -> None:
+        stream_id = (self._folder / CHECKPOINT / "metadata").read_json()["id"]
+        with self._lock, MicroBatch(stream_id, Turn(batch_id, phase), self._states) as batch:
+            self._is_cut_short = True
+            self._handle(rows, batch)
+            self._is_cut_short = False
+
+    def release(self, phase: Phase) -> None:
+        """Follow the latest batch of input with one of `phase`, unless that has been done."""
+        with self._lock:
+            last = self._states.last_turn()
+            if last is not None and last.phase < phase and not self._is_cut_short:
+                self(self._no_rows, last.batch_id, phase)
+
+    def resume(self) -> None:
+        """Spark repeats a batch of input that was cut short. This does the same for a batch without rows."""
+        last = self._states.last_turn()
+        if last is not None and last.phase != Phase.INPUT:
+            self(self._no_rows, *last)

@@ -1,8 +1,11 @@
 """Two ways of keeping a stored window summary up to date."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.files import Location, folder_name
 from gaugeflow.functions.times import floor_time
 from gaugeflow.operators.frames import drop_copies
 from gaugeflow.operators.summaries import Summary
@@ -12,14 +15,14 @@ from gaugeflow.sinks.outputs import Outputs
 from gaugeflow.streaming.micro_batch import MicroBatch
 from gaugeflow.streaming.run import StreamRun
 
-_WRITER = "increments"
+_SPAN = "span"
 
 
 def start_summary(run: StreamRun, name: str, points: DataFrame, summary: Summary, lateness: str) -> None:
     """Keep the merged table `name` at one row per window, from a streaming aggregate.
 
     The open windows and their points' `seq` live in Spark's state store. This suits short batches, but points that
-    are more than `lateness` behind the stream are dropped.
+    are more than `lateness` behind the stream are dropped, and counted as `dropped_late` by `run.counters`.
     """
     windows, keys = summary.of_stream(points, lateness), (*summary.by, "window_start")
     table = run.outputs.merged(name, by_time("window_start"))
@@ -36,39 +39,73 @@ def start_summary(run: StreamRun, name: str, points: DataFrame, summary: Summary
 class Rollup:
     """A stored `Summary` that takes in every point exactly once, however late or often it comes.
 
-    It needs no watermark, because its state is on disk: the panes, in partitions of `span` of which an increment
-    rewrites only those it has points in, and a ledger with the `seq` of every point taken in.
+    It needs no watermark, because its state is on disk: the panes, and a ledger with the `seq` of every point taken
+    in. Both are divided by event time into stretches of `span`, and an increment reads and writes only those that it
+    has points in, however long the history.
     """
 
     def __init__(self, outputs: Outputs, name: str, summary: Summary, span: str = "1h") -> None:
+        stretch = by_time(floor_time("point_time", summary.pane), span)
         self._name = name
         self._summary = summary
-        self._panes = outputs.merged(name, by_time(floor_time("point_time", summary.pane), span))
-        self._ledger = outputs.ledger(name)
+        self._panes = outputs.merged(name, stretch)
+        self._ledger = _Ledger(outputs.ledger(name), stretch)
 
     def start(self, run: StreamRun, points: DataFrame) -> None:
         """Start a stream that adds each of its batches."""
         self._panes.create(self._summary.panes(points).schema)
-        run.each_batch(self._name, self._summary.window.covered(points), lambda rows, batch: self.add(rows, batch.key))
+        covered = self._summary.window.covered(points)
+        run.each_batch(self._name, covered, lambda rows, batch: self.add(batch.reuse(rows), batch.key))
 
     def add(self, points: DataFrame, key: str) -> None:
         """Merge the increment named `key`. Adding it again changes nothing, or completes it if it was cut short."""
         self._panes.create(self._summary.panes(points).schema)
+        if self._ledger.holds(key):
+            return
         last_key = self._panes.last_key()
-        if key != last_key and not self._ledger.holds(_WRITER, key):
-            if last_key is not None and not self._ledger.holds(_WRITER, last_key):
+        if key != last_key:
+            if last_key is not None and not self._ledger.holds(last_key):
                 raise RuntimeError(f"the increment {last_key!r} was cut short and must be added again before {key!r}")
-            self._panes.merge(points, self._merged_panes, key)
-        self._ledger.append(_WRITER, key, points.select("seq"))
+            self._panes.merge(points, lambda stored, new: self._summary.panes(self._ledger.unseen(new), stored), key)
+        self._ledger.record(key, points)
 
     def read(self) -> DataFrame:
         return self._summary.from_panes(self._panes.read())
 
-    def _merged_panes(self, stored: DataFrame, points: DataFrame) -> DataFrame:
+
+class _Ledger:
+    """The `seq` of the points taken in: a folder per stretch of time, and in it one per increment."""
+
+    def __init__(self, location: Location, stretch: Column) -> None:
+        self._location = location
+        self._stretch = stretch.alias(_SPAN)
+
+    def holds(self, key: str) -> bool:
+        return self._receipt(key).exists()
+
+    def unseen(self, points: DataFrame) -> DataFrame:
+        """The points that are not recorded, without copies. A copy has its original's time, and so its stretch."""
         new = drop_copies(points)
-        if self._ledger.exists():
-            # `seq` rises with arrival, so this range lets Parquet skip nearly all of the ledger.
-            first, last = points.agg(F.min("seq"), F.max("seq")).first()
-            taken = self._ledger.read().where(F.col("seq").between(first, last)).distinct()
-            new = new.join(taken, "seq", "left_anti")
-        return self._summary.panes(new, stored)
+        if not self._location.exists():
+            return new
+        ranges = points.groupBy(self._stretch).agg(F.min("seq").alias("low"), F.max("seq").alias("high")).collect()
+        known = [row for row in ranges if (self._location / str(row[_SPAN])).exists()]
+        if not known:
+            return new
+        paths = [(self._location / str(row[_SPAN])).path for row in known]
+        taken = points.sparkSession.read.schema("seq bigint").parquet(*paths, recursiveFileLookup=True)
+        in_range = F.col("seq").between(min(row.low for row in known), max(row.high for row in known))
+        return new.join(taken.where(in_range).distinct(), "seq", "left_anti")
+
+    def record(self, key: str, points: DataFrame) -> None:
+        draft = self._location / f"_draft-{uuid.uuid4().hex}"
+        points.select("seq", self._stretch).write.partitionBy(_SPAN).parquet(draft.path)
+        for name in draft.names():
+            entry = self._location / name.removeprefix(f"{_SPAN}=") / folder_name(key)
+            if not entry.exists():
+                entry.adopt(draft / name)
+        draft.delete()
+        self._receipt(key).write_json(key)
+
+    def _receipt(self, key: str) -> Location:
+        return self._location / "_recorded" / folder_name(key)

@@ -1,29 +1,34 @@
 """A set of streams that share an output folder and a folder of restart state."""
 
 import logging
+import math
+import time
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow.files import Location, folder_name
-from gaugeflow.functions.times import spark_interval
+from gaugeflow.functions.times import micros, spark_interval
+from gaugeflow.scratch import fresh_folders
 from gaugeflow.session import temporary_defaults
 from gaugeflow.sinks.append_table import AppendTable
 from gaugeflow.sinks.bus import Publisher
 from gaugeflow.sinks.merge_table import MergeTable
 from gaugeflow.sinks.outputs import Outputs
+from gaugeflow.sources.replay import Replay
 from gaugeflow.sources.tables import Source
 from gaugeflow.streaming.counters import ProgressTotals
-from gaugeflow.streaming.micro_batch import MicroBatch, Pass, SavedStates
+from gaugeflow.streaming.micro_batch import CHECKPOINT, BatchHandler, MicroBatch, Pass, Phase
 
 _log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.02
+
 # Operator state is kept off the heap, and a batch uploads only what it changed.
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,11 +51,15 @@ class Pace:
 
     With an `interval` they look for new files that often and never end. Without one they work through the files
     that are there and stop. Either `max_files` or `max_bytes` bounds a batch.
+
+    When streams stop like that, they release the windows and intervals that are still open. With `more_to_come` those
+    stay open for the next run instead.
     """
 
     interval: str | None = None
     max_files: int | None = None
     max_bytes: int | None = None
+    more_to_come: bool = False
 
     def read_options(self) -> dict[str, str]:
         limits = {"maxFilesPerTrigger": self.max_files, "maxBytesPerTrigger": self.max_bytes}
@@ -65,8 +74,14 @@ class Pace:
 # A backlog is worked off in batches of bounded size, so that caches stay small and a failure costs only one batch.
 UNTIL_CAUGHT_UP = Pace(max_bytes=256 * 2**30)
 
-# For jobs that depend on the order of arrival, over stored files that need not be in that order.
-AS_ONE_BATCH = Pace()
+
+@dataclass
+class _Holding:
+    """A stream that may hold rows back, for at most `timeout` seconds since it was `released`."""
+
+    handler: BatchHandler
+    timeout: float
+    released: float = field(default_factory=time.monotonic)
 
 
 class StreamRun:
@@ -87,9 +102,11 @@ class StreamRun:
         self.outputs = Outputs(spark, output, publishers)
         self._state = Location(spark, state)
         self._pace = pace
+        self._reaches_end = pace.interval is None and not pace.more_to_come
         self._id = uuid.uuid4().hex[:8]
         self._queries: dict[str, StreamingQuery] = {}
         self._totals = ProgressTotals()
+        self._holding: dict[str, _Holding] = {}
 
     def __enter__(self) -> Self:
         self.spark.streams.addListener(self._totals)
@@ -119,19 +136,17 @@ class StreamRun:
     def append_each(
         self, name: str, stream: DataFrame, transform: Callable[[DataFrame, Pass], DataFrame], table: AppendTable
     ) -> None:
-        """Start a stream that appends `transform` of each batch, and quarantines what that sets aside."""
+        """Start a stream that appends `transform` of each batch."""
         # A trial on no rows finds mistakes early, and gives the schemas with which the tables are created.
         trial, quarantine = Pass(), self.outputs.quarantine(name)
-        table.declare(name, transform(self.spark.createDataFrame([], stream.schema).limit(0), trial).schema)
+        table.declare(name, transform(self._no_rows(stream), trial).schema)
         for index, rejected in enumerate(trial.rejected):
             quarantine.declare(f"step_{index}", rejected.schema)
 
         def handle(rows: DataFrame, batch: MicroBatch) -> None:
             table.append(name, batch.key, transform(rows, batch))
-            for index, rejected in enumerate(batch.rejected):
-                quarantine.append(f"step_{index}", batch.key, rejected)
 
-        self.each_batch(name, stream, handle)
+        self.each_batch(name, stream, handle, holds_back=trial.holds_back)
 
     def merge(self, name: str, stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: MergeTable) -> None:
         """Start a stream that keeps `table` at `reduce` of all rows so far. A repeated row must not change that."""
@@ -143,23 +158,43 @@ class StreamRun:
         self.each_batch(name, stream, handle)
 
     def each_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, MicroBatch], None], output_mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, MicroBatch], None],
+        output_mode: str = "append",
+        holds_back: bool = False,
+        timeout: str | None = None,
     ) -> None:
-        """Start a stream that hands the rows of each batch to `handle`."""
-        states = self.saved_states(name)
+        """Start a stream that hands the rows of each batch to `handle`, and quarantines and counts what that sets aside.
 
-        def call(rows: DataFrame, batch_id: int) -> None:
-            stream_id = (self._checkpoint(name) / "metadata").read_json()["id"]
-            with MicroBatch(stream_id, batch_id, states) as batch:
-                handle(rows, batch)
+        If that `holds_back` rows, it gets a last batch when the input ends, and one every `timeout` while the run waits.
+        """
+        quarantine = self.outputs.quarantine(name)
 
-        self._start(name, stream.writeStream.outputMode(output_mode).foreachBatch(call))
+        def handle_all(rows: DataFrame, batch: MicroBatch) -> None:
+            handle(rows, batch)
+            for index, rejected in enumerate(batch.rejected):
+                quarantine.append(f"step_{index}", batch.key, rejected)
+                self.count(name, quarantined=quarantine.appended(f"step_{index}", batch.key).count())
+
+        handler = BatchHandler(handle_all, self._no_rows(stream), self.folder_of(name))
+        if holds_back:
+            handler.resume()
+        self._start(name, stream.writeStream.outputMode(output_mode).foreachBatch(handler))
+        if holds_back:
+            self._holding[name] = _Holding(handler, micros(timeout) / 1e6 if timeout else math.inf)
 
-    def saved_states(self, name: str) -> SavedStates:
-        return SavedStates(self._state / folder_name(name) / "carried")
+    def folder_of(self, name: str) -> Location:
+        """Where a stream keeps its restart state."""
+        return self._state / folder_name(name)
+
+    def count(self, name: str, **counts: int) -> None:
+        """Add to a stream's `counters`."""
+        self._totals.count(self._query_name(name), counts)
 
     def counters(self, name: str) -> Counter[str]:
-        """A stream's input counters for this run, as of its latest batch. They can be read while it runs."""
+        """A stream's counters for this run, as of its latest batch. They can be read while it runs."""
         query = self._queries[name]
         for progress in query.recentProgress:
             self._totals.add(progress)
@@ -174,29 +209,58 @@ class StreamRun:
             query.processAllAvailable()
 
     def stop(self) -> None:
+        """Stop all streams where they are. What they hold back stays in their state."""
+        self._reaches_end = False
         for query in self._queries.values():
             query.stop()
 
-    def _checkpoint(self, name: str) -> Location:
-        return self._state / folder_name(name) / "checkpoint"
+    def _no_rows(self, stream: DataFrame) -> DataFrame:
+        return self.spark.createDataFrame([], stream.schema).limit(0)
+
+    def _query_name(self, name: str) -> str:
+        return f"{name} ({self._id})"
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if name in self._queries:
             raise ValueError(f"this run already has a stream named {name!r}")
-        writer = writer.queryName(f"{name} ({self._id})").option("checkpointLocation", self._checkpoint(name).path)
+        checkpoint = self.folder_of(name) / CHECKPOINT
+        writer = writer.queryName(self._query_name(name)).option("checkpointLocation", checkpoint.path)
         settings = _STATE_STORE_SETTINGS | (_MOUNTED_STATE_SETTINGS if self._state.scheme() == "file" else {})
         with temporary_defaults(self.spark, settings):
             self._queries[name] = self._pace.set_trigger(writer).start()
 
     def _wait(self) -> None:
-        """One stream's failure does not stop the others. It is raised when all have ended."""
-        failures = []
-        for name, query in self._queries.items():
-            try:
-                query.awaitTermination()
-            except StreamingQueryException as failure:
-                failures.append(failure)
-            if _log.isEnabledFor(logging.INFO):
-                _log.info("stream %r ended with %s", name, dict(self.counters(name)))
+        """Watch all streams until they end, and raise the first failure: at once if the others would never end."""
+        running, failures = dict(self._queries), []
+        while running and not (failures and self._pace.interval):
+            time.sleep(_POLL_SECONDS)
+            for name, query in list(running.items()):
+                holding = self._holding.get(name)
+                if query.isActive:
+                    if holding and time.monotonic() - holding.released >= holding.timeout and query.lastProgress:
+                        holding.released = time.monotonic()
+                        holding.handler.release(Phase.TIMEOUT)
+                    continue
+                del running[name]
+                if failure := query.exception():
+                    _log.error("stream %r failed", name)
+                    failures.append(failure)
+                elif holding and self._reaches_end:
+                    holding.handler.release(Phase.END)
+                if _log.isEnabledFor(logging.INFO):
+                    _log.info("stream %r ended with %s", name, dict(self.counters(name)))
         if failures:
             raise failures[0]
+
+
+def run_replayed(points: DataFrame, start: Callable[[StreamRun, Source], None], order: str = "seq") -> StreamRun:
+    """Run streams that depend on the order of their input over stored `points`, whose files may be in any order.
+
+    The points are replayed along `order` in parts of bounded size. Each part is one batch, for which `start` resumes
+    the streams from their saved state. Returns the last run.
+    """
+    folders, replay = fresh_folders(points.sparkSession), Replay.in_parts(points, 2, order)
+    for number, inbox in enumerate(replay.deliveries(), start=1):
+        with StreamRun(points.sparkSession, *folders, Pace(more_to_come=number < replay.n_parts)) as run:
+            start(run, inbox)
+    return run

@@ -66,8 +66,7 @@ def hosted(detector: Detector, by: Sequence[str] = SERIES) -> MicroBatchStep:
             by_window = Slices.of(points, SeriesOrder(keys, ("window_start",)))
             slices = replace(by_window, series=SeriesOrder(keys, ("window_start", "point_time", "seq")))
         else:
-            new = points if before is None else not_yet_handled(points, before, keys)
-            slices = Slices.of(batch.reuse(new), SeriesOrder(keys, ("seq",)))
+            slices = Slices.of(batch.reuse(not_yet_handled(points, batch, before, keys)), SeriesOrder(keys, ("seq",)))
         # The emitted points and the new states come from one computation, so they are saved together.
         results = state.save(_Inspection(detector, slices, windowed).run(before))
         return results.where(F.isnull(_STATE)).drop(SLICE, HANDLED_THROUGH, _STATE)

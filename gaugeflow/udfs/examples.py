@@ -1,7 +1,7 @@
 """User functions of each kind, to run as they are or to start from. Each checks its options when it is made."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from gaugeflow.functions.limits import ROUNDING_MARGIN
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.operators.frames import join_groups
 from gaugeflow.operators.medians import medians
-from gaugeflow.operators.windows import Batches
+from gaugeflow.operators.windows import BOUNDS, Batches
 from gaugeflow.scratch import materialize
 from gaugeflow.udfs.detectors import MergingDetector
 
@@ -60,8 +60,8 @@ class BatchOutliers:
         outliers = rows[distances > self.spreads * _median(distances) + ROUNDING_MARGIN]
         return _emit(batch, outliers, {f"median_{self.field}": middle, "n_points": len(values)})
 
-    def over_large(self, batches: Batches) -> DataFrame:
-        """The same for batches that no task can hold."""
+    def with_data_frames(self, batches: Batches) -> DataFrame:
+        """The same rule for `hosts.over_batches`, which also suits batches that no task can hold."""
         keys, median = batches.keys, f"median_{self.field}"
         readings = materialize(batches.points.where(is_finite(self.field)))
         middles = medians(readings, keys, F.col(self.field)).withColumnsRenamed({"median": median, "size": "n_points"})
@@ -71,6 +71,18 @@ class BatchOutliers:
         return measured.where(distance > self.spreads * F.col("median") + ROUNDING_MARGIN).drop("median", "size")
 
 
+@dataclass(frozen=True)
+class BatchMedians:
+    """Over batches: reduce each to one point at its start, whose `field` is the exact median of its finite readings."""
+
+    field: str = "temperature"
+
+    def __call__(self, batches: Batches) -> Batches:
+        found = medians(batches.points.where(is_finite(self.field)), (*BOUNDS, *batches.by), F.col(self.field))
+        stamps = F.unix_micros("window_start").alias("seq"), F.col("window_start").alias("point_time")
+        return replace(batches, points=found.select(*stamps, *batches.by, F.col("median").alias(self.field), *BOUNDS))
+
+
 @dataclass(frozen=True)
 class RunningOutliers(MergingDetector):
     """Per point, with state: emit the readings beyond `deviations` standard deviations of their sensor's past.

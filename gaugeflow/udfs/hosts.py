@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.fields import column
-from gaugeflow.operators.frames import drop_copies, split_off_large_groups
+from gaugeflow.operators.frames import drop_copies
 from gaugeflow.operators.windows import Batches
 from gaugeflow.streaming.micro_batch import MicroBatchStep, Pass
 from gaugeflow.udfs.transfer import STARTS_GROUP, extended_schema, in_transfers, whole_groups
@@ -35,25 +35,25 @@ def per_chunk(function: Callable[[pa.RecordBatch], pa.RecordBatch], adds: str =
     return lambda points: points.mapInArrow(lambda chunks: map(function, chunks), extended_schema(points, adds))
 
 
-def per_batch(
-    function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-    adds: str = "",
-    for_large: Callable[[Batches], DataFrame] | None = None,
-) -> MicroBatchStep:
+def per_batch(function: Callable[[pa.RecordBatch], pa.RecordBatch | None], adds: str = "") -> MicroBatchStep:
     """Host a Python function that gets each batch whole, in time order and without copies.
 
     It returns the points to emit, followed by the columns declared in `adds`, or None. A batch must fit in a task's
-    memory, unless `for_large` says the same with DataFrames: it then gets the batches that do not.
+    memory; if yours may not, write the function for `over_batches`.
     """
 
     def call_per_batch(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return in_transfers(map(function, whole_groups(chunks)))
 
     def step(batches: Batches, _: Pass) -> DataFrame:
-        ordinary, large = split_off_large_groups(batches.points, batches.keys) if for_large else (batches.points, None)
-        is_first = F.row_number().over(Window.partitionBy(*batches.keys).orderBy("point_time", "seq")) == 1
-        in_order = drop_copies(ordinary).withColumn(STARTS_GROUP, is_first)
-        emitted = in_order.mapInArrow(call_per_batch, extended_schema(ordinary, adds))
-        return emitted if large is None else emitted.unionByName(for_large(replace(batches, points=drop_copies(large))))
+        before = F.lag("seq").over(Window.partitionBy(*batches.keys).orderBy("point_time", "seq"))
+        distinct = batches.points.withColumn(STARTS_GROUP, before).where(~F.col(STARTS_GROUP).eqNullSafe(F.col("seq")))
+        in_order = distinct.withColumn(STARTS_GROUP, F.isnull(STARTS_GROUP))
+        return in_order.mapInArrow(call_per_batch, extended_schema(batches.points, adds))
 
     return MicroBatchStep(step)
+
+
+def over_batches(function: Callable[[Batches], DataFrame | Batches]) -> MicroBatchStep:
+    """Host a function that gets many whole batches at once as a DataFrame, without copies. They may be of any size."""
+    return MicroBatchStep(lambda batches, _: function(replace(batches, points=drop_copies(batches.points))))

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugeflow.operators.frames import MAX_GROUP_ROWS_SETTING
 from gaugeflow.operators.series import MIN_SLICE_ROWS_SETTING
 from gaugeflow.session import build_session, temporary_defaults
 from gaugeflow.sources.tables import TABLE_SCHEMAS
@@ -32,13 +31,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
-    """Make a few hundred rows count as a long series or a large group."""
-    with temporary_defaults(spark, {MIN_SLICE_ROWS_SETTING: "5", MAX_GROUP_ROWS_SETTING: "120"}):
+    """Make a few hundred rows count as a long series."""
+    with temporary_defaults(spark, {MIN_SLICE_ROWS_SETTING: "5"}):
         yield
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

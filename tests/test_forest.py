@@ -1,5 +1,6 @@
 """The trees are random, so these tests check which rows are scored, how accurately, and against Spark ML's votes."""
 
+import json
 import math
 import statistics
 import time
@@ -21,9 +22,14 @@ from gaugeflow.ml.scoring import Scoring
 from gaugeflow.ml.training import ForestSettings, grow
 from gaugeflow.plans import shipped
 from gaugeflow.plans.config import ForestSource
+from gaugeflow.plans.nodes import call
+from gaugeflow.plans.standard_nodes import standard_nodes
+from gaugeflow.plans.tasks import Task, ToBus
 from gaugeflow.schemas import FEATURE_COLUMNS
 from gaugeflow.sinks.outputs import Outputs
+from gaugeflow.sources.measurements import Measurements
 from gaugeflow.sources.tables import read_table
+from gaugeflow.streaming.run import StreamRun
 from tests import awkward
 from tests.support import (
     Inbox,
@@ -138,11 +144,19 @@ def test_a_forest_grown_from_shares_of_the_rows_is_as_large_and_about_as_good(sp
     assert statistics.mean(row["prediction"] == row["label"] for row in held_out) >= 0.85
 
 
-def test_training_refuses_no_rows_and_an_unbounded_model(spark, empty_dir):
+def test_training_refuses_no_rows_and_an_unbounded_model(spark, empty_dir, awkward_dir, monkeypatch):
     with pytest.raises(ValueError, match="no usable rows"):
         training.forest_train(spark, empty_dir)
-    with pytest.raises(ValueError, match="at most"):
-        ForestSettings(max_depth=30)
+    monkeypatch.setattr("gaugeflow.ml.training.MAX_NODES", 10)
+    with pytest.raises(ValueError, match="more than 10 nodes"):
+        grow(examples.from_table(read_table(spark, awkward_dir, "training_set")), SMALL)
+
+
+def test_six_hundred_trees_can_grow_until_they_are_pure(spark, tmp_path):
+    rows = [{"row_id": n, "label": n % 2, "features": [float(n)] * 39} for n in range(9)]
+    nine = frame(spark, rows, "row_id bigint, label int, features array<double>")
+    forest = grow(nine, ForestSettings(max_depth=30)).save(spark, str(tmp_path / "forest"))
+    assert forest.predict(nine).where("prediction = label").count() == 9
 
 
 def test_the_trained_forest_is_accurate_on_held_out_rows(spark, sample_dir):
@@ -275,20 +289,48 @@ def test_only_changed_predictions_become_alerts(spark, awkward_dir, model_path,
     assert seqs(outputs.merged("asset_alerts").read()) == seqs(compared.where("changed")) != seqs(compared)
 
 
-def test_predictions_can_take_the_last_tags_of_their_window(spark, model_path, tmp_path):
+def test_predictions_take_the_tags_of_the_last_scorable_log_however_late_it_comes(spark, model_path, tmp_path):
     sound = awkward.log_text([1.0] * 39)
-    # The second payload is cut off for the test. It cannot be scored, but its tags are its window's last.
-    sent = [(0.2, "first", sound), (0.7, "last", sound[:40]), (1.5, None, sound), (60, "still open", sound)]
+    # The second payload is cut off for the test.
+    sent = [(0.2, "first", sound), (0.9, "cut", sound[:40]), (1.5, None, sound), (60, "open", sound), (0.7, "last", sound)]
     points = [{"seq": n, "point_time": at(t), "host": host, "payload": text} for n, (t, host, text) in enumerate(sent)]
-    source = Inbox(tmp_path / "inbox", schemas.MACHINE_LOGS).deliver(points)
-    folders = (tmp_path / "output", tmp_path / "state")
-    outputs = scoring.run_forest_task(spark, source.path, *folders, ForestSource(model_path), Scoring(tags="last"))
-    predictions = shipped.PREDICTIONS.table(outputs).read()
-    assert predictions.orderBy("seq").select("seq", "host").collect() == [(0, "last"), (2, None)]
+    inbox, folders = Inbox(tmp_path / "inbox", schemas.MACHINE_LOGS), (tmp_path / "output", tmp_path / "state")
+    for part in (points[:4], [points[4], points[0]]):
+        source = inbox.deliver(part)
+        outputs = scoring.run_forest_task(spark, source.path, *folders, ForestSource(model_path), Scoring(tags="last"))
+    predictions = Measurements(spark, folders[0]).sql("SELECT * FROM rfc_results ORDER BY seq")
+    assert predictions.select("seq", "host").collect() == [(0, "last"), (0, "last"), (2, None), (3, "open"), (4, "last")]
     assert not {"payload", "ts", "ts_udf_entry", "ts_udf_exit"} & set(predictions.columns)
     assert outputs.quarantine("forest").read().select("payload", "reason").collect() == [(sound[:40], "malformed")]
 
 
+def test_the_last_tags_job_scores_every_log(spark, awkward_dir):
+    found, expected = records(scoring.forest_last_tags_task(spark, awkward_dir)), scorable_logs(awkward_dir)
+    in_order = sorted(expected, key=lambda log: (log["point_time"], log["seq"]))
+    last = {log["point_time"].replace(microsecond=0): pick(log, "host", "topic") for log in in_order}
+    assert Counter((row["seq"], row["asset_id"]) for row in found) == Counter((log["seq"], log["asset_id"]) for log in expected)
+    assert all(pick(row, "host", "topic") == last[row["window_start"]] for row in found)
+
+
+def test_a_tasks_own_tags_stay_on_predictions_and_out_of_payloads(spark, model_path, tmp_path):
+    fields = {"fields_string": {"payload": awkward.log_text([1.0] * 39)}, "fields_double": {"temperature": 1.0}}
+    points = [{"seq": n, "point_time": at(n / 10), "tags": {"lot": f"L{n}", "shift": "B"}} | fields for n in range(2)]
+    source = Inbox(tmp_path / "inbox", schemas.MIXED_POINTS).deliver(points)
+    wide = call("columns", fields={"payload": "string", "temperature": "double"}, tags=["lot", "shift"])
+    scored = [wide, call("window"), call("rfc", tags="last")]
+    tasks = {"stored": (scored, shipped.PREDICTIONS), "sent": (scored, ToBus("sent")), "first": (scored[:2], ToBus("first"))}
+    nodes = standard_nodes(lambda: Forest.load(spark, model_path))
+    with StreamRun(spark, tmp_path / "output", tmp_path / "state") as run:
+        for name, (calls, sink) in tasks.items():
+            Task(name, shipped.MACHINE_LOGS, calls, sink).start(run, run.read(source), nodes)
+    assert shipped.PREDICTIONS.table(run.outputs).read().select("lot", "shift").collect() == [("L1", "B")] * 2
+    messages = ToBus("sent").table(run.outputs).read().collect()
+    assert {row.topic: [*json.loads(row.payload)] for row in messages} == {
+        "sent": ["prediction"],
+        "first": ["payload", "temperature"],
+    }
+
+
 def test_feature_paths_and_the_treatment_of_bad_logs_are_settings(spark, awkward_dir):
     payloads = ['{"NameOFLog":"a","x":{"y":"2"},"z":3}', '{"NameOFLog":"a","z":3}']
     rows = [{"seq": seq, "payload": payload} for seq, payload in enumerate(payloads, start=1)]

@@ -1,6 +1,9 @@
 """Neither the cuts between batches, a restart nor a stop in the middle of a batch changes what a stream job stores."""
 
+import threading
 import time
+from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -8,17 +11,29 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gaugeflow import schemas
-from gaugeflow.jobs import classify, ingest, live_tables, monitoring, task_lists, windows
-from gaugeflow.operators import inventory
+from gaugeflow.jobs import classify, ingest, live_tables, monitoring, task_lists, user_functions, windows
+from gaugeflow.operators import inventory, reports
 from gaugeflow.operators.layouts import to_field_rows
-from gaugeflow.plans import shipped, task_list
+from gaugeflow.plans import bus_input, shipped, task_list
 from gaugeflow.plans.launch import run_tasks
 from gaugeflow.plans.nodes import call
 from gaugeflow.plans.tasks import Task, ToTable
 from gaugeflow.sinks import log
+from gaugeflow.sinks.append_table import AppendTable
 from gaugeflow.sources.tables import TABLE_SCHEMAS, read_table
 from gaugeflow.streaming.run import Pace, StreamRun
-from tests.support import Inbox, alerts, assert_same_rows, at, reading, records, seqs, sql_result, stored_rows
+from tests.support import (
+    Inbox,
+    alerts,
+    assert_same_rows,
+    at,
+    message_fields,
+    reading,
+    records,
+    seqs,
+    sql_result,
+    stored_rows,
+)
 
 FILE_BY_FILE = Pace(max_files=1)
 
@@ -40,8 +55,8 @@ class Drill:
         yield inbox.deliver(rows[second:])
 
     def runs(self, table: str, start, backwards: bool = False) -> StreamRun:
-        for source in self.starts(table, backwards):
-            with StreamRun(self.spark, *self.folders, FILE_BY_FILE) as run:
+        for source, more_to_come in zip(self.starts(table, backwards), (True, False), strict=True):
+            with StreamRun(self.spark, *self.folders, replace(FILE_BY_FILE, more_to_come=more_to_come)) as run:
                 start(run, source)
         return run
 
@@ -82,18 +97,18 @@ def test_both_stages_of_the_sensor_flow_resume(drill):
 
 def test_bus_input_quarantine_and_statistics_resume(drill):
     def start(run, messages):
-        ingest.BusIngest().start(run, messages)
+        bus_input.BusIngest().start(run, messages)
         ingest.start_quarantine(run, messages)
-        ingest.start_ingest_stats(run, messages)
+        bus_input.start_ingest_stats(run, messages)
 
     outputs = drill.runs("bus_messages", start).outputs
     refused, passed = outputs.quarantine("bus_messages").read(), outputs.table("valid_messages").read()
     drill.assert_result_of("bus_ingest", to_field_rows(outputs.store.read(), "*"))
     drill.assert_result_of("invalid_message_quarantine", refused)
-    drill.assert_result_of("ingest_stats_stream", ingest.latest_ingest_stats(outputs))
+    drill.assert_result_of("ingest_stats_stream", bus_input.read_stats(outputs))
     assert seqs(passed) == seqs(outputs.store.read())
 
-    statistics = ingest.INGEST_STATS.table(outputs)
+    statistics = bus_input.INGEST_STATS.table(outputs)
     with StreamRun(drill.spark, *drill.folders) as run:
         run.append("reader", run.follow(statistics), outputs.table("copy"))
     assert_same_rows(outputs.table("copy").read(), records(statistics.read()))
@@ -126,7 +141,7 @@ def test_steps_with_state_resume(drill, job, task):
 
 def test_the_gateway_watch_resumes(drill):
     run = drill.runs("sensor_messages", monitoring.start_gateway_watch)
-    drill.assert_result_of("deadman_stream_alerts", monitoring.gateway_alerts(run))
+    drill.assert_result_of("deadman_stream_alerts", run.outputs.table("gateway_liveness").read())
 
 
 @pytest.mark.parametrize("backwards", [False, True])
@@ -157,6 +172,45 @@ def test_a_redelivered_point_does_not_enter_the_state_again(spark, tmp_path):
     assert sorted(changes) == [("hall", 1, 10.0), ("hall", 4, 23.0), ("other", 2, 22.0)]
 
 
+def test_every_row_of_interleaved_files_is_either_used_or_quarantined(spark, tmp_path):
+    points, inbox = [reading(seq, 1.0, topic=f"sensor {seq % 2}") for seq in range(30)], Inbox(tmp_path / "inbox")
+    for first in range(3):
+        inbox.deliver(points[first::3])
+    task = shipped.MOVING_AVERAGE
+    with StreamRun(spark, tmp_path / "output", tmp_path / "state", FILE_BY_FILE) as run:
+        task.start(run, run.read(inbox.source))
+    overtaken = run.outputs.quarantine(task.name).read().where("reason = 'out_of_order'")
+    assert sorted(seqs(task.sink.table(run.outputs).read()) + seqs(overtaken)) == list(range(30))
+    assert run.counters(task.name)["quarantined"] == overtaken.count() > 0
+
+
+def test_level_shifts_use_true_medians_of_minutes_that_span_a_restart(spark, tmp_path):
+    first, second = [20.0, 20.0, 90.0, 20.0, 20.0, 90.0], [20.0, 20.0, 23.0, 23.0, 23.0, 23.0]
+    points = [reading(seq, value, seconds=seq // 6 * 60 + seq % 6 / 3) for seq, value in enumerate(first + second)]
+    inbox, task = Inbox(tmp_path / "inbox"), user_functions.LEVEL_SHIFTS
+    for part, more_to_come in (([*points[:8], reading(99, None, seconds=100)], True), (points[7:], False)):
+        with StreamRun(spark, tmp_path / "output", tmp_path / "state", Pace(more_to_come=more_to_come)) as run:
+            task.start(run, run.read(inbox.deliver(part)))
+    assert task.sink.table(run.outputs).read().select("batch_median", "previous_median").collect() == [(23.0, 20.0)]
+
+
+def test_a_last_batch_that_was_cut_short_is_completed_by_the_next_run(spark, tmp_path, monkeypatch):
+    task, inbox = Task("first", shipped.SENSOR_POINTS, [call("window")], shipped.SAMPLE_TOPIC), Inbox(tmp_path / "inbox")
+
+    def run_task(pace):
+        with StreamRun(spark, tmp_path / "output", tmp_path / "state", pace) as run:
+            task.start(run, run.read(inbox.source))
+        return seqs(task.sink.table(run.outputs).read())
+
+    inbox.deliver([reading(1, 1.0)])
+    assert run_task(Pace(more_to_come=True)) == []
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(AppendTable, "append", lambda *_: 1 / 0)
+        run_task(Pace())
+    inbox.deliver([reading(2, 1.0)])
+    assert run_task(Pace()) == [1, 2]
+
+
 def test_a_silent_gateway_is_reported_before_it_returns(spark, tmp_path):
     def message(host, seconds):
         return {"seq": seconds, "received_at": at(seconds), "host": host, "topic": "t"}
@@ -195,7 +249,7 @@ def test_a_task_can_watch_its_input_against_a_threshold(spark, tmp_path):
     with StreamRun(spark, tmp_path / "output", tmp_path / "state", FILE_BY_FILE) as run:
         task.start(run, run.read(inbox.source))
     changes = records(task.sink.table(run.outputs).read().orderBy("point_time"))
-    expected = [(0, "dead"), (1, "alive"), (3, "dead"), (6, "alive"), (7, "dead"), (9, "alive")]
+    expected = [(0, "dead"), (1, "alive"), (3, "dead"), (6, "alive"), (7, "dead"), (9, "alive"), (10, "dead")]
     assert [(row["point_time"], row["liveness"], row["collected"]) for row in changes] == [
         (at(second), liveness, counts[second]) for second, liveness in expected
     ]
@@ -206,16 +260,76 @@ def test_counters_can_be_read_while_the_bus_input_runs(spark, tmp_path):
     payloads = ['{"n":1}', '{"n":2}', '{"n":3}', None, "{}"]
     messages = [{"seq": n, "received_at": at(n), "topic": "t", "payload": text} for n, text in enumerate(payloads)]
     with StreamRun(spark, tmp_path / "output", tmp_path / "state", Pace("100ms")) as run:
-        ingest.BusIngest(db="plant", batch_size=2).start(run, inbox.source)
+        bus_input.BusIngest(db="plant", batch_size=2).start(run, inbox.source)
         assert run.outputs.store.read().count() == 0
         for n in (1, 2):
             inbox.deliver(messages)
             run.catch_up()
             received = {"points_rx": 3 * n, "read_fail": n, "dropped_points_invalid": n}
             written = {"points_tx": 3 * n, "batches_tx": n, "batches_tx_fail": 0}
-            assert run.counters(ingest.BUS_STREAM) == received | written
+            assert run.counters(bus_input.BUS_STREAM) == received | written
         run.stop()
-    assert len(list((tmp_path / "output").glob("store/*/db_folder=plant/*/*/*.parquet"))) == 4
+    assert len(list((tmp_path / "output").glob("store/*/*/db_folder=plant/*/*/*.parquet"))) == 2
+
+
+def test_messages_wait_until_the_batch_is_full_or_times_out(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox", schemas.BUS_MESSAGES)
+    with StreamRun(spark, tmp_path / "output", tmp_path / "state", Pace("100ms")) as run:
+        bus_input.BusIngest(batch_size=3).start(run, inbox.source)
+        for seq, n_stored in enumerate([0, 0, 3, 3]):
+            inbox.deliver([{"seq": seq, "received_at": at(seq), "topic": "t", "payload": '{"n":1}'}])
+            run.catch_up()
+            assert run.outputs.store.read().count() == n_stored
+        run.stop()
+
+    def stop_once_written():
+        deadline = time.monotonic() + 120
+        while not run.counters(bus_input.BUS_STREAM)["batches_tx"] and time.monotonic() < deadline:
+            time.sleep(0.2)
+        run.stop()
+
+    with StreamRun(spark, tmp_path / "output", tmp_path / "state", Pace("100ms")) as run:
+        bus_input.BusIngest(batch_size=3, batch_timeout="1s").start(run, inbox.source)
+        threading.Thread(target=stop_once_written).start()
+    assert seqs(run.outputs.store.read()) == [0, 1, 2, 3]
+
+
+def assert_sound_statistics(found, data_dir):
+    messages = {message["seq"]: message for message in stored_rows(data_dir, "bus_messages")}
+    heard = sql_result("bus_subscription_merge", data_dir)
+    delivered = [messages[row["seq"]] for row in heard for _ in range(row["n_deliveries"])]
+    delivered = [(each["received_at"], len(message_fields(each)), each["payload"] is None) for each in delivered]
+    rows, previous = records(found.orderBy("stats_time")), []
+    assert [row["stats_time"] for row in rows] == sorted(row["stats_time"] for row in sql_result("ingest_stats_stream", data_dir))
+    for row in rows:
+        so_far = [(n_fields, failed) for received, n_fields, failed in delivered if received < row["stats_time"]]
+        valid, n_failed = [n_fields for n_fields, _ in so_far if n_fields], sum(failed for _, failed in so_far)
+        assert (row["n_stored"], row["n_fields"]) == (len(valid) - len(previous), sum(valid) - sum(previous))
+        assert row["batches_tx"] <= row["points_tx"] == row["points_rx"] == len(valid)
+        assert (row["read_fail"], row["dropped_points_invalid"]) == (n_failed, len(so_far) - len(valid) - n_failed)
+        previous = valid
+    assert all(one[name] <= other[name] for one, other in pairwise(rows) for name in bus_input.STATS_FIELDS)
+    assert not previous or rows[-1]["batches_tx"] > 0
+    return rows
+
+
+def test_the_bus_service_stores_what_its_subscribers_receive(spark, data_dir):
+    assert_sound_statistics(ingest.bus_input_service(spark, data_dir), data_dir)
+
+
+def test_the_bus_service_counts_a_failed_write_and_carries_on(drill, awkward_dir, monkeypatch):
+    interfaces = read_table(drill.spark, awkward_dir, "bus_interfaces")
+    service, starts = bus_input.BusIngest("", "", 1, "10s", interfaces, "10s"), drill.starts("bus_messages")
+    messages = next(starts).path
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(AppendTable, "append", lambda *_: 1 / 0)
+        service.run(drill.spark, messages, *drill.folders)
+    service.run(drill.spark, messages, *drill.folders, more_to_come=True)
+    outputs = service.run(drill.spark, next(starts).path, *drill.folders).outputs
+    last = assert_sound_statistics(ingest.stats_with_stored_points(outputs), awkward_dir)[-1]
+    assert (last["batches_tx"], last["batches_tx_fail"]) == (2, 1)
+    increases = reports.counter_increase(bus_input.INGEST_STATS.table(outputs).read())
+    assert {row.counter_name for row in increases.collect()} == set(bus_input.STATS_FIELDS.values())
 
 
 def test_one_failing_task_is_raised_but_does_not_stop_the_other(spark, tmp_path):
@@ -226,3 +340,10 @@ def test_one_failing_task_is_raised_but_does_not_stop_the_other(spark, tmp_path)
         shipped.BAND.start(run, run.read(source))
     assert seqs(shipped.ALERTS.table(run.outputs).read()) == [1]
     assert run.counters("failing")["batches_tx_fail"] == 1
+
+
+def test_a_failing_live_task_is_raised_while_an_earlier_one_still_runs(spark, tmp_path):
+    source, folders = Inbox(tmp_path / "inbox").deliver([reading(1, 30.0)]), (tmp_path / "output", tmp_path / "state")
+    with pytest.raises(StreamingQueryException), StreamRun(spark, *folders, Pace("100ms")) as run:
+        shipped.BAND.start(run, run.read(source))
+        run.append("failing", run.read(source).where("assert_true(seq < 0) IS NULL"), run.outputs.table("never"))

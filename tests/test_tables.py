@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from gaugeflow import schemas
 from gaugeflow.files import Location, folder_name, folder_name_of
+from gaugeflow.jobs import live_tables
 from gaugeflow.scratch import materialize
 from gaugeflow.sinks.append_table import AppendTable
 from gaugeflow.sinks.merge_table import MergeTable
 from gaugeflow.sinks.outputs import Outputs
+from gaugeflow.sources.measurements import Measurements
 from gaugeflow.sources.scan import Selection
 from gaugeflow.sources.tables import Source, read_table
 from gaugeflow.streaming.run import StreamRun
-from tests.support import frame, plan_of, reading, seqs, write_table
+from tests.support import Inbox, at, frame, plan_of, reading, seqs, write_table
 
 ODD_NAMES = ["plain_1", "Plain_1", "", " ", "..", "a/b", "a%2Fb", "_hidden", "ends\n", "é" * 300, "x" * 65]
 
@@ -78,6 +80,34 @@ def test_one_measurement_is_read_without_the_files_of_the_others(spark, tmp_path
         assert "PartitionFilters: [isnotnull(db_folder" in plan_of(store.read(selection))
 
 
+def test_a_late_write_rewrites_one_bucket_of_one_stretch(spark, tmp_path):
+    history = [reading(seq, 1.0, seconds=60 * seq, topic=f"sensor {seq % 10}") for seq in range(120)]
+    inbox, files = Inbox(tmp_path / "inbox"), []
+    for part in (history, history[:1]):
+        with StreamRun(spark, tmp_path / "output", tmp_path / "state") as run:
+            live_tables.start_point_upsert(run, inbox.deliver(part))
+        files.append(set(run.outputs.merged("points").read().inputFiles()))
+    assert len(files[0]) > 12 and len(files[0] - files[1]) == len(files[1] - files[0]) == 1
+
+
+def test_stored_appended_and_merged_measurements_are_queried_by_their_exact_names(spark, tmp_path):
+    def point(seq, measurement, **maps):
+        return {"seq": seq, "point_time": at(0), "db": "datain", "measurement": measurement} | maps
+
+    outputs = Outputs(spark, tmp_path)
+    points = [point(1, "a/b `c`", tags={"T": "x"}, fields_int={"t": 1, "seq": 2}, fields_double={"t": 0.5}), point(2, "hot")]
+    outputs.store.table.append("writer", "all", outputs.store.arrange(frame(spark, points, schemas.MIXED_POINTS)))
+    outputs.table("Hot").append("writer", "all", numbered(spark, 3, 4))
+    outputs.merged("Hot").replace(numbered(spark, 4, 5).withColumn("again", F.lit(True)))
+
+    stored = Measurements(spark, tmp_path)
+    assert [name.measurement for name in stored.names] == ["Hot", "a/b `c`", "hot"]
+    assert seqs(stored.sql("SELECT * FROM hot")) == [2]
+    assert stored.sql("SELECT * FROM Hot ORDER BY seq").collect() == [(3, None), (4, True), (5, True)]
+    [odd] = stored.sql("SELECT * EXCEPT (point_time) FROM `a/b ``c```").collect()
+    assert odd.asDict() == {"seq": 1, "T": "x", "seq::int": 2, "t::double": 0.5, "t::int": 1}
+
+
 def test_a_single_file_is_streamed_without_its_neighbours(spark, tmp_path):
     folder = tmp_path / "night shift"
     for number, name in enumerate(["points.parquet", "other.parquet"]):

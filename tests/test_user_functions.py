@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeflow.jobs.classify import run_on_sensor_points
+from gaugeflow.jobs.user_functions import window_udf_outliers
 from gaugeflow.plans.nodes import Edge, WiringError, call
 from gaugeflow.plans.shipped import SENSOR_POINTS
 from gaugeflow.plans.standard_nodes import STANDARD_NODES, standard_nodes, with_options
 from gaugeflow.plans.tasks import Task, ToTable
 from gaugeflow.schemas import SERIES
-from gaugeflow.streaming.run import StreamRun
+from gaugeflow.streaming.run import Pace, StreamRun
 from gaugeflow.udfs import detectors, hosts
 from gaugeflow.udfs.transfer import STARTS_GROUP, whole_groups
 from tests.support import Inbox, assert_same_rows, frame, reading, records, seqs, sql_result
@@ -26,8 +27,8 @@ def task_calling(*calls):
 
 def run_with_restarts(spark, folder, task, parts, nodes=STANDARD_NODES):
     inbox = Inbox(folder / "inbox")
-    for part in parts:
-        with StreamRun(spark, folder / "output", folder / "state") as run:
+    for number, part in enumerate(parts, start=1):
+        with StreamRun(spark, folder / "output", folder / "state", Pace(more_to_come=number < len(parts))) as run:
             task.start(run, run.read(inbox.deliver(part)), nodes)
     return task.sink.table(run.outputs).read()
 
@@ -140,7 +141,12 @@ def test_a_batch_detector_with_state_equals_brute_force(spark, tmp_path, tiny_li
         assert_same_rows(records(results.select(*expected[0])), expected)
 
 
-def test_whole_windows_cannot_follow_a_step_with_state(spark, tmp_path):
-    task = task_calling(call("moving_average"), call("window"), call("batch_outliers"))
-    with pytest.raises(WiringError, match="second task"):
-        run_with_restarts(spark, tmp_path, task, [[]])
+def test_whole_windows_can_follow_a_step_with_state(spark, tmp_path):
+    minute = [reading(seq, 40.0 if seq == 11 else 22 + seq / 100) for seq in range(12)]
+    calls = call("moving_average", size=2), call("window", period="1m"), call("batch_outliers", field="m_average")
+    assert seqs(run_with_restarts(spark, tmp_path, task_calling(*calls), [minute[:7], minute[7:]])) == [11]
+
+
+def test_the_data_frame_form_of_a_batch_function_handles_hot_batches_alike(spark, awkward_dir, tiny_limits):
+    found = window_udf_outliers(spark, awkward_dir, node="large_batch_outliers")
+    assert_same_rows(found, sql_result("window_udf_outliers", awkward_dir))

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,6 @@ from gaugeflow.operators.windows import TimeWindow
 from gaugeflow.plans import shipped
 from gaugeflow.plans.nodes import call
 from gaugeflow.plans.tasks import Task
-from gaugeflow.sinks.append_table import AppendTable
 from gaugeflow.sinks.outputs import Outputs
 from gaugeflow.sources.replay import Replay
 from gaugeflow.streaming.rollups import Rollup, start_summary
@@ -78,7 +78,7 @@ def test_an_increment_that_was_cut_short_is_completed_before_the_next(spark, tmp
     points, summary = frame(spark, scattered_points()), summary_over("5s", "5s")
     rollup = Rollup(Outputs(spark, tmp_path), "summary", summary)
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(AppendTable, "append", lambda *_: 1 / 0)
+        broken.setattr("gaugeflow.streaming.rollups._Ledger.record", lambda *_: 1 / 0)
         rollup.add(points.where("seq < 30"), "first")
     with pytest.raises(RuntimeError, match="'first' was cut short"):
         rollup.add(points, "second")
@@ -91,11 +91,39 @@ def test_a_live_window_publishes_its_first_point_once_it_has_closed(spark, tmp_p
     inbox = Inbox(tmp_path / "inbox")
     inbox.deliver([reading(1, 1.0, seconds=0.5), reading(2, 2.0, seconds=3.5), reading(3, 3.0, seconds=6)])
     inbox.deliver([reading(4, 4.0, seconds=1), reading(5, 5.0, seconds=30)])
+    inbox.deliver([reading(6, 6.0, seconds=5)])
     task = Task("first", shipped.SENSOR_POINTS, [call("window", period="3s", every="4s")], shipped.SAMPLE_TOPIC)
     with StreamRun(spark, tmp_path / "output", tmp_path / "state", Pace(max_files=1)) as run:
         task.start(run, run.read(inbox.source))
     sent = task.sink.table(run.outputs).read()
-    assert sorted(sent.select("seq", "payload").collect()) == [(3, '{"temperature":3.0}'), (4, '{"temperature":4.0}')]
+    assert sorted(sent.select("seq", "payload").collect()) == [(n, f'{{"temperature":{n}.0}}') for n in (3, 4, 5)]
+    assert run.outputs.quarantine("first").read().select("seq", "reason").collect() == [(6, "late")]
+
+
+def test_a_watermarked_summary_counts_the_points_that_it_drops(spark, tmp_path):
+    inbox = Inbox(tmp_path / "inbox")
+    for seq, seconds in enumerate([500, 501, 0]):
+        inbox.deliver([reading(seq, 1.0, seconds)])
+    with StreamRun(spark, tmp_path / "output", tmp_path / "state", Pace(max_files=1)) as run:
+        start_summary(run, "summary", run.read(inbox.source), summary_over("1s", "1s"), lateness="1m")
+    assert run.counters("summary")["dropped_late"] == 1
+
+
+def test_an_increment_with_an_old_copy_touches_only_its_own_stretches(spark, tmp_path):
+    history, summary = [reading(seq, 1.0) for seq in range(100)], summary_over("5s", "5s")
+    rollup = Rollup(Outputs(spark, tmp_path), "summary", summary, span="10s")
+    rollup.add(frame(spark, history), "history")
+    own = [str(int(at(seconds).timestamp()) * 10**6) for seconds in (0, 90)]
+    others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if not any(map(str(path).__contains__, own))}
+    for path in others:
+        path.write_bytes(b"unreadable for the length of this test")
+    rollup.add(frame(spark, [history[3], reading(100, 3.0, seconds=99)]), "small")
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert {path.as_uri() for path in others if "ledger" not in path.parts} < {
+        Path(file.removeprefix("file://")).as_uri() for file in rollup.read().inputFiles()
+    }
+    assert_same_rows(rollup.read(), records(summary.of(frame(spark, [*history, reading(100, 3.0, seconds=99)]))))
 
 
 def test_stored_first_points_wait_for_late_ones_and_are_published_once(spark, tmp_path):
