@@ -20,7 +20,7 @@ from gaugeflow.files import Location
 from gaugeflow.llm.arrays import mix, offsets_of, spans
 from gaugeflow.llm.blocks import Columns, shard_count
 from gaugeflow.llm.hash_tables import HashTable, TableBuilder
-from gaugeflow.llm.texts import chunks, gram_hashes, lower_words, per_text, text_or_empty
+from gaugeflow.llm.texts import chunks, gram_hashes, lower_words, per_text, text_bytes
 from gaugeflow.llm.workspace import map_arrays, stored
 from gaugeflow.scratch import scratch_folder
 
@@ -97,7 +97,7 @@ def train_language_model(docs: DataFrame, folder: str | None = None, order: int
     spark = docs.sparkSession
     location = Location(spark, folder or scratch_folder(spark, "language-model"))
     folder = location.qualified()
-    texts = docs.select(text_or_empty().cast("binary").alias("text"))
+    texts = docs.select(text_bytes())
     n_shards = shard_count(spark, (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // _BYTES_PER_NGRAM)
     levels: list[Level] = []
     for n in range(order, 0, -1):

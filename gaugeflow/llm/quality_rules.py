@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.arrays import chain, distinct, find, range_of, runs, spans
 from gaugeflow.llm.blocks import Blocks, Columns, shard_count
 from gaugeflow.llm.text_statistics import BLANK, CHARACTER_CLASSES, SYMBOL, class_counts, line_counts, repeated_words
-from gaugeflow.llm.texts import Words, chunks, per_text, text_or_empty
+from gaugeflow.llm.texts import Words, chunks, per_text, text_bytes
 
 _VERDICT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -145,7 +145,7 @@ def _common_words(labelled: DataFrame, languages: list[str], n_common: int, n_sh
         return pa.record_batch(sums).take(order[spans(starts, np.minimum(lengths, n_common + 1))])
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("short").alias("language")
-    texts = labelled.select(number, text_or_empty().cast("binary").alias("text")).where("language >= 0")
+    texts = labelled.select(number, text_bytes()).where("language >= 0")
     counts = texts.mapInArrow(count, _WORD_COUNTS.schema)
     leaders = _WORD_COUNTS.by_shard(counts, n_shards, most_frequent, "word long, language long, n long")
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))

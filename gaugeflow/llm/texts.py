@@ -6,26 +6,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.arrays import chain, mix, offsets_of, runs
+from gaugeflow.session import set_defaults
 
 # Work that is summed over a chunk gains from large chunks; work on single texts is faster in small ones.
 CHUNK_BYTES = 6 << 20
 _SMALL_CHUNK_BYTES = 1 << 20
 
+# A batch of texts is held several times on its way to Python, outside the heap, so Spark's 64 MB are too many.
+_TRANSFER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "12000000"}
+
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD_BYTES = 48
 
 
-def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit(""))
+def text_bytes() -> Column:
+    """`text` as UTF-8 bytes that are never null, for Python. Bounds the session's batches unless its owner has."""
+    set_defaults(SparkSession.active(), _TRANSFER_SETTINGS)
+    return F.coalesce("text", F.lit("")).cast("binary").alias("text")
 
 
 def id_and_bytes(docs: DataFrame) -> DataFrame:
-    """`doc_id`, and `text` as UTF-8 bytes that are never null."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), text_bytes())
 
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -46,7 +51,7 @@ def per_text(
         return pa.concat_arrays([pa.record_batch(work(part["text"].to_pylist())).to_struct_array() for part in parts])
 
     # Marked so that the optimizer does not repeat the call for a filter on its result.
-    return F.arrow_udf(apply, schema).asNondeterministic()(text_or_empty().cast("binary"))
+    return F.arrow_udf(apply, schema).asNondeterministic()(text_bytes())
 
 
 def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
