@@ -15,8 +15,10 @@ from gaugeflow.llm.blocks import Blocks, Columns, shard_count
 from gaugeflow.llm.texts import chunks, gram_hashes, id_and_bytes, lower_words
 from gaugeflow.llm.workspace import Workspace
 
-# A shingle's place in the global order is a number: its frequency class, then this many bits of its hash.
+# A shingle's place in the global order is a number: its frequency class, then this many bits of its hash. Up to a
+# limit the class is the exact number of rows that have the shingle, and beyond it the classes double.
 _HASH_BITS = 57
+_EXACT_CLASSES = 32
 
 # Shingles that some chunk holds this often are counted ahead, and the most frequent of them are spread over all tasks.
 # This only balances the load: every other shingle is counted by the task that its hash selects.
@@ -32,7 +34,7 @@ _OVERVIEW_SCHEMA = "doc_id long, n_shingles long, digest binary, shingle long, n
 class ShingleSets:
     """`members` has a row per input row: `doc_id`, `n_shingles` and `set_id`, the smallest id with the same set.
 
-    `shared` has a row per set with shingles found in other rows too: `set_id`, `n_shingles` and `shared`, the
+    `shared` has a row per set with shingles that other sets may have too: `set_id`, `n_shingles` and `shared`, the
     ascending places of those shingles in the global order.
     """
 
@@ -46,8 +48,9 @@ def shingle_sets(docs: DataFrame, size: int, work: Workspace) -> ShingleSets:
     overview = work.table(texts.mapInArrow(lambda batches: _overview(batches, size), _OVERVIEW_SCHEMA))
     rows = overview.where(F.col("digest").isNotNull()).select("doc_id", "n_shingles", "digest")
     filled = rows.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    sets = work.table(filled.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("set_id")))
-    members = rows.join(sets.drop("n_shingles"), "digest", "left").drop("digest")
+    by_set = filled.groupBy("digest", "n_shingles")
+    sets = work.table(by_set.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n")))
+    members = rows.join(sets.select("digest", "set_id"), "digest", "left").drop("digest")
 
     n_shards = shard_count(docs.sparkSession, rows.agg(F.sum("n_shingles")).first()[0] or 0)
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(overview))
@@ -58,7 +61,9 @@ def shingle_sets(docs: DataFrame, size: int, work: Workspace) -> ShingleSets:
         postings, n_shards, lambda _, found: _placed(found, *hot.value, n_shards), _POSTINGS.schema
     )
     shared = _POSTINGS.by_shard(work.table(placed), n_shards, _gathered, "set_id long, shared array<long>")
-    return ShingleSets(members, sets.drop("digest").join(shared, "set_id"))
+    beyond_own_copies = F.shiftleft(F.least("n", F.lit(_EXACT_CLASSES)) + 1, _HASH_BITS)
+    with_others = F.filter("shared", lambda place: place >= beyond_own_copies).alias("shared")
+    return ShingleSets(members, sets.join(shared, "set_id").select("set_id", "n_shingles", with_others))
 
 
 def sets_of(texts: list[bytes], size: int) -> list[np.ndarray]:
@@ -130,9 +135,11 @@ def _placed(postings: Columns, hot: np.ndarray, hot_counts: np.ndarray, n_shards
     counts = np.empty(len(shingles), np.int64)
     counts[order] = np.repeat(lengths, lengths)
     salted, at = _among(hot, shingles)
-    counts[salted] = hot_counts[at]
+    # Hot shingles were counted only where they are frequent, so their class must not be an exact one.
+    counts[salted] = hot_counts[at] + _EXACT_CLASSES
     shared = counts > 1
-    frequency_class = np.minimum(2 * np.log2(counts[shared]), 63).astype(np.uint64)
+    doublings = np.clip(np.ceil(np.log2(counts[shared] / _EXACT_CLASSES)), 0, 63 - _EXACT_CLASSES)
+    frequency_class = (np.minimum(counts[shared], _EXACT_CLASSES) + doublings).astype(np.uint64)
     places = frequency_class << _HASH_BITS | shingles[shared] & ((1 << _HASH_BITS) - 1)
     doc_ids = postings["doc_id"][shared]
     return _POSTINGS.pack(range_of(mix(doc_ids.view(np.uint64)), n_shards), shingle=places, doc_id=doc_ids)
