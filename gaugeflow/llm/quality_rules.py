@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.arrays import chain, distinct, find, range_of, runs, spans
 from gaugeflow.llm.blocks import Blocks, Columns, shard_count
-from gaugeflow.llm.text_statistics import BLANK, CHARACTER_CLASSES, SYMBOL, class_counts, line_counts, repeated_words
+from gaugeflow.llm.text_statistics import (
+    BLANK,
+    CHARACTER_CLASSES,
+    DIGIT,
+    SYMBOL,
+    class_counts,
+    line_counts,
+    repeated_words,
+)
 from gaugeflow.llm.texts import Words, chunks, per_text, text_bytes
 
 _VERDICT_SCHEMA = (
@@ -31,18 +39,26 @@ _BYTES_PER_WORD_COUNT = 16
 class QualityRules:
     """The base rules, the greatest Jensen-Shannon distances from a language, and the lengths from which they apply.
 
-    A short text strays from any distribution by chance, and one address or key weighs much in it. So its squared
-    distance may exceed the squared limit by the slack divided by its number of characters or words.
+    A short text strays from any distribution by chance, so its squared distance may exceed the squared limit by the
+    slack divided by its number of characters or words. The first `free_digits` of a text do not count, since one key
+    or telephone number would outweigh the rest of a short one.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_character_distance: float = 0.13
     min_characters_compared: int = 200
-    character_slack: float = 20.0
-    max_word_distance: float = 0.28
+    character_slack: float = 10.0
+    free_digits: int = 64
+    max_word_distance: float = 0.21
     min_words_compared: int = 40
-    word_slack: float = 6.0
+    word_slack: float = 5.0
+
+    def limits(self, n_characters: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (
+            _limit(self.max_character_distance, self.character_slack, self.min_characters_compared, n_characters),
+            _limit(self.max_word_distance, self.word_slack, self.min_words_compared, n_words),
+        )
 
 
 @dataclass(frozen=True)
@@ -92,7 +108,9 @@ def fit_references(
     return [_reference(row["lang"], np.array(row["medians"]), counts) for row, counts in zip(languages, words)]
 
 
-def judge_quality(docs: DataFrame, references: list[LanguageReference], rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, references: list[LanguageReference], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """One row per input row, whatever its id, with `doc_id`, its counts, its distances and the verdict.
 
     `base_failed` marks too few words, which null and blank texts have, or too many in repeated three-word runs. `kept`
@@ -180,9 +198,9 @@ def _divergence(
     """Whether each text is too far from every language, and its distances from the one that suits it best."""
     words = _plain_words(texts)
     vocabulary, word_numbers = distinct(words.hashes())
-    owners, n_characters = words.owners(), classes.sum(axis=1)
-    character_limit = _limit(rules.max_character_distance, rules.character_slack, rules.min_characters_compared, n_characters)
-    word_limit = _limit(rules.max_word_distance, rules.word_slack, rules.min_words_compared, words.counts)
+    owners, classes = words.owners(), classes.copy()
+    classes[:, DIGIT] = np.maximum(classes[:, DIGIT] - rules.free_digits, 0)
+    character_limit, word_limit = rules.limits(classes.sum(axis=1), words.counts)
 
     excess, nearest, distances = np.full(len(texts), np.inf), np.full(len(texts), None), np.zeros((2, len(texts)))
     for reference in references:

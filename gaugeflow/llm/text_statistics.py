@@ -8,7 +8,7 @@ from gaugeflow.llm.arrays import chain, distinct
 from gaugeflow.llm.texts import Words, gram_hashes
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "blank", "punctuation", "emphasis", "symbol", "other")
-BLANK, SYMBOL = CHARACTER_CLASSES.index("blank"), CHARACTER_CLASSES.index("symbol")
+BLANK, DIGIT, SYMBOL = map(CHARACTER_CLASSES.index, ("blank", "digit", "symbol"))
 
 _LISTED = {" \t\n\v\f\r": "blank", "!?": "emphasis", "#*$%&|<>": "symbol"}
 _BY_CATEGORY = {"Lu": "capital", "L": "letter", "M": "letter", "N": "digit", "P": "punctuation"}
