@@ -1,6 +1,7 @@
 """Shuffling billions of small fixed-width records without paying for a Spark row each."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ def shard_count(spark: SparkSession, amount: int, per_shard: int = RECORDS_PER_S
 
 
 class Blocks:
-    """A record layout. A block is one row with all records that a chunk of input has for one shard, column by column."""
+    """A record layout. A block is one row with all records that a chunk of input has for one shard, as columns."""
 
     def __init__(self, **dtypes: str) -> None:
         self.dtypes = dtypes
@@ -57,6 +58,6 @@ class Blocks:
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = next(batches, None)
             if first is not None:
-                yield work(first["shard"][0].as_py(), self.unpack(batch for part in ([first], batches) for batch in part))
+                yield work(first["shard"][0].as_py(), self.unpack(chain([first], batches)))
 
         return blocks.repartitionById(n_shards, F.col("shard").cast("int")).mapInArrow(gather, schema)

@@ -48,8 +48,8 @@ class TableBuilder:
             directory = np.searchsorted(bucket, np.arange(_N_BUCKETS + 1)).astype(np.min_scalar_type(len(key)))
             file = f"{shard}-{uuid.uuid4().hex[:12]}.arrow"
             save_arrays(posixpath.join(self._folder, file), {"directory": directory, "key": key} | _coded(sums))
-            tally = np.bincount(np.minimum(sums[tallied], _SMALL_COUNTS + 1).view(np.int64), minlength=_SMALL_COUNTS + 1)
-            return pa.record_batch({"shard": [shard], "file": [file], "tally": [tally[1 : _SMALL_COUNTS + 1]]})
+            tally = [np.count_nonzero(sums[tallied] == count) for count in range(1, _SMALL_COUNTS + 1)]
+            return pa.record_batch({"shard": [shard], "file": [file], "tally": [tally]})
 
         schema = "shard long, file string, tally array<long>"
         return self._blocks.by_shard(partial_sums, self._n_shards, write_shard, schema)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.fields import column
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.shingles import shingle_sets
 from gaugeflow.llm.workspace import Workspace, stored, workspace
@@ -82,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
     kept = docs.join(surplus, "doc_id", "left_anti")
     if not repeated.isEmpty():
         kept = kept.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(*(kept[f"`{name.replace('`', '``')}`"] for name in docs.columns))
+    return kept.select(*map(column, docs.columns))
 
 
 class _Join:

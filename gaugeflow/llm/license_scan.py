@@ -1,4 +1,4 @@
-"""Which licence each file is under: by its own notice, or else by the nearest licence file above it. All in Spark SQL."""
+"""Which licence each file is under: by its own notice, or else by the nearest licence file above it. All in SQL."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,7 +85,8 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     # Rounding keeps ties from depending on the order of the sums.
     products = products.agg(F.round(-F.sum(F.expr("weight * w")), 9).alias("shortfall"))
     best = products.groupBy("passage").agg(F.min(F.struct("shortfall", "license")).alias("best"))
-    best = best.join(norms, "passage").select("passage", "best.*", F.expr("round(-best.shortfall / norm, 6) similarity"))
+    similarity = F.round(-F.col("best.shortfall") / F.col("norm"), 6).alias("similarity")
+    best = best.join(norms, "passage").select("passage", "best.*", similarity)
     found = passages.join(stored(best.where(F.col("similarity") >= min_similarity)), "passage")
     return found.groupBy("file").agg(F.min(F.struct("shortfall", "license", "file.path", "similarity")).alias("own"))
 

@@ -76,7 +76,7 @@ def preferences_from_labels(labels: DataFrame, max_per_label: int = 10_000, n_pa
 
 @dataclass(frozen=True)
 class Ranker:
-    """Each measure becomes one feature per interval between its `knots`, which rises from 0 to 1 across that interval."""
+    """Each measure becomes one feature per interval between its `knots`, rising from 0 to 1 across that interval."""
 
     knots: np.ndarray
     weights: np.ndarray

@@ -80,7 +80,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1000, phrases_per_doc
         form = F.array(*forms)[F.pmod(F.hash(phrase), F.lit(len(forms)))]
         return F.struct(form.alias("sample"), F.lit(is_random).alias("is_random"))
 
-    return phrases.union(made).select(F.inline(F.array(one_of(_identifiers(phrase), False), one_of(_keys(phrase), True))))
+    both = F.array(one_of(_identifiers(phrase), False), one_of(_keys(phrase), True))
+    return phrases.union(made).select(F.inline(both))
 
 
 def _identifiers(phrase: Column) -> list[Column]:

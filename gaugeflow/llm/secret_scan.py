@@ -113,8 +113,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """The running sums or maxima of a non-empty array, taken in blocks, since each append copies an array."""
 
     def from_zero(numbers: Column) -> Column:
-        start = F.array(F.lit(0))
-        return F.aggregate(numbers, start, lambda done, next_: F.array_append(done, combine(F.element_at(done, -1), next_)))
+        def extended(done: Column, number: Column) -> Column:
+            return F.array_append(done, combine(F.element_at(done, -1), number))
+
+        return F.aggregate(numbers, F.array(F.lit(0)), extended)
 
     def joined(blocks: Column) -> Column:
         bases = F.slice(from_zero(F.transform(blocks, lambda block: F.element_at(block, -1))), 1, F.size(blocks))

@@ -72,7 +72,7 @@ def map_file(path: str) -> pa.Buffer:
 
 def save_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Store named flat arrays as one uncompressed Arrow file."""
-    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(each)], each) for name, each in arrays.items()})
     with create_file(path) as file, pa.ipc.new_file(file, row.schema) as writer:
         writer.write_batch(row)
 

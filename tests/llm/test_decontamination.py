@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gaugeflow.llm.decontamination import MatchSettings, drop_contaminated, edit_distances, find_contamination, normalized
+from gaugeflow.llm.decontamination import (
+    MatchSettings,
+    drop_contaminated,
+    edit_distances,
+    find_contamination,
+    normalized,
+)
 from tests.llm.support import ODD_TEXTS, corpus, prose
 
 ITEMS = [(1, prose(1, 30)), (2, prose(2, 6)), (3, "Ünï 😀 " + prose(3, 15)), (4, "ab" * 20), (None, prose(5, 12))]

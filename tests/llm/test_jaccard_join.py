@@ -51,7 +51,8 @@ def rows():
     texts += [edited(prose(2, 120), draw.randint(1, 5), draw) for _ in range(300)]
     texts += [" ".join(prose(3, 400).split()[shift : shift + 100]) for shift in range(0, 300, 9)]
     texts += [f"{prose(100 + seed, seed % 25)} {prose(4, 60)}" for seed in range(60)]
-    texts += [prose(5, 44), prose(5, 54), prose(6, 43), prose(6, 53), prose(7, 30_000), edited(prose(7, 30_000), 9, draw)]
+    texts += [prose(5, 44), prose(5, 54), prose(6, 43), prose(6, 53)]
+    texts += [prose(7, 30_000), edited(prose(7, 30_000), 9, draw)]
     ids = draw.sample(range(-500, 5000), len(texts))
     return list(zip(ids, texts))
 
@@ -74,7 +75,7 @@ def test_pairs_lose_no_link_between_different_sets(spark, rows):
     links, members = similar_pairs(corpus(spark, rows))
     expected = all_links({doc_id: each for each, doc_id in first.items() if each}, 80)
     assert {row[:2]: row[2:] for row in map(tuple, links.collect())} == expected
-    assert {row.doc_id: row.set_id for row in members.collect()} == {key: first[shingles(text, 5)] for key, text in rows}
+    assert dict(members.select("doc_id", "set_id").collect()) == {key: first[shingles(text, 5)] for key, text in rows}
 
 
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):

@@ -22,7 +22,8 @@ def files_of(spark, rows):
 
 
 def commented(notice):
-    return "/*\n * Copyright (c) 2019 Example Widgets\n * All rights reserved.\n *\n" + textwrap.indent(notice, " * ") + "\n */"
+    lines = f"Copyright (c) 2019 Example Widgets\nAll rights reserved.\n\n{notice}"
+    return f"/*\n{textwrap.indent(lines, ' * ')}\n */"
 
 
 def test_own_notices_win_and_other_files_inherit_from_the_nearest_licence_file(spark):
@@ -46,11 +47,13 @@ def test_own_notices_win_and_other_files_inherit_from_the_nearest_licence_file(s
         (None, "x/y", "nothing", "MIT", "LICENSE-A"),
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
-    found = scan_licenses(files_of(spark, [(key, *case[:3]) for key, case in numbered]), standard_templates(spark)).collect()
+    files = files_of(spark, [(key, *case[:3]) for key, case in numbered])
+    found = scan_licenses(files, standard_templates(spark)).collect()
     assert Counter((row.doc_id, row.license, row.license_path) for row in found) == Counter(
         (key, *case[3:]) for key, case in numbered
     )
-    assert all(row.origin == (row.license and ("own" if row.path == row.license_path else "inherited")) for row in found)
+    for row in found:
+        assert row.origin == (row.license and ("own" if row.path == row.license_path else "inherited"))
 
 
 def test_similarities_are_cosines_of_tf_idf_vectors(spark):
@@ -72,7 +75,8 @@ def test_similarities_are_cosines_of_tf_idf_vectors(spark):
         return sum(weight * vector(other)[term] for term, weight in vector(one).items())
 
     files = files_of(spark, [(at, "r", f"{at}.txt", text) for at, text in enumerate(texts)])
-    for row in scan_licenses(files, spark.createDataFrame(templates.items(), "license string, text string"), 0.1).collect():
+    wordings = spark.createDataFrame(templates.items(), "license string, text string")
+    for row in scan_licenses(files, wordings, 0.1).collect():
         similarity, name = max((cosine(texts[row.doc_id], wording), name) for name, wording in templates.items())
         assert (row.license, row.similarity) == (name, pytest.approx(similarity, abs=1e-6))
 

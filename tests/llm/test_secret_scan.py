@@ -17,7 +17,7 @@ RULES = (
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 )
-FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀é", "abc", "AKIA", "Q7ZP" * 2, "0f1e" * 3]
+FRAGMENTS = [*"token PassWord api_key ſecret = 😀é abc AKIA".split(), ": ", '"', " ", "\n", "Q7ZP" * 2, "0f1e" * 3]
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +41,8 @@ def test_pattern_spans_equal_those_of_plain_regular_expressions(spark, scanner):
     texts = [*ODD_TEXTS, "token=token = abcdefg", "é token=abcdef " * 20_000, "f" * 300_000]
     texts += ["".join(draw.choices(FRAGMENTS, k=200)) for _ in range(150)]
     rows = [*enumerate(texts), (9, texts[9]), (None, texts[10])]
-    scanned = scanner.scan(corpus(spark, rows))
-    found = Counter((row.doc_id, tuple(tuple(one) for one in row.secrets if one.kind != "random")) for row in scanned.collect())
+    scanned = scanner.scan(corpus(spark, rows)).collect()
+    found = Counter((row.doc_id, tuple(tuple(one) for one in row.secrets if one.kind != "random")) for row in scanned)
     assert found == Counter((doc_id, by_pattern(text)) for doc_id, text in rows)
 
 

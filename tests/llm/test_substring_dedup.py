@@ -52,7 +52,8 @@ def brute_force(rows, window):
 @pytest.mark.parametrize(("window", "shard_bytes"), [(400, 1 << 19), (400, 1500), (25, 300), (2, 5000)])
 def test_removal_equals_counting_every_window(spark, window, shard_bytes):
     draw, source = random.Random(window), prose(1, 900)
-    texts = [*ODD_TEXTS, *[prose(2, 90)] * 40, prose(2, 120), "z" * (window + 1), "q" * window, "é€" * 300, "abc" * 134 + "a"]
+    texts = [*ODD_TEXTS, *[prose(2, 90)] * 40, prose(2, 120)]
+    texts += ["z" * (window + 1), "q" * window, "é€" * 300, "abc" * 134 + "a"]
     texts += [prose(3, 80) + " and then " + prose(3, 80), prose(4, 15_000) + source[:700]]
     texts += [source[: window - 1] + "#", "%" + source[1000 : 1000 + window] + "%", prose(5, 50), prose(5, 50)]
     for seed in range(60):

@@ -66,7 +66,7 @@ def test_sequences_hold_every_piece_once_without_gaps(spark):
     expected, found = Counter(), Counter()
     for doc_id, text in ROWS:
         ids = plain_ids(WORD_BPE, text, 0)
-        expected.update((doc_id, start // 256, start, tuple(ids[start : start + 256])) for start in range(0, len(ids), 256))
+        expected.update((doc_id, at // 256, at, tuple(ids[at : at + 256])) for at in range(0, len(ids), 256))
     for row in placed.collect():
         ids = sequences[row.sequence_id][row.offset : row.offset + row.length]
         assert zlib.crc32(ids.astype("<u4")) == row.ids_crc32
