@@ -6,7 +6,8 @@ import posixpath
 import re
 import uuid
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,10 @@ def folder_name_of(name: Column) -> Column:
     return F.when(name.rlike(rf"^{_PLAIN_NAME}\z"), name).otherwise(F.concat(stem, F.lit("-"), digest))
 
 
+def _draft_name() -> str:
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop settings. `location / name` is an entry in it."""
 
@@ -97,6 +102,16 @@ class Location:
             rows.write.format(file_format).partitionBy(*partition_by).save(draft.path)
             self.adopt(draft)
 
+    @contextmanager
+    def drafts(self, rows: DataFrame, by: str) -> Iterator[dict[str, "Location"]]:
+        """Write `rows` in one pass to a hidden folder per plain value of `by`. Those not adopted are discarded."""
+        draft = self / _draft_name()
+        rows.write.partitionBy(by).parquet(draft.path)
+        try:
+            yield {entry.partition("=")[2]: draft / entry for entry in draft.names()}
+        finally:
+            draft.delete()
+
     def adopt(self, draft: "Location") -> None:
         """Publish a finished file or folder under this name, which must be free."""
         system, path = self._hadoop()
@@ -112,7 +127,7 @@ class Location:
         system.delete(path, True)
 
     def _draft(self) -> "Location":
-        return Location(self.spark, posixpath.dirname(self.path)) / f"_draft-{uuid.uuid4().hex}"
+        return Location(self.spark, posixpath.dirname(self.path)) / _draft_name()
 
     def _hadoop(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

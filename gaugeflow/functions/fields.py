@@ -61,12 +61,14 @@ def numeric_field(points: DataFrame, name: str) -> Column:
 
 def with_fields(points: DataFrame, values: Mapping[str, Column], data_type: str) -> DataFrame:
     """Set fields of one type, replacing those of the same names whatever their type."""
-    if not is_mixed(points):
-        return points.withColumns(dict(values))
+    return points.withColumns(maps_with(values, data_type) if is_mixed(points) else dict(values))
+
+
+def maps_with(values: Mapping[str, Column], data_type: str) -> dict[str, Column]:
+    """The field maps of mixed points after `with_fields`."""
     maps = {name: F.map_filter(present(name), lambda key, _: ~key.isin(*values)) for name in FIELD_MAPS.values()}
     added = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
-    maps[FIELD_MAPS[data_type]] = F.map_concat(maps[FIELD_MAPS[data_type]], added)
-    return points.withColumns(maps)
+    return maps | {FIELD_MAPS[data_type]: F.map_concat(maps[FIELD_MAPS[data_type]], added)}
 
 
 def marked(value: Column, name: str, is_tag: bool) -> Column:

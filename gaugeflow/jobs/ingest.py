@@ -8,7 +8,14 @@ from gaugeflow.functions.times import floor_time, micros, shift_time
 from gaugeflow.operators import inventory
 from gaugeflow.operators.layouts import to_field_rows
 from gaugeflow.plans import shipped
-from gaugeflow.plans.bus_input import BUS_STREAM, STATS_FIELDS, STATS_INTERVAL, BusIngest, read_stats, start_ingest_stats
+from gaugeflow.plans.bus_input import (
+    BUS_STREAM,
+    STATS_FIELDS,
+    STATS_INTERVAL,
+    BusIngest,
+    read_stats,
+    start_ingest_stats,
+)
 from gaugeflow.plans.launch import run_tasks
 from gaugeflow.plans.tasks import Task, ToTable
 from gaugeflow.schemas import SENSOR_MESSAGES

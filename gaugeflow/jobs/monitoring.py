@@ -39,7 +39,8 @@ def start_gateway_watch(run: StreamRun, messages: Source, watch: Deadman = GATEW
         heard = heard.unionByName(hostless, allowMissingColumns=True)
 
     def alerts(rows: DataFrame, batch: Pass) -> DataFrame:
-        changes = watch(rows.where("host IS NOT NULL"), batch, ticks=rows.where("host IS NULL")).where("host IS NOT NULL")
+        of_gateway = F.col("host").isNotNull()
+        changes = watch(rows.where(of_gateway), batch, ticks=rows.where(~of_gateway)).where(of_gateway)
         return changes.selectExpr("host", "point_time AS interval_start", "liveness", "collected")
 
     run.append_each(_WATCH, heard, alerts, run.outputs.table(_WATCH))

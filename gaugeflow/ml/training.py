@@ -50,7 +50,7 @@ class ForestSettings:
     """A tree grows until its leaves are pure or `max_depth` deep, which may be up to 30.
 
     `histogram_megabytes` is the memory for the split statistics that one pass over the rows fills. A few megabytes stay
-    in a processor's cache and make each pass fast; more make fewer passes, which pays for deep trees and many executors.
+    in a processor's cache and make each pass fast; more make fewer passes, which suits deep trees and many executors.
 
     Training costs rows times trees. A training set of more than `share_rows` is therefore dealt at random into shares
     of about that size, each of which grows its part of the trees. Every row still counts, and the cost levels off.

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.fields import is_mixed, with_fields
+from gaugeflow.functions.fields import is_mixed, maps_with, with_fields
 
 ENTRY = "ts_udf_entry"
 EXIT = "ts_udf_exit"
@@ -32,6 +32,15 @@ def stamped(
     return done
 
 
+def stamped_where(points: DataFrame, wanted: Column) -> DataFrame:
+    """`stamped` for only some of the mixed points. The others cost neither a look at the clock nor new maps."""
+    entered = points.withColumn(ENTRY, F.when(wanted, wall_clock()))
+    left = entered.withColumn(EXIT, F.when(wanted, F.greatest(ENTRY, wall_clock())))
+    maps = maps_with({ENTRY: F.col(ENTRY), EXIT: F.col(EXIT)}, "bigint")
+    chosen = {name: F.when(wanted, changed).otherwise(F.col(name)) for name, changed in maps.items()}
+    return left.withColumns(chosen).drop(ENTRY, EXIT)
+
+
 def latency_report(points: DataFrame, n_cores: int, by: str = "host") -> DataFrame:
     """Latency percentiles and throughput of wide points that `n_cores` stamped, per `by` and in total (`is_total`).
 

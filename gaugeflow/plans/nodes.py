@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
+from functools import partial
 from itertools import takewhile
 from typing import Any
 
@@ -127,9 +128,10 @@ class Chain:
         if not rest:
             run.append(name, flow, table)
         elif isinstance(flow, DataFrame):
-            run.append_each(name, flow, lambda rows, batch: _apply(rest, rows, batch), table)
+            run.append_each(name, flow, partial(_apply, rest), table)
         else:
-            run.append_each(name, flow.points, lambda rows, batch: _apply(rest, replace(flow, points=rows), batch), table)
+            rest.insert(0, lambda rows: replace(flow, points=rows))
+            run.append_each(name, flow.points, partial(_apply, rest), table)
 
     def _with_waits(self) -> Iterator[Step]:
         """The steps, with a wait for whole windows before the first that needs it after each window."""

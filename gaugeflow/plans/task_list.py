@@ -10,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.fields import FIELD_MAPS
+from gaugeflow.files import folder_name, folder_name_of
 from gaugeflow.operators.classifiers import verdicts
 from gaugeflow.operators.frames import broadcast_if_small, collect_settings, drop_copies
-from gaugeflow.operators.profiling import stamped
+from gaugeflow.operators.profiling import stamped_where
 from gaugeflow.plans import checks
 from gaugeflow.session import side_by_side
 from gaugeflow.sinks import bus, log
-from gaugeflow.sinks.append_table import AppendTable
 from gaugeflow.sinks.outputs import Outputs
 from gaugeflow.sinks.store import PointStore
 from gaugeflow.sources.scan import Selection, with_default_names
@@ -30,6 +29,7 @@ _CLASSIFIER_BITS = {"band": 1, "temperature": 2, "humidity": 4}
 _PER_POINT_NODES = (*_CLASSIFIER_BITS, "profiling")
 
 _STREAM = "task_list"
+_SINK = ("sink_kind", "sink_name")
 _REASONS = checks.KEY_PROBLEMS | checks.WIRING_PROBLEMS | {"not_per_point": "it calls a node that is not per point"}
 
 
@@ -59,8 +59,8 @@ def run_task_list(
     with StreamRun(spark, output, state, pace, {sink.sink_name: bus.Publisher() for sink in bus_sinks}) as run:
 
         def deliver(emitted: DataFrame, batch: MicroBatch) -> None:
-            rows_for = dict(_by_sink(batch.reuse(emitted), run.outputs))
-            side_by_side(emitted.sparkSession, lambda sink: sink.append(_STREAM, batch.key, rows_for[sink]), rows_for)
+            emitted = batch.reuse(emitted)
+            side_by_side(emitted.sparkSession, lambda write: write(emitted, run.outputs, batch.key), _WRITERS)
 
         emitted = emit(with_default_names(run.read(points)), broadcast_if_small(runnable, size_of=tasks))
         run.each_batch(_STREAM, emitted, deliver)
@@ -71,8 +71,8 @@ def run_task_list(
 def emit(points: DataFrame, tasks: DataFrame) -> DataFrame:
     """One row per mixed point and task that emits it, with the task's `task_id`, `sink_kind` and `sink_name`."""
     readers = tasks.select(
-        F.col("from_db").alias("db"),
-        F.col("from_rp").alias("rp"),
+        "from_db",
+        "from_rp",
         "from_measurement",
         _called_classifiers().alias("called"),
         F.array_contains(checks.called_nodes(), "profiling").alias("profiles"),
@@ -80,25 +80,40 @@ def emit(points: DataFrame, tasks: DataFrame) -> DataFrame:
         "sink_kind",
         "sink_name",
     )
+    # A task that names no measurement reads all, so each point is offered under its own and under null.
     emitted = (
         points.withColumn("passed", _passed_classifiers(points))
-        .join(readers, ["db", "rp"])
-        .where("(from_measurement IS NULL OR from_measurement = measurement) AND (called & passed) = called")
+        .withColumn("offered", F.explode(F.array("measurement", F.lit(None))))
+        .join(readers, F.expr("db = from_db AND rp = from_rp AND offered <=> from_measurement"))
+        .where("(called & passed) = called")
     )
-    unstamped = {name: f"unstamped_{name}" for name in FIELD_MAPS.values()}
-    with_stamps = stamped(emitted.withColumns({kept: F.col(name) for name, kept in unstamped.items()}))
-    chosen = {name: F.when(F.col("profiles"), F.col(name)).otherwise(F.col(kept)) for name, kept in unstamped.items()}
-    return with_stamps.withColumns(chosen).select(*points.columns, "task_id", "sink_kind", "sink_name")
-
-
-def _by_sink(emitted: DataFrame, outputs: Outputs) -> Iterator[tuple[AppendTable, DataFrame]]:
-    name, sink = F.col("sink_name"), ("sink_kind", "sink_name")
-    stored = emitted.where("sink_kind = 'table'").withColumn("measurement", name).drop(*sink)
-    yield outputs.store.table, PointStore.arrange(stored)
-    yield outputs.log, log.to_lines(emitted.where("sink_kind = 'log'"), name, hide=sink)
-    for publisher in outputs.publishers:
-        published = emitted.where("sink_kind = 'bus'").where(name == publisher)
-        yield outputs.outbox(publisher), bus.to_messages(published, publisher, F.col("measurement"), keep=["task_id"])
+    return stamped_where(emitted, F.col("profiles")).select(*points.columns, "task_id", *_SINK)
+
+
+def _store(emitted: DataFrame, outputs: Outputs, key: str) -> None:
+    stored = emitted.where("sink_kind = 'table'").withColumn("measurement", F.col("sink_name")).drop(*_SINK)
+    outputs.store.table.append(_STREAM, key, PointStore.arrange(stored))
+
+
+def _log(emitted: DataFrame, outputs: Outputs, key: str) -> None:
+    outputs.log.append(_STREAM, key, log.to_lines(emitted.where("sink_kind = 'log'"), F.col("sink_name"), hide=_SINK))
+
+
+def _publish(emitted: DataFrame, outputs: Outputs, key: str) -> None:
+    """The messages of all publishers are written in one pass."""
+    outboxes = {folder_name(publisher): outputs.outbox(publisher) for publisher in outputs.publishers}
+    if not outboxes:
+        return
+    sent = bus.to_messages(emitted.where("sink_kind = 'bus'"), F.col("sink_name"), F.col("measurement"), ["task_id"])
+    addressed = sent.withColumn("outbox", folder_name_of(F.col("publisher")))
+    with next(iter(outboxes.values())).location.drafts(addressed, "outbox") as drafts:
+        for name, outbox in outboxes.items():
+            outbox.declare(_STREAM, sent.schema)
+            if name in drafts:
+                outbox.adopt(_STREAM, key, drafts[name])
+
+
+_WRITERS = (_store, _log, _publish)
 
 
 def cascade(points: DataFrame, tasks: DataFrame, place: Selection) -> DataFrame:

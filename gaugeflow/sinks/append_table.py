@@ -43,9 +43,15 @@ class AppendTable:
         self.declare(writer, rows.schema)
         self._batch_folder(writer, key).write_once(rows, self.file_format, self.partition_by)
 
+    def adopt(self, writer: str, key: str, files: Location) -> None:
+        """`append` for a declared writer whose rows are written already."""
+        if not self._batch_folder(writer, key).exists():
+            self._batch_folder(writer, key).adopt(files)
+
     def appended(self, writer: str, key: str) -> DataFrame:
         """The stored rows of one `append`."""
-        schema = StructType([field for field in _stored_schema(self.location / folder_name(writer)) if field.name != _BATCH])
+        declared = _stored_schema(self.location / folder_name(writer))
+        schema = StructType([field for field in declared if field.name != _BATCH])
         return self.location.spark.read.load(self._batch_folder(writer, key).path, self.file_format, schema)
 
     def exists(self) -> bool:

@@ -21,7 +21,7 @@ class Publisher:
 SAMPLE_PUBLISHER = "sample_publisher"
 
 
-def to_messages(points: DataFrame, publisher: str, topic: Column, keep: Collection[str] = ()) -> DataFrame:
+def to_messages(points: DataFrame, publisher: Column | str, topic: Column, keep: Collection[str] = ()) -> DataFrame:
     """One message per point. Its `seq`, its time and the `keep` columns travel beside the payload, not in it.
 
     Messages have the columns of the bus input, so that one engine's output can feed another.

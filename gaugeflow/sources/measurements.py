@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from gaugeflow.functions.fields import is_mixed, present, quoted
+from gaugeflow.functions.fields import FIELD_MAPS, is_mixed, present, quoted
 from gaugeflow.operators.layouts import VALUE_COLUMNS
 from gaugeflow.schemas import DEFAULT_RP, SENSOR_DB
 from gaugeflow.sinks.merge_table import MergeTable
@@ -19,7 +19,7 @@ from gaugeflow.sinks.store import PointStore
 from gaugeflow.sources.scan import Selection
 
 # The kinds of column, and the map of mixed points that holds each.
-_KINDS = {"tag": "tags", "double": "fields_double", "int": "fields_int", "string": "fields_string", "bool": "fields_bool"}
+_KINDS = {"tag": "tags"} | {name.removeprefix("fields_"): name for name in FIELD_MAPS.values()}
 _PLACE = ("db", "rp", "measurement")
 _STAMPS = ("point_time", "seq")
 _VALUES = ", ".join(f"{name} {data_type}" for data_type, name in VALUE_COLUMNS.items())
@@ -30,7 +30,7 @@ class Measurements:
     """The point store, the results tables and the merged tables of an output folder, as they are now.
 
     Mixed points are shown as their time and `seq`, and then a column per tag and field that has a value anywhere in
-    the measurement, ordered by name. Where a name is not unique, its columns are called `name::kind`. Tables of the same
+    the measurement, ordered by name. Where a name is not unique, its columns are called `name::kind`. Tables of one
     measurement are shown together, and a merged table's rows stand in for earlier ones with the same `seq`.
     """
 
@@ -91,8 +91,8 @@ def to_cells(table: DataFrame) -> DataFrame:
     """One row per point and value of a table of mixed points: its stamps, the value's column, and the value by type."""
 
     def values(field: StructField) -> str:
-        own = field.dataType.simpleString()
-        typed = (f"{quoted(field.name) if kind == own else f'NULL::{kind}'} AS {name}" for kind, name in VALUE_COLUMNS.items())
+        own = {field.dataType.simpleString(): quoted(field.name)}
+        typed = (f"{own.get(kind, f'NULL::{kind}')} AS {name}" for kind, name in VALUE_COLUMNS.items())
         return f"if({quoted(field.name)} IS NULL, NULL, struct({', '.join(typed)}))"
 
     def described(part: str) -> Column:
@@ -106,7 +106,8 @@ def to_cells(table: DataFrame) -> DataFrame:
 
 
 def _keys_of(kind: str) -> Column:
-    return F.transform(F.map_keys(present(_KINDS[kind])), lambda key: F.struct(key.alias("key"), F.lit(kind).alias("kind")))
+    keys = F.map_keys(present(_KINDS[kind]))
+    return F.transform(keys, lambda key: F.struct(key.alias("key"), F.lit(kind).alias("kind")))
 
 
 def _case_sensitive_copy(spark: SparkSession) -> SparkSession:

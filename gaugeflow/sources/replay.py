@@ -29,7 +29,7 @@ def arrival_cuts(points: DataFrame, n_parts: int, order: str = "seq") -> list[in
 
 
 class Replay:
-    """Stored points, divided after each of the `cuts`: values of the column `order`, in microseconds if it is a time."""
+    """Stored points, divided after each of the `cuts`: values of the column `order`, in microseconds for a time."""
 
     def __init__(self, points: DataFrame, cuts: list[int], order: str = "seq") -> None:
         self._points = points

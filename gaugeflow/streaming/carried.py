@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.limits import NORMAL_BAND, Band
 from gaugeflow.functions.numbers import is_finite
-from gaugeflow.functions.times import floor_time, micros, shift_time
+from gaugeflow.functions.times import micros, shift_time
 from gaugeflow.operators import liveness
 from gaugeflow.operators.alerts import LEVEL_CHANGED, with_levels
 from gaugeflow.operators.frames import join_groups
@@ -86,7 +86,7 @@ def whole_windows(batches: Batches, batch: Pass) -> Batches:
 
 
 def at_least(rows: DataFrame, batch: Pass, size: int) -> tuple[DataFrame, int]:
-    """Carry rows until there are `size` of them, their wait times out or the input ends. Gives them and their number."""
+    """Carry rows until there are `size` of them, their wait times out or the input ends. Also gives their number."""
     held = batch.state()
     waiting = _after(held.previous, rows)
     n_waiting = waiting.count()

@@ -1,7 +1,5 @@
 """Two ways of keeping a stored window summary up to date."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,13 +96,11 @@ class _Ledger:
         return new.join(taken.where(in_range).distinct(), "seq", "left_anti")
 
     def record(self, key: str, points: DataFrame) -> None:
-        draft = self._location / f"_draft-{uuid.uuid4().hex}"
-        points.select("seq", self._stretch).write.partitionBy(_SPAN).parquet(draft.path)
-        for name in draft.names():
-            entry = self._location / name.removeprefix(f"{_SPAN}=") / folder_name(key)
-            if not entry.exists():
-                entry.adopt(draft / name)
-        draft.delete()
+        with self._location.drafts(points.select("seq", self._stretch), _SPAN) as drafts:
+            for stretch, draft in drafts.items():
+                entry = self._location / stretch / folder_name(key)
+                if not entry.exists():
+                    entry.adopt(draft)
         self._receipt(key).write_json(key)
 
     def _receipt(self, key: str) -> Location:

@@ -166,9 +166,9 @@ class StreamRun:
         holds_back: bool = False,
         timeout: str | None = None,
     ) -> None:
-        """Start a stream that hands the rows of each batch to `handle`, and quarantines and counts what that sets aside.
+        """Start a stream that hands each batch's rows to `handle`, and quarantines and counts what that sets aside.
 
-        If that `holds_back` rows, it gets a last batch when the input ends, and one every `timeout` while the run waits.
+        If it `holds_back` rows, it gets a last batch when the input ends, and one every `timeout` while the run waits.
         """
         quarantine = self.outputs.quarantine(name)
 

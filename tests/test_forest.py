@@ -292,14 +292,16 @@ def test_only_changed_predictions_become_alerts(spark, awkward_dir, model_path,
 def test_predictions_take_the_tags_of_the_last_scorable_log_however_late_it_comes(spark, model_path, tmp_path):
     sound = awkward.log_text([1.0] * 39)
     # The second payload is cut off for the test.
-    sent = [(0.2, "first", sound), (0.9, "cut", sound[:40]), (1.5, None, sound), (60, "open", sound), (0.7, "last", sound)]
+    sent = [(0.2, "first", sound), (0.9, "cut", sound[:40]), (1.5, None, sound), (60, "open", sound)]
+    sent.append((0.7, "last", sound))
     points = [{"seq": n, "point_time": at(t), "host": host, "payload": text} for n, (t, host, text) in enumerate(sent)]
     inbox, folders = Inbox(tmp_path / "inbox", schemas.MACHINE_LOGS), (tmp_path / "output", tmp_path / "state")
     for part in (points[:4], [points[4], points[0]]):
         source = inbox.deliver(part)
         outputs = scoring.run_forest_task(spark, source.path, *folders, ForestSource(model_path), Scoring(tags="last"))
     predictions = Measurements(spark, folders[0]).sql("SELECT * FROM rfc_results ORDER BY seq")
-    assert predictions.select("seq", "host").collect() == [(0, "last"), (0, "last"), (2, None), (3, "open"), (4, "last")]
+    expected = [(0, "last"), (0, "last"), (2, None), (3, "open"), (4, "last")]
+    assert predictions.select("seq", "host").collect() == expected
     assert not {"payload", "ts", "ts_udf_entry", "ts_udf_exit"} & set(predictions.columns)
     assert outputs.quarantine("forest").read().select("payload", "reason").collect() == [(sound[:40], "malformed")]
 
@@ -308,7 +310,7 @@ def test_the_last_tags_job_scores_every_log(spark, awkward_dir):
     found, expected = records(scoring.forest_last_tags_task(spark, awkward_dir)), scorable_logs(awkward_dir)
     in_order = sorted(expected, key=lambda log: (log["point_time"], log["seq"]))
     last = {log["point_time"].replace(microsecond=0): pick(log, "host", "topic") for log in in_order}
-    assert Counter((row["seq"], row["asset_id"]) for row in found) == Counter((log["seq"], log["asset_id"]) for log in expected)
+    assert_sound_predictions([pick(row, "seq", "asset_id", "prediction") for row in found], expected, awkward_dir)
     assert all(pick(row, "host", "topic") == last[row["window_start"]] for row in found)
 
 
@@ -318,7 +320,8 @@ def test_a_tasks_own_tags_stay_on_predictions_and_out_of_payloads(spark, model_p
     source = Inbox(tmp_path / "inbox", schemas.MIXED_POINTS).deliver(points)
     wide = call("columns", fields={"payload": "string", "temperature": "double"}, tags=["lot", "shift"])
     scored = [wide, call("window"), call("rfc", tags="last")]
-    tasks = {"stored": (scored, shipped.PREDICTIONS), "sent": (scored, ToBus("sent")), "first": (scored[:2], ToBus("first"))}
+    tasks = {"stored": (scored, shipped.PREDICTIONS), "sent": (scored, ToBus("sent"))}
+    tasks["first"] = scored[:2], ToBus("first")
     nodes = standard_nodes(lambda: Forest.load(spark, model_path))
     with StreamRun(spark, tmp_path / "output", tmp_path / "state") as run:
         for name, (calls, sink) in tasks.items():

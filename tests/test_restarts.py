@@ -195,7 +195,8 @@ def test_level_shifts_use_true_medians_of_minutes_that_span_a_restart(spark, tmp
 
 
 def test_a_last_batch_that_was_cut_short_is_completed_by_the_next_run(spark, tmp_path, monkeypatch):
-    task, inbox = Task("first", shipped.SENSOR_POINTS, [call("window")], shipped.SAMPLE_TOPIC), Inbox(tmp_path / "inbox")
+    task = Task("first", shipped.SENSOR_POINTS, [call("window")], shipped.SAMPLE_TOPIC)
+    inbox = Inbox(tmp_path / "inbox")
 
     def run_task(pace):
         with StreamRun(spark, tmp_path / "output", tmp_path / "state", pace) as run:
@@ -300,7 +301,8 @@ def assert_sound_statistics(found, data_dir):
     delivered = [messages[row["seq"]] for row in heard for _ in range(row["n_deliveries"])]
     delivered = [(each["received_at"], len(message_fields(each)), each["payload"] is None) for each in delivered]
     rows, previous = records(found.orderBy("stats_time")), []
-    assert [row["stats_time"] for row in rows] == sorted(row["stats_time"] for row in sql_result("ingest_stats_stream", data_dir))
+    intervals = sorted(row["stats_time"] for row in sql_result("ingest_stats_stream", data_dir))
+    assert [row["stats_time"] for row in rows] == intervals
     for row in rows:
         so_far = [(n_fields, failed) for received, n_fields, failed in delivered if received < row["stats_time"]]
         valid, n_failed = [n_fields for n_fields, _ in so_far if n_fields], sum(failed for _, failed in so_far)

@@ -95,7 +95,8 @@ def test_stored_appended_and_merged_measurements_are_queried_by_their_exact_name
         return {"seq": seq, "point_time": at(0), "db": "datain", "measurement": measurement} | maps
 
     outputs = Outputs(spark, tmp_path)
-    points = [point(1, "a/b `c`", tags={"T": "x"}, fields_int={"t": 1, "seq": 2}, fields_double={"t": 0.5}), point(2, "hot")]
+    clashing = {"tags": {"T": "x"}, "fields_int": {"t": 1, "seq": 2}, "fields_double": {"t": 0.5}}
+    points = [point(1, "a/b `c`", **clashing), point(2, "hot")]
     outputs.store.table.append("writer", "all", outputs.store.arrange(frame(spark, points, schemas.MIXED_POINTS)))
     outputs.table("Hot").append("writer", "all", numbered(spark, 3, 4))
     outputs.merged("Hot").replace(numbered(spark, 4, 5).withColumn("again", F.lit(True)))

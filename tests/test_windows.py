@@ -114,7 +114,8 @@ def test_an_increment_with_an_old_copy_touches_only_its_own_stretches(spark, tmp
     rollup = Rollup(Outputs(spark, tmp_path), "summary", summary, span="10s")
     rollup.add(frame(spark, history), "history")
     own = [str(int(at(seconds).timestamp()) * 10**6) for seconds in (0, 90)]
-    others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if not any(map(str(path).__contains__, own))}
+    others = [path for path in tmp_path.rglob("*.parquet") if not any(stretch in str(path) for stretch in own)]
+    others = {path: path.read_bytes() for path in others}
     for path in others:
         path.write_bytes(b"unreadable for the length of this test")
     rollup.add(frame(spark, [history[3], reading(100, 3.0, seconds=99)]), "small")
