@@ -1,7 +1,7 @@
 """Token ids of whole texts by a `tokenizers` file, with each distinct word encoded only once per worker."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gaugeflow.llm.arrays import offsets_of
+from gaugeflow.llm.arrays import offsets_of, spans
 from gaugeflow.llm.texts import chunks
 
 _CHUNK_BYTES = 12 << 20
 _MAX_KNOWN_BYTES = 32 << 20
 _WORDS_PER_CALL = 500
-_PROBE_WORDS = ("The", "it", "'s", "3", "14", "?", "!", "é", "New", "York", "x", "")
+_TRAILING_MARKS = "!#$%&*,.:;?"
+_PROBE_WORDS = ("The", "it", "'s", "3", "14", "?", "!", "é", "NEW", "York,", "x.!", "it's.", "")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,7 +26,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoding:
-    """A tokenizer, and the id that ends each document. `dtype` is the narrowest of 16 and 32 bits that holds all ids."""
+    """A tokenizer, and the id that ends each document. `dtype` has 16 bits if they hold all ids, and else 32."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int) -> None:
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -39,6 +40,7 @@ class Encoding:
         # A worker keeps a broadcast's value from task to task, and with it the words that it has learnt.
         held = self._shared.value
         if "encoder" not in held:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             held["encoder"] = _Encoder(held["definition"], self.dtype)
         for chunk in chunks(batches, _CHUNK_BYTES):
             ids, offsets = held["encoder"].encode(chunk["text"].cast(pa.string()))
@@ -52,37 +54,80 @@ def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """Works word by word if the tokenizer drops white space and never looks across it, and text by text if not."""
+    """Works word by word if a probe shows that the tokenizer ignores white space and case, and text by text if not.
+
+    There are two memories: one of words as they are written, and behind it a smaller one of their `_simplified` forms.
+    """
 
     def __init__(self, definition: str, dtype: str) -> None:
         self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        apart = [token for word in _PROBE_WORDS for token in self._ids(word)]
-        self._by_word = all(self._ids(space.join(_PROBE_WORDS)) == apart for space in (*" \t\n\v\f\r", " \n "))
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.from_numpy_dtype(dtype)))
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+        pieces = " ".join(_simplified(pa.array(_PROBE_WORDS)).to_pylist()).split()
+        apart = [number for piece in pieces for number in self._ids(piece)]
+        self._encode = self._each_alone
+        if all(self._ids(space.join(_PROBE_WORDS)) == apart for space in (*" \t\n\v\f\r", " \n ")):
+            simple_words = _WordMemory(self._new_words, dtype)
+            self._encode = _WordMemory(lambda words: simple_words(_simplified(words)), dtype)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            ids = [np.array(self._ids(text), self._dtype) for text in texts.to_pylist()]
-            return np.concatenate(ids), offsets_of([len(each) for each in ids])
-        while self._words.nbytes + self._word_ids.nbytes > _MAX_KNOWN_BYTES:
+        ids = self._encode(texts)
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _each_alone(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([np.array(self._ids(text), self._dtype) for text in texts.to_pylist()], _id_lists(self._dtype))
+
+    def _new_words(self, words: pa.Array) -> pa.ListArray:
+        is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        letters = words.filter(is_letters)
+        firsts = range(0, len(letters), _WORDS_PER_CALL)
+        together = (self._together(letters[first : first + _WORDS_PER_CALL]) for first in firsts)
+        ids = pa.concat_arrays([self._each_alone(words.filter(~is_letters)), *together])
+        return ids.take(np.argsort(np.argsort(is_letters, kind="stable"), kind="stable"))
+
+    def _together(self, words: pa.Array) -> pa.ListArray:
+        """One call for many words. Each ends with a word-end token, so if there are no others those part the words."""
+        ids = np.array(self._ids(" ".join(words.to_pylist())), self._dtype)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(words) else self._each_alone(words)
+
+
+class _WordMemory:
+    """Gives the ids of texts from those of their words, and asks `learn` only for words that it has not met."""
+
+    def __init__(self, learn: Callable[[pa.Array], pa.ListArray], dtype: str) -> None:
+        self._learn = learn
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _id_lists(dtype))
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        while self._words.nbytes + self._ids.nbytes > _MAX_KNOWN_BYTES:
             # Frequent words were met early.
-            self._words, self._word_ids = self._words[: len(self._words) // 2], self._word_ids[: len(self._words) // 2]
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
         words = pc.ascii_split_whitespace(texts)
         coded, n_known = pc.dictionary_encode(pa.concat_arrays([self._words, words.values])), len(self._words)
-        self._words = coded.dictionary
-        calls = range(n_known, len(self._words), _WORDS_PER_CALL)
-        learnt = [self._ids_per_word(self._words[first : first + _WORDS_PER_CALL].to_pylist()) for first in calls]
-        self._word_ids = pa.concat_arrays([self._word_ids, *learnt])
-        ids = self._word_ids.take(coded.indices[n_known:])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()].astype(np.int64)
+        learnt = self._learn(coded.dictionary[n_known:])
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, learnt])
+        ids = self._ids.take(coded.indices[n_known:])
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words of letters with their trailing marks set apart, and in lower case if they are ASCII. Others stay."""
+    stems = pc.ascii_rtrim(words, _TRAILING_MARKS)
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset + 1 :][: len(words)]
+    n_marks = pc.binary_length(words).to_numpy() - pc.binary_length(stems).to_numpy()
+    marks = np.frombuffer(words.buffers()[2], np.uint8)[spans(ends - n_marks, n_marks)]
+    lowered = pc.if_else(pc.string_is_ascii(stems), pc.ascii_lower(stems), stems)
+    apart = pc.binary_join_element_wise(lowered, as_binary(marks, offsets_of(n_marks)).cast(pa.string()), " ")
+    return pc.if_else(pc.utf8_is_alpha(stems), apart, words)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _ids_per_word(self, words: list[str]) -> pa.ListArray:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(found.ids, self._dtype))
+def _id_lists(dtype: str) -> pa.DataType:
+    return pa.list_(pa.from_numpy_dtype(dtype))
