@@ -5,7 +5,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.arrays import runs, sort_with_order
@@ -21,6 +21,12 @@ def shard_count(spark: SparkSession, amount: int, per_shard: int = RECORDS_PER_S
     return max(-(-amount // per_shard), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def even_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[int]:
+    """Ascending values that divide the rows into at most `n_parts` parts of about equal size."""
+    shares = [part / n_parts for part in range(1, n_parts)]
+    return sorted(set(rows.agg(F.percentile_approx(value, shares, 20 * n_parts)).first()[0] or ())) if shares else []
+
+
 class Blocks:
     """A record layout. A block is one row with all records that a chunk of input has for one shard, as columns."""
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.fields import column
+from gaugeflow.llm.blocks import even_cuts
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.shingles import shingle_sets
 from gaugeflow.llm.workspace import Workspace, stored, workspace
@@ -175,10 +176,8 @@ class _Join:
 
 
 def _segments(sets: DataFrame, n_fragments: int) -> DataFrame:
-    """`set_id`, `n_shingles`, `fragment` and `segment`, for fragments that hold about equally many postings."""
-    shares = [fragment / n_fragments for fragment in range(1, n_fragments)]
-    middles = sets.select(F.col("shared")[F.shiftright(F.size("shared"), 1)].alias("middle"))
-    cuts = sorted({int(cut) for cut in middles.approxQuantile("middle", shares, 0.01)})
+    """`set_id`, `n_shingles`, `fragment` and `segment`, for fragments that hold equally many sets' middles."""
+    cuts = even_cuts(sets, F.col("shared")[F.shiftright(F.size("shared"), 1)], n_fragments)
     bounds = zip([-1, *cuts], [*cuts, 2**63 - 1])
 
     def segment(after: int, through: int) -> Column:

@@ -24,7 +24,7 @@ _MAX_BROADCAST_SLOTS = 500_000
 def pack_documents(
     docs: DataFrame, encoding: Encoding, capacity: int = 2048, n_groups: int = 256, small_share: float = 0.25
 ) -> DataFrame:
-    """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `ids`, `sequence_id` and `offset`.
+    """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id`, `offset` and `ids`.
 
     A document is its ids and the end id, so a null or blank one is a piece of length 1. A longer one than `capacity` is
     cut into full pieces and a rest. `ids` holds integers of the encoding's `dtype`, and the checksum is that of the
@@ -41,9 +41,10 @@ def pack_documents(
     ranked = _ranked(pieces, shard_count(docs.sparkSession, sum(counts.values())))
     placed = ranked.join(slots, "length").withColumn("slot", F.col("rank") - F.col("first_rank"))
     return placed.where("0 <= slot AND slot < n_slots").select(
-        *pieces.columns,
+        *pieces.drop("ids").columns,
         F.expr("first_sequence + slot div per_sequence").alias("sequence_id"),
         F.expr("first_offset + slot % per_sequence * length").alias("offset"),
+        "ids",
     )
 
 

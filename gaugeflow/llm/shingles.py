@@ -52,8 +52,9 @@ def shingle_sets(docs: DataFrame, size: int, work: Workspace) -> ShingleSets:
     sets = work.table(by_set.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("n")))
     members = rows.join(sets.select("digest", "set_id"), "digest", "left").drop("digest")
 
-    n_shards = shard_count(docs.sparkSession, rows.agg(F.sum("n_shingles")).first()[0] or 0)
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(overview))
+    n_postings, n_frequent = (total or 0 for total in overview.agg(F.sum("n_shingles"), F.sum("n_docs")).first())
+    n_shards = shard_count(docs.sparkSession, n_postings)
+    hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(overview, n_frequent))
     postings = texts.where(F.col("doc_id").isNotNull()).mapInArrow(
         lambda batches: _postings(batches, size, hot.value[0], n_shards), _POSTINGS.schema
     )
@@ -100,9 +101,10 @@ def _overview(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         )
 
 
-def _hot_shingles(overview: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _hot_shingles(overview: DataFrame, n_frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """No more than `_MAX_HOT_SHINGLES` can each have more than that share of the frequent shingles' postings."""
     totals = overview.where(F.col("digest").isNull()).groupBy("shingle").agg(F.sum("n_docs").alias("n_docs"))
-    top = totals.orderBy(F.desc("n_docs"), "shingle").limit(_MAX_HOT_SHINGLES).toArrow()
+    top = totals.where(F.col("n_docs") > n_frequent // _MAX_HOT_SHINGLES).toArrow()
     shingles = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], top["n_docs"].to_numpy()[order]

@@ -46,7 +46,7 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding, part_byt
     folder = location.qualified()
     texts = id_and_bytes(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
     n_parts = shard_count(spark, texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0, part_bytes)
-    cuts = np.array(texts.approxQuantile("doc_id", [part / n_parts for part in range(1, n_parts)], 0.05 / n_parts))
+    cuts = np.array(even_cuts(texts, F.col("doc_id"), n_parts), np.int64)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, offsets in encoding.encoded(batches):
