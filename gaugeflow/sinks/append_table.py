@@ -41,6 +41,9 @@ class AppendTable:
     def append(self, writer: str, key: str, rows: DataFrame) -> None:
         """Add all of `rows` at once, unless `writer` has appended under `key` before."""
         self.declare(writer, rows.schema)
+        if self._batch_folder(writer, key).exists():
+            # Spark only saves a stream's own state for a batch that was computed.
+            rows.write.format("noop").mode("append").save()
         self._batch_folder(writer, key).write_once(rows, self.file_format, self.partition_by)
 
     def adopt(self, writer: str, key: str, files: Location) -> None:
