@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.files import Location
 from gaugeflow.llm.arrays import offsets_of, runs
-from gaugeflow.llm.blocks import shard_count
+from gaugeflow.llm.blocks import even_cuts, shard_count
 from gaugeflow.llm.texts import id_and_bytes
 from gaugeflow.llm.tokenizing import Encoding, as_binary
 from gaugeflow.llm.workspace import create_file, map_file, values_of

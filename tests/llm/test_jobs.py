@@ -1,9 +1,11 @@
 """The corpus jobs over the sample tables, against SQL, plain Python and held-out labels."""
 
 import hashlib
+import re
 import statistics
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -13,8 +15,10 @@ import pytest
 from gaugeflow.llm import jobs
 from gaugeflow.llm.decontamination import normalized
 from gaugeflow.llm.statements import NEAR_DUPLICATE_CLASSES
+from gaugeflow.llm.token_files import read_token_files
+from gaugeflow.llm.tokenizing import tokenizer_file
 from gaugeflow.sources.tables import table_path
-from tests.llm.support import by_id
+from tests.llm.support import by_id, corpus, prose
 from tests.llm.test_quality import base_counts
 from tests.llm.test_secret_scan import by_pattern
 from tests.llm.test_substring_dedup import brute_force
@@ -103,3 +107,11 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sampl
     n_tokens = sum(row.n_known for row in found.values() if not row.held_out)
     assert {row.train_tokens for row in found.values()} == {n_tokens}
     assert sum(row.score - row.base_score for row in found.values() if row.held_out) > 0
+
+
+def test_the_example_in_the_readme_runs(spark, tmp_path):
+    example = re.search(r"```python\n(.*?)```", Path(jobs.__file__).with_name("README.md").read_text(), re.DOTALL)[1]
+    docs = corpus(spark, enumerate([prose(1, 99), prose(1, 100), prose(2, 99), None]))
+    given = {"docs": docs, "output_folder": str(tmp_path), "tokenizer_path": tokenizer_file(WORD_BPE)}
+    exec(example, {"spark": spark} | given)
+    assert sorted(by_id(read_token_files(spark, str(tmp_path)))) == [0, 2]
