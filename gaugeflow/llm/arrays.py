@@ -4,6 +4,7 @@ import numpy as np
 
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -25,6 +26,12 @@ def range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(n_ranges) >> 32).view(np.int64)
 
 
+def numbers_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The little-endian numbers in up to eight bytes from each start. `data` must end in eight spare bytes."""
+    blocks = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def index_bits(length: int) -> int:
     return max(length - 1, 1).bit_length()
 

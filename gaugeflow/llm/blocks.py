@@ -1,24 +1,42 @@
 """Shuffling billions of small fixed-width records without paying for a Spark row each."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import runs, sort_with_order
+from gaugeflow.llm.arrays import range_of, runs, sort_with_order
 
-# What one task holds in memory at a time, on average.
+# What a task holds in memory at a time, on average, and how many such shards it works through at most.
 RECORDS_PER_SHARD = 1_500_000
+_MAX_SHARDS_PER_TASK = 128
 
 Columns = dict[str, np.ndarray]
+TaskWork = Callable[[int, Iterator[Columns]], Iterator[pa.RecordBatch]]
 
 
-def shard_count(spark: SparkSession, amount: int, per_shard: int = RECORDS_PER_SHARD) -> int:
-    """Enough shards to keep each to `per_shard`, and no fewer than the session's shuffle partitions."""
-    return max(-(-amount // per_shard), int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to keep each to `per_task`, and no fewer than the session's shuffle partitions."""
+    return max(-(-amount // per_task), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """Equal ranges of hashes, the shards, of which each task has `per_task` in a row."""
+
+    n_tasks: int
+    per_task: int
+
+    @classmethod
+    def for_records(cls, spark: SparkSession, n_records: int) -> "Sharding":
+        n_tasks = task_count(spark, n_records, RECORDS_PER_SHARD * _MAX_SHARDS_PER_TASK)
+        return cls(n_tasks, max(-(-n_records // (n_tasks * RECORDS_PER_SHARD)), 1))
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        return range_of(hashes, self.n_tasks * self.per_task)
 
 
 def even_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[int]:
@@ -57,13 +75,31 @@ class Blocks:
         return {name: np.frombuffer(buffers[name], dtype) for name, dtype in self.dtypes.items()}
 
     def by_shard(
-        self, blocks: DataFrame, n_shards: int, work: Callable[[int, Columns], pa.RecordBatch], schema: str
+        self, blocks: DataFrame, sharding: Sharding, work: Callable[[Columns], pa.RecordBatch], schema: str
     ) -> DataFrame:
-        """Call `work` with the number and the records of each shard that has any, in a task of its own."""
+        """Call `work` with the records of each shard that has any."""
+
+        def each_shard(_: int, shards: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+            return (work(records) for records in shards if any(map(len, records.values())))
+
+        return self.by_task(blocks, sharding, each_shard, schema)
+
+    def by_task(self, blocks: DataFrame, sharding: Sharding, work: TaskWork, schema: str) -> DataFrame:
+        """Call `work` in each task that has any records, with its number and all its shards, one after the other."""
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first = next(batches, None)
-            if first is not None:
-                yield work(first["shard"][0].as_py(), self.unpack(chain([first], batches)))
+            pending = next(batches, None)
+
+            def blocks_of(shard: int) -> Iterator[pa.RecordBatch]:
+                nonlocal pending
+                while pending is not None and (n := np.searchsorted(pending["shard"].to_numpy(), shard, side="right")):
+                    yield pending[:n]
+                    pending = pending[n:] if n < len(pending) else next(batches, None)
+
+            if pending is not None:
+                task = pending["shard"][0].as_py() // sharding.per_task
+                own = range(task * sharding.per_task, (task + 1) * sharding.per_task)
+                yield from work(task, (self.unpack(blocks_of(shard)) for shard in own))
 
-        return blocks.repartitionById(n_shards, F.col("shard").cast("int")).mapInArrow(gather, schema)
+        dealt = blocks.repartitionById(sharding.n_tasks, F.expr(f"int(shard div {sharding.per_task})"))
+        return dealt.sortWithinPartitions("shard").mapInArrow(gather, schema)

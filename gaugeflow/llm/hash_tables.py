@@ -1,33 +1,71 @@
-"""Counts by 64-bit hash, summed in Spark and stored as sorted arrays that tasks map into memory."""
+"""Counts by 64-bit hash, summed in Spark and stored as sorted arrays that tasks map into memory.
+
+A hash's top bits choose its shard, and its low 48 name it there: 16 as a bucket and 32 as the stored key. One task
+writes a run of shards as a part, so that a lookup deals with few large arrays:
+
+- `NAME.directory`: where each bucket of each shard begins among the keys;
+- `NAME.keys`: the keys, ascending within a bucket;
+- `NAME.codes`: for each key, which of its shard's combinations of counts it has, in as few bytes as they need;
+- `NAME.arrow`: those combinations, of which there are few, and where each shard's codes and combinations begin.
+"""
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugeflow.llm.arrays import chain, distinct, range_of, runs
-from gaugeflow.llm.blocks import Blocks, Columns
-from gaugeflow.llm.workspace import map_arrays, save_arrays
+from gaugeflow.llm.arrays import chain, distinct, numbers_at, offsets_of, range_of, runs
+from gaugeflow.llm.blocks import Blocks, Columns, Sharding
+from gaugeflow.llm.workspace import create_file, map_arrays, map_file, save_arrays, stored
 
-# A hash's top bits choose its shard, and the low 48 name it there: 16 as a bucket of the shard's directory, and 32 as
-# the stored key. Shards grow in number with the corpus, so about one lookup in 10^8 meets another key at any size.
 _N_BUCKETS = 1 << 16
-_SMALL_COUNTS = 4
+_SUFFIXES = (".directory", ".keys", ".codes")
+_TALLIED_COUNTS = 5
 
 
-def _bucket_and_key(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes >> 32).astype(np.uint16), hashes.astype(np.uint32)
+@dataclass(frozen=True)
+class HashTable:
+    """The stored parts of a table. `parts` has each one's name in `folder`, or None if it is empty."""
+
+    folder: str
+    parts: Sequence[str | None]
+    shards_per_part: int
+
+    def lookup(self, hashes: np.ndarray, columns: Sequence[str]) -> Columns:
+        """The named counts of each hash, with zeros for an unknown one."""
+        hashes, inverse = distinct(hashes)
+        parts, shards = np.divmod(range_of(hashes, len(self.parts) * self.shards_per_part), self.shards_per_part)
+        counts = {name: np.zeros(len(hashes)) for name in columns}
+        for start, length in zip(*runs(parts)):
+            if part := self.parts[parts[start]]:
+                own = slice(start, start + length)
+                known, found = _search(posixpath.join(self.folder, part), shards[own], hashes[own], columns)
+                for name in columns:
+                    counts[name][start + known] = found[name]
+        return {name: counts.pop(name)[inverse] for name in columns}
+
+
+@dataclass(frozen=True)
+class ColumnSummary:
+    """A column's `total`, and in `tally` how many entries have 1, 2, 3, 4 and more in it."""
+
+    total: int
+    tally: list[int]
 
 
 class TableBuilder:
-    """Sums weights by hash. Weights may be fractions, as long as each sum is a whole number."""
+    """Sums weights by hash. Weights may be fractions, as long as each sum is a whole number.
+
+    A chunk's sums travel in single precision. Sums of whole weights are exact, and others up to several million.
+    """
 
-    def __init__(self, folder: str, columns: Sequence[str], n_shards: int) -> None:
-        self._folder, self._columns, self._n_shards = folder, list(columns), n_shards
+    def __init__(self, folder: str, columns: Sequence[str], sharding: Sharding) -> None:
+        self._folder, self._columns, self._sharding = folder, list(columns), sharding
         self._blocks = Blocks(bucket="u2", key="u4", **dict.fromkeys(columns, "f4"))
         self.schema = self._blocks.schema
 
@@ -36,66 +74,82 @@ class TableBuilder:
         hashes, inverse = distinct(hashes)
         bucket, key = _bucket_and_key(hashes)
         sums = {name: np.bincount(inverse, weights[name], len(hashes)).astype("f4") for name in self._columns}
-        return self._blocks.pack(range_of(hashes, self._n_shards), bucket=bucket, key=key, **sums)
-
-    def write(self, partial_sums: DataFrame, tallied: str) -> DataFrame:
-        """Write the shards. Gives `shard`, `file` and how many entries have 1, 2, 3 and 4 in the column `tallied`."""
-
-        def write_shard(shard: int, records: Columns) -> pa.RecordBatch:
-            names, inverse = distinct((records.pop("bucket").astype(np.uint64) << 32 | records.pop("key")) << 16)
-            sums = {name: np.rint(np.bincount(inverse, records.pop(name))).astype(np.uint64) for name in self._columns}
-            bucket, key = _bucket_and_key(names >> 16)
-            directory = np.searchsorted(bucket, np.arange(_N_BUCKETS + 1)).astype(np.min_scalar_type(len(key)))
-            file = f"{shard}-{uuid.uuid4().hex[:12]}.arrow"
-            save_arrays(posixpath.join(self._folder, file), {"directory": directory, "key": key} | _coded(sums))
-            tally = [np.count_nonzero(sums[tallied] == count) for count in range(1, _SMALL_COUNTS + 1)]
-            return pa.record_batch({"shard": [shard], "file": [file], "tally": [tally]})
-
-        schema = "shard long, file string, tally array<long>"
-        return self._blocks.by_shard(partial_sums, self._n_shards, write_shard, schema)
-
-
-def _coded(sums: Columns) -> Columns:
-    """Few combinations of counts occur, so each is stored once and an entry holds only its `code`."""
-    combinations = np.uint64([0])
-    for column in sums.values():
-        combinations = chain(combinations, column)
-    kinds, codes = distinct(combinations)
-    example = np.empty(len(kinds), np.int64)
-    example[codes] = np.arange(len(codes))
-    values = {name: column[example].astype(np.float64) for name, column in sums.items()}
-    return {"code": codes.astype(np.min_scalar_type(len(kinds)))} | values
+        return self._blocks.pack(self._sharding.of(hashes), bucket=bucket, key=key, **sums)
+
+    def write(self, partial_sums: DataFrame) -> tuple[HashTable, dict[str, ColumnSummary]]:
+        schema = "part long, name string, summaries array<array<long>>"
+        written = self._blocks.by_task(partial_sums, self._sharding, self._write_part, schema)
+        parts, summaries = [None] * self._sharding.n_tasks, np.zeros((len(self._columns), 1 + _TALLIED_COUNTS), int)
+        for row in stored(written, posixpath.join(self._folder, "parts")).collect():
+            parts[row["part"]] = row["name"]
+            summaries += row["summaries"]
+        described = (ColumnSummary(total, tally) for total, *tally in summaries.tolist())
+        return HashTable(self._folder, parts, self._sharding.per_task), dict(zip(self._columns, described))
+
+    def _write_part(self, part: int, shards: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+        name, layouts, combinations, summaries = f"{part}-{uuid.uuid4().hex[:12]}", [], [], 0
+        path = posixpath.join(self._folder, name)
+        with ExitStack() as files:
+            directory, keys, codes = (files.enter_context(create_file(path + suffix)) for suffix in _SUFFIXES)
+            directory.write(np.zeros(1, "<u4"))
+            for records in shards:
+                bucket, key, sums = _summed(records)
+                code, kinds = _coded(sums)
+                directory.write((keys.tell() // 4 + np.bincount(bucket, minlength=_N_BUCKETS).cumsum()).astype("<u4"))
+                layouts.append((codes.tell() - keys.tell() // 4 * code.itemsize, code.itemsize))
+                keys.write(key)
+                codes.write(code)
+                combinations.append(kinds)
+                summaries = summaries + _summaries(kinds, np.bincount(code))
+            codes.write(bytes(8))
+        code_bases, code_widths = np.array(layouts).T
+        shard_arrays = {"code_bases": code_bases, "code_widths": code_widths}
+        shard_arrays["combination_bases"] = offsets_of([kinds.shape[1] for kinds in combinations])
+        save_arrays(f"{path}.arrow", shard_arrays | dict(zip(self._columns, np.hstack(combinations).astype(float))))
+        yield pa.record_batch({"part": [part], "name": [name], "summaries": [summaries.tolist()]})
 
 
-@dataclass(frozen=True)
-class HashTable:
-    """The stored shards of a table. `files` has each shard's file in `folder`, or None for an empty shard."""
+def _bucket_and_key(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (hashes >> 32).astype(np.uint16), hashes.astype("<u4")
 
-    folder: str
-    files: Sequence[str | None]
 
-    def lookup(self, hashes: np.ndarray, columns: Sequence[str]) -> Columns:
-        """The named counts of each hash, with zeros for an unknown one."""
-        hashes, inverse = distinct(hashes)
-        shards = range_of(hashes, len(self.files))
-        counts = {name: np.zeros(len(hashes)) for name in columns}
-        for start, length in zip(*runs(shards)):
-            if file := self.files[shards[start]]:
-                shard = map_arrays(posixpath.join(self.folder, file))
-                known, entries = _search(shard, hashes[start : start + length])
-                codes = shard["code"][entries].astype(np.int64)
-                for name, column in counts.items():
-                    column[start + known] = shard[name][codes]
-        return {name: counts.pop(name)[inverse] for name in columns}
+def _summed(records: Columns) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A shard's ascending buckets and keys, and the sums of each other column."""
+    names, inverse = distinct((records.pop("bucket").astype(np.uint64) << 32 | records.pop("key")) << 16)
+    sums = [np.rint(np.bincount(inverse, records.pop(name))).astype(np.int64) for name in list(records)]
+    return *_bucket_and_key(names >> 16), sums
+
+
+def _coded(sums: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's code, and the distinct combinations of counts, with a row per column."""
+    hashes = np.uint64([0])
+    for column in sums:
+        hashes = chain(hashes, column.view(np.uint64))
+    kinds, codes = distinct(hashes)
+    example = np.empty(len(kinds), np.int64)
+    example[codes] = np.arange(len(codes))
+    return codes.astype(np.min_scalar_type(len(kinds))), np.array([column[example] for column in sums])
+
+
+def _summaries(combinations: np.ndarray, n_entries: np.ndarray) -> np.ndarray:
+    tallied = (np.minimum(combinations, _TALLIED_COUNTS) == count for count in range(1, _TALLIED_COUNTS + 1))
+    return np.column_stack([amounts @ n_entries for amounts in (combinations, *tallied)])
 
 
-def _search(shard: Columns, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the hashes a shard has, and where: a binary search within each one's bucket."""
+def _search(path: str, shards: np.ndarray, hashes: np.ndarray, columns: Sequence[str]) -> tuple[np.ndarray, Columns]:
+    """Which of the hashes a part has, and their counts: a binary search within each one's bucket."""
+    directory, keys, codes = (np.frombuffer(map_file(path + suffix), np.uint8) for suffix in _SUFFIXES)
+    directory, keys, rest = directory.view("<u4"), keys.view("<u4"), map_arrays(f"{path}.arrow")
     bucket, key = _bucket_and_key(hashes)
-    low = shard["directory"][bucket].astype(np.int64)
-    width = shard["directory"][1:][bucket] - low
+    bucket = shards * _N_BUCKETS + bucket
+    low = directory[bucket].astype(np.int64)
+    width = directory[1:][bucket] - low
     while (half := width >> 1).any():
-        low += half * (shard["key"].take(low + half, mode="clip") <= key)
+        low += half * (keys.take(low + half, mode="clip") <= key)
         width -= half
-    known = np.flatnonzero((width > 0) & (shard["key"].take(low, mode="clip") == key))
-    return known, low[known]
+    known = np.flatnonzero((width > 0) & (keys.take(low, mode="clip") == key))
+    shards = shards[known]
+    n_bytes = rest["code_widths"][shards]
+    code = numbers_at(codes, rest["code_bases"][shards] + low[known] * n_bytes, n_bytes).view(np.int64)
+    combination = rest["combination_bases"][shards] + code
+    return known, {name: rest[name][combination] for name in columns}

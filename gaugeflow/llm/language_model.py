@@ -7,7 +7,6 @@ is a plain sum that chunks can take ahead of the shuffle, and no word or context
 A text is preceded by `order - 1` start marks and followed by one end mark, which counts as a token.
 """
 
-import posixpath
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
@@ -18,10 +17,9 @@ from pyspark.sql import functions as F
 
 from gaugeflow.files import Location
 from gaugeflow.llm.arrays import mix, offsets_of, spans
-from gaugeflow.llm.blocks import Columns, shard_count
-from gaugeflow.llm.hash_tables import HashTable, TableBuilder
+from gaugeflow.llm.blocks import Columns, Sharding
+from gaugeflow.llm.hash_tables import ColumnSummary, HashTable, TableBuilder
 from gaugeflow.llm.texts import chunks, gram_hashes, lower_words, per_text, text_bytes
-from gaugeflow.llm.workspace import map_arrays, stored
 from gaugeflow.scratch import scratch_folder
 
 _START, _END = mix(np.array([1, 2], np.uint64))
@@ -37,20 +35,12 @@ _CONTEXT_COLUMNS = ("total", "once", "twice", "often")
 _LOWER_COLUMNS = ("count", "preceded", *_CONTEXT_COLUMNS)
 
 
-@dataclass(frozen=True)
-class Level:
-    """The n-grams of one length: their files, and the discounts for counts of one, two and more."""
-
-    files: Sequence[str | None]
-    discounts: Sequence[float]
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model in `folder`. `levels[0]` has the single words, and `empty_context` their context's counts."""
+    """A trained model: per order from 1 up, a table of n-grams and the discounts for counts of one, two and more."""
 
-    folder: str
-    levels: Sequence[Level]
+    tables: Sequence[HashTable]
+    discounts: Sequence[Sequence[float]]
     n_tokens: int
     empty_context: dict[str, int]
 
@@ -58,7 +48,8 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         location = Location(spark, folder)
         saved = (location / _DESCRIPTION).read_json()
-        return cls(**saved | {"folder": location.qualified(), "levels": [Level(**level) for level in saved["levels"]]})
+        tables = [HashTable(**own | {"folder": _folder_of(location, n)}) for n, own in enumerate(saved["tables"], 1)]
+        return cls(**saved | {"tables": tables})
 
     @property
     def vocabulary_size(self) -> int:
@@ -69,17 +60,17 @@ class LanguageModel:
 
         All unknown words are one more word, which only has its share of the uniform distribution at the bottom.
         """
-        order = len(self.levels)
+        order = len(self.tables)
         tokens = _Tokens(texts, order)
         probability = np.full(len(tokens.predicted), 1 / (self.vocabulary_size + 1))
         context = self.empty_context
-        for n, level in enumerate(self.levels, 1):
-            found = _table(self.folder, n, level).lookup(tokens.grams(n), _LOWER_COLUMNS if n < order else ["count"])
+        for n, (table, discounts) in enumerate(zip(self.tables, self.discounts), 1):
+            found = table.lookup(tokens.grams(n), _LOWER_COLUMNS if n < order else ["count"])
             if n == 1:
                 word_counts = found["count"][tokens.predicted]
             count = _kneser_ney_count(found)[tokens.predicted]
-            kept = count - np.array([0, *level.discounts])[np.minimum(count, 3).astype(np.int64)]
-            freed = sum(discount * context[name] for discount, name in zip(level.discounts, _CONTEXT_COLUMNS[1:]))
+            kept = count - np.array([0, *discounts])[np.minimum(count, 3).astype(np.int64)]
+            freed = sum(discount * context[name] for discount, name in zip(discounts, _CONTEXT_COLUMNS[1:]))
             interpolated = (kept + freed * probability) / np.maximum(context["total"], 1)
             probability = np.where(context["total"] > 0, interpolated, probability)
             context = {name: found.pop(name)[tokens.predicted - 1] for name in _CONTEXT_COLUMNS if n < order}
@@ -96,14 +87,18 @@ def train_language_model(docs: DataFrame, folder: str | None = None, order: int
         raise ValueError("order must be positive")
     spark = docs.sparkSession
     location = Location(spark, folder or scratch_folder(spark, "language-model"))
-    folder = location.qualified()
     texts = docs.select(text_bytes())
-    n_shards = shard_count(spark, (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // _BYTES_PER_NGRAM)
-    levels: list[Level] = []
+    n_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    sharding = Sharding.for_records(spark, n_bytes // _BYTES_PER_NGRAM)
+    tables, discounts = [], []
     for n in range(order, 0, -1):
-        levels.insert(0, _count_level(texts, folder, n, order, levels[0] if levels else None, n_shards))
-    n_tokens, empty_context = _word_totals(spark, _table(folder, 1, levels[0]))
-    model = LanguageModel(folder, levels, n_tokens, empty_context)
+        builder = TableBuilder(_folder_of(location, n), _LOWER_COLUMNS if tables else ["count"], sharding)
+        table, summaries = _count(texts, builder, n, order, tables[0] if tables else None)
+        counted = _kneser_ney_count(summaries)
+        tables.insert(0, table)
+        discounts.insert(0, _discounts(counted.tally))
+    empty_context = dict(zip(_CONTEXT_COLUMNS, (counted.total, *counted.tally[:2], sum(counted.tally[2:]))))
+    model = LanguageModel(tables, discounts, summaries["count"].total, empty_context)
     (location / _DESCRIPTION).write_json(asdict(model))
     return model
 
@@ -148,33 +143,28 @@ class _Tokens:
         return np.roll(gram_hashes(self._hashes, n), n - 1)
 
 
-def _table(folder: str, n: int, level: Level) -> HashTable:
-    return HashTable(posixpath.join(folder, f"{n}-grams"), level.files)
-
+def _folder_of(model: Location, n: int) -> str:
+    return (model / f"{n}-grams").qualified()
 
-def _kneser_ney_count(found: Columns) -> np.ndarray:
-    return found.get("preceded", found["count"])
 
+def _kneser_ney_count[Value](columns: dict[str, Value]) -> Value:
+    return columns.get("preceded", columns["count"])
 
-def _count_level(texts: DataFrame, folder: str, n: int, order: int, above: Level | None, n_shards: int) -> Level:
-    builder = TableBuilder(posixpath.join(folder, f"{n}-grams"), _LOWER_COLUMNS if above else ["count"], n_shards)
 
+def _count(
+    texts: DataFrame, builder: TableBuilder, n: int, order: int, above: HashTable | None
+) -> tuple[HashTable, dict[str, ColumnSummary]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
             tokens = _Tokens(chunk["text"].to_pylist(), order)
             if above:
                 wanted = ["count"] if n + 1 == order else ["count", "preceded"]
-                longer = _table(folder, n + 1, above).lookup(tokens.grams(n + 1)[tokens.predicted], wanted)
+                longer = above.lookup(tokens.grams(n + 1)[tokens.predicted], wanted)
                 yield builder.partial_sums(tokens.grams(n), _lower_weights(tokens.predicted, longer))
             else:
                 yield builder.partial_sums(tokens.grams(n)[tokens.predicted], {"count": np.ones(len(tokens.predicted))})
 
-    written = builder.write(texts.mapInArrow(count, builder.schema), "preceded" if above else "count")
-    files, tally = [None] * n_shards, np.zeros(4)
-    for shard in stored(written, posixpath.join(folder, f"{n}-gram-shards")).collect():
-        files[shard["shard"]] = shard["file"]
-        tally += shard["tally"]
-    return Level(files, _discounts(tally))
+    return builder.write(texts.mapInArrow(count, builder.schema))
 
 
 def _lower_weights(predicted: np.ndarray, longer: Columns) -> Columns:
@@ -188,27 +178,11 @@ def _lower_weights(predicted: np.ndarray, longer: Columns) -> Columns:
     return weights
 
 
-def _discounts(tally: np.ndarray) -> list[float]:
+def _discounts(tally: list[int]) -> list[float]:
     """Chen and Goodman's estimates from the numbers of n-grams with counts of 1 to 4, where those allow any."""
-    if tally.all():
+    if all(tally[:4]):
         base = tally[0] / (tally[0] + 2 * tally[1])
-        discounts = [float(k - (k + 1) * base * tally[k] / tally[k - 1]) for k in (1, 2, 3)]
+        discounts = [k - (k + 1) * base * tally[k] / tally[k - 1] for k in (1, 2, 3)]
         if min(discounts) > 0:
             return discounts
     return list(_FALLBACK_DISCOUNTS)
-
-
-def _word_totals(spark: SparkSession, words: HashTable) -> tuple[int, dict[str, int]]:
-    """The number of training tokens and the counts of the empty context, summed over the shards of single words."""
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in filter(None, (words.files[shard] for batch in batches for shard in batch["id"].to_pylist())):
-            shard = map_arrays(posixpath.join(words.folder, file))
-            entries, count = np.bincount(shard["code"]), _kneser_ney_count(shard)
-            amounts = (shard["count"], count, count == 1, count == 2, count > 2)
-            yield pa.record_batch([[int(entries @ amount)] for amount in amounts], names)
-
-    names = ["n_tokens", *_CONTEXT_COLUMNS]
-    per_shard = spark.range(len(words.files)).mapInArrow(total, ", ".join(f"{name} long" for name in names))
-    n_tokens, *context = (value or 0 for value in per_shard.agg(*map(F.sum, names)).first())
-    return n_tokens, dict(zip(_CONTEXT_COLUMNS, context))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.arrays import spans
-from gaugeflow.llm.blocks import shard_count
+from gaugeflow.llm.blocks import task_count
 from gaugeflow.llm.packing_plan import Filling, plan_packing
 from gaugeflow.llm.texts import id_and_bytes
 from gaugeflow.llm.tokenizing import Encoding, as_binary
@@ -19,6 +19,7 @@ from gaugeflow.llm.workspace import stored
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "n_slots", "first_sequence", "first_offset", "per_sequence")
 _MAX_BROADCAST_SLOTS = 500_000
+_PIECES_PER_BUCKET = 1_000_000
 
 
 def pack_documents(
@@ -38,7 +39,7 @@ def pack_documents(
     pieces = stored(id_and_bytes(docs).mapInArrow(lambda rows: _pieces(rows, encoding, capacity), _PIECE_SCHEMA))
     counts = dict(pieces.groupBy("length").count().collect())
     slots = _slots(docs.sparkSession, plan_packing(counts, capacity, n_groups, small_share))
-    ranked = _ranked(pieces, shard_count(docs.sparkSession, sum(counts.values())))
+    ranked = _ranked(pieces, task_count(docs.sparkSession, sum(counts.values()), _PIECES_PER_BUCKET))
     placed = ranked.join(slots, "length").withColumn("slot", F.col("rank") - F.col("first_rank"))
     return placed.where("0 <= slot AND slot < n_slots").select(
         *pieces.drop("ids").columns,

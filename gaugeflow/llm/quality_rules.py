@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import chain, distinct, find, range_of, runs, spans
-from gaugeflow.llm.blocks import Blocks, Columns, shard_count
+from gaugeflow.llm.arrays import chain, distinct, find, runs, spans
+from gaugeflow.llm.blocks import Blocks, Columns, Sharding
 from gaugeflow.llm.text_statistics import (
     BLANK,
     CHARACTER_CLASSES,
@@ -103,8 +103,9 @@ def fit_references(
         raise ValueError(f"lang has more than {max_languages} values")
     if not languages:
         return []
-    n_shards = shard_count(docs.sparkSession, sum(row["n_bytes"] for row in languages) // _BYTES_PER_WORD_COUNT)
-    words = _common_words(labelled, [row["lang"] for row in languages], n_common_words, n_shards)
+    n_bytes = sum(row["n_bytes"] for row in languages)
+    sharding = Sharding.for_records(docs.sparkSession, n_bytes // _BYTES_PER_WORD_COUNT)
+    words = _common_words(labelled, [row["lang"] for row in languages], n_common_words, sharding)
     return [_reference(row["lang"], np.array(row["medians"]), counts) for row, counts in zip(languages, words)]
 
 
@@ -137,7 +138,7 @@ def _reference(lang: str, class_medians: np.ndarray, word_counts: dict[int, int]
     return LanguageReference(lang, class_shares, np.array(hashes, np.uint64), counts / counts.sum())
 
 
-def _common_words(labelled: DataFrame, languages: list[str], n_common: int, n_shards: int) -> list[dict[int, int]]:
+def _common_words(labelled: DataFrame, languages: list[str], n_common: int, sharding: Sharding) -> list[dict[int, int]]:
     """Per language, the exact counts of its most frequent words by hash, and of all its words under `_ALL_WORDS`."""
 
     def summed(word: np.ndarray, language: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, Columns]:
@@ -154,9 +155,9 @@ def _common_words(labelled: DataFrame, languages: list[str], n_common: int, n_sh
                 np.append(np.repeat(language, words.counts), language),
                 np.append(np.ones(len(words.starts)), words.counts),
             )
-            yield _WORD_COUNTS.pack(range_of(keys, n_shards), **sums)
+            yield _WORD_COUNTS.pack(sharding.of(keys), **sums)
 
-    def most_frequent(_: int, records: Columns) -> pa.RecordBatch:
+    def most_frequent(records: Columns) -> pa.RecordBatch:
         sums = {name: column.astype(np.int64) for name, column in summed(**records)[1].items()}
         order = np.lexsort((sums["word"], -sums["n"], sums["language"]))
         starts, lengths = runs(sums["language"][order])
@@ -165,7 +166,7 @@ def _common_words(labelled: DataFrame, languages: list[str], n_common: int, n_sh
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("short").alias("language")
     texts = labelled.select(number, text_bytes()).where("language >= 0")
     counts = texts.mapInArrow(count, _WORD_COUNTS.schema)
-    leaders = _WORD_COUNTS.by_shard(counts, n_shards, most_frequent, "word long, language long, n long")
+    leaders = _WORD_COUNTS.by_shard(counts, sharding, most_frequent, "word long, language long, n long")
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
     found: list[dict[int, int]] = [{} for _ in languages]
     for row in leaders.withColumn("rank", rank).where(F.col("rank") <= n_common + 1).collect():

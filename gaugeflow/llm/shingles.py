@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.arrays import chain, find, hash_order, is_run_start, mix, offsets_of, range_of, runs
-from gaugeflow.llm.blocks import Blocks, Columns, shard_count
+from gaugeflow.llm.blocks import Blocks, Columns, Sharding
 from gaugeflow.llm.texts import chunks, gram_hashes, id_and_bytes, lower_words
 from gaugeflow.llm.workspace import Workspace
 
@@ -53,15 +53,13 @@ def shingle_sets(docs: DataFrame, size: int, work: Workspace) -> ShingleSets:
     members = rows.join(sets.select("digest", "set_id"), "digest", "left").drop("digest")
 
     n_postings, n_frequent = (total or 0 for total in overview.agg(F.sum("n_shingles"), F.sum("n_docs")).first())
-    n_shards = shard_count(docs.sparkSession, n_postings)
+    sharding = Sharding.for_records(docs.sparkSession, n_postings)
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(overview, n_frequent))
     postings = texts.where(F.col("doc_id").isNotNull()).mapInArrow(
-        lambda batches: _postings(batches, size, hot.value[0], n_shards), _POSTINGS.schema
+        lambda batches: _postings(batches, size, hot.value[0], sharding), _POSTINGS.schema
     )
-    placed = _POSTINGS.by_shard(
-        postings, n_shards, lambda _, found: _placed(found, *hot.value, n_shards), _POSTINGS.schema
-    )
-    shared = _POSTINGS.by_shard(work.table(placed), n_shards, _gathered, "set_id long, shared array<long>")
+    placed = _POSTINGS.by_shard(postings, sharding, lambda own: _placed(own, *hot.value, sharding), _POSTINGS.schema)
+    shared = _POSTINGS.by_shard(work.table(placed), sharding, _gathered, "set_id long, shared array<long>")
     beyond_own_copies = F.shiftleft(F.least("n", F.lit(_EXACT_CLASSES)) + 1, _HASH_BITS)
     with_others = F.filter("shared", lambda place: place >= beyond_own_copies).alias("shared")
     return ShingleSets(members, sets.join(shared, "set_id").select("set_id", "n_shingles", with_others))
@@ -119,17 +117,19 @@ def _among(hot: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return likely[at >= 0], at[at >= 0]
 
 
-def _postings(batches: Iterator[pa.RecordBatch], size: int, hot: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _postings(
+    batches: Iterator[pa.RecordBatch], size: int, hot: np.ndarray, sharding: Sharding
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         sets = sets_of(chunk["text"].to_pylist(), size)
         shingles, doc_ids = np.concatenate(sets), np.repeat(chunk["doc_id"].to_numpy(), [len(each) for each in sets])
-        shards = range_of(shingles, n_shards)
+        shards = sharding.of(shingles)
         salted, _ = _among(hot, shingles)
-        shards[salted] = range_of(chain(shingles[salted], doc_ids[salted].view(np.uint64)), n_shards)
+        shards[salted] = sharding.of(chain(shingles[salted], doc_ids[salted].view(np.uint64)))
         yield _POSTINGS.pack(shards, shingle=shingles, doc_id=doc_ids)
 
 
-def _placed(postings: Columns, hot: np.ndarray, hot_counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def _placed(postings: Columns, hot: np.ndarray, hot_counts: np.ndarray, sharding: Sharding) -> pa.RecordBatch:
     """Send the shingles that occur more than once back to their documents, as places in the global order."""
     shingles = postings["shingle"]
     order = hash_order(shingles)
@@ -144,10 +144,10 @@ def _placed(postings: Columns, hot: np.ndarray, hot_counts: np.ndarray, n_shards
     frequency_class = (np.minimum(counts[shared], _EXACT_CLASSES) + doublings).astype(np.uint64)
     places = frequency_class << _HASH_BITS | shingles[shared] & ((1 << _HASH_BITS) - 1)
     doc_ids = postings["doc_id"][shared]
-    return _POSTINGS.pack(range_of(mix(doc_ids.view(np.uint64)), n_shards), shingle=places, doc_id=doc_ids)
+    return _POSTINGS.pack(sharding.of(mix(doc_ids.view(np.uint64))), shingle=places, doc_id=doc_ids)
 
 
-def _gathered(_: int, postings: Columns) -> pa.RecordBatch:
+def _gathered(postings: Columns) -> pa.RecordBatch:
     order = np.argsort(postings["doc_id"], kind="stable")
     doc_ids = postings["doc_id"][order]
     starts, _ = runs(doc_ids)

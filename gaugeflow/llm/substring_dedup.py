@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import repeat_screen
-from gaugeflow.llm.arrays import hash_order, merged_intervals, offsets_of, range_of, runs, spans
-from gaugeflow.llm.blocks import Blocks, Columns, shard_count
+from gaugeflow.llm.arrays import hash_order, merged_intervals, offsets_of, runs, spans
+from gaugeflow.llm.blocks import Blocks, Columns, Sharding, task_count
 from gaugeflow.llm.suffix_arrays import MAX_TEXT_BYTES, common_prefixes, contains, suffix_array, windows_of
 from gaugeflow.llm.texts import chunks, id_and_bytes
 from gaugeflow.llm.workspace import Workspace, map_arrays, save_arrays, stored, values_of, workspace
@@ -31,8 +31,8 @@ _RESULT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start: long, e
 _ANNOUNCEMENTS = Blocks(window_hash="u8", home="i8", position="u4")
 _LEADS = Blocks(position="u4", target="i8")
 
-_SHARDS_PER_TASK = 6
-_SHARD_NUMBER_BITS = 12
+_SHARDS_PER_TASK = 256
+_SHARD_NUMBER_BITS = 24
 _ROUTING_BASE = 0xD6E8FEB86659FD93
 _NEEDLE_BYTES = 1 << 18
 
@@ -46,7 +46,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 1
     copies of each other. A row without an id takes no part and stays whole.
     """
     if not 4 <= 2 * window <= shard_bytes <= MAX_TEXT_BYTES:
-        raise ValueError(f"a window needs two bytes, and a shard must hold two windows and at most {MAX_TEXT_BYTES} bytes")
+        raise ValueError(f"a shard must hold two windows of two or more bytes, and at most {MAX_TEXT_BYTES} bytes")
     texts = id_and_bytes(docs)
     with workspace(docs.sparkSession) as work:
         eligible = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
@@ -86,15 +86,15 @@ class _Shards:
         """The byte spans of all windows in `stretches` that occur twice."""
         spark = stretches.sparkSession
         n_bytes = stretches.agg(F.sum(F.length("text"))).first()[0] or 0
-        n_tasks = shard_count(spark, n_bytes, _SHARDS_PER_TASK * self.shard_bytes)
+        n_tasks = task_count(spark, n_bytes, _SHARDS_PER_TASK * self.shard_bytes)
         place = ["locality", "doc_id", "start"]
         dealt = stretches.repartitionByRange(n_tasks, *place).sortWithinPartitions(*place)
         built = work.table(dealt.mapInArrow(self._build, f"shard long, {_SPAN_SCHEMA}"))
 
-        n_ranges = shard_count(spark, n_bytes)
+        ranges = Sharding.for_records(spark, n_bytes)
         shards = built.where(F.col("doc_id").isNull()).select("shard").repartition(n_tasks)
-        announced = shards.mapInArrow(lambda rows: self._announce(rows, n_ranges), _ANNOUNCEMENTS.schema)
-        leads = _ANNOUNCEMENTS.by_shard(announced, n_ranges, _leads, _LEADS.schema)
+        announced = shards.mapInArrow(lambda rows: self._announce(rows, ranges), _ANNOUNCEMENTS.schema)
+        leads = _ANNOUNCEMENTS.by_shard(announced, ranges, _leads, _LEADS.schema)
         homes = leads.repartition(n_tasks, "shard").groupBy("shard")
         requests = homes.applyInArrow(lambda blocks: self._requests(blocks), _REQUEST_SCHEMA)
         targets = requests.repartition(n_tasks, "shard").groupBy("shard")
@@ -130,7 +130,7 @@ class _Shards:
     def _indexed(self, stretches: list[dict]) -> tuple[Columns, np.ndarray]:
         """A shard's arrays, and the ascending positions of its repeated windows.
 
-        `order` keeps one suffix for each distinct window that lies inside a stretch; `alone` says if it is the only one.
+        `order` keeps one suffix for each distinct window inside a stretch; `alone` says if it is the only one.
         """
         text = np.frombuffer(b"".join(stretch["text"] for stretch in stretches), np.uint8)
         offsets = offsets_of([len(stretch["text"]) for stretch in stretches])
@@ -144,7 +144,7 @@ class _Shards:
         shard |= {name: np.array([stretch[name] for stretch in stretches]) for name in ("doc_id", "start")}
         return shard, np.sort(order[np.repeat(sizes > 1, sizes)])
 
-    def _announce(self, batches: Iterator[pa.RecordBatch], n_ranges: int) -> Iterator[pa.RecordBatch]:
+    def _announce(self, batches: Iterator[pa.RecordBatch], ranges: Sharding) -> Iterator[pa.RecordBatch]:
         """Hash each distinct window twice: to name it, and to choose the task where its announcements meet."""
         naming, routing = repeat_screen.RollingHash(self.window), repeat_screen.RollingHash(self.window, _ROUTING_BASE)
         for number in values_of(batches, "shard"):
@@ -152,7 +152,7 @@ class _Shards:
             order = shard["order"]
             alone = np.unpackbits(shard["alone"], count=len(order))
             yield _ANNOUNCEMENTS.pack(
-                range_of(routing(shard["text"])[order], n_ranges),
+                ranges.of(routing(shard["text"])[order]),
                 window_hash=naming(shard["text"])[order],
                 home=np.full(len(order), number),
                 position=np.where(alone, order + 1, 0),
@@ -193,8 +193,8 @@ class _Shards:
         return pa.table({"doc_id": doc_ids, "start": begins, "end": begins + lengths + self.window - 1})
 
 
-def _leads(_: int, announced: Columns) -> pa.RecordBatch:
-    """Point each window that is alone at home to the next shard with the same hash, so that no shard is asked by all."""
+def _leads(announced: Columns) -> pa.RecordBatch:
+    """Point each window that is alone at home to the next shard with its hash, so that no shard is asked by all."""
     order = hash_order(announced["window_hash"])
     _, sizes = runs(announced["window_hash"][order])
     order = order[np.repeat(sizes > 1, sizes)]

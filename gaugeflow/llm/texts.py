@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import chain, mix, offsets_of, runs
+from gaugeflow.llm.arrays import chain, mix, numbers_at, offsets_of, runs
 from gaugeflow.session import set_defaults
 
 # Work that is summed over a chunk gains from large chunks; work on single texts is faster in small ones.
@@ -19,7 +19,6 @@ _SMALL_CHUNK_BYTES = 1 << 20
 # A batch of texts is held several times on its way to Python, outside the heap, so Spark's 64 MB are too many.
 _TRANSFER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "12000000"}
 
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD_BYTES = 48
 
 
@@ -54,11 +53,6 @@ def per_text(
     return F.arrow_udf(apply, schema).asNondeterministic()(text_bytes())
 
 
-def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
-    """A view of `data` with the little-endian 64-bit number that starts at each byte."""
-    return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
-
-
 class Words:
     """The words of some texts: the longest runs of bytes without ASCII white space.
 
@@ -84,12 +78,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        blocks, lengths = _eight_bytes_at(self.data), self.ends - self.starts
-        hashes = chain(lengths.view(np.uint64), blocks[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        lengths = self.ends - self.starts
+        hashes = chain(lengths.view(np.uint64), numbers_at(self.data, self.starts, lengths))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
-            hashes[longer] = mix(hashes[longer] ^ blocks[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)])
+            hashes[longer] = mix(hashes[longer] ^ numbers_at(self.data, self.starts[longer] + done, left))
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.files import Location
 from gaugeflow.llm.arrays import offsets_of, runs
-from gaugeflow.llm.blocks import even_cuts, shard_count
+from gaugeflow.llm.blocks import even_cuts, task_count
 from gaugeflow.llm.texts import id_and_bytes
 from gaugeflow.llm.tokenizing import Encoding, as_binary
 from gaugeflow.llm.workspace import create_file, map_file, values_of
@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, folder: str, encoding: Encoding, part_byt
         raise FileExistsError(folder)
     folder = location.qualified()
     texts = id_and_bytes(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
-    n_parts = shard_count(spark, texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0, part_bytes)
+    n_parts = task_count(spark, texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0, part_bytes)
     cuts = np.array(even_cuts(texts, F.col("doc_id"), n_parts), np.int64)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,8 +42,9 @@ class PlainKneserNey:
         return sum(math.log10(self.probability(gram)) for gram in grams_of(text, self.order))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_those_of_a_plain_model(spark, order):
+@pytest.mark.parametrize(("order", "shard_records"), [(1, 10**6), (3, 10**6), (4, 500)])
+def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, order, shard_records):
+    monkeypatch.setattr("gaugeflow.llm.blocks.RECORDS_PER_SHARD", shard_records)
     texts = [*ODD_TEXTS, prose(1, 150), prose(1, 150).upper(), prose(900, 80), "never seen words"]
     model = train_language_model(corpus(spark, enumerate(TRAINING)), order=order)
     found, plain = by_id(score_texts(corpus(spark, enumerate(texts)), model)), PlainKneserNey(TRAINING, order)
