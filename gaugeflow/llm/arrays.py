@@ -1,6 +1,9 @@
 """Numpy helpers for the work inside a task."""
 
+import ctypes
+
 import numpy as np
+import pyarrow as pa
 
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -82,6 +85,13 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], inverse
 
 
+def examples(inverse: np.ndarray, n_distinct: int) -> np.ndarray:
+    """For each value that `distinct` found, one place where it was."""
+    places = np.empty(n_distinct, np.int64)
+    places[inverse] = np.arange(len(inverse))
+    return places
+
+
 def find(haystack: np.ndarray, needles: np.ndarray) -> np.ndarray:
     """The index of each needle in a sorted array, or -1."""
     if not len(haystack):
@@ -108,3 +118,10 @@ def merged_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] > reach[:-1]
     return starts[opens], reach[np.roll(opens, -1)]
+
+
+def release_memory() -> None:
+    """Hand freed arrays back to the system. Workers outlive their tasks, and would else keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

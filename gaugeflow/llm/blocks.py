@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import range_of, runs, sort_with_order
+from gaugeflow.llm.arrays import range_of, release_memory, runs, sort_with_order
 
 # What a task holds in memory at a time, on average, and how many such shards it works through at most.
 RECORDS_PER_SHARD = 1_500_000
@@ -100,6 +100,7 @@ class Blocks:
                 task = pending["shard"][0].as_py() // sharding.per_task
                 own = range(task * sharding.per_task, (task + 1) * sharding.per_task)
                 yield from work(task, (self.unpack(blocks_of(shard)) for shard in own))
+                release_memory()
 
         dealt = blocks.repartitionById(sharding.n_tasks, F.expr(f"int(shard div {sharding.per_task})"))
         return dealt.sortWithinPartitions("shard").mapInArrow(gather, schema)

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugeflow.llm.arrays import chain, distinct, numbers_at, offsets_of, range_of, runs
+from gaugeflow.llm.arrays import chain, distinct, examples, numbers_at, offsets_of, range_of, runs
 from gaugeflow.llm.blocks import Blocks, Columns, Sharding
 from gaugeflow.llm.workspace import create_file, map_arrays, map_file, save_arrays, stored
 
@@ -126,8 +126,7 @@ def _coded(sums: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     for column in sums:
         hashes = chain(hashes, column.view(np.uint64))
     kinds, codes = distinct(hashes)
-    example = np.empty(len(kinds), np.int64)
-    example[codes] = np.arange(len(codes))
+    example = examples(codes, len(kinds))
     return codes.astype(np.min_scalar_type(len(kinds))), np.array([column[example] for column in sums])
 
 

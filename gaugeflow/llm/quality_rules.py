@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import chain, distinct, find, runs, spans
+from gaugeflow.llm.arrays import chain, distinct, examples, find, runs, spans
 from gaugeflow.llm.blocks import Blocks, Columns, Sharding
 from gaugeflow.llm.text_statistics import (
     BLANK,
@@ -143,8 +143,7 @@ def _common_words(labelled: DataFrame, languages: list[str], n_common: int, shar
 
     def summed(word: np.ndarray, language: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, Columns]:
         keys, inverse = distinct(chain(word, language.astype(np.uint64)))
-        example = np.empty(len(keys), np.int64)
-        example[inverse] = np.arange(len(inverse))
+        example = examples(inverse, len(keys))
         return keys, {"word": word[example], "language": language[example], "n": np.bincount(inverse, n)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import chain, mix, numbers_at, offsets_of, runs
+from gaugeflow.llm.arrays import chain, mix, numbers_at, offsets_of, release_memory, runs
 from gaugeflow.session import set_defaults
 
 # Work that is summed over a chunk gains from large chunks; work on single texts is faster in small ones.
@@ -38,6 +38,7 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for start, length in zip(*runs(before // chunk_bytes)):
             yield batch.slice(start, length)
+    release_memory()
 
 
 def per_text(
@@ -77,17 +78,20 @@ class Words:
         return np.diff(offsets_of(per_word)[self.offsets])
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word."""
-        lengths = self.ends - self.starts
-        hashes = chain(lengths.view(np.uint64), numbers_at(self.data, self.starts, lengths))
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONG_WORD_BYTES, 8):
-            left = lengths[longer] - done
-            hashes[longer] = mix(hashes[longer] ^ numbers_at(self.data, self.starts[longer] + done, left))
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        return hash_spans(self.data, self.starts, self.ends - self.starts)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole span of bytes. `data` must end in eight spare ones."""
+    hashes = chain(lengths.view(np.uint64), numbers_at(data, starts, lengths))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = mix(hashes[longer] ^ numbers_at(data, starts[longer] + done, left))
+        longer = longer[left > 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] :][: lengths[span]])
+    return hashes
 
 
 def lower_words(texts: list[bytes]) -> Words:

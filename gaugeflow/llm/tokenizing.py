@@ -10,11 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gaugeflow.llm.arrays import offsets_of, spans
-from gaugeflow.llm.texts import chunks
+from gaugeflow.llm.arrays import find, hash_order, offsets_of, spans
+from gaugeflow.llm.texts import chunks, hash_spans
 
-_CHUNK_BYTES = 12 << 20
-_MAX_KNOWN_BYTES = 32 << 20
+_MAX_KNOWN_ID_BYTES = 20 << 20
 _WORDS_PER_CALL = 500
 _TRAILING_MARKS = "!#$%&*,.:;?"
 _PROBE_WORDS = ("The", "it", "'s", "3", "14", "?", "!", "é", "NEW", "York,", "x.!", "it's.", "")
@@ -42,8 +41,8 @@ class Encoding:
         if "encoder" not in held:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             held["encoder"] = _Encoder(held["definition"], self.dtype)
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            ids, offsets = held["encoder"].encode(chunk["text"].cast(pa.string()))
+        for chunk in chunks(batches):
+            ids, offsets = held["encoder"].encode(chunk["text"].view(pa.string()))
             yield chunk["doc_id"], np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
@@ -82,7 +81,8 @@ class _Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _each_alone(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([np.array(self._ids(text), self._dtype) for text in texts.to_pylist()], _id_lists(self._dtype))
+        ids = [np.array(self._ids(text), self._dtype) for text in texts.to_pylist()]
+        return pa.array(ids, _id_lists(self._dtype))
 
     def _new_words(self, words: pa.Array) -> pa.ListArray:
         is_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
@@ -104,28 +104,54 @@ class _WordMemory:
 
     def __init__(self, learn: Callable[[pa.Array], pa.ListArray], dtype: str) -> None:
         self._learn = learn
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _id_lists(dtype))
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._ids = pa.array([], _id_lists(dtype))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        while self._words.nbytes + self._ids.nbytes > _MAX_KNOWN_BYTES:
-            # Frequent words were met early.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
+        self._make_room()
         words = pc.ascii_split_whitespace(texts)
-        coded, n_known = pc.dictionary_encode(pa.concat_arrays([self._words, words.values])), len(self._words)
-        learnt = self._learn(coded.dictionary[n_known:])
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, learnt])
-        ids = self._ids.take(coded.indices[n_known:])
+        coded = pc.dictionary_encode(words.values)
+        numbers = self._numbers_of(coded.dictionary)
+        ids = self._ids.take(numbers).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of each of the distinct `words` are, once the new ones among them have been learnt."""
+        data, offsets = _bytes_of(words)
+        hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
+        order = hash_order(hashes)
+        at = find(self._hashes, hashes[order])
+        new, numbers = order[at < 0], np.empty(len(words), np.int32)
+        numbers[order[at >= 0]], numbers[new] = self._numbers[at[at >= 0]], len(self._ids) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._learn(words.take(new))])
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._numbers = np.insert(self._numbers, places, numbers[new])
+        return numbers
+
+    def _make_room(self) -> None:
+        while self._ids.nbytes > _MAX_KNOWN_ID_BYTES:
+            # Frequent words were met early.
+            self._ids = self._ids[: len(self._ids) // 2]
+            kept = self._numbers < len(self._ids)
+            self._hashes, self._numbers = self._hashes[kept], self._numbers[kept]
+
+
+def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The strings' bytes with eight spare ones, and their offsets in those."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[strings.offset :][: len(strings) + 1]
+    return np.frombuffer(data.to_pybytes() + bytes(8), np.uint8), offsets.astype(np.int64)
+
 
 def _simplified(words: pa.Array) -> pa.Array:
     """Words of letters with their trailing marks set apart, and in lower case if they are ASCII. Others stay."""
     stems = pc.ascii_rtrim(words, _TRAILING_MARKS)
-    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset + 1 :][: len(words)]
-    n_marks = pc.binary_length(words).to_numpy() - pc.binary_length(stems).to_numpy()
-    marks = np.frombuffer(words.buffers()[2], np.uint8)[spans(ends - n_marks, n_marks)]
+    data, offsets = _bytes_of(words)
+    n_marks = np.diff(offsets) - pc.binary_length(stems).to_numpy()
+    marks = as_binary(data[spans(offsets[1:] - n_marks, n_marks)], offsets_of(n_marks)).view(pa.string())
     lowered = pc.if_else(pc.string_is_ascii(stems), pc.ascii_lower(stems), stems)
-    apart = pc.binary_join_element_wise(lowered, as_binary(marks, offsets_of(n_marks)).cast(pa.string()), " ")
+    apart = pc.binary_join_element_wise(lowered, marks, " ")
     return pc.if_else(pc.utf8_is_alpha(stems), apart, words)
 
 
