@@ -152,7 +152,10 @@ def _simplified(words: pa.Array) -> pa.Array:
     marks = as_binary(data[spans(offsets[1:] - n_marks, n_marks)], offsets_of(n_marks)).view(pa.string())
     lowered = pc.if_else(pc.string_is_ascii(stems), pc.ascii_lower(stems), stems)
     apart = pc.binary_join_element_wise(lowered, marks, " ")
-    return pc.if_else(pc.utf8_is_alpha(stems), apart, words)
+    # Beyond Latin-1, a letter may be normalised to one with a combining mark, which would join the trailing marks.
+    last_byte = offsets[1:] - n_marks - 1
+    ends_in_latin_1 = (data[last_byte] < 0x80) | (data[last_byte - 1] == 0xC3)
+    return pc.if_else(pc.and_(pc.utf8_is_alpha(stems), ends_in_latin_1), apart, words)
 
 
 def _id_lists(dtype: str) -> pa.DataType:

@@ -3,10 +3,12 @@ import random
 import zlib
 from collections import Counter
 from functools import cache
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -18,6 +20,7 @@ from tests.llm.support import ODD_TEXTS, corpus, prose
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 TRICKY = ["it 's It's <|endoftext|>x", "J̌ é ́a ΟΔΟΣ Σ", "a b c\x1cd\x85e", "3.14!? 中文", "z" * 5000]
+FRAGMENT = st.characters(codec="utf-8") | st.sampled_from([*" \n.,!'sAÉİΣ\u0301\u0958", "<|endoftext|>"])
 ROWS = [
     *((37 * number % 101 - 20, text) for number, text in enumerate([*ODD_TEXTS, *TRICKY, prose(1, 30_000)])),
     *((200 + seed, prose(seed, 3 * seed)) for seed in range(80)),
@@ -52,6 +55,22 @@ def test_token_files_hold_all_ids_in_order_of_the_documents(spark, tmp_path, nam
     assert np.concatenate(mapped).tolist() == flat
 
 
+@pytest.fixture(scope="module")
+def word_encoding(spark):
+    return Encoding(spark, tokenizer_file(WORD_BPE), 0)
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(fragments=st.lists(st.lists(FRAGMENT), min_size=1))
+@example(fragments=[["İ", "."], ["\u0958", "!"]])
+def test_remembered_words_give_the_ids_of_whole_texts(word_encoding, fragments):
+    texts = ["".join(own) for own in fragments]
+    rows = pa.record_batch({"doc_id": range(len(texts)), "text": [text.encode() for text in texts]})
+    with mock.patch("gaugeflow.llm.tokenizing._MAX_KNOWN_ID_BYTES", 300):
+        [(_, ids, offsets)] = word_encoding.encoded(iter([rows]))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [plain_ids(WORD_BPE, text, 0) for text in texts]
+
+
 def test_empty_tables_give_no_tokens_and_a_folder_is_not_overwritten(spark, tmp_path):
     empty, encoding = corpus(spark, []), Encoding(spark, tokenizer_file(WORD_BPE), 0)
     write_token_files(empty, str(tmp_path), encoding)
