@@ -2,7 +2,7 @@
 
 import uuid
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,28 +86,28 @@ class BusIngest:
 
     def _handle(self, run: StreamRun, place: Selection, arrived: DataFrame, batch: MicroBatch) -> None:
         messages, n_messages = carried.at_least(arrived, batch, self.batch_size)
+        counts = self._store(run, place, messages, batch) if n_messages else _no_counts(run.spark)
+        if self.stats_interval:
+            points = _stats_points(counts, batch, self.stats_interval)
+            INGEST_STATS.table(run.outputs).append(BUS_STREAM, batch.key, points)
+
+    def _store(self, run: StreamRun, place: Selection, messages: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Write one batch, and return what it adds to each counter per interval."""
+        parsed = batch.reuse(bus.parse_messages(self._deliveries(messages)).drop("payload", "publisher"))
+        failures = run.folder_of(BUS_STREAM) / "failed_writes" / batch.key
+        written = _write(run.outputs.store, batch.key, _storable(parsed, place), failures)
+
         interval = self.stats_interval or STATS_INTERVAL
+        sent = written.groupBy(_interval_of("point_time", interval)).agg(F.count("*").alias("points_tx"))
+        taken = _stacked(_received(parsed, interval), sent)
+        totals = taken.agg(*(F.sum(name).alias(name) for name in taken.columns[1:])).fillna(0).first().asDict()
+        n_batches = min(totals["points_tx"], 1)
+        run.count(BUS_STREAM, **totals, batches_tx=n_batches)
+
         # Messages that nobody hears still move the clock of the statistics on.
-        counts = messages.select(_interval_of("received_at", interval)).distinct()
-        counts = counts.withColumns(dict.fromkeys(STATS_FIELDS, F.lit(0)))
-        if n_messages:
-            parsed = batch.reuse(bus.parse_messages(self._deliveries(messages)).drop("payload"))
-            failures = run.folder_of(BUS_STREAM) / "failed_writes" / batch.key
-            written = _write(run.outputs.store, batch.key, _storable(parsed, place), failures)
-            taken = _received(parsed, interval).unionByName(
-                written.groupBy(_interval_of("point_time", interval)).agg(F.count("*").alias("points_tx")),
-                allowMissingColumns=True,
-            )
-            totals = taken.agg(*(F.sum(name).alias(name) for name in taken.columns[1:])).fillna(0).first().asDict()
-            n_batches = min(totals["points_tx"], 1)
-            run.count(BUS_STREAM, **totals, batches_tx=n_batches)
-            batches = counts.agg(F.max("interval_start").alias("interval_start")).withColumns(
-                {"batches_tx": F.lit(n_batches), "batches_tx_fail": F.lit(len(failures.names()))}
-            )
-            for more in (taken, batches):
-                counts = counts.unionByName(more, allowMissingColumns=True)
-        if self.stats_interval:
-            INGEST_STATS.table(run.outputs).append(BUS_STREAM, batch.key, _stats_points(counts, batch, interval))
+        intervals = messages.select(_interval_of("received_at", interval)).distinct()
+        batches = F.lit(n_batches).alias("batches_tx"), F.lit(len(failures.names())).alias("batches_tx_fail")
+        return _stacked(taken, intervals, intervals.agg(F.max("interval_start").alias("interval_start"), *batches))
 
     def _deliveries(self, messages: DataFrame) -> DataFrame:
         if self.interfaces is None:
@@ -146,6 +146,14 @@ def _write(store: PointStore, key: str, points: DataFrame, failures: Location) -
     return store.table.appended(BUS_STREAM, key)
 
 
+def _no_counts(spark: SparkSession) -> DataFrame:
+    return spark.range(0).selectExpr("timestamp(NULL) AS interval_start", *(f"id AS {name}" for name in STATS_FIELDS))
+
+
+def _stacked(*counts: DataFrame) -> DataFrame:
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), counts)
+
+
 def _interval_of(time: str, interval: str) -> Column:
     return floor_time(time, interval).alias("interval_start")
 

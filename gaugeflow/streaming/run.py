@@ -129,9 +129,9 @@ class StreamRun:
             self._wait()
         return table.read_stream(self._pace.read_options())
 
-    def append(self, name: str, stream: DataFrame, table: AppendTable, **options: str | int) -> None:
+    def append(self, name: str, stream: DataFrame, table: AppendTable) -> None:
         """Start a stream that appends to a table."""
-        self._start(name, table.stream_writer(name, stream).options(**options))
+        self._start(name, table.stream_writer(name, stream))
 
     def append_each(
         self, name: str, stream: DataFrame, transform: Callable[[DataFrame, Pass], DataFrame], table: AppendTable
