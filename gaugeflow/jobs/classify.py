@@ -52,9 +52,9 @@ def chained_classifiers_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fanout_classifier_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store warm and humid points by two independent tasks, and query both results tables by name."""
-    run_on_sensor_points(spark, data_dir, shipped.WARM, shipped.HUMID).create_views()
-    return spark.table(shipped.ALERTS.measurement).unionByName(spark.table(shipped.HUMIDITY_ALERTS.measurement))
+    """Store warm and humid points by two independent tasks, and return both results tables."""
+    outputs = run_on_sensor_points(spark, data_dir, shipped.WARM, shipped.HUMID)
+    return shipped.ALERTS.table(outputs).read().unionByName(shipped.HUMIDITY_ALERTS.table(outputs).read())
 
 
 def profiling_task(spark: SparkSession, data_dir: str) -> DataFrame:

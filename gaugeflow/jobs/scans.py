@@ -73,7 +73,7 @@ def stored_measurement_query(spark: SparkSession, data_dir: str) -> DataFrame:
         return to_cells(table).select(*(F.lit(value).alias(part) for part, value in vars(name).items()), "*")
 
     nothing = spark.createDataFrame([], f"db string, rp string, measurement string, {CELLS}").limit(0)
-    return reduce(DataFrame.union, [*map(cells, stored.names), nothing])
+    return reduce(DataFrame.union, map(cells, stored.names), nothing)
 
 
 def _mixed_points(spark: SparkSession, data_dir: str) -> DataFrame:

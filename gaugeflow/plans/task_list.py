@@ -9,12 +9,14 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugeflow.files import folder_name, folder_name_of
 from gaugeflow.operators.classifiers import verdicts
 from gaugeflow.operators.frames import broadcast_if_small, collect_settings, drop_copies
 from gaugeflow.operators.profiling import stamped_where
 from gaugeflow.plans import checks
+from gaugeflow.scratch import materialize
 from gaugeflow.session import side_by_side
 from gaugeflow.sinks import bus, log
 from gaugeflow.sinks.outputs import Outputs
@@ -28,6 +30,8 @@ from gaugeflow.streaming.run import UNTIL_CAUGHT_UP, Pace, StreamRun
 _CLASSIFIER_BITS = {"band": 1, "temperature": 2, "humidity": 4}
 _PER_POINT_NODES = (*_CLASSIFIER_BITS, "profiling")
 
+_ROUTES = pa.schema({"origin": pa.string(), "passed": pa.int32(), "reached": pa.string(), "hops": pa.int32()})
+
 _STREAM = "task_list"
 _SINK = ("sink_kind", "sink_name")
 _REASONS = checks.KEY_PROBLEMS | checks.WIRING_PROBLEMS | {"not_per_point": "it calls a node that is not per point"}
@@ -133,14 +137,7 @@ def cascade(points: DataFrame, tasks: DataFrame, place: Selection) -> DataFrame:
     active = tasks.dropna(subset=["task_name", "script", "sink_name"]).where(is_active)
     links = collect_settings(active.select("from_measurement", _called_classifiers().alias("called"), "sink_name"))
     read_by_name = {link.from_measurement for link in links} - {None}
-
-    columns = {"origin": pa.string(), "passed": pa.int32(), "reached": pa.string(), "hops": pa.int32()}
-    found = [
-        dict(zip(columns, (origin, passed, reached, hops), strict=True))
-        for passed in range(sum(_CLASSIFIER_BITS.values()) + 1)
-        for origin, reached, hops in _shortest_routes(links, passed, [None, *read_by_name])
-    ]
-    routes = points.sparkSession.createDataFrame(pa.Table.from_pylist(found, pa.schema(columns)))
+    routes = _routes(points.sparkSession, links, [None, *read_by_name])
 
     own = drop_copies(place.scan(points))
     origin = F.when(F.col("measurement").isin(*read_by_name), F.col("measurement"))
@@ -153,19 +150,32 @@ def cascade(points: DataFrame, tasks: DataFrame, place: Selection) -> DataFrame:
     )
 
 
-def _shortest_routes(
-    links: Sequence[Row], passed: int, origins: Sequence[str | None]
-) -> Iterator[tuple[str | None, str, int]]:
-    """Breadth-first search from each origin. None stands for any measurement, and for one that no task names."""
-    leads_to = defaultdict(set)
+def _routes(spark: SparkSession, links: Sequence[Row], origins: Sequence[str | None]) -> DataFrame:
+    """What each origin has `reached` per set of classifiers `passed`, by a breadth-first search in a task for each.
+
+    None stands for any measurement, and for one that no task names.
+    """
+    leads_to = defaultdict(list)
     for link in links:
-        if link.called & passed == link.called:
-            leads_to[link.from_measurement].add(link.sink_name)
-    for origin in origins:
+        leads_to[link.from_measurement].append((link.called, link.sink_name))
+
+    def search(origin: str | None, passed: int) -> Iterator[dict]:
+        def next_from(names: set) -> set:
+            return {sink for name in names for called, sink in leads_to[name] if called & passed == called}
+
         seen, frontier, hops = {origin}, {origin, None}, 0
-        while frontier := set().union(*(leads_to[measurement] for measurement in frontier)) - seen:
-            seen, hops = seen | frontier, hops + 1
-            yield from ((origin, reached, hops) for reached in frontier)
+        while frontier := next_from(frontier) - seen:
+            seen.update(frontier)
+            hops += 1
+            yield from ({"origin": origin, "passed": passed, "reached": name, "hops": hops} for name in frontier)
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            passed, origin = divmod(number, len(origins))
+            yield pa.RecordBatch.from_pylist(list(search(origins[origin], passed)), _ROUTES)
+
+    searches = spark.range(len(origins) << len(_CLASSIFIER_BITS))
+    return materialize(searches.mapInArrow(search_all, from_arrow_schema(_ROUTES)))
 
 
 def _called_classifiers() -> Column:

@@ -48,7 +48,10 @@ class Measurements:
         self.names = sorted({*self._tables, *self._in_store}, key=astuple)
 
     def sql(self, statement: str, db: str = SENSOR_DB, rp: str = DEFAULT_RP) -> DataFrame:
-        """Run a query on the measurements of one database and retention policy. Quote odd names with backticks."""
+        """Run a query on the measurements of one database and retention policy. Quote odd names with backticks.
+
+        Column names compare exactly too, in the statement and in whatever is done with its result.
+        """
         here = (name for name in self.names if (name.db, name.rp) == (db, rp))
         words = set(re.findall(r"\w+", statement))
         mentioned = [name for name in here if name.measurement in words or quoted(name.measurement) in statement]
