@@ -77,16 +77,21 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     Terms that no template has count with the least weight, so a similarity does not depend on the rest of the corpus.
     """
     passages = stored(passages.withColumn("passage", F.unhex(F.md5("text"))))
-    terms = _term_frequencies(passages.select("passage", "text").distinct(), "passage")
+    # Once the rows are grouped by passage, none of the sums below needs another shuffle.
+    terms = _term_frequencies(passages.groupBy("passage").agg(F.first("text").alias("text")), "passage")
     terms = terms.join(broadcast_if_small(_template_index(templates)), "term", "left")
-    terms = terms.select("passage", "postings", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight"))
-    norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = terms.select("passage", "weight", F.inline("postings")).groupBy("passage", "license", "template")
+    weight = (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight")
+    met = terms.select("passage", weight, F.posexplode_outer("postings").alias("place", "posting"))
     # Rounding keeps ties from depending on the order of the sums.
-    products = products.agg(F.round(-F.sum(F.expr("weight * w")), 9).alias("shortfall"))
-    best = products.groupBy("passage").agg(F.min(F.struct("shortfall", "license")).alias("best"))
-    similarity = F.round(-F.col("best.shortfall") / F.col("norm"), 6).alias("similarity")
-    best = best.join(norms, "passage").select("passage", "best.*", similarity)
+    products = met.groupBy("passage", "posting.license", "posting.template").agg(
+        F.round(-F.sum(F.expr("weight * coalesce(posting.w, 0)")), 9).alias("shortfall"),
+        F.sum(F.expr("if(place > 0, 0, weight * weight)")).alias("squares"),
+    )
+    best = products.groupBy("passage").agg(
+        F.min(F.struct("shortfall", "license")).alias("best"),
+        F.round(-F.min("shortfall") / F.sqrt(F.sum("squares")), 6).alias("similarity"),
+    )
+    best = best.select("passage", "best.*", "similarity").where("license IS NOT NULL")
     found = passages.join(stored(best.where(F.col("similarity") >= min_similarity)), "passage")
     return found.groupBy("file").agg(F.min(F.struct("shortfall", "license", "file.path", "similarity")).alias("own"))
 
