@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import repeat_screen
@@ -95,10 +95,8 @@ class _Shards:
         shards = built.where(F.col("doc_id").isNull()).select("shard").repartition(n_tasks)
         announced = shards.mapInArrow(lambda rows: self._announce(rows, ranges), _ANNOUNCEMENTS.schema)
         leads = _ANNOUNCEMENTS.by_shard(announced, ranges, _leads, _LEADS.schema)
-        homes = leads.repartition(n_tasks, "shard").groupBy("shard")
-        requests = homes.applyInArrow(lambda blocks: self._requests(blocks), _REQUEST_SCHEMA)
-        targets = requests.repartition(n_tasks, "shard").groupBy("shard")
-        across = targets.applyInArrow(lambda asked: self._search(asked), _SPAN_SCHEMA)
+        requests = _by_shard(leads, n_tasks).applyInArrow(lambda blocks: self._requests(blocks), _REQUEST_SCHEMA)
+        across = _by_shard(requests, n_tasks).applyInArrow(lambda asked: self._search(asked), _SPAN_SCHEMA)
         return built.where(F.col("doc_id").isNotNull()).drop("shard").union(across)
 
     def _path(self, shard: int) -> str:
@@ -193,6 +191,12 @@ class _Shards:
         return pa.table({"doc_id": doc_ids, "start": begins, "end": begins + lengths + self.window - 1})
 
 
+def _by_shard(rows: DataFrame, n_tasks: int) -> GroupedData:
+    """Deal the shards out as evenly as they were built."""
+    task = (F.shiftright("shard", _SHARD_NUMBER_BITS) % n_tasks).cast("int")
+    return rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "shard")
+
+
 def _leads(announced: Columns) -> pa.RecordBatch:
     """Point each window that is alone at home to the next shard with its hash, so that no shard is asked by all."""
     order = hash_order(announced["window_hash"])
