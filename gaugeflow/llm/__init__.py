@@ -2,5 +2,5 @@
 
 Operators take a DataFrame with the columns `doc_id` (long) and `text` (string). They read only the columns they name,
 so other columns never clash with their own. A null text is an empty one, and an empty table gives an empty result.
-Different texts must not share an id; what happens to repeated rows and to rows without an id is said per operator.
+An id should name one text; what happens to repeated rows and to rows without an id is said per operator.
 """

@@ -43,7 +43,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 1
     Returns one row per input row: `doc_id`, `n_bytes`, `removed` (the maximal runs, as `start` and exclusive `end`)
     and `kept`, the remaining UTF-8 bytes. A cut may fall inside a character. All occurrences go, those that overlap or
     lie in the same text too, and matches never cross texts. Null and short texts lose nothing. Repeated rows are
-    copies of each other. A row without an id takes no part and stays whole.
+    copies of each other. A row without an id, or whose id another text has too, takes no part and stays whole.
     """
     if not 4 <= 2 * window <= shard_bytes <= MAX_TEXT_BYTES:
         raise ValueError(f"a shard must hold two windows of two or more bytes, and at most {MAX_TEXT_BYTES} bytes")
@@ -61,6 +61,8 @@ def _screen(texts: DataFrame, window: int, stretch_bytes: int, work: Workspace)
     with workspace(texts.sparkSession) as screening:
         anchored = texts.mapInArrow(lambda rows: repeat_screen.anchored(rows, window), repeat_screen.ANCHOR_SCHEMA)
         anchored = screening.table(anchored)
+        ids = anchored.groupBy("doc_id").agg(F.count_distinct("digest").alias("n_texts"))
+        anchored = anchored.join(screening.table(ids.where(F.col("n_texts") > 1)), "doc_id", "left_anti")
         kinds = anchored.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_rows"))
         kinds = screening.table(kinds.where(F.col("n_rows") > 1))
         copies = anchored.join(kinds, "digest").groupBy("doc_id", "n_bytes", "first").agg(F.count("*").alias("n_rows"))

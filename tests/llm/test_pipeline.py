@@ -43,5 +43,13 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert packed == {doc_id: [*tokenizer.encode(text).ids, 0] for doc_id, text in texts.items()}
 
 
+def test_later_stages_take_odd_rows_that_the_first_would_have_dropped(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS[:5]), (None, None)]
+    folder, docs = data_folder(spark, tmp_path, rows), corpus(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = stored(stage(spark, docs, folder))
+    assert {row.doc_id: row.length == 1 for row in docs.collect()} == {key: key not in (3, 4) for key, _ in rows}
+
+
 def test_a_corpus_that_loses_every_row_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, enumerate(ODD_TEXTS))).isEmpty()

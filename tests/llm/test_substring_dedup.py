@@ -68,3 +68,9 @@ def test_removal_equals_counting_every_window(spark, window, shard_bytes):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
+
+
+def test_different_texts_under_one_id_stay_whole(spark):
+    rows = [(1, prose(1, 300)), (1, prose(2, 80)), (2, prose(1, 400))]
+    found = remove_repeats(corpus(spark, rows)).collect()
+    assert sorted((row.doc_id, row.kept.decode()) for row in found) == sorted(rows)
