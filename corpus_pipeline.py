@@ -2,6 +2,11 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its result is written to
 shared storage and read back, so a lost executor costs at most the stage that is running.
+
+Every stage takes any rows. An empty table stays empty, and other columns pass through untouched, whatever their names,
+up to the packing. Null and blank texts are dropped by the first stage; given to a later one they stay, and are packed
+as the end id alone. A repeated row is reduced to one by the second stage only. A null id, language or source is no
+reason to drop a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
