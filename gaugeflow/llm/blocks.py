@@ -80,7 +80,8 @@ class Blocks:
         """Call `work` with the records of each shard that has any."""
 
         def each_shard(_: int, shards: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-            return (work(records) for records in shards if any(map(len, records.values())))
+            yield from (work(records) for records in shards if any(map(len, records.values())))
+            release_memory()
 
         return self.by_task(blocks, sharding, each_shard, schema)
 
@@ -100,7 +101,6 @@ class Blocks:
                 task = pending["shard"][0].as_py() // sharding.per_task
                 own = range(task * sharding.per_task, (task + 1) * sharding.per_task)
                 yield from work(task, (self.unpack(blocks_of(shard)) for shard in own))
-                release_memory()
 
         dealt = blocks.repartitionById(sharding.n_tasks, F.expr(f"int(shard div {sharding.per_task})"))
         return dealt.sortWithinPartitions("shard").mapInArrow(gather, schema)

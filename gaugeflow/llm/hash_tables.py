@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,11 @@ from pyspark.sql import DataFrame
 
 from gaugeflow.llm.arrays import chain, distinct, examples, numbers_at, offsets_of, range_of, runs
 from gaugeflow.llm.blocks import Blocks, Columns, Sharding
-from gaugeflow.llm.workspace import create_file, map_arrays, map_file, save_arrays, stored
+from gaugeflow.llm.workspace import create_file, is_mounted, map_arrays, map_file, save_arrays, stored
 
 _N_BUCKETS = 1 << 16
-_SUFFIXES = (".directory", ".keys", ".codes")
+_FLAT_FILES = {"directory": "<u4", "keys": "<u4", "codes": "u1"}
+_MAX_MAPPED_PARTS = 2000
 _TALLIED_COUNTS = 5
 
 
@@ -35,19 +37,35 @@ class HashTable:
     folder: str
     parts: Sequence[str | None]
     shards_per_part: int
+    columns: Sequence[str]
 
-    def lookup(self, hashes: np.ndarray, columns: Sequence[str]) -> Columns:
-        """The named counts of each hash, with zeros for an unknown one."""
+    def lookup(self, hashes: np.ndarray) -> tuple[Columns, np.ndarray]:
+        """The counts of each distinct hash, with zeros for an unknown one, and which of them each given hash is."""
         hashes, inverse = distinct(hashes)
-        parts, shards = np.divmod(range_of(hashes, len(self.parts) * self.shards_per_part), self.shards_per_part)
-        counts = {name: np.zeros(len(hashes)) for name in columns}
-        for start, length in zip(*runs(parts)):
-            if part := self.parts[parts[start]]:
-                own = slice(start, start + length)
-                known, found = _search(posixpath.join(self.folder, part), shards[own], hashes[own], columns)
-                for name in columns:
-                    counts[name][start + known] = found[name]
-        return {name: counts.pop(name)[inverse] for name in columns}
+        shards = range_of(hashes, len(self.parts) * self.shards_per_part)
+        counts = np.zeros((len(hashes), len(self.columns)))
+        for start, length in zip(*runs(shards // self.shards_per_part)):
+            number, own = shards[start] // self.shards_per_part, slice(start, start + length)
+            if part := self.parts[number]:
+                in_part = shards[own] - number * self.shards_per_part
+                counts[own] = _search(self._arrays_of(part), in_part, hashes[own])
+        return dict(zip(self.columns, counts.T)), inverse
+
+    @cached_property
+    def _mapped(self) -> dict[str, Columns]:
+        return {}
+
+    def _arrays_of(self, part: str) -> Columns:
+        """Mappings are kept from chunk to chunk, as far as the system allows; a part that had to be read is not."""
+        if part in self._mapped:
+            return self._mapped[part]
+        path = posixpath.join(self.folder, part)
+        arrays = map_arrays(f"{path}.arrow")
+        arrays |= {name: np.frombuffer(map_file(f"{path}.{name}"), dtype) for name, dtype in _FLAT_FILES.items()}
+        arrays["combinations"] = arrays["combinations"].reshape(-1, len(self.columns))
+        if is_mounted(path) and len(self._mapped) < _MAX_MAPPED_PARTS:
+            self._mapped[part] = arrays
+        return arrays
 
 
 @dataclass(frozen=True)
@@ -69,11 +87,9 @@ class TableBuilder:
         self._blocks = Blocks(bucket="u2", key="u4", **dict.fromkeys(columns, "f4"))
         self.schema = self._blocks.schema
 
-    def partial_sums(self, hashes: np.ndarray, weights: Columns) -> pa.RecordBatch:
-        """One record per distinct hash of a chunk, so that a frequent hash costs no more than a rare one."""
-        hashes, inverse = distinct(hashes)
+    def packed(self, hashes: np.ndarray, sums: Columns) -> pa.RecordBatch:
+        """A chunk's sums per distinct hash as rows for `write`. A frequent hash costs no more than a rare one."""
         bucket, key = _bucket_and_key(hashes)
-        sums = {name: np.bincount(inverse, weights[name], len(hashes)).astype("f4") for name in self._columns}
         return self._blocks.pack(self._sharding.of(hashes), bucket=bucket, key=key, **sums)
 
     def write(self, partial_sums: DataFrame) -> tuple[HashTable, dict[str, ColumnSummary]]:
@@ -84,13 +100,14 @@ class TableBuilder:
             parts[row["part"]] = row["name"]
             summaries += row["summaries"]
         described = (ColumnSummary(total, tally) for total, *tally in summaries.tolist())
-        return HashTable(self._folder, parts, self._sharding.per_task), dict(zip(self._columns, described))
+        table = HashTable(self._folder, parts, self._sharding.per_task, self._columns)
+        return table, dict(zip(self._columns, described))
 
     def _write_part(self, part: int, shards: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
         name, layouts, combinations, summaries = f"{part}-{uuid.uuid4().hex[:12]}", [], [], 0
         path = posixpath.join(self._folder, name)
         with ExitStack() as files:
-            directory, keys, codes = (files.enter_context(create_file(path + suffix)) for suffix in _SUFFIXES)
+            directory, keys, codes = (files.enter_context(create_file(f"{path}.{each}")) for each in _FLAT_FILES)
             directory.write(np.zeros(1, "<u4"))
             for records in shards:
                 bucket, key, sums = _summed(records)
@@ -104,8 +121,9 @@ class TableBuilder:
             codes.write(bytes(8))
         code_bases, code_widths = np.array(layouts).T
         shard_arrays = {"code_bases": code_bases, "code_widths": code_widths}
-        shard_arrays["combination_bases"] = offsets_of([kinds.shape[1] for kinds in combinations])
-        save_arrays(f"{path}.arrow", shard_arrays | dict(zip(self._columns, np.hstack(combinations).astype(float))))
+        shard_arrays["combination_bases"] = 1 + offsets_of([kinds.shape[1] for kinds in combinations])
+        after_zeros = np.hstack([np.zeros((len(self._columns), 1)), *combinations])
+        save_arrays(f"{path}.arrow", shard_arrays | {"combinations": after_zeros.T.ravel()})
         yield pa.record_batch({"part": [part], "name": [name], "summaries": [summaries.tolist()]})
 
 
@@ -135,20 +153,17 @@ def _summaries(combinations: np.ndarray, n_entries: np.ndarray) -> np.ndarray:
     return np.column_stack([amounts @ n_entries for amounts in (combinations, *tallied)])
 
 
-def _search(path: str, shards: np.ndarray, hashes: np.ndarray, columns: Sequence[str]) -> tuple[np.ndarray, Columns]:
-    """Which of the hashes a part has, and their counts: a binary search within each one's bucket."""
-    directory, keys, codes = (np.frombuffer(map_file(path + suffix), np.uint8) for suffix in _SUFFIXES)
-    directory, keys, rest = directory.view("<u4"), keys.view("<u4"), map_arrays(f"{path}.arrow")
+def _search(part: Columns, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A part's row of counts for each hash, by a binary search within its bucket."""
     bucket, key = _bucket_and_key(hashes)
     bucket = shards * _N_BUCKETS + bucket
-    low = directory[bucket].astype(np.int64)
-    width = directory[1:][bucket] - low
-    while (half := width >> 1).any():
-        low += half * (keys.take(low + half, mode="clip") <= key)
+    low = part["directory"][bucket].astype(np.int64)
+    width = part["directory"][1:][bucket] - low
+    for _ in range(int(width.max() - 1).bit_length()):
+        half = width >> 1
+        low += half * (part["keys"].take(low + half, mode="clip") <= key)
         width -= half
-    known = np.flatnonzero((width > 0) & (keys.take(low, mode="clip") == key))
-    shards = shards[known]
-    n_bytes = rest["code_widths"][shards]
-    code = numbers_at(codes, rest["code_bases"][shards] + low[known] * n_bytes, n_bytes).view(np.int64)
-    combination = rest["combination_bases"][shards] + code
-    return known, {name: rest[name][combination] for name in columns}
+    is_known = (width > 0) & (part["keys"].take(low, mode="clip") == key)
+    n_bytes = part["code_widths"][shards]
+    code = numbers_at(part["codes"], part["code_bases"][shards] + low * n_bytes, n_bytes).view(np.int64)
+    return part["combinations"].take((part["combination_bases"][shards] + code) * is_known, axis=0)

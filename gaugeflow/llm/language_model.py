@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.files import Location
-from gaugeflow.llm.arrays import mix, offsets_of, spans
+from gaugeflow.llm.arrays import distinct, examples, mix, offsets_of, runs, spans
 from gaugeflow.llm.blocks import Columns, Sharding
 from gaugeflow.llm.hash_tables import ColumnSummary, HashTable, TableBuilder
 from gaugeflow.llm.texts import chunks, gram_hashes, lower_words, per_text, text_bytes
@@ -60,20 +60,19 @@ class LanguageModel:
 
         All unknown words are one more word, which only has its share of the uniform distribution at the bottom.
         """
-        order = len(self.tables)
-        tokens = _Tokens(texts, order)
-        probability = np.full(len(tokens.predicted), 1 / (self.vocabulary_size + 1))
-        context = self.empty_context
+        tokens = _Tokens(texts, len(self.tables))
+        probability, contexts, context_of = 1 / (self.vocabulary_size + 1), self.empty_context, ()
         for n, (table, discounts) in enumerate(zip(self.tables, self.discounts), 1):
-            found = table.lookup(tokens.grams(n), _LOWER_COLUMNS if n < order else ["count"])
+            grams, gram_at = table.lookup(tokens.grams(n))
+            count, gram_of = _kneser_ney_count(grams), gram_at[tokens.predicted]
             if n == 1:
-                word_counts = found["count"][tokens.predicted]
-            count = _kneser_ney_count(found)[tokens.predicted]
+                word_counts = grams["count"][gram_of]
             kept = count - np.array([0, *discounts])[np.minimum(count, 3).astype(np.int64)]
-            freed = sum(discount * context[name] for discount, name in zip(discounts, _CONTEXT_COLUMNS[1:]))
-            interpolated = (kept + freed * probability) / np.maximum(context["total"], 1)
-            probability = np.where(context["total"] > 0, interpolated, probability)
-            context = {name: found.pop(name)[tokens.predicted - 1] for name in _CONTEXT_COLUMNS if n < order}
+            # An unknown context passes the lower order's probability on as it is.
+            freed = sum(discount * contexts[name] for discount, name in zip(discounts, _CONTEXT_COLUMNS[1:]))
+            freed, total = np.where(contexts["total"] > 0, freed, 1), np.maximum(contexts["total"], 1)
+            probability = (kept[gram_of] + freed[context_of] * probability) / total[context_of]
+            contexts, context_of = grams, gram_at[tokens.predicted - 1]
         return tokens.counts, probability, word_counts
 
 
@@ -121,7 +120,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "score": np.add.reduceat(np.log10(probabilities), firsts),
         }
 
-    scores = per_text(score, "n_tokens long, n_known long, unigram_score double, score double", _CHUNK_BYTES)
+    schema = "n_tokens long, n_known long, unigram_score double, score double"
+    scores = per_text(score, schema, _CHUNK_BYTES, release=False)
     scored = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -155,27 +155,29 @@ def _count(
     texts: DataFrame, builder: TableBuilder, n: int, order: int, above: HashTable | None
 ) -> tuple[HashTable, dict[str, ColumnSummary]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks(batches, _CHUNK_BYTES, release=False):
             tokens = _Tokens(chunk["text"].to_pylist(), order)
             if above:
-                wanted = ["count"] if n + 1 == order else ["count", "preceded"]
-                longer = above.lookup(tokens.grams(n + 1)[tokens.predicted], wanted)
-                yield builder.partial_sums(tokens.grams(n), _lower_weights(tokens.predicted, longer))
+                longer, longer_at = above.lookup(tokens.grams(n + 1)[tokens.predicted])
+                hashes, gram_at = distinct(tokens.grams(n))
+                yield builder.packed(hashes, _lower_sums(longer, longer_at, tokens.predicted, gram_at))
             else:
-                yield builder.partial_sums(tokens.grams(n)[tokens.predicted], {"count": np.ones(len(tokens.predicted))})
+                hashes = np.sort(tokens.grams(n)[tokens.predicted])
+                starts, counts = runs(hashes)
+                yield builder.packed(hashes[starts], {"count": counts})
 
     return builder.write(texts.mapInArrow(count, builder.schema))
 
 
-def _lower_weights(predicted: np.ndarray, longer: Columns) -> Columns:
-    """What the longer n-gram at each token adds to its ending, at the same place, and to its context, one before."""
-    share, count = 1 / longer["count"], _kneser_ney_count(longer)
-    weights = {name: np.zeros(predicted[-1] + 1) for name in _LOWER_COLUMNS}
-    weights["count"][predicted] = 1
-    weights["preceded"][predicted] = share
-    for name, amount in zip(_CONTEXT_COLUMNS, (count, count == 1, count == 2, count > 2)):
-        weights[name][predicted - 1] = share * amount
-    return weights
+def _lower_sums(longer: Columns, longer_at: np.ndarray, predicted: np.ndarray, gram_at: np.ndarray) -> Columns:
+    """What a chunk's longer n-grams add to their endings, at the same place, and to their contexts, one before."""
+    in_chunk, count = np.bincount(longer_at), _kneser_ney_count(longer)
+    share, place = in_chunk / longer["count"], predicted[examples(longer_at, len(in_chunk))]
+    endings, contexts, n_grams = gram_at[place], gram_at[place - 1], gram_at.max() + 1
+    by_class = np.bincount(3 * contexts + np.minimum(count, 3).astype(np.int64) - 1, share, 3 * n_grams)
+    sums = (np.bincount(at, amount, n_grams) for at, amount in ((endings, in_chunk), (endings, share)))
+    total = np.bincount(contexts, share * count, n_grams)
+    return dict(zip(_LOWER_COLUMNS, (*sums, total, *by_class.reshape(-1, 3).T)))
 
 
 def _discounts(tally: list[int]) -> list[float]:

@@ -32,23 +32,29 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_bytes())
 
 
-def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in slices that hold at most `chunk_bytes` of `text`, and one text more."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, release: bool = True
+) -> Iterator[pa.RecordBatch]:
+    """The rows in slices that hold at most `chunk_bytes` of `text`, and one text more.
+
+    Without `release`, the worker keeps the memory for its next task, which then need not pay for fresh pages.
+    """
     for batch in batches:
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for start, length in zip(*runs(before // chunk_bytes)):
             yield batch.slice(start, length)
-    release_memory()
+    if release:
+        release_memory()
 
 
 def per_text(
-    work: Callable[[list[bytes]], dict[str, object]], schema: str, chunk_bytes: int = _SMALL_CHUNK_BYTES
+    work: Callable[[list[bytes]], dict], schema: str, chunk_bytes: int = _SMALL_CHUNK_BYTES, release: bool = True
 ) -> Column:
     """A struct column computed from `text`. `work` gets a chunk of texts and returns one column per field."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch({"text": texts})], chunk_bytes)
-        return pa.concat_arrays([pa.record_batch(work(part["text"].to_pylist())).to_struct_array() for part in parts])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in chunks((pa.record_batch({"text": texts}) for texts in batches), chunk_bytes, release):
+            yield pa.record_batch(work(chunk["text"].to_pylist())).to_struct_array()
 
     # Marked so that the optimizer does not repeat the call for a filter on its result.
     return F.arrow_udf(apply, schema).asNondeterministic()(text_bytes())

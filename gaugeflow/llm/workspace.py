@@ -50,8 +50,12 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         Location(spark, work.path).delete()
 
 
+def is_mounted(path: str) -> bool:
+    return urlsplit(path).scheme in ("", "file")
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    if urlsplit(path).scheme in ("", "file"):
+    if is_mounted(path):
         return fs.LocalFileSystem(use_mmap=True), path.removeprefix("file:").removeprefix("//")
     return fs.FileSystem.from_uri(path)
 

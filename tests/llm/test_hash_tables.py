@@ -15,12 +15,12 @@ def test_sums_are_found_again_in_empty_small_and_varied_shards(spark, tmp_path,
 
     def summed(batches):
         for batch in batches:
-            keys = np.tile(np.arange(n_keys, dtype=np.uint64), len(batch))
-            yield builder.partial_sums(mix(keys), {"rows": np.ones(len(keys)), "weight": keys / 9})
+            keys = np.arange(n_keys, dtype=np.uint64)
+            yield builder.packed(mix(keys), {"rows": np.full(n_keys, len(batch)), "weight": keys * len(batch) / 9})
 
     with temporary_defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         table, summaries = builder.write(spark.range(0, 9, numPartitions=3).mapInArrow(summed, builder.schema))
-    found = table.lookup(mix(np.arange(2 * n_keys, dtype=np.uint64)), ["weight", "rows"])
-    assert found["weight"].tolist() == [*range(n_keys), *[0] * n_keys]
+    found, at = table.lookup(mix(np.arange(2 * n_keys, dtype=np.uint64)))
+    assert found["weight"][at].tolist() == [*range(n_keys), *[0] * n_keys]
     assert Counter(found["rows"]) == {9: n_keys, 0: n_keys}
     assert (summaries["rows"].total, summaries["rows"].tally) == (9 * n_keys, [0, 0, 0, 0, n_keys])
