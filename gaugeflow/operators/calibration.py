@@ -1,7 +1,7 @@
 """Choosing band limits from stored history."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from gaugeflow.functions.limits import ROUNDING_MARGIN, above, below
 from gaugeflow.functions.numbers import is_finite
 from gaugeflow.operators.frames import drop_copies, join_groups
 from gaugeflow.schemas import SERIES
-from gaugeflow.scratch import materialize
+from gaugeflow.scratch import materialize, working_tables
 
 
 def sweep_limits(points: DataFrame, lows: Sequence[float], highs: Sequence[float]) -> DataFrame:
@@ -63,12 +63,13 @@ class Clipping:
         Each pass is an aggregation, so a series of any length stays spread over the cluster.
         """
         readings = points.where(is_finite(field)).select(*SERIES, "seq", F.col(field).alias("x"))
-        bands = self._clip(materialize(drop_copies(readings).drop("seq")))
+        with working_tables(points.sparkSession) as working_table:
+            bands = materialize(self._clip(working_table(drop_copies(readings).drop("seq")), working_table))
         mean, reach = F.col("mean"), F.col("deviation") * self.deviations
         limits = {"low_limit": mean - reach, "high_limit": mean + reach}
         return bands.where(F.col("n_readings") >= min_readings).withColumns(limits).drop("mean", "deviation")
 
-    def _clip(self, readings: DataFrame) -> DataFrame:
+    def _clip(self, readings: DataFrame, working_table: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The kept readings are always those within one range, so only that range moves from pass to pass."""
         kept = F.when(F.col("x").between(F.col("keep_from"), F.col("keep_to")), F.col("x"))
         reach = F.col("deviation") * self.deviations + ROUNDING_MARGIN
@@ -76,7 +77,7 @@ class Clipping:
         discards = (F.col("lowest") < low) | (F.col("highest") > high)
 
         def measure(rows: DataFrame) -> DataFrame:
-            return materialize(
+            return working_table(
                 rows.groupBy(*SERIES, "keep_from", "keep_to", "n_rounds").agg(
                     F.count("*").alias("n_readings"),
                     F.count(kept).alias("n_kept"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.frames import join_groups
 from gaugeflow.operators.series import SeriesOrder, Slices
-from gaugeflow.scratch import materialize
+from gaugeflow.scratch import materialize, working_tables
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -15,10 +15,11 @@ def medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
 
     Spark's own `median` gathers all the distinct values of a group in one buffer. This counts along them in slices.
     """
-    histogram = materialize(rows.groupBy(*keys, value.alias("value")).count())
-    sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("size"))
-    in_order = Slices.of(histogram.withColumn("through", F.col("count")), SeriesOrder(tuple(keys), ("value",)))
-    middle = join_groups(in_order.accumulate({"through": F.sum}), sizes, keys).where(
-        "size BETWEEN 2 * (through - count) AND 2 * through"
-    )
-    return materialize(middle.groupBy(*keys, "size").agg(F.avg("value").alias("median")))
+    with working_tables(rows.sparkSession) as working_table:
+        histogram = working_table(rows.groupBy(*keys, value.alias("value")).count())
+        sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("size"))
+        in_order = Slices.of(histogram.withColumn("through", F.col("count")), SeriesOrder(tuple(keys), ("value",)))
+        middle = join_groups(in_order.accumulate({"through": F.sum}), sizes, keys).where(
+            "size BETWEEN 2 * (through - count) AND 2 * through"
+        )
+        return materialize(middle.groupBy(*keys, "size").agg(F.avg("value").alias("median")))

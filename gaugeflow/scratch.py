@@ -3,10 +3,13 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeflow.files import Location
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -20,7 +23,24 @@ def fresh_folders(spark: SparkSession) -> tuple[str, str]:
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and read them back from shared storage, where they outlive any executor."""
-    path = scratch_folder(rows.sparkSession, "table")
+    return _written(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A form of `materialize` whose tables lie in a new folder of their own, which is removed when the block ends."""
+    folder = Location(spark, scratch_folder(spark, "working"))
+
+    def working_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        return _written(rows, (folder / uuid.uuid4().hex).path, partition_by)
+
+    try:
+        yield working_table
+    finally:
+        folder.delete()
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
