@@ -3,18 +3,20 @@
 import logging
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import methodcaller
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from gaugeflow.files import Location
 from gaugeflow.ml.examples import SEED, side, stratified_split
 from gaugeflow.ml.forest import DESCRIPTION_FILE, Forest
 from gaugeflow.schemas import FEATURE_PATHS, LABELS
-from gaugeflow.scratch import materialize
+from gaugeflow.scratch import working_tables
 from gaugeflow.session import side_by_side
 
 _log = logging.getLogger(__name__)
@@ -87,7 +89,19 @@ class GrownForest:
         side_by_side(spark, lambda name: groves[name].save((folder / name).path), groves)
         about = {"groves": list(groves), "feature_paths": self.feature_paths, "version": version}
         (folder / DESCRIPTION_FILE).write_json(about | vars(self.settings))
-        return Forest.load(spark, path)
+        forest = Forest.load(spark, path)
+        self._check_votes(forest)
+        return forest
+
+    def _check_votes(self, loaded: Forest) -> None:
+        """Spark ML does not promise the layout of its saved nodes, so a probe row must get the same votes from both."""
+        trees = loaded.trees
+        probe = np.zeros(len(self.feature_paths))
+        probe[trees.feature[trees.roots]] = trees.threshold[trees.roots]
+        votes = sum(grove.predictRaw(Vectors.dense(probe)).toArray() for grove in self.groves)
+        support = len(trees.roots) and trees.vote_shares(pa.array([probe]))[0].as_py() * len(trees.roots)
+        if not np.allclose(votes, [len(trees.roots) - support, support]):
+            raise RuntimeError("this version of Spark ML saves its trees in a layout that scoring cannot read")
 
     def importances(self) -> list[float]:
         """Each feature's share of the impurity reduction made by the splits, in feature order."""
@@ -143,11 +157,14 @@ def _classifier(n_trees: int, settings: ForestSettings, seed: int) -> RandomFore
     )
 
 
-def _random_shares(examples: DataFrame, n_shares: int, seed: int) -> list[DataFrame]:
+def _random_shares(examples: DataFrame, n_shares: int, seed: int) -> Iterator[DataFrame]:
+    """One share after the other. Their copy of the examples is removed once the last has been used."""
     if n_shares == 1:
-        return [examples]
-    dealt = materialize(examples.withColumn("share", F.floor(F.rand(seed) * n_shares)), partition_by=["share"])
-    return [dealt.where(F.col("share") == number) for number in range(n_shares)]
+        yield examples
+        return
+    with working_tables(examples.sparkSession) as working_table:
+        dealt = working_table(examples.withColumn("share", F.floor(F.rand(seed) * n_shares)), partition_by=["share"])
+        yield from (dealt.where(F.col("share") == number) for number in range(n_shares))
 
 
 def _even_parts(total: int, n_parts: int) -> list[int]:

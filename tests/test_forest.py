@@ -144,6 +144,17 @@ def test_a_forest_grown_from_shares_of_the_rows_is_as_large_and_about_as_good(sp
     assert statistics.mean(row["prediction"] == row["label"] for row in held_out) >= 0.85
 
 
+def test_saving_fails_if_the_nodes_do_not_read_back_as_they_were_grown(spark, sample_dir, tmp_path, monkeypatch):
+    def misread(*location):
+        forest = load(*location)
+        return replace(forest, trees=replace(forest.trees, support=forest.trees.support / 2))
+
+    grown, load = grow(examples.from_table(read_table(spark, sample_dir, "training_set")), SMALL), Forest.load
+    monkeypatch.setattr(Forest, "load", misread)
+    with pytest.raises(RuntimeError, match="layout"):
+        grown.save(spark, str(tmp_path))
+
+
 def test_training_refuses_no_rows_and_an_unbounded_model(spark, empty_dir, awkward_dir, monkeypatch):
     with pytest.raises(ValueError, match="no usable rows"):
         training.forest_train(spark, empty_dir)
