@@ -13,9 +13,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from gaugeflow.session import set_defaults
+
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
+# Spark only offers the rule for repeated keys as a session setting.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 _CLOSING_BRACE = r"\}[ \t\r\n]*+\z"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -60,8 +64,9 @@ def _nested(types: Mapping[str, DataType]) -> StructType:
 
 
 def _by_way_of_variant(spark: SparkSession, text: Column, data_type: str) -> Column:
-    # Spark only offers the rule for repeated keys as a session setting.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_defaults(spark, {_REPEATED_KEYS: "true"})
+    if spark.conf.get(_REPEATED_KEYS).lower() != "true":
+        raise ValueError(f"the session has turned off {_REPEATED_KEYS}, so sound payloads would count as malformed")
     seal = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), _keep_zero_signs(text), F.lit(","), seal.cast("string"), F.lit("]")))
 

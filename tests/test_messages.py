@@ -7,8 +7,10 @@ import time
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeflow import schemas
+from gaugeflow.functions import strict_json
 from gaugeflow.functions.fields import FIELD_MAPS
 from gaugeflow.jobs import classify, ingest, publish, windows
 from gaugeflow.ml.logs import parse_logs
@@ -211,3 +213,14 @@ def test_inputs_take_only_their_topics(spark):
         {"seq": 1, "measurement": "counts", "n": 1.0},
         {"seq": 3, "measurement": "counts", "n": 1.0},
     ]
+
+
+def test_a_session_that_forbids_repeated_keys_keeps_its_setting(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    spark.conf.set(setting, "false")
+    try:
+        with pytest.raises(ValueError, match=setting):
+            strict_json.members(spark, F.lit("{}"))
+        assert spark.conf.get(setting) == "false"
+    finally:
+        spark.conf.unset(setting)
