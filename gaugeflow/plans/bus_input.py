@@ -60,6 +60,10 @@ class BusIngest:
     interfaces: DataFrame | None = None
     stats_interval: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.batch_size < 1:
+            raise ValueError("the batch size must be above 0")
+
     def start(self, run: StreamRun, messages: Source) -> None:
         """Create the store and start the stream `BUS_STREAM`, whose counters `run.counters` shows."""
         stream, place = run.read(messages), BusInput(messages, self.db, self.rp).everything

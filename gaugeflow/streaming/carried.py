@@ -86,12 +86,16 @@ def whole_windows(batches: Batches, batch: Pass) -> Batches:
 
 
 def at_least(rows: DataFrame, batch: Pass, size: int) -> tuple[DataFrame, int]:
-    """Carry rows until there are `size` of them, their wait times out or the input ends. Also gives their number."""
+    """Carry rows until there are `size` of them, their wait times out or the input ends.
+
+    Also gives their number, counted only up to `size`. A stream that has never had to wait saves no state.
+    """
     held = batch.state()
     waiting = _after(held.previous, rows)
-    n_waiting = waiting.count()
+    n_waiting = len(waiting.select().take(size))
     if n_waiting >= size or batch.phase != Phase.INPUT:
-        held.save(waiting.limit(0))
+        if held.previous is not None:
+            held.save(waiting.limit(0))
         return waiting, n_waiting
     held.save(waiting.repartition(1))
     return waiting.limit(0), 0

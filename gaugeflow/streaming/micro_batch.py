@@ -57,7 +57,8 @@ class SavedStates:
         self._own_files = OwnFiles()
 
     def last_turn(self) -> Turn | None:
-        return max((Turn(*map(int, name.split("_"))) for name in (self._location / "0").names()), default=None)
+        names = (name for step in self._location.names() for name in (self._location / step).names())
+        return max((Turn(*map(int, name.split("_"))) for name in names), default=None)
 
     def table(self, step: int, turn: Turn) -> State[DataFrame]:
         spark = self._location.spark
