@@ -1,6 +1,7 @@
 """The shipped stream tasks over sensor points: classifiers, profiling, logging and replay."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.functions.limits import NORMAL_BAND, Band
 from gaugeflow.operators import classifiers, profiling
@@ -64,7 +65,8 @@ def profiling_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiling_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the profiling task and report latencies, points per second and cores needed, per gateway and in total."""
-    return profiling.latency_report(profiling_task(spark, data_dir), spark.sparkContext.defaultParallelism)
+    # Each Spark task of the stream writes one file.
+    return profiling.latency_report(profiling_task(spark, data_dir), task=F.input_file_name())
 
 
 def point_logging_task(spark: SparkSession, data_dir: str) -> DataFrame:

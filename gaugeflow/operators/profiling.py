@@ -41,12 +41,16 @@ def stamped_where(points: DataFrame, wanted: Column) -> DataFrame:
     return left.withColumns(chosen).drop(ENTRY, EXIT)
 
 
-def latency_report(points: DataFrame, n_cores: int, by: str = "host") -> DataFrame:
-    """Latency percentiles and throughput of wide points that `n_cores` stamped, per `by` and in total (`is_total`).
+def latency_report(points: DataFrame, task: Column, by: str = "host") -> DataFrame:
+    """Latency percentiles and throughput of stamped wide points, per `by` and in total (`is_total`).
 
-    `cores_needed` is what it would take to keep up with the rate at which the points were sent. Latencies are whole
-    milliseconds, so the points shrink to a short histogram from which the percentiles are exact.
+    `task` tells which Spark task stamped a point. A task holds one core from its first stamp to its last, reading and
+    writing included, and `cores_needed` is how many would be that busy at the rate at which the points were sent.
+    Latencies are whole milliseconds, so the points shrink to a short histogram from which the percentiles are exact.
     """
+    points = points.withColumn("_task", task)
+    per_task = points.groupBy("_task").agg(F.count("*").alias("n"), (F.max(EXIT) - F.min(ENTRY) + 1).alias("busy_ms"))
+    core_seconds_per_point = per_task.agg(F.sum("busy_ms") / F.sum("n") / 1000).scalar()
     sent = F.unix_millis("point_time")
     histogram = points.groupBy(by, (F.col(EXIT) - F.col(ENTRY)).alias("latency")).agg(
         F.count("*").alias("n"),
@@ -60,14 +64,13 @@ def latency_report(points: DataFrame, n_cores: int, by: str = "host") -> DataFra
         return F.sum("n") * 1000.0 / (F.max(last) - F.min(first) + 1)
 
     percentiles = F.percentile("latency", [0.5, 0.95, 0.99], F.col("n"))
-    handled = per_second("first_entry", "last_exit")
     report = histogram.rollup(by).agg(
         (F.grouping(by) == 1).alias("is_total"),
         F.sum("n").alias("n_points"),
         *(percentiles[index].alias(name) for index, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))),
         F.max("latency").alias("max_ms"),
         (F.sum(F.col("latency") * F.col("n")) / F.sum("n")).alias("mean_ms"),
-        handled.alias("points_per_second"),
+        per_second("first_entry", "last_exit").alias("points_per_second"),
         per_second("first_sent", "last_sent").alias("sent_per_second"),
     )
-    return report.withColumn("cores_needed", F.col("sent_per_second") * n_cores / histogram.agg(handled).scalar())
+    return report.withColumn("cores_needed", F.col("sent_per_second") * core_seconds_per_point)

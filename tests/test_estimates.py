@@ -74,10 +74,12 @@ def test_latency_report_of_known_stamps(spark):
     rows = [{"host": "a", "point_time": at(0), "ts_udf_entry": 10 * n, "ts_udf_exit": 11 * n} for n in range(101)]
     rows += [{"host": None, "point_time": at(0.999), "ts_udf_entry": 0, "ts_udf_exit": 1_999}]
     stamped = frame(spark, rows, "host string, point_time timestamp, ts_udf_entry long, ts_udf_exit long")
-    report = profiling.latency_report(stamped, n_cores=4)
+    report = profiling.latency_report(stamped, task=F.col("host"))
     [of_a], [total] = records(report.where("host = 'a'")), records(report.where("is_total"))
     assert (of_a["p50_ms"], of_a["p95_ms"], of_a["p99_ms"], of_a["max_ms"], of_a["mean_ms"]) == (50, 95, 99, 100, 50)
-    assert (total["n_points"], total["points_per_second"], total["cores_needed"]) == (102, 51, 8)
+    assert (total["n_points"], total["points_per_second"]) == (102, 51)
+    # One second's points kept one task busy for 1,101 ms and the other for 2,000, however many cores stood idle.
+    assert total["cores_needed"] == pytest.approx(3.101)
     assert report.count() == 3
 
 
