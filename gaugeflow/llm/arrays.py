@@ -1,6 +1,7 @@
 """Numpy helpers for the work inside a task."""
 
 import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,21 @@ import pyarrow as pa
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_CACHED_VALUES = 1 << 14
+
+
+def cached_slices(start: int, end: int) -> Iterator[slice]:
+    """The range in slices so short that the intermediate results of work on one stay in the processor's cache."""
+    return (slice(first, min(first + _CACHED_VALUES, end)) for first in range(start, end, _CACHED_VALUES))
+
+
+def hashed_in_slices(hash_rows: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """`hash_rows(*columns)`, computed in `cached_slices`."""
+    columns = np.broadcast_arrays(*columns)
+    hashes = np.empty(len(columns[0]), np.uint64)
+    for rows in cached_slices(0, len(hashes)):
+        hashes[rows] = hash_rows(*(column[rows] for column in columns))
+    return hashes
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -21,7 +37,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences, from those of their beginnings and of what follows."""
-    return mix(hashes * _STEP + following)
+    return hashed_in_slices(lambda before, after: mix(before * _STEP + after), hashes, following)
 
 
 def range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
@@ -32,7 +48,7 @@ def range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
 def numbers_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The little-endian numbers in up to eight bytes from each start. `data` must end in eight spare bytes."""
     blocks = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    return blocks[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    return blocks[starts] & _LOW_BYTES.take(lengths, mode="clip")
 
 
 def index_bits(length: int) -> int:
@@ -56,8 +72,22 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_order(hashes: np.ndarray) -> np.ndarray:
     """The stable order of 64-bit hashes."""
-    _, nearly = sort_with_order(hashes >> index_bits(len(hashes)))
-    return nearly[np.argsort(hashes[nearly], kind="stable")]
+    return _sort_hashes(hashes)[1]
+
+
+def _sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`sort_with_order` for hashes. Their high bits nearly always settle the order, and else it is mended."""
+    low_bits = np.uint64((1 << index_bits(len(hashes))) - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
 
 
 def is_run_start(*columns: np.ndarray) -> np.ndarray:
@@ -77,12 +107,12 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different hashes in ascending order, and where among them each given one is."""
-    order = hash_order(hashes)
-    ordered = hashes[order]
+    ordered, order = _sort_hashes(hashes)
     starts = is_run_start(ordered)
-    inverse = np.empty(len(hashes), np.int64)
-    inverse[order] = np.cumsum(starts) - 1
-    return ordered[starts], inverse
+    # Narrow numbers make the scattered writes miss the cache less often.
+    ranks = np.empty(len(hashes), np.min_scalar_type(len(hashes)))
+    ranks[order] = np.cumsum(starts, dtype=ranks.dtype)
+    return ordered.compress(starts), np.subtract(ranks, 1, dtype=np.int64)
 
 
 def examples(inverse: np.ndarray, n_distinct: int) -> np.ndarray:

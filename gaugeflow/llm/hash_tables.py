@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gaugeflow.llm.arrays import chain, distinct, examples, numbers_at, offsets_of, range_of, runs
+from gaugeflow.llm.arrays import cached_slices, chain, distinct, examples, numbers_at, offsets_of, range_of, runs
 from gaugeflow.llm.blocks import Blocks, Columns, Sharding
 from gaugeflow.llm.workspace import create_file, is_mounted, map_arrays, map_file, save_arrays, stored
 
@@ -43,13 +43,14 @@ class HashTable:
         """The counts of each distinct hash, with zeros for an unknown one, and which of them each given hash is."""
         hashes, inverse = distinct(hashes)
         shards = range_of(hashes, len(self.parts) * self.shards_per_part)
-        counts = np.zeros((len(hashes), len(self.columns)))
+        counts = np.zeros((len(self.columns), len(hashes)))
         for start, length in zip(*runs(shards // self.shards_per_part)):
-            number, own = shards[start] // self.shards_per_part, slice(start, start + length)
-            if part := self.parts[number]:
-                in_part = shards[own] - number * self.shards_per_part
-                counts[own] = _search(self._arrays_of(part), in_part, hashes[own])
-        return dict(zip(self.columns, counts.T)), inverse
+            number = shards[start] // self.shards_per_part
+            if name := self.parts[number]:
+                part = self._arrays_of(name)
+                for own in cached_slices(start, start + length):
+                    counts[:, own] = _search(part, shards[own] - number * self.shards_per_part, hashes[own]).T
+        return dict(zip(self.columns, counts)), inverse
 
     @cached_property
     def _mapped(self) -> dict[str, Columns]:

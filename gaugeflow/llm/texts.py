@@ -1,6 +1,7 @@
 """Texts as a task sees them: in chunks of bounded size, cut into hashed words."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.arrays import chain, mix, numbers_at, offsets_of, release_memory, runs
+from gaugeflow.llm.arrays import chain, hashed_in_slices, mix, numbers_at, offsets_of, release_memory, runs
 from gaugeflow.session import set_defaults
 
 # Work that is summed over a chunk gains from large chunks; work on single texts is faster in small ones.
@@ -89,6 +90,10 @@ class Words:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each whole span of bytes. `data` must end in eight spare ones."""
+    return hashed_in_slices(partial(_hash_spans, data), starts, lengths)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     hashes = chain(lengths.view(np.uint64), numbers_at(data, starts, lengths))
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
