@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.workspace import stored
 from gaugeflow.operators.frames import broadcast_if_small
 
-_CUE = "(?i)licen[cs]e|released under|rights reserved|public domain|permission|redistribut|creative commons"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 _COMMENT_BLOCK = r"(?s:(?:/\*|<!--).*?(?:\*/|-->|\z))|(?m:^[ \t]*(?:#|//|--|;|%).*\R?)++"
 _PARAGRAPH_END, _LINE_END, _SENTENCE_END = r"\n[^\w\n]*\n", r"\n", r"\n|(?<=[a-z0-9][.!?])\s"
 _HOLDER = r"(?i)copyright\s*(\(c\)|©)?\s*\d{4}[^\n.]*"
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
+_DECIMALS = 6
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float = 0.7) -> DataFrame:
@@ -25,7 +25,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     and repeated rows get the same answer. Of several notices, the one that matches most counts, then the first by name.
     """
     files = files.select(F.struct("doc_id", "repo", "path").alias("file"), "text")
-    stated = stored(_best_matches(_passages(files), templates, min_similarity))
+    weights = _template_weights(templates)
+    passages = _passages(files, _key_terms(weights, min_similarity))
+    stated = stored(_best_matches(passages, _template_index(weights), min_similarity))
     listed = files.select("file", _directory_of(F.col("file")).alias("directory"))
     inherited = stored(_inherited(listed.select("directory").dropna().distinct(), stated))
     joined = listed.join(stated, "file", "left").join(inherited, "directory", "left")
@@ -40,38 +42,71 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     )
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Whole licence files, and every comment block, paragraph, line and sentence anywhere that may be a notice."""
+def _passages(files: DataFrame, key_terms: list[str]) -> DataFrame:
+    """Every licence file whole, and every comment block, paragraph, line and sentence that has one of `key_terms`."""
+
+    def may_match(passage: Column) -> Column:
+        return F.exists(_terms(passage), lambda term: term.isin(key_terms))
+
     text = F.col("text")
-    whole = F.array(F.when(F.col("file.path").rlike(_LICENSE_FILE), text))
-    parts = (F.split(text, end) for end in (_PARAGRAPH_END, _LINE_END, _SENTENCE_END))
-    passages = F.concat(whole, F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0), *parts)
-    cued = F.array_distinct(F.filter(passages, lambda passage: passage.rlike(_CUE)))
-    return files.where(text.rlike(_CUE)).select("file", F.explode(cued).alias("text"))
+    whole = F.when(F.col("file.path").rlike(_LICENSE_FILE) & text.isNotNull(), F.array(text)).otherwise(F.array())
+    splits = (F.split(text, end) for end in (_PARAGRAPH_END, _LINE_END, _SENTENCE_END))
+    parts = F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0), *splits))
+    # A text has all the terms of its passages, unless a holder is cut out of it differently than out of them.
+    notices = F.when(text.rlike(_HOLDER) | may_match(text), F.filter(parts, may_match)).otherwise(F.array())
+    return files.select("file", F.explode(F.array_union(whole, notices)).alias("text"))
+
+
+def _key_terms(weights: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a passage needs at least one to reach `min_similarity` with any template.
+
+    A cosine is at most the norm of the template's weights on the terms that the passage has too. So each template
+    spares terms while their norm stays below `min_similarity`, and all its others are keys. Short and widely used terms
+    are spared first, being the likeliest in ordinary text; no order can lose a match.
+    """
+    in_order = Window.partitionBy("license", "template").orderBy(F.length("term") * F.col("idf"), "term")
+    norms = weights.withColumn("norm", F.sqrt(F.sum(F.col("w") ** 2).over(in_order)))
+    # A similarity just below the limit may be rounded up to it.
+    keys = norms.where(F.col("norm") >= min_similarity - 10**-_DECIMALS)
+    return sorted(row.term for row in keys.select("term").distinct().collect())
+
+
+def _terms(text: Column) -> Column:
+    """The words and pairs of words, without copyright holders."""
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        return F.concat(words, F.array_compact(pairs))
+
+    words = F.regexp_extract_all(F.lower(F.regexp_replace(text, _HOLDER, "")), F.lit(_TERM), 0)
+    # As a function's argument the words are extracted once, and not again for each pair.
+    return F.transform(F.array(words), with_pairs)[0]
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """`keys`, `term` and its damped frequency `tf`. Terms are words and pairs of words, without copyright holders."""
-    plain = F.lower(F.regexp_replace("text", _HOLDER, ""))
-    words = texts.select(*keys, F.regexp_extract_all(plain, F.lit(_TERM), 0).alias("words"))
-    pairs = F.transform("words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1)))
-    terms = words.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy(*keys, F.xxhash64("term").alias("term")).agg((1 + F.log(F.count("*"))).alias("tf"))
+    """`keys`, `term` and its damped frequency `tf`."""
+    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
+    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _template_index(templates: DataFrame) -> DataFrame:
-    """Per `term`: its `idf` among the licences, and `postings` of the templates' normalised weights."""
+def _template_weights(templates: DataFrame) -> DataFrame:
+    """Per `license`, `template` and `term`: its `idf` among the licences and its normalised weight `w`."""
     templates = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("text"))
     n_licenses = templates.select("license").distinct().count()
     terms = _term_frequencies(templates, "license", "template")
     n_using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     terms = terms.withColumn("idf", 1 + F.log((1 + n_licenses) / (1 + n_using))).withColumn("w", F.expr("tf * idf"))
     norm = F.sqrt(F.sum(F.col("w") ** 2).over(Window.partitionBy("license", "template")))
-    postings = terms.select("term", "idf", F.struct("license", "template", (F.col("w") / norm).alias("w")).alias("one"))
-    return stored(postings.groupBy("term", "idf").agg(F.collect_list("one").alias("postings")))
+    return stored(terms.withColumn("w", F.col("w") / norm))
+
+
+def _template_index(weights: DataFrame) -> DataFrame:
+    """Per `term`: its `idf`, and `postings` of the templates' weights."""
+    postings = F.collect_list(F.struct("license", "template", "w")).alias("postings")
+    return stored(weights.groupBy("term", "idf").agg(postings))
 
 
-def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+def _best_matches(passages: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """`file` and `own`, its best match. A header that many files share is compared only once.
 
     Terms that no template has count with the least weight, so a similarity does not depend on the rest of the corpus.
@@ -79,7 +114,7 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     passages = stored(passages.withColumn("passage", F.unhex(F.md5("text"))))
     # Once the rows are grouped by passage, none of the sums below needs another shuffle.
     terms = _term_frequencies(passages.groupBy("passage").agg(F.first("text").alias("text")), "passage")
-    terms = terms.join(broadcast_if_small(_template_index(templates)), "term", "left")
+    terms = terms.join(broadcast_if_small(index), "term", "left")
     weight = (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("weight")
     met = terms.select("passage", weight, F.posexplode_outer("postings").alias("place", "posting"))
     # Rounding keeps ties from depending on the order of the sums.
@@ -89,7 +124,7 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     )
     best = products.groupBy("passage").agg(
         F.min(F.struct("shortfall", "license")).alias("best"),
-        F.round(-F.min("shortfall") / F.sqrt(F.sum("squares")), 6).alias("similarity"),
+        F.round(-F.min("shortfall") / F.sqrt(F.sum("squares")), _DECIMALS).alias("similarity"),
     )
     best = best.select("passage", "best.*", "similarity").where("license IS NOT NULL")
     found = passages.join(stored(best.where(F.col("similarity") >= min_similarity)), "passage")

@@ -1,6 +1,7 @@
 """The repositories and copyright holders here are made up for the tests."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -81,6 +82,51 @@ def test_similarities_are_cosines_of_tf_idf_vectors(spark):
         assert (row.license, row.similarity) == (name, pytest.approx(similarity, abs=1e-6))
 
 
+def test_notices_need_no_particular_keyword(spark):
+    cases = {
+        "LICENSE": (WORDING["MIT"], "MIT", "own"),
+        "a.txt": ("Distributed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own"),
+        "b.txt": (f"{prose(1, 50)}. Text is available under CC BY-SA 4.0.", "CC-BY-SA-4.0", "own"),
+        "c.txt": ("Released\nunder CC BY-NC 4.0.", "CC-BY-NC-4.0", "own"),
+        "d.txt": ("All rights\nreserved.", "proprietary", "own"),
+        "e.txt": ("Copyright 2020 Example Widgets! All rights reserved", "proprietary", "own"),
+        "f.txt": ("All rights reservedCopyright 2020 Example Widgets", "proprietary", "own"),
+        "data/LICENSE": ("CC0 1.0 Universal", "CC0-1.0", "own"),
+        "data/rows.csv": ("1,2", "CC0-1.0", "inherited"),
+    }
+    files = files_of(spark, [(at, "r", path, case[0]) for at, (path, case) in enumerate(cases.items())])
+    found = scan_licenses(files, standard_templates(spark)).collect()
+    assert {row.path: (row.license, row.origin) for row in found} == {path: case[1:] for path, case in cases.items()}
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.7])
+def test_matches_equal_those_of_every_text_against_every_template(spark, min_similarity):
+    def words(text):
+        return re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", text.lower())
+
+    def terms(text):
+        return Counter([*words(text), *pairwise(words(text))])
+
+    using = Counter(term for _, term in {(name, term) for name, text in TEMPLATES for term in terms(text)})
+    idf = {term: 1 + math.log((1 + len(WORDING)) / (1 + n)) for term, n in using.items()}
+
+    def vector(text):
+        weights = {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    draw, wordings = random.Random(0), [vector(text) for _, text in TEMPLATES]
+    shares = (0.4, 0.6, 0.7, 0.8, 0.9)
+    texts = [" ".join(w for w in words(text) if draw.random() < share) for _, text in TEMPLATES for share in shares]
+    best = [
+        max(sum(weight * wording.get(term, 0) for term, weight in own.items()) for wording in wordings)
+        for own in map(vector, texts)
+    ]
+    files = files_of(spark, [(at, "r", f"{at}.txt", text) for at, text in enumerate(texts)])
+    found = scan_licenses(files, standard_templates(spark), min_similarity).where("license IS NOT NULL").collect()
+    expected = {at: similarity for at, similarity in enumerate(best) if round(similarity, 6) >= min_similarity}
+    assert {row.doc_id: row.similarity for row in found} == pytest.approx(expected, abs=1e-6)
+
+
 def test_empty_tables(spark):
     assert scan_licenses(files_of(spark, []), standard_templates(spark)).isEmpty()
     unknown = scan_licenses(files_of(spark, [(1, "r", "LICENSE", WORDING["MIT"])]), standard_templates(spark).limit(0))
