@@ -12,7 +12,7 @@ reason to drop a row.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.decontamination import drop_contaminated
+from gaugeflow.llm.decontamination import MatchSettings, drop_contaminated
 from gaugeflow.llm.jaccard_join import drop_near_duplicates
 from gaugeflow.llm.jobs import corpus_scanner, read_corpus_table, training_pieces
 from gaugeflow.llm.quality_rules import fit_references, keep_good
@@ -30,8 +30,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold an item of the folder's benchmark, a short one only if unchanged and as whole words."""
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), MatchSettings(exact_short=True))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

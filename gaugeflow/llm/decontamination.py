@@ -7,6 +7,7 @@ whole item. Both checks use Myers' bit-parallel edit distance (JACM 1999), and n
 """
 
 import string
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ _GROUP_BITS = 62
 _GROUP_ALPHABET = 128
 _HITS_AT_A_TIME = 1 << 14
 
+# How Unicode's names begin for the characters of scripts that put no spaces between words.
+_UNSPACED = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+
 Item = tuple[int | None, str]
 
 
@@ -39,13 +43,15 @@ Item = tuple[int | None, str]
 class MatchSettings:
     """An item matches with up to `error_percent` of its characters inserted, deleted or replaced.
 
-    Items of fewer than `min_length` characters are no evidence of a leak and match nothing. A task holds items of
-    about `block_length` characters in all; a larger benchmark takes one more pass over the documents per block.
+    Items of fewer than `min_length` characters are weaker evidence of a leak. With `exact_short` they match where they
+    occur unchanged between word boundaries, and without it nowhere. A task holds items of about `block_length`
+    characters in all; a larger benchmark takes one more pass over the documents per block.
     """
 
     error_percent: int = 10
     min_length: int = 20
     block_length: int = 2_000_000
+    exact_short: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.error_percent < 100 or self.min_length < 1:
@@ -95,7 +101,7 @@ def _blocks(items: DataFrame, settings: MatchSettings) -> Iterator[list[Item]]:
     rows = items.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     for item_id, text in rows.toLocalIterator():
         text = normalized(text.encode())
-        if len(text) >= settings.min_length:
+        if text and (settings.exact_short or len(text) >= settings.min_length):
             if block and length + len(text) > settings.block_length:
                 yield block
                 block, length = [], 0
@@ -105,16 +111,49 @@ def _blocks(items: DataFrame, settings: MatchSettings) -> Iterator[list[Item]]:
 
 
 def _matches(block: list[Item], settings: MatchSettings) -> Column:
-    built: list[_ItemIndex] = []
+    built: list[_ItemIndex | _ShortItemIndex] = []
 
     def search(texts: list[bytes]) -> dict[str, pa.Array]:
         if not built:
-            built.append(_ItemIndex(block, settings.error_percent))
-        return {"matches": pa.array(built[0].search([normalized(text) for text in texts]), _MATCH_TYPE)}
+            long = [item for item in block if len(item[1]) >= settings.min_length]
+            short = [item for item in block if len(item[1]) < settings.min_length]
+            built.extend([_ItemIndex(long, settings.error_percent), _ShortItemIndex(short)])
+        plain = [normalized(text) for text in texts]
+        found = [close + exact for close, exact in zip(*(index.search(plain) for index in built))]
+        return {"matches": pa.array(found, _MATCH_TYPE)}
 
     return per_text(search, _MATCH_SCHEMA)["matches"]
 
 
+def _is_boundary(text: str, at: int) -> bool:
+    """Whether a word may end before `at`. In a script without spaces, one may end at any character."""
+
+    def joins(character: str) -> bool:
+        return unicodedata.category(character)[0] in "LMN" and not unicodedata.name(character, "").startswith(_UNSPACED)
+
+    return not (0 < at < len(text) and joins(text[at - 1]) and joins(text[at]))
+
+
+class _ShortItemIndex:
+    """Items that must occur unchanged, as whole words."""
+
+    def __init__(self, items: list[Item]) -> None:
+        self._ids = defaultdict(list)
+        self._automaton = ahocorasick.Automaton()
+        for item_id, text in items:
+            self._ids[text].append(item_id)
+            self._automaton.add_word(text, text)
+        self._automaton.make_automaton()
+
+    def search(self, texts: list[str]) -> list[list[tuple]]:
+        """For each text, the id, distance and length of the items in it."""
+        return [[(key, 0, len(item)) for item in self._found_in(text) for key in self._ids[item]] for text in texts]
+
+    def _found_in(self, text: str) -> list[str]:
+        hits = ((last + 1, item) for last, item in self._automaton.iter(text)) if self._ids else ()
+        return sorted({item for end, item in hits if _is_boundary(text, end - len(item)) and _is_boundary(text, end)})
+
+
 def _codes(text: str) -> np.ndarray:
     """Characters folded into a small alphabet, which can only make a distance smaller."""
     return (np.frombuffer(text.encode("utf-32-le"), np.uint32) % _GROUP_ALPHABET).astype(np.uint8)

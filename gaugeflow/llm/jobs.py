@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import quality_ranker
-from gaugeflow.llm.decontamination import find_contamination
+from gaugeflow.llm.decontamination import MatchSettings, find_contamination
 from gaugeflow.llm.jaccard_join import near_duplicate_classes
 from gaugeflow.llm.language_model import score_texts, train_language_model
 from gaugeflow.llm.packing import pack_documents
@@ -96,10 +96,18 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, which ones, and how closely the best one matches."""
-    docs = read_corpus_table(spark, data_dir)
-    found = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).groupBy("doc_id")
-    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("distance").alias("distance"))
+    """For each document, whether it holds benchmark items, which ones, and how closely the best one matches.
+
+    Short items may occur by chance, so they are listed apart in `short_item_ids` and count in no other column.
+    """
+    docs, settings = read_corpus_table(spark, data_dir), MatchSettings(exact_short=True)
+    found = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"), settings)
+    short = F.col("item_length") < settings.min_length
+    found = found.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.when(~short, F.col("item_id")))).alias("item_ids"),
+        F.min(F.when(~short, F.col("distance"))).alias("distance"),
+        F.sort_array(F.collect_set(F.when(short, F.col("item_id")))).alias("short_item_ids"),
+    )
     item_ids = F.coalesce("item_ids", F.array())
     judged = docs.select("doc_id").join(found, "doc_id", "left")
     return judged.select(
@@ -108,6 +116,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(item_ids).cast("long").alias("n_items"),
         item_ids.alias("item_ids"),
         F.col("distance").alias("least_distance"),
+        F.coalesce("short_item_ids", F.array()).alias("short_item_ids"),
     )
 
 

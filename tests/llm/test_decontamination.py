@@ -6,6 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
+from gaugeflow.llm import jobs
 from gaugeflow.llm.decontamination import (
     MatchSettings,
     drop_contaminated,
@@ -72,6 +74,24 @@ def test_matches_equal_those_of_every_item_against_every_text(spark, rows, optio
     assert Counter(row.doc_id for row in kept.collect()) == Counter(key for key, _ in rows if key not in leaking)
 
 
+def test_short_items_are_found_as_whole_words_and_reported_apart(spark, tmp_path):
+    # The questions are made up for the test.
+    items = [ITEMS[0], (2, "Who is Ada?"), (3, "水的沸点是多少？"), (4, "who is ada"), (5, "?!"), (6, None)]
+    texts = ["“WHO is Ada”", "请问水的沸点是多少？一百度。", f"Who is Adam, who is Ada? {ITEMS[0][1]}"]
+    texts += ["Who is Adam?", "Éwho is Ada", "Who is Ida?", "水的冰点是多少？", "?!", None]
+    docs, folder = corpus(spark, enumerate(texts)), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+    assert sorted(row.doc_id for row in corpus_pipeline.decontaminate(spark, docs, folder).collect()) == [*range(3, 9)]
+    assert sorted(map(tuple, jobs.benchmark_decontamination(spark, folder).collect())) == [
+        (0, False, 0, [], None, [2, 4]),
+        (1, False, 0, [], None, [3]),
+        (2, True, 1, [1], 0, [2, 4]),
+        *((doc_id, False, 0, [], None, []) for doc_id in range(3, 9)),
+    ]
+
+
 def test_empty_tables_match_nothing(spark, rows):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_contamination(corpus(spark, []), items).isEmpty()
