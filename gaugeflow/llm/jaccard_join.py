@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.fields import column
 from gaugeflow.llm.blocks import even_cuts
 from gaugeflow.llm.components import connected_components
+from gaugeflow.llm.link_counts import linked_copies
 from gaugeflow.llm.shingles import shingle_sets
 from gaugeflow.llm.workspace import Workspace, stored, workspace
 
@@ -50,14 +51,27 @@ def near_duplicate_classes(docs: DataFrame, settings: JaccardSettings = JaccardS
     """
     with workspace(docs.sparkSession) as work:
         join = _Join(docs, settings, work)
-        roots = connected_components(join.links(join.pairs_with_centres()).select("left_id", "right_id"), work)
-        bridges = work.table(join.links(join.pairs_across(roots)).select("left_id", "right_id"))
-        if not bridges.isEmpty():
-            roots = connected_components(roots.union(bridges), work)
-        # Rows that link with nothing get a key of their own, so that they do not all meet under null.
-        members = join.members.withColumn("node", F.coalesce("set_id", "doc_id"))
-        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node")).alias("component_id")
-        return stored(members.join(roots, "node", "left").select("doc_id", "n_shingles", component))
+        return stored(join.classes(join.roots()).select("doc_id", "n_shingles", "component_id"))
+
+
+def classes_with_link_counts(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings(), block_sets: int = 2048
+) -> DataFrame:
+    """`near_duplicate_classes` and `n_links`, the exact number of other rows that a row links with, copies included.
+
+    All different sets of a class are compared with each other, in blocks of about `block_sets`.
+    """
+    with workspace(docs.sparkSession) as work:
+        join = _Join(docs, settings, work)
+        classes = work.table(join.classes(join.roots()))
+        linkable = F.col("doc_id").isNotNull() & F.col("set_id").isNotNull()
+        by_set = classes.where(linkable).groupBy("set_id")
+        copies = work.table(by_set.agg(F.min("component_id").alias("root"), F.count("*").alias("n_copies")))
+        linked = linked_copies(join.sets.join(copies, "set_id"), settings.percent, block_sets, work)
+        total = (F.col("n_copies") - 1 + F.coalesce("n_linked", F.lit(0))).alias("total")
+        totals = work.table(copies.join(linked, "set_id", "left").select(F.col("set_id").alias("node"), total))
+        n_links = F.when(linkable, F.col("total")).otherwise(0).alias("n_links")
+        return stored(classes.join(totals, "node", "left").select("doc_id", "n_shingles", "component_id", n_links))
 
 
 def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> tuple[DataFrame, DataFrame]:
@@ -96,6 +110,7 @@ class _Join:
         self.members = found.members
         linkable = found.shared.where(100 * F.size("shared").cast("long") >= self._percent * F.col("n_shingles"))
         sets = work.table(linkable.mapInArrow(_with_sketches, f"{linkable.schema.toDDL()}, sketch array<long>"))
+        self.sets = sets.drop("sketch")
         self._segments = _segments(sets, settings.n_fragments)
         n_own = (F.col("n_shingles") - F.size("shared")).alias("n_own")
         self._outlines = sets.select("set_id", F.struct("n_shingles", n_own, "sketch").alias("outline"))
@@ -118,6 +133,20 @@ class _Join:
         postings = prefixes.select("*", F.posexplode("prefix").alias("rank", "shingle"))
         return postings.select("shingle", "set_id", "shared_part", "rarest", F.expr("rank < n_early AS early"))
 
+    def roots(self) -> DataFrame:
+        """The `root` of each `node` that is connected with a smaller one."""
+        work = self._work
+        roots = connected_components(self.links(self.pairs_with_centres()).select("left_id", "right_id"), work)
+        bridges = work.table(self.links(self.pairs_across(roots)).select("left_id", "right_id"))
+        return roots if bridges.isEmpty() else connected_components(roots.union(bridges), work)
+
+    def classes(self, roots: DataFrame) -> DataFrame:
+        """`members` with their `node` and `component_id`."""
+        # Rows that link with nothing get a key of their own, so that they do not all meet under null.
+        members = self.members.withColumn("node", F.coalesce("set_id", "doc_id"))
+        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
+        return members.join(roots, "node", "left").withColumn("component_id", component).drop("root")
+
     def pairs_with_centres(self) -> DataFrame:
         """Each set with the centre of each of its prefix shingles: the set that has least of its own."""
         centre = F.max(F.struct("shared_part", "rarest", "set_id"))["set_id"].alias("centre")

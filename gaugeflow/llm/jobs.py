@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm import quality_ranker
 from gaugeflow.llm.decontamination import MatchSettings, find_contamination
-from gaugeflow.llm.jaccard_join import near_duplicate_classes
+from gaugeflow.llm.jaccard_join import classes_with_link_counts
 from gaugeflow.llm.language_model import score_texts, train_language_model
 from gaugeflow.llm.packing import pack_documents
 from gaugeflow.llm.quality_rules import fit_references, judge_quality
@@ -30,8 +30,8 @@ def _in_fold(fold: int) -> Column:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates: five-word shingles, linked at a Jaccard similarity of 0.8."""
-    return near_duplicate_classes(read_corpus_table(spark, data_dir))
+    """Each document's class of near duplicates and number of links: five-word shingles, a Jaccard similarity of 0.8."""
+    return classes_with_link_counts(read_corpus_table(spark, data_dir))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

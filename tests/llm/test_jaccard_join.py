@@ -5,7 +5,13 @@ from itertools import combinations
 import pytest
 
 from gaugeflow.llm.components import connected_components
-from gaugeflow.llm.jaccard_join import JaccardSettings, drop_near_duplicates, near_duplicate_classes, similar_pairs
+from gaugeflow.llm.jaccard_join import (
+    JaccardSettings,
+    classes_with_link_counts,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from gaugeflow.llm.workspace import workspace
 from gaugeflow.session import temporary_defaults
 from tests.llm.support import ODD_TEXTS, corpus, lower_words_of, prose
@@ -67,6 +73,16 @@ def test_classes_equal_those_of_all_pairs(spark, rows, settings):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, rows):
+    repeated = rows + rows[-5:]
+    links = all_links({at: shingles(text, 5) for at, (_, text) in enumerate(repeated)}, 80)
+    n_links = Counter(at for link in links for at in link)
+    expected = Counter([(None, 0), *((doc_id, n_links[at]) for at, (doc_id, _) in enumerate(repeated))])
+    found = classes_with_link_counts(corpus(spark, [*repeated, (None, "one")]), block_sets=16)
+    assert Counter((row.doc_id, row.n_links) for row in found.collect()) == expected
+    assert classes_with_link_counts(corpus(spark, [])).isEmpty()
+
+
 def test_pairs_lose_no_link_between_different_sets(spark, rows):
     first = {}
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
