@@ -13,3 +13,19 @@ def test_usable_rows_are_found_without_building_their_feature_arrays(spark, tmp_
     assert sorted(row.row_id for row in ids.collect()) == [0, 1, 2]
     ids.explain("formatted")
     assert "array(" not in capsys.readouterr().out
+
+
+def test_the_split_reads_its_examples_once_and_leaves_nothing_cached(spark):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    rows = spark.range(100, numPartitions=2).selectExpr("id AS row_id", "int(id % 2) AS label")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    split = examples.stratified_split(rows.mapInArrow(counted, rows.schema))
+    assert n_reads.value == 100
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert examples.side(split, "test").count() == 20
