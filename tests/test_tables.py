@@ -121,3 +121,18 @@ def test_a_single_file_is_streamed_without_its_neighbours(spark, tmp_path):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(numbered(spark, 1)).inputFiles())
+
+
+def test_many_partitions_are_listed_by_few_tasks(spark, tmp_path):
+    context, table = spark.sparkContext, MergeTable(Location(spark, tmp_path), F.col("seq"))
+    numbers, tracker = list(range(40 + context.defaultParallelism)), context.statusTracker()
+    table.replace(numbered(spark, *numbers))
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        rows = table.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert seqs(rows) == numbers
+    [job] = tracker.getJobIdsForGroup("listing")
+    [stage] = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
