@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import strict_json
-from gaugeflow.ml import logs
+from gaugeflow.ml import logs, sound_logs
 from gaugeflow.ml.sound_logs import read_sound_logs
 
 PATHS = ("log.a", "log.b", "c")
@@ -67,3 +67,16 @@ def test_a_repeated_key_leaves_only_a_few_logs_in_doubt():
 def test_a_batch_without_sound_logs_gives_nulls(texts):
     found = read_sound_logs(pa.array(texts, pa.binary()), PATHS, "asset")
     assert found.to_pylist() == [{"asset_id": None, "features": None}] * len(texts)
+
+
+def test_only_logs_with_quoted_features_are_searched_a_third_time(monkeypatch):
+    def watched(texts, pattern):
+        sizes.append(len(texts))
+        return matches(texts, pattern)
+
+    matches, sizes = sound_logs._matches, []
+    monkeypatch.setattr(sound_logs, "_matches", watched)
+    texts = [LAYOUT % ('"x"', n if n % 10 else f'"{n}"', 0) for n in range(100)]
+    features = read_sound_logs(pa.array(texts), PATHS, "asset").field("features").to_pylist()
+    assert features == [[n, 2.5, 3] for n in range(100)]
+    assert sum(sizes) == 2 * 100 + 10
