@@ -119,3 +119,11 @@ def test_deep_trees_count_each_sampled_row_in_one_child(spark):
         assert all(node[name] == left[name] + right[name] for name in ("count_0", "count_1"))
         depths[left["id"]] = depths[right["id"]] = depths[node["id"]] + 1
     assert max(depths.values()) == 12
+
+
+def test_a_small_grove_is_saved_whole_in_one_file(spark, tmp_path):
+    [grove] = grow(noise(spark, 500), ForestSettings(n_trees=5, max_depth=3)).groves
+    grove.save(Location(spark, tmp_path))
+    [file] = (tmp_path / "data").glob("*.parquet")
+    saved = spark.read.parquet(str(file)).select("treeID", "nodeData.id", "nodeData.leftChild", "nodeData.rightChild")
+    assert saved.toArrow().to_pylist() == grove.nodes.select(saved.columns).to_pylist()
