@@ -1,6 +1,10 @@
+import logging
 import math
+from unittest.mock import Mock
 
+from gaugeflow.jobs import training
 from gaugeflow.ml import examples
+from gaugeflow.schemas import FEATURE_COLUMNS
 from tests.support import frame
 
 
@@ -29,3 +33,25 @@ def test_the_split_reads_its_examples_once_and_leaves_nothing_cached(spark):
     assert n_reads.value == 100
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     assert examples.side(split, "test").count() == 20
+
+
+def test_unusable_rows_are_reported_without_reading_the_features_again(spark, monkeypatch, caplog, tmp_path):
+    n_reads, from_table = spark.sparkContext.accumulator(0), examples.from_table
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    def watched(table):
+        usable = from_table(table)
+        return usable.mapInArrow(counted, usable.schema)
+
+    monkeypatch.setattr(examples, "from_table", watched)
+    monkeypatch.setattr(training, "grow", Mock())
+    features = (f"1D AS {name}" for name in FEATURE_COLUMNS)
+    table = spark.range(90, numPartitions=2).selectExpr("id AS row_id", "int(id % 3) AS label", *features)
+    with caplog.at_level(logging.INFO, training.__name__):
+        training.train_from_table(table, str(tmp_path))
+    assert "30 training rows are left out as unusable" in caplog.messages
+    assert n_reads.value == 60
