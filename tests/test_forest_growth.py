@@ -42,6 +42,25 @@ def test_training_caches_about_a_byte_per_value(spark, monkeypatch):
     assert 20_000 * 20 < max(held) < 20_000 * 50
 
 
+@pytest.mark.parametrize("n_rows", [300, 12_000])
+def test_training_reads_its_examples_twice_and_knows_their_number(spark, monkeypatch, n_rows):
+    n_reads, told, grow_groves = spark.sparkContext.accumulator(0), [], training._grow_groves
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    def watched(examples, n_examples, *arguments):
+        told.append(n_examples)
+        return grow_groves(examples, n_examples, *arguments)
+
+    monkeypatch.setattr(training, "_grow_groves", watched)
+    rows = noise(spark, n_rows)
+    grow(rows.mapInArrow(counted, rows.schema), ForestSettings(n_trees=1, max_depth=1))
+    assert (n_reads.value, told) == (2 * n_rows, [n_rows])
+
+
 def test_a_tree_equals_that_of_spark_ml_on_the_same_sample(spark, tmp_path):
     random = np.random.default_rng(0)
     features = random.integers(20, size=(60_000, 2)).astype(float)
